@@ -1,7 +1,8 @@
 """The results that the ready-made queries should give, stated independently in DuckDB SQL.
 
 A query's statement lies in the ``sql`` folder beside its code, under the query's name. A first line
-``-- uses: a, b`` names other statements that it reads as tables; shared ones are in ``plans/sql``.
+such as ``-- uses: a, b as c`` names other statements that it reads as the tables ``a`` and ``c``.
+The shared ones are in ``plans/sql``.
 """
 
 from functools import cache
@@ -16,13 +17,14 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in _PACKAGE.rglob("sql/*.sql")}
 
 
-def _gather(name: str, statements: dict[str, str]) -> None:
+def _gather(use: str, statements: dict[str, str]) -> None:
+    name, _, alias = use.strip().partition(" as ")
     text = _files()[name].read_text(encoding="utf-8")
     header = text.partition("\n")[0]
     if header.startswith(_USES):
         for used in header.removeprefix(_USES).split(","):
-            _gather(used.strip(), statements)
-    statements.setdefault(name, text)
+            _gather(used, statements)
+    statements.setdefault(alias or name, text)
 
 
 def expected_sql(name: str) -> str:
