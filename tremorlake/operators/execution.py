@@ -44,8 +44,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``where`` for a condition on columns that are costly to compute.
 
-    Spark pushes an ordinary filter below the projection and parses the text again for every
-    mention of a column. Emitting each row zero times or once leaves the parsing where it is.
+    Spark pushes an ordinary filter below the projection, computing a column again for every
+    mention of it. Emitting each row zero times or once leaves the work where it is.
     """
     return rows.select(F.inline(F.when(condition, F.array(F.struct(*rows.columns)))))
 

@@ -1,88 +1,147 @@
 """Pairing the events of two catalogs with their closest counterparts."""
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES, Reach, great_circle_km
-from tremorlake.operators.proximity import fullest_bucket, near_join
+from tremorlake.operators.proximity import near_join
 from tremorlake.storage.scratch import materialize
 
-CROWD_SIZE = 256
-_RADIUS_STEP = 8
+# A second with more events of one catalog than this is *busy*.
+EVENTS_PER_SECOND = 32
+
+_RADIUS_STEP = 6
 _NARROWEST_KM = 0.002
+_EVENT = ["is_left", "id"]
+_SECOND = ["is_left", "t"]
 
 
 def mutual_matches(
-    left: DataFrame, right: DataFrame, reach: Reach, crowd_size: int = CROWD_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    reach: Reach,
+    carried: Sequence[str] = (),
+    events_per_second: int = EVENTS_PER_SECOND,
 ) -> DataFrame:
     """The pairs of events within ``reach`` in which each is the other's first choice.
 
-    Both sides have an ``id`` and a position. An event prefers the least difference in time, then
-    the least distance in whole metres, then the smallest id. The result has ``left_id``,
-    ``right_id``, ``time_gap_s`` (right minus left), ``distance_m``, and ``is_exclusive``, which
-    tells that neither had another candidate.
+    Both sides have an ``id``, a position and the ``carried`` columns. An event prefers the least
+    difference in time, then the least distance in whole metres, then the smallest id. The result
+    has the structs ``left`` and ``right`` (the id and the carried columns), ``time_gap_s`` (right
+    minus left), ``distance_m``, and ``is_exclusive``: whether neither had another candidate.
 
-    Where more than ``crowd_size`` events lie close together, listing all candidates would take
-    quadratic time. The search then starts narrow and widens only for events that have not yet
-    found two candidates, since nothing further away can change the answer for the others.
+    All candidates are listed only if a count shows that no event can have many.
     """
-    events = left.selectExpr("true AS is_left", "id", *AXES).union(
-        right.selectExpr("false", "id", *AXES)
-    )
-    crowd = fullest_bucket(events, reach)
-    if crowd <= crowd_size:
-        events = events.withColumn("copies", F.lit(1))
-        choices = _first_choices(events, events, reach, salted=False)
+    columns = ("id", F.struct("id", *carried).alias("event"), *AXES)
+    left = left.select(F.lit(True).alias("is_left"), *columns)
+    right = right.select(F.lit(False).alias("is_left"), *columns)
+    events = left.union(right)
+    slot_seconds = 2 * reach.seconds + 1
+    per_slot = events.groupBy(F.floor(F.col("t") / slot_seconds)).count()
+    if per_slot.where(F.col("count") > events_per_second * slot_seconds).isEmpty():
+        offers = _all_offers(left, right, reach)
     else:
-        # Of events at one position only the smallest id can be anyone's first choice.
-        sites = events.groupBy("is_left", *AXES).agg(
-            F.min("id").alias("id"), F.count("*").alias("copies")
-        )
-        choices = _choose_while_widening(materialize(sites), reach, crowd / crowd_size)
+        offers = _offers_in_crowds(events, reach, events_per_second)
     return (
-        choices.groupBy(
-            F.expr("if(is_left, id, choice.id) AS left_id"),
-            F.expr("if(is_left, choice.id, id) AS right_id"),
+        _best(offers)
+        .groupBy(
+            F.expr("if(is_left, id, choice.event.id) AS left_id"),
+            F.expr("if(is_left, choice.event.id, id) AS right_id"),
             F.expr("if(is_left, choice.gap, -choice.gap) AS time_gap_s"),
             F.col("choice.metres").alias("distance_m"),
         )
-        .agg(F.count("*").alias("choosers"), F.expr("max(candidates) = 1 AS is_exclusive"))
-        .where("choosers = 2")
-        .drop("choosers")
+        .agg(
+            F.expr("any_value(if(is_left, NULL, choice.event), true) AS left"),
+            F.expr("any_value(if(is_left, choice.event, NULL), true) AS right"),
+            F.expr("max(candidates) = 1 AS is_exclusive"),
+        )
+        .dropna(subset=["left", "right"])
+        .drop("left_id", "right_id")
+    )
+
+
+def _offer(seeker: str, target: str, gap: str, candidates: str) -> Column:
+    """A row that offers a seeker a ``choice``, which sorts by preference."""
+    choice = F.struct(
+        F.expr(f"abs({gap}) AS seconds"),
+        F.floor(1000 * great_circle_km() + 0.5).alias("metres"),
+        f"{target}.event",
+        F.expr(f"{gap} AS gap"),
+    )
+    counted = F.expr(f"{candidates} AS candidates")
+    return F.struct(f"{seeker}.is_left", f"{seeker}.id", choice.alias("choice"), counted)
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy(_EVENT).agg(
+        F.min("choice").alias("choice"), F.sum("candidates").alias("candidates")
     )
 
 
-def _first_choices(seekers: DataFrame, events: DataFrame, reach: Reach, salted: bool) -> DataFrame:
-    """For the seekers with any candidate on the other side: the first choice, and their number."""
+def _all_offers(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
+    both = F.array(_offer("a", "b", "b.t - a.t", "1L"), _offer("b", "a", "a.t - b.t", "1L"))
+    return near_join(left, right, reach, rows_per_bucket=None).select(F.inline(both))
+
+
+def _offers_to(seekers: DataFrame, targets: DataFrame, reach: Reach, **options) -> DataFrame:
     pairs = near_join(
-        seekers.withColumn("side", F.expr("NOT is_left")),
-        events.withColumn("side", F.col("is_left")),
+        seekers.selectExpr("*", "NOT is_left AS side"),
+        targets.selectExpr("*", "is_left AS side"),
         reach,
         same=("side",),
-        **({} if salted else {"rows_per_bucket": None}),
+        **options,
     )
-    preference = F.struct(
-        F.expr("abs(b.t - a.t) AS seconds"),
-        F.floor(1000 * great_circle_km() + 0.5).alias("metres"),
-        "b.id",
-        F.expr("b.t - a.t AS gap"),
+    return pairs.select(F.inline(F.array(_offer("a", "b", "b.t - a.own_t", "b.copies"))))
+
+
+def _offers_in_crowds(events: DataFrame, reach: Reach, events_per_second: int) -> DataFrame:
+    """Offers that include each event's first choice, and two candidates if it has as many.
+
+    Events at one position are merged, since only their smallest id can be chosen. In a busy second
+    the search starts narrow and widens only for those who have not yet found two candidates, as
+    nothing further away can change the answer for the others.
+    """
+    merged = events.groupBy("is_left", *AXES).agg(
+        F.min("event").alias("event"), F.count("*").alias("copies")
     )
-    return pairs.groupBy("a.is_left", "a.id").agg(
-        F.min(preference).alias("choice"), F.sum("b.copies").alias("candidates")
+    sites = materialize(merged).selectExpr("*", "event.id", "t AS own_t")
+    busy = materialize(sites.groupBy(_SECOND).count().where(F.col("count") > events_per_second))
+    quiet = sites.join(busy, _SECOND, "left_anti")
+    in_quiet_seconds = _offers_to(sites, quiet, reach, rows_per_bucket=None)
+    if (busiest := busy.agg(F.max("count")).first()[0]) is None:
+        return in_quiet_seconds
+    crowd = materialize(sites.join(busy, _SECOND, "left_semi"))
+    probes = materialize(sites.join(_closest_busy_seconds(busy, reach), _SECOND))
+    offers = [in_quiet_seconds]
+    for km in _radii(reach, busiest / events_per_second):
+        found = _best(_offers_to(probes.withColumn("t", F.col("busy_t")), crowd, Reach(0, km)))
+        # A choice near the rim could tie, in whole metres, with an event just beyond it.
+        settled = materialize(found.where(f"candidates > 1 AND choice.metres + 1 <= {1000 * km}"))
+        probes = materialize(probes.join(settled, _EVENT, "left_anti"))
+        offers.append(settled)
+    unsettled = probes.drop("busy_t").distinct()
+    offers.append(_offers_to(unsettled, crowd, reach, bucket_reaches=2))
+    return reduce(DataFrame.unionByName, offers)
+
+
+def _closest_busy_seconds(busy: DataFrame, reach: Reach) -> DataFrame:
+    """For each second of a side, the one or two closest ``busy_t`` of the other side in reach."""
+    around = f"explode(sequence(t - {reach.seconds}, t + {reach.seconds}))"
+    closeness = F.rank().over(Window.partitionBy(_SECOND).orderBy(F.expr("abs(busy_t - t)")))
+    return (
+        busy.selectExpr("NOT is_left AS is_left", "t AS busy_t", f"{around} AS t")
+        .withColumn("closeness", closeness)
+        .where("closeness = 1")
+        .drop("closeness")
     )
 
 
-def _choose_while_widening(events: DataFrame, reach: Reach, crowding: float) -> DataFrame:
-    steps = math.ceil(math.log(crowding, _RADIUS_STEP**2)) + 1
-    radii = [reach.km / _RADIUS_STEP**step for step in range(steps, -1, -1)]
-    seekers, settled = events, []
-    for km in (km for km in radii if km >= _NARROWEST_KM):
-        # A choice near the rim could tie, in whole metres, with an event just beyond it.
-        certain = f"candidates > 1 AND choice.metres + 1 <= {1000 * km}D"
-        choices = _first_choices(seekers, events, Reach(0, km), salted=True)
-        settled.append(materialize(choices.where(certain)))
-        seekers = materialize(seekers.join(settled[-1], ["is_left", "id"], "left_anti"))
-    return reduce(DataFrame.union, settled, _first_choices(seekers, events, reach, salted=True))
+def _radii(reach: Reach, crowding: float) -> list[float]:
+    """Widening radii, the first so narrow that even the busiest second has few events in it."""
+    steps = math.ceil(math.log(crowding, _RADIUS_STEP**2))
+    radii = (reach.km / _RADIUS_STEP**step for step in range(max(steps, 2), 0, -1))
+    return sorted({min(max(km, _NARROWEST_KM), reach.km) for km in radii})

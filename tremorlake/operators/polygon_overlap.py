@@ -25,18 +25,21 @@ def overlap_shares(layer: DataFrame) -> DataFrame:
         "coalesce(8 * try_divide(sum(max_lon - min_lon), sum(size(edges))), 1)",
     ).first()
     edges = _edges_by_strip(polygons, strip)
-    same_strip = "f.name = second_name AND f.strip = e.strip AND f.west < e.east AND e.west < f.east"
+    west, east = "greatest(e.west, f.west)", "least(e.east, f.east)"
+    # Two edges above each other meet once, in the strip where their common stretch begins.
+    meets = f"""
+        f.name = second_name AND f.strip = e.strip
+        AND {west} < {east} AND e.strip = floor({west} / {strip}D)"""
 
     def gap_at(x: str) -> str:
         return f"e.y + ({x} - e.west) * e.slope - (f.y + ({x} - f.west) * f.slope)"
 
-    west, east = "greatest(e.west, f.west)", "least(e.east, f.east)"
     # The mean of |gap| along a stretch, in the second case for edges that cross.
     mean_gap = "if(a * b >= 0, abs(a + b), (a * a + b * b) / abs(a - b)) / 2"
     return (
         _pairs_of_overlapping_boxes(polygons, cell)
         .join(edges.alias("e"), F.expr("e.name = first_name"))
-        .join(edges.alias("f"), F.expr(f"{same_strip} AND e.strip = floor({west} / {strip}D)"))
+        .join(edges.alias("f"), F.expr(meets))
         .selectExpr(
             "first_name",
             "second_name",

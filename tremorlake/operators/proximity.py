@@ -1,7 +1,5 @@
 """The join of events that are near each other in time and place."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +32,11 @@ def near_join(
         rows_per_bucket: a bucket with more rows of ``a`` is salted over several tasks. None saves
             the count where the caller knows that ``a`` is thin everywhere.
     """
-    widths = _bucket_widths(reach, bucket_reaches)
-    a = a.selectExpr("*", *_own_bucket(widths))
     for axis, bucket in zip(AXES, _BUCKET):
-        first, last = (f"floor(({axis} {s} {reach.along(axis)}D) / {widths[axis]}D)" for s in "-+")
+        limit = reach.along(axis)
+        width = bucket_reaches * limit or 1
+        first, last = (f"floor(({axis} {sign} {limit}D) / {width}D)" for sign in "-+")
+        a = a.selectExpr("*", f"floor({axis} / {width}D) AS {bucket}")
         b = b.selectExpr("*", f"explode(sequence({first}, {last})) AS {bucket}")
     keys = [*_BUCKET, *same]
     if rows_per_bucket and (parts := _parts_of_crowded_buckets(a, rows_per_bucket)) is not None:
@@ -47,35 +46,22 @@ def near_join(
     return a.alias("a").join(b.alias("b"), same_bucket & reach.links(), how)
 
 
-def fullest_bucket(rows: DataFrame, reach: Reach) -> int:
-    """About the greatest number of rows that lie within ``reach`` of one place and time."""
-    buckets = rows.selectExpr(*_own_bucket(_bucket_widths(reach, 2)))
-    return buckets.groupBy(*_BUCKET).count().agg(F.max("count")).first()[0] or 0
-
-
-def _bucket_widths(reach: Reach, reaches: int) -> dict[str, float]:
-    return {axis: reaches * reach.along(axis) or 1 for axis in AXES}
-
-
-def _own_bucket(widths: dict[str, float]) -> list[str]:
-    return [f"floor({axis} / {widths[axis]}D) AS {bucket}" for axis, bucket in zip(AXES, _BUCKET)]
-
-
 def _parts_of_crowded_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFrame | None:
     """The fullest buckets with the number of ``_parts`` to cut each into, or None if none is full.
 
     Their number is bounded, so they can be broadcast. A bucket that misses the list is joined
     whole, and holds less than a ten-thousandth of the rows.
     """
-    counts = rows.groupBy(*_BUCKET).count().where(F.col("count") > rows_per_bucket)
-    crowded = counts.orderBy(F.desc("count")).take(_MOST_SPLIT_BUCKETS)
-    if not crowded:
-        return None
-    spark = rows.sparkSession
-    most_parts = _join_tasks(rows)
-    parts = [(*row[:-1], min(math.ceil(row[-1] / rows_per_bucket), most_parts)) for row in crowded]
-    schema = ", ".join(f"{name} long" for name in (*_BUCKET, "_parts"))
-    return F.broadcast(spark.createDataFrame(parts, schema))
+    crowded = (
+        rows.groupBy(*_BUCKET)
+        .count()
+        .where(F.col("count") > rows_per_bucket)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_SPLIT_BUCKETS)
+        .selectExpr(*_BUCKET, f"least(ceil(count / {rows_per_bucket}), {_join_tasks(rows)}) _parts")
+        .toArrow()
+    )
+    return F.broadcast(rows.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
 
 
 def _salted(

@@ -25,7 +25,7 @@ def pair_with_regions(records: DataFrame, grid: PolygonGrid) -> DataFrame:
     return grid.join(points).select("record_id", "region", "id", "lon", "lat")
 
 
-def judge_batches(records: DataFrame, grid: PolygonGrid) -> DataFrame:
+def check_batches(records: DataFrame, grid: PolygonGrid) -> DataFrame:
     """Per polled batch, the records in one region, in several and in none, and the worst case."""
     points = records.select("record_id", "batch_id", "lon", "lat").distinct()
     verdict = """CASE WHEN overlap_count > 0 THEN 'overlap'
@@ -84,7 +84,7 @@ def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def assignment_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region check of every polled batch."""
     records = read_table(spark, data_dir, "feed_records")
-    return judge_batches(records, read_region_grid(spark, data_dir))
+    return check_batches(records, read_region_grid(spark, data_dir))
 
 
 def events_in_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

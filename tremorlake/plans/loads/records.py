@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.extents import Box
 from tremorlake.functions.numbers import is_positive
 from tremorlake.operators.cleaning import complete_records, shape_feed_records
 from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, with_load_action
 from tremorlake.plans.inputs import listed_events, seeded_warehouse
 from tremorlake.plans.loads.catalog import catalog_candidates
+from tremorlake.plans.loads.marks import feed_mark, since
 from tremorlake.plans.loads.steps import Load
 from tremorlake.schemas import CATALOG_EVENTS, FEED_EVENTS
+from tremorlake.settings import STUDY_BOX
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.warehouse import FEED, LOCAL, Warehouse
 
@@ -20,6 +23,13 @@ def clean_records(records: DataFrame) -> DataFrame:
     return shape_feed_records(records.where(is_positive("mag"))).select("record_id", *columns)
 
 
+def due_records(records: DataFrame, stored: DataFrame, box: Box = STUDY_BOX) -> DataFrame:
+    """The cleaned records that the next delta request covers: in the box and revised lately."""
+    resume_from = feed_mark(stored).first().resume_from
+    due = clean_records(records).where(box.contains() & since("updated_datetime", resume_from))
+    return due.distinct()
+
+
 def clean_cells(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     """Catalog cells as distinct typed events. Rows without a time or latitude are set aside."""
     Load(warehouse, LOCAL).set_aside(catalog_candidates(cells))
@@ -57,6 +67,13 @@ def clean_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(read_table(spark, data_dir, "feed_records"))
 
 
+def revisions_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the next delta request against the delivered feed records."""
+    return due_records(
+        read_table(spark, data_dir, "feed_records"), read_table(spark, data_dir, "feed_events")
+    )
+
+
 def clean_catalog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped catalog rows as typed events without repeats."""
     return clean_cells(Warehouse.fresh(spark), read_table(spark, data_dir, "catalog_rows"))

@@ -47,7 +47,8 @@ def fill_missing_regions(
     if (entry := load.log_entry()) is not None:
         return entry
     stage = load.stage_tagged(grid.tag(load.stored().where("region IS NULL")))
-    changes = load.table.upsert(stage.rows.withColumn("load_action", F.lit("replaced")), load.run_id)
+    tagged = stage.rows.withColumn("load_action", F.lit("replaced"))
+    changes = load.table.upsert(tagged, load.run_id)
     left_over = load.table.read().where("region IS NULL").select("id", "lat", "lon")
     warehouse.table(f"{catalog}_untagged").replace(left_over, load.run_id)
     return load.log(stage, changes)

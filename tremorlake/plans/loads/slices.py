@@ -1,14 +1,13 @@
 """Planning the time windows in which history is requested from the sources."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.extents import Box, Period, calendar_periods, periods_between
 from tremorlake.functions.time import epoch_seconds, iso_text, seconds_since_epoch
-from tremorlake.operators.execution import spread
+from tremorlake.operators.bisection import halve_until_fit
 from tremorlake.operators.ranking import number_rows
 from tremorlake.plans.inputs import read_catalogs
 from tremorlake.plans.loads.marks import feed_request
@@ -20,17 +19,10 @@ from tremorlake.settings import (
     STUDY_BOX,
 )
 from tremorlake.sources.tables import read_table
-from tremorlake.storage.scratch import materialize
 from tremorlake.storage.warehouse import FEED, LOCAL
 
 CAUTIOUS_REQUEST_LIMIT = 500
 
-_HALVINGS_PER_PASS = 17
-_MIDDLE = "w.start_s + shiftright(w.end_s - w.start_s, 1)"
-_EARLY_HALF = f"struct(w.start_s AS start_s, {_MIDDLE} AS end_s, w.split_count + 1 AS split_count)"
-_LATE_HALF = f"struct({_MIDDLE} AS start_s, w.end_s AS end_s, w.split_count + 1 AS split_count)"
-_OWN_HALF = f"if(second < {_MIDDLE}, {_EARLY_HALF}, {_LATE_HALF})"
-
 
 def count_slices(events: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Each of the disjoint periods with its first and last second and its number of events."""
@@ -81,56 +73,17 @@ def plan_fixed_slices(
 
 
 def plan_adaptive_slices(events: DataFrame, span: Period, row_limits: Sequence[int]) -> DataFrame:
-    """For each limit, halve ``span`` until no window longer than a second holds more events.
-
-    Where a window would be split does not depend on the data. So instead of counting level by
-    level, one pass counts the events on many levels of the tree of halves at once.
-    """
+    """For each limit, the numbered windows that halving ``span`` leaves once each fits it."""
+    seconds = events.where(span.contains()).select(epoch_seconds(F.col("date_time")).alias("value"))
     start, end = seconds_since_epoch(span.start), seconds_since_epoch(span.end)
-    root = f"struct({start}L AS start_s, {end}L AS end_s, 0 AS split_count)"
-    pending = spread(events.where(span.contains()).select("date_time")).select(
-        epoch_seconds(F.col("date_time")).alias("second"), F.expr(root).alias("w")
-    )
-    windows = [pending.selectExpr(f"{root} AS w", "count(*) AS event_count", "NULL AS in_parent")]
-    descent = f"aggregate(sequence(1, {_HALVINGS_PER_PASS}), w, (w, level) -> {_OWN_HALF})"
-    for _ in range(0, (end - start - 1).bit_length(), _HALVINGS_PER_PASS):
-        placed = pending.selectExpr("*", f"explode(array({descent})) AS leaf")
-        windows.append(materialize(_halves_of_full_windows(placed, min(row_limits))))
-        full = windows[-1].where(F.col("event_count") > min(row_limits))
-        pending = placed.selectExpr("second", "leaf AS w").join(full, "w", "left_semi")
-        if full.where(f"w.split_count % {_HALVINGS_PER_PASS} = 0").isEmpty():
-            break
-    final = (
-        reduce(DataFrame.unionByName, windows)
-        .select(F.explode(F.lit(list(row_limits))).alias("row_limit"), "w.*", "*")
-        .where("in_parent IS NULL OR in_parent > row_limit")
-        .where("event_count <= row_limit OR end_s - start_s = 1")
-        .drop("w", "in_parent")
-    )
-    return number_rows(final, ["start_s"], "slice_no", group=["row_limit"]).selectExpr(
-        "row_limit", "int(slice_no) AS slice_no", "start_s", "end_s", "split_count", "event_count"
-    )
-
-
-def _halves_of_full_windows(placed: DataFrame, row_limit: int) -> DataFrame:
-    """Both halves, empty or not, of each overfull window on the way from ``w`` to a ``leaf``."""
-    path = f"""
-        aggregate(
-            sequence(2, {_HALVINGS_PER_PASS}),
-            array(w),
-            (path, level) -> concat(path, transform(slice(path, -1, 1), w -> {_OWN_HALF})))"""
-    halves = f"stack(2, {_EARLY_HALF}, in_early, {_LATE_HALF}, in_parent - in_early)"
-    return (
-        placed.groupBy("w", F.col("leaf.start_s").alias("second"))
-        .agg(F.count("*").alias("events"))
-        .selectExpr("second", "events", f"explode({path}) AS w")
-        .groupBy("w")
-        .agg(
-            F.sum("events").alias("in_parent"),
-            F.expr(f"sum(if(second < {_MIDDLE}, events, 0)) AS in_early"),
-        )
-        .where(f"in_parent > {row_limit} AND w.end_s - w.start_s > 1")
-        .selectExpr(f"{halves} AS (w, event_count)", "in_parent")
+    windows = halve_until_fit(seconds, start, end, row_limits)
+    return number_rows(windows, ["start"], "slice_no", group=["row_limit"]).selectExpr(
+        "row_limit",
+        "int(slice_no) AS slice_no",
+        "start AS start_s",
+        "end AS end_s",
+        "depth AS split_count",
+        "rows AS event_count",
     )
 
 

@@ -65,6 +65,24 @@ def impute_depths(events: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
+def held_out_error(imputed: DataFrame, band_km: int = 25) -> DataFrame:
+    """How far off the estimates for held-out events are, by band of estimated depth."""
+    return (
+        imputed.where(is_finite("depth") & is_finite("predicted_depth"))
+        .groupBy(F.expr(f"int({band_km} * floor(predicted_depth / {band_km})) AS from_km"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.expr("avg(abs(predicted_depth - depth)) AS mean_absolute_error"),
+            F.expr("avg(predicted_depth - depth) AS mean_error"),
+        )
+    )
+
+
 def depth_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth estimates for stored feed events, with those of every fifth second held out."""
     return impute_depths(read_table(spark, data_dir, "feed_events"), F.second("date_time") % 5 == 0)
+
+
+def depth_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far an estimated depth can be trusted."""
+    return held_out_error(depth_imputation(spark, data_dir))

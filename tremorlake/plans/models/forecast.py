@@ -16,7 +16,7 @@ def forecast_week(events: DataFrame, start: date, half_life_days: float = 21) ->
 
     Daily counts are mostly noise around a rate that drifts slowly, so the forecast is their mean
     with weights that fade with age. ``actual_count`` and ``naive_count``, the count a week earlier,
-    are there to judge it by.
+    are there for comparison.
     """
     fade = 0.5 ** (1 / half_life_days)
     weighted = f"count * {1 - fade}D * pow({fade}D, -1 - day_no)"

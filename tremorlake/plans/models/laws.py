@@ -57,10 +57,9 @@ def fit_decay(events: DataFrame, zone: Reach = DECAY_ZONE, least_events: int = 1
     main = largest.first()
     if main is None:
         return largest.selectExpr("id AS main_shock_id", "0L AS aftershock_count", *_fitted(None))
+    origin = F.struct(*(F.lit(main[axis]).alias(axis) for axis in AXES))
     delays = (
-        events.select(
-            F.struct(*AXES).alias("a"), F.struct(*(F.lit(main[v]).alias(v) for v in AXES)).alias("b")
-        )
+        events.select(F.struct(*AXES).alias("a"), origin.alias("b"))
         .where(zone.links() & F.expr("a.t > b.t"))
         .selectExpr(f"(a.t - b.t) / {SECONDS_PER_DAY} AS days")
     )
@@ -87,12 +86,12 @@ def _best_decay(days: np.ndarray, counts: np.ndarray, span: float) -> tuple[floa
 
 
 def _fitted(best: tuple[float, float, float] | None) -> list[str]:
-    c, p, log_integral = (f"{value}D" for value in best) if best else ["double(NULL)"] * 3
-    return [
-        f"{c} AS c_days",
-        f"{p} AS p_exponent",
-        f"-{p} * avg(ln(days + {c})) - ({log_integral}) AS mean_log_likelihood",
-    ]
+    values = ["double(NULL)"] * 3
+    if best:
+        c, p, log_integral = (f"({value}D)" for value in best)
+        values = [c, p, f"-{p} * avg(ln(days + {c})) - {log_integral}"]
+    names = ("c_days", "p_exponent", "mean_log_likelihood")
+    return [f"{value} AS {name}" for value, name in zip(values, names)]
 
 
 def magnitude_frequency_fit(spark: SparkSession, data_dir: str) -> DataFrame:

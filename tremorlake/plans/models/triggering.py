@@ -1,9 +1,9 @@
 """A self-exciting model of seismicity, in which every quake can trigger others (Ogata, 1998).
 
 The rate at an event is a background rate plus what all earlier events add. An event adds evenly to
-each of several *scales*: its cell of a map grid, during the time bins after its own. The scales run
-from minutes to months and from kilometres to tens of them, and their weights are learned, so the
-decay in time and distance comes from the data (as in Marsan and Lengliné, 2008).
+each of several *scales*: the four map cells nearest to it, during the time bins after its own. The
+scales run from minutes to half a year and from kilometres to tens of them. Their weights are
+learned, so the decay in time and distance comes from the data (as in Marsan and Lengliné, 2008).
 
 With that form, the sum over all earlier events is a moving sum over binned counts. It is exact,
 and its cost is linear in the number of events however dense a swarm is; no pairs are formed.
@@ -12,24 +12,28 @@ and its cost is linear in the number of events however dense a swarm is; no pair
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.time import epoch_seconds
+from tremorlake.functions.time import SECONDS_PER_DAY, epoch_seconds
+from tremorlake.operators.execution import spread
 from tremorlake.plans.inputs import located, reportable
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
 
-# Cell sizes in degrees. Each grid is shifted so that its borders miss those of the others.
-_GRIDS = ((0.06, 0.0), (0.18, 0.03), (0.54, 0.135))
-_BINS_AHEAD = 32
-_BIN_SECONDS = tuple(20 * _BINS_AHEAD**level for level in range(4))
-_SCALES = tuple((*grid, seconds) for grid, seconds in product(_GRIDS, _BIN_SECONDS))
+BACKGROUND = "background"
+
+# A level is a cell size in degrees and a bin length. Each has a scale for every span of bins.
+_SPANS = (8, 64)
+_LEVELS = tuple(product((0.07, 0.28), (60 * _SPANS[-1] ** power for power in range(3))))
+_SCALES = range(len(_LEVELS) * len(_SPANS))
 # An event triggers in proportion to exp(exponent * magnitude); the fit mixes both exponents.
 _EXPONENTS = {"mild": 0.8, "steep": 2.0}
 _UNIT_MAG = 3
-_BINS_PER_ERA = 2**16
-_BACKGROUND = "background"
+_TERMS = {f"{name}_{scale}": (name, scale) for name in _EXPONENTS for scale in _SCALES}
+
+_BIN = ["level", "x", "y", "bin"]
+_BINS_PER_ERA = 2**20
 _BACKGROUND_DEGREES = 0.25
 
 
@@ -45,37 +49,41 @@ class TriggeringFit:
     mean_log_likelihood: float
 
 
-def rate_terms(events: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Each event with the unweighted terms of its rate, and the integral of each term."""
-    events = located(events).select(
-        "id", "date_time", "mag", "lon", "lat", epoch_seconds(F.col("date_time")).alias("t")
-    )
-    end = (events.agg(F.max("t")).first()[0] or 0) + 1
-    placed = _on_every_scale(events)
-    bin_key = ["scale", "x", "y", "bin"]
-    bins = materialize(
-        placed.groupBy(*bin_key, "seconds", "volume").agg(
-            *(F.expr(f"sum({_strength(name, 'mag')}) AS {name}") for name in _EXPONENTS),
-            F.max(F.struct("mag", "id")).alias("strongest"),
-        )
-    )
-    terms = {f"{name}_{n}": (name, n) for name in _EXPONENTS for n in range(len(_SCALES))}
-    received = (
-        placed.select("id", *bin_key)
-        .join(_from_earlier_bins(bins), bin_key)
-        .groupBy("id")
-        .agg(
-            *(F.expr(f"sum(if(scale = {n}, {name}, 0)) {term}") for term, (name, n) in terms.items()),
-            F.collect_list(F.struct("scale", "volume", "strongest.*")).alias("suspects"),
+@dataclass(frozen=True)
+class RateTerms:
+    """The parts of the rate before they are weighted.
+
+    Attributes:
+        events: one row per event, with a column for each term.
+        received: one row per event and scale at which earlier events reach it, with the strongest.
+        integrals: each term integrated over all places and the observed time.
+    """
+
+    events: DataFrame
+    received: DataFrame
+    integrals: dict[str, float]
+
+
+def rate_terms(events: DataFrame) -> RateTerms:
+    # A serial number in place of the id keeps the aggregates below on fixed-width values.
+    events = materialize(
+        spread(located(events).select("id", "date_time", "mag", "lon", "lat")).withColumns(
+            {"serial": F.monotonically_increasing_id(), "t": epoch_seconds(F.col("date_time"))}
         )
     )
-    observed = f"least(1, greatest(0, ({end} / seconds - bin - 1) / {_BINS_AHEAD}))"
-    integrals = bins.selectExpr(
-        "1D AS background",
-        *(f"sum(if(scale = {n}, {name} * {observed}, 0)) {term}" for term, (name, n) in terms.items()),
+    count, end = events.selectExpr("count(*)", "coalesce(max(t), 0) + 1").first()
+    placed = _on_every_level(events)
+    received = materialize(_received(placed))
+    per_event = received.groupBy("serial").agg(*map(F.expr, _sum_per_term("1 / volume")))
+    terms = _with_background(events, count, end).join(per_event, "serial", "left")
+    observed = "least(1, greatest(0, observed_bins / span))"
+    integrals = (
+        _on_every_scale(placed.selectExpr("*", f"{end} / seconds - bin - 1 AS observed_bins"))
+        .selectExpr(f"1D AS {BACKGROUND}", *_sum_per_term(observed))
+        .fillna(0)
+        .first()
     )
-    rows = _with_background(events, end).join(received, "id", "left").fillna(0, list(terms))
-    return materialize(rows), integrals.fillna(0).first().asDict()
+    return RateTerms(materialize(terms.fillna(0, list(_TERMS))), received, integrals.asDict())
 
 
 def _strength(exponent: str, mag: str) -> str:
@@ -83,16 +91,57 @@ def _strength(exponent: str, mag: str) -> str:
     return f"exp({_EXPONENTS[exponent]}D * (least({mag}, 10) - {_UNIT_MAG}))"
 
 
-def _on_every_scale(events: DataFrame) -> DataFrame:
-    scales = ", ".join(
-        f"""struct({n} AS scale, {seconds} AS seconds,
-                   {degrees**2 * seconds * _BINS_AHEAD}D AS volume,
-                   floor((lon + {shift}D) / {degrees}D) AS x,
-                   floor((lat + {shift}D) / {degrees}D) AS y,
-                   floor(t / {seconds}) AS bin)"""
-        for n, (degrees, shift, seconds) in enumerate(_SCALES)
+def _sum_per_term(factor: str) -> list[str]:
+    return [
+        f"sum(if(scale = {scale}, {name} * {factor}, 0)) AS {term}"
+        for term, (name, scale) in _TERMS.items()
+    ]
+
+
+def _on_every_level(events: DataFrame) -> DataFrame:
+    """One row per event and level, with ``x`` and ``y`` measured in cells."""
+    levels = ", ".join(
+        f"struct({level} AS level, {degrees}D AS degrees, {seconds} AS seconds)"
+        for level, (degrees, seconds) in enumerate(_LEVELS)
+    )
+    strengths = (f"{_strength(name, 'mag')} AS {name}" for name in _EXPONENTS)
+    return events.selectExpr("*", *strengths, f"inline(array({levels}))").selectExpr(
+        "*", "lon / degrees AS x", "lat / degrees AS y", "floor(t / seconds) AS bin"
+    )
+
+
+def _on_every_scale(levels: DataFrame) -> DataFrame:
+    spans = F.posexplode(F.lit(list(_SPANS))).alias("span_no", "span")
+    return levels.select("*", spans).selectExpr("*", f"level * {len(_SPANS)} + span_no AS scale")
+
+
+def _received(placed: DataFrame) -> DataFrame:
+    own_bins = placed.selectExpr(
+        "serial", "degrees", "seconds", "level", "floor(x) AS x", "floor(y) AS y", "bin"
+    )
+    return (
+        _on_every_scale(own_bins.join(_from_earlier_bins(_binned(placed)).hint("merge"), _BIN))
+        .selectExpr("*", "per_span[span_no] AS earlier")
+        .withColumn("volume", F.expr("4 * degrees * degrees * seconds * span"))
+        .select("serial", "scale", "volume", "earlier.*")
+        .where("suspect IS NOT NULL")
     )
-    return events.selectExpr("id", "mag", f"inline(array({scales}))")
+
+
+def _binned(placed: DataFrame) -> DataFrame:
+    """The strength that each bin of each cell gets from the events in and next to it."""
+    nearest_cells = "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (east, north)"
+    return (
+        placed.selectExpr("*", nearest_cells)
+        .withColumns({"x": F.expr("floor(x + east / 2)"), "y": F.expr("floor(y + north / 2)")})
+        .groupBy(_BIN)
+        .agg(*(figure.alias(name) for name, figure in _bin_figures("serial").items()))
+    )
+
+
+def _bin_figures(suspect: str) -> dict[str, Column]:
+    strongest = {"mag": F.max("mag"), "suspect": F.max_by(suspect, "mag")}
+    return {name: F.sum(name) for name in _EXPONENTS} | strongest
 
 
 def _from_earlier_bins(bins: DataFrame) -> DataFrame:
@@ -102,60 +151,58 @@ def _from_earlier_bins(bins: DataFrame) -> DataFrame:
     of an era are copied into the next.
     """
     own_era = f"floor(bin / {_BINS_PER_ERA})"
-    eras = f"explode(sequence({own_era}, floor((bin + {_BINS_AHEAD}) / {_BINS_PER_ERA}))) AS era"
-    in_cell = Window.partitionBy("scale", "x", "y", "era").orderBy("bin")
-    earlier = in_cell.rangeBetween(-_BINS_AHEAD, -1)
-    received = {name: F.sum(name).over(earlier) / F.col("volume") for name in _EXPONENTS}
+    eras = f"explode(sequence({own_era}, floor((bin + {_SPANS[-1]}) / {_BINS_PER_ERA}))) AS era"
+    in_cell = Window.partitionBy("level", "x", "y", "era").orderBy("bin")
+
+    def over_last(span: int) -> Column:
+        earlier, figures = in_cell.rangeBetween(-span, -1), _bin_figures("suspect")
+        return F.struct(*(figure.over(earlier).alias(name) for name, figure in figures.items()))
+
     return (
         bins.selectExpr("*", eras)
-        .withColumns({**received, "strongest": F.max("strongest").over(earlier)})
-        .where(f"era = {own_era} AND strongest IS NOT NULL")
+        .withColumn("per_span", F.array(*map(over_last, _SPANS)))
+        .where(f"era = {own_era} AND element_at(per_span, -1).suspect IS NOT NULL")
+        .select(*_BIN, "per_span")
     )
 
 
-def _with_background(events: DataFrame, end: int) -> DataFrame:
+def _with_background(events: DataFrame, count: int, end: int) -> DataFrame:
     """Add the background's density. It varies by place, and by year because the network grew."""
     keyed = events.selectExpr(
         "*",
         "year(date_time) AS year",
-        f"struct(floor(lon / {_BACKGROUND_DEGREES}D), floor(lat / {_BACKGROUND_DEGREES}D)) AS area",
+        f"floor(lon / {_BACKGROUND_DEGREES}D) AS x",
+        f"floor(lat / {_BACKGROUND_DEGREES}D) AS y",
     )
-    total = events.agg(F.count("*")).scalar()
+    share = F.count("*") / max(count, 1)
     year_start = epoch_seconds(F.expr("make_timestamp_ntz(year, 1, 1, 0, 0, 0)"))
-    observed_seconds = F.least(F.lit(365.25 * 86_400), end - year_start)
-    by_year = keyed.groupBy("year").count().select(
-        "year", (F.col("count") / total / observed_seconds).alias("per_second")
-    )
-    by_area = keyed.groupBy("area").count().select(
-        "area", (F.col("count") / total / _BACKGROUND_DEGREES**2).alias("per_square_degree")
-    )
+    observed = F.least(F.lit(365.25 * SECONDS_PER_DAY), end - year_start)
+    per_year = keyed.groupBy("year").agg((share / observed).alias("per_second"))
+    per_area = keyed.groupBy("x", "y").agg((share / _BACKGROUND_DEGREES**2).alias("per_area"))
     return (
-        # One row per calendar year.
-        keyed.join(F.broadcast(by_year), "year")
-        .join(by_area, "area")
-        .selectExpr("id", "date_time", "mag", f"per_second * per_square_degree AS {_BACKGROUND}")
+        # One row per calendar year, however many events there are.
+        keyed.join(F.broadcast(per_year), "year")
+        .join(per_area, ["x", "y"])
+        .selectExpr("serial", "id", "date_time", "mag", f"per_second * per_area AS {BACKGROUND}")
     )
 
 
-def _rate(weights: dict[str, float]) -> str:
-    return " + ".join(f"{weight}D * {term}" for term, weight in weights.items())
+def _with_rate(terms: DataFrame, weights: dict[str, float]) -> DataFrame:
+    rate = " + ".join(f"{weight}D * {term}" for term, weight in weights.items())
+    return terms.withColumn("rate", F.expr(rate))
 
 
-def fit_weights(
-    terms: DataFrame, integrals: dict[str, float], tolerance: float = 1e-3, most_steps: int = 50
-) -> TriggeringFit:
+def fit_weights(terms: RateTerms, tolerance: float = 1e-3, most_steps: int = 50) -> TriggeringFit:
     """Maximise the likelihood by expectation-maximisation; each step is one aggregate."""
-    events = terms.count()
-    integrals = {term: integral for term, integral in integrals.items() if integral > 0}
-    shares = dict.fromkeys(integrals, 0.25 / len(integrals)) | {_BACKGROUND: 0.75}
+    events = terms.events.count()
+    integrals = {term: integral for term, integral in terms.integrals.items() if integral > 0}
+    shares = dict.fromkeys(integrals, 0.25 / len(integrals)) | {BACKGROUND: 0.75}
     weights = {term: events * share / integrals[term] for term, share in shares.items()}
+    per_term = [f"sum({term} / rate) AS {term}" for term in weights]
     fit = TriggeringFit(weights, float("-inf"))
     for _ in range(most_steps if events else 0):
-        sums = (
-            terms.withColumn("rate", F.expr(_rate(weights)))
-            .selectExpr("sum(ln(rate)) AS log_rate", *(f"sum({t} / rate) AS {t}" for t in weights))
-            .first()
-        )
+        rated = _with_rate(terms.events, weights)
+        sums = rated.selectExpr("sum(ln(rate)) AS log_rate", *per_term).first()
         expected = sum(weight * integrals[term] for term, weight in weights.items())
         previous, fit = fit, TriggeringFit(weights, (sums.log_rate - expected) / events)
         if fit.mean_log_likelihood - previous.mean_log_likelihood < tolerance:
@@ -164,35 +211,38 @@ def fit_weights(
     return fit
 
 
-def attribute_events(terms: DataFrame, fit: TriggeringFit) -> DataFrame:
+def attribute_events(terms: RateTerms, fit: TriggeringFit) -> DataFrame:
     """Each event's chance of being background, and the event most likely to have triggered it.
 
     The suspects are the strongest earlier events at each scale. ``parent_probability`` counts the
     scales at which the parent is that suspect. Both are null if no earlier event reaches this one.
     """
     added = " + ".join(
-        f"array({', '.join(f'{fit.weights.get(f'{name}_{n}', 0)}D' for n in range(len(_SCALES)))})"
-        f"[s.scale] * {_strength(name, 's.mag')} / s.volume"
-        for name in _EXPONENTS
+        f"if(scale = {scale}, {fit.weights.get(term, 0)}D * {_strength(name, 'mag')}, 0)"
+        for term, (name, scale) in _TERMS.items()
+    )
+    parents = (
+        terms.received.groupBy("serial", "suspect")
+        .agg(F.expr(f"sum(({added}) / volume) AS added"))
+        .groupBy("serial")
+        .agg(F.max_by("suspect", "added").alias("suspect"), F.max("added").alias("added"))
+        .join(terms.events.selectExpr("serial AS suspect", "id AS parent_id"), "suspect")
+    )
+    return (
+        _with_rate(terms.events, fit.weights)
+        .join(parents, "serial", "left")
+        .selectExpr(
+            "id",
+            "date_time",
+            "mag",
+            f"{fit.weights[BACKGROUND]}D * {BACKGROUND} / rate AS background_probability",
+            "parent_id",
+            "added / rate AS parent_probability",
+        )
     )
-    parent = """
-        array_max(transform(added, one -> struct(
-            aggregate(added, 0D, (sum, other) -> sum + if(other.id = one.id, other.rate, 0)) AS rate,
-            one.id)))"""
-    return terms.selectExpr(
-        "id",
-        "date_time",
-        "mag",
-        f"{_rate(fit.weights)} AS total",
-        f"{fit.weights[_BACKGROUND]}D * {_BACKGROUND} / total AS background_probability",
-        f"transform(suspects, s -> struct(s.id, {added} AS rate)) AS added",
-        f"{parent} AS parent",
-        "parent.id AS parent_id",
-        "parent.rate / total AS parent_probability",
-    ).drop("total", "added", "parent")
 
 
 def aftershock_triggering_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed events, each with its chance of being background and its likely parent."""
-    terms, integrals = rate_terms(reportable(read_table(spark, data_dir, "feed_events")))
-    return attribute_events(terms, fit_weights(terms, integrals))
+    terms = rate_terms(reportable(read_table(spark, data_dir, "feed_events")))
+    return attribute_events(terms, fit_weights(terms))

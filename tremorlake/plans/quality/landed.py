@@ -1,14 +1,46 @@
 """What the sources have landed, flattened but not yet cleaned."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tremorlake.plans.loads.catalog import catalog_candidates
+from tremorlake.plans.loads.feed import feed_candidates
 from tremorlake.sources.exports import export_listings
 from tremorlake.sources.feed import audit_documents, feed_features
 from tremorlake.sources.listing import CELL_NAMES
-from tremorlake.sources.pages import page_cells
+from tremorlake.sources.pages import page_cells, page_listings
 from tremorlake.sources.tables import read_table
 
 
+def count_unusable(documents: DataFrame, pages: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per landed table and problem, how many rows a load would set aside, and their share."""
+    candidates = {
+        "feed_documents": feed_candidates(documents),
+        "catalog_pages": catalog_candidates(page_listings(pages)),
+        "catalog_exports": catalog_candidates(export_listings(exports)),
+    }
+    problems = (
+        rows.select(F.lit(name).alias("table_name"), "reject.problem")
+        for name, rows in candidates.items()
+    )
+    total = F.sum("row_count").over(Window.partitionBy("table_name"))
+    return (
+        reduce(DataFrame.union, problems)
+        .groupBy("table_name", "problem")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("row_share", F.col("row_count") / total)
+        .where("problem IS NOT NULL")
+    )
+
+
+def unusable_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each source cannot be loaded, and why. A jump means that its format changed."""
+    tables = ("feed_documents", "catalog_pages", "catalog_exports")
+    return count_unusable(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def geojson_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the readable feed documents."""
     return feed_features(read_table(spark, data_dir, "feed_documents"))

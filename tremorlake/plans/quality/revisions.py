@@ -148,7 +148,7 @@ def find_stale_events(
         .join(held, "id")
         .where(from_epoch_millis(F.col("updated_ms")) > F.col("updated_datetime"))
     )
-    judged = grid.tag(newer.withColumn("in_box", box.contains())).selectExpr(
+    explained = grid.tag(newer.withColumn("in_box", box.contains())).selectExpr(
         "id",
         """CASE WHEN in_box IS NOT TRUE THEN 'outside_box'
                 WHEN (mag > 0) IS NOT TRUE THEN 'no_magnitude'
@@ -160,7 +160,7 @@ def find_stale_events(
         "lat AS revised_lat",
         "lon AS revised_lon",
     )
-    return where_computed(judged, F.col("reason").isNotNull())
+    return where_computed(explained, F.col("reason").isNotNull())
 
 
 def distinct_events_fetched(records: DataFrame) -> DataFrame:

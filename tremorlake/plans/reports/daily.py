@@ -63,8 +63,9 @@ def refresh_daily_table(
     """
     run_id = run_id or new_run_id()
     usable = shape_feed_records(records.dropna(subset=["id", "time_ms", "updated_ms"]))
-    versions = usable.select("id", "date_time", "mag", "updated_datetime", "updated_ms", "record_id")
-    newest = latest_per_key(versions, ["id"], ["updated_ms", "record_id"])
+    order = ["updated_ms", "record_id"]
+    versions = usable.select("id", "date_time", "mag", "updated_datetime", *order)
+    newest = latest_per_key(versions, ["id"], order)
     changes = changed_rows(stored, newest, VERSION_IS_NEWER)
     applied = materialize(changes.select("id", "date_time", "mag"))
     held = stored.select(*applied.columns)

@@ -28,6 +28,7 @@ def histogram(counts: DataFrame, most_bins: int = 50) -> DataFrame:
     where the quartiles coincide.
     """
     by_rule = f"ceil((high - low) / (2 * iqr * pow(total, -1 / 3D)) - {_EDGE_TOLERANCE}D)"
+    wanted = f"if(iqr > 0, {by_rule}, floor(sqrt(total)))"
     layout = (
         rank_values(counts, "event_year", "mag", MAGNITUDE_BAND)
         .groupBy("event_year")
@@ -40,7 +41,7 @@ def histogram(counts: DataFrame, most_bins: int = 50) -> DataFrame:
         .selectExpr(
             "event_year",
             "total",
-            f"int(greatest(1, least({most_bins}, if(iqr > 0, {by_rule}, floor(sqrt(total)))))) bins",
+            f"int(greatest(1, least({most_bins}, {wanted}))) AS bins",
             "if(high > low, low, low - 0.5D) AS start",
             "if(high > low, high - low, 1D) / bins AS width",
         )
@@ -100,7 +101,7 @@ def density_curve(counts: DataFrame, points: int = 200) -> DataFrame:
     )
 
 
-def approximate_quantiles(events: DataFrame, rank_error: float = 1e-4) -> DataFrame:
+def approximate_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Median and upper quantiles of magnitude and depth per region, from mergeable sketches."""
     sketch = F.percentile_approx("value", [0.5, 0.9, 0.99], round(1 / rank_error))
     return (

@@ -1,11 +1,11 @@
 """The report for one month or one year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.extents import Period
 from tremorlake.functions.numbers import round_half_even
-from tremorlake.functions.time import month_label
+from tremorlake.functions.time import day_label, month_label
 from tremorlake.operators.execution import side_by_side
 from tremorlake.plans.geography.layers import export_regions
 from tremorlake.plans.inputs import EVENT_ORDER, read_regions, read_report_events
@@ -21,6 +21,15 @@ from tremorlake.storage.warehouse import Warehouse
 MONTHLY = "monthly"
 YEARLY = "yearly"
 
+_HEADLINE_TEXT = """\
+Events:          {event_count}
+Magnitude:       mean {mean_mag:g}, median {median_mag:g}, mode {mode_mag:g}
+Largest:         {peak_mag:g} at {peak_time} in {peak_region}
+Busiest day:     {busiest_day} ({busiest_day_count})
+Quietest day:    {quietest_day} ({quietest_day_count})
+Busiest region:  {busiest_region} ({busiest_region_count})
+Quietest region: {quietest_region} ({quietest_region_count})"""
+
 
 def report_period(kind: str, year: int, month: int | None = None) -> Period:
     """The period that a report covers. Raises ``ValueError`` for an unknown kind."""
@@ -91,13 +100,20 @@ def _headlines(events: DataFrame, condensed: DataFrame) -> DataFrame:
     )
 
 
-def _month_of_second_event(condensed: DataFrame):
+def _month_of_second_event(condensed: DataFrame) -> Column:
     """The label of the second-earliest event's month, or of the only event's."""
     second = "if(min_by(weight, date_time) > 1, min(date_time), max(date_time))"
     earliest = condensed.orderBy("date_time").limit(2)
     return earliest.select(month_label(F.expr(f"date({second})"))).scalar()
 
 
+def headline_text(headlines: DataFrame) -> str:
+    """A report's row of headlines as a few lines for a terminal or a message."""
+    days = {name: day_label(F.col(name)) for name in ("busiest_day", "quietest_day")}
+    figures = headlines.withColumns(days).first().asDict()
+    return _HEADLINE_TEXT.format(**figures) if figures["event_count"] else "No events."
+
+
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines of the report month; its tables are written beside them."""
     events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)

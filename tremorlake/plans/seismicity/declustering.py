@@ -9,7 +9,7 @@ rule is sequential, but it can be applied exactly in two parallel ways:
   Removing those with their neighbours thins the episode until it is small or falls apart.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,13 +38,13 @@ def decluster(
 ) -> DataFrame:
     """Tell for each event whether it is a main shock, and else which one it belongs to."""
     events = positioned(events).select(*_COLUMNS)
+    seconds, chord = reach.seconds, reach.chord
     undecided, found = events, []
     while True:
-        slotted = undecided.withColumn("slot", F.floor(F.col("t") / max(reach.seconds, 1)))
+        slotted = undecided.withColumn("slot", F.floor(F.col("t") / max(seconds, 1)))
         episodes = materialize(_episodes(slotted, events_per_episode))
         small = slotted.join(episodes.where("task IS NOT NULL"), "slot").groupBy("task")
-        sweep = partial(_sweep, reach.seconds, reach.chord)
-        found.append(small.applyInPandas(sweep, events.schema))
+        found.append(small.applyInPandas(lambda rows: _sweep(rows, seconds, chord), events.schema))
         too_large = episodes.where("task IS NULL")
         if too_large.isEmpty():
             break
@@ -82,7 +82,7 @@ def _episodes(events: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _sweep(seconds: int, chord: float, events: pd.DataFrame) -> pd.DataFrame:
+def _sweep(events: pd.DataFrame, seconds: int, chord: float) -> pd.DataFrame:
     """The main shocks of a few whole episodes."""
     events = events.sort_values(["t", "id"], ignore_index=True)
     times, places = events["t"].to_numpy(), events[list(SPACE_AXES)].to_numpy()

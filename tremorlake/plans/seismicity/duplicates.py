@@ -15,11 +15,16 @@ SAME_QUAKE = Reach(seconds=10, km=25)
 
 def match_catalogs(feed: DataFrame, local: DataFrame, reach: Reach = SAME_QUAKE) -> DataFrame:
     """The pairs of a feed and a local event that are each other's closest counterpart."""
-    return (
-        mutual_matches(positioned(feed), positioned(local), reach)
-        .withColumnsRenamed({"left_id": "feed_id", "right_id": "local_id"})
-        .join(local.selectExpr("id AS local_id", "mag AS local_mag"), "local_id")
-        .join(feed.selectExpr("id AS feed_id", "mag AS feed_mag", "mag_type"), "feed_id")
+    matches = mutual_matches(positioned(feed), positioned(local), reach, ["mag", "mag_type"])
+    return matches.selectExpr(
+        "left.id AS feed_id",
+        "right.id AS local_id",
+        "time_gap_s",
+        "distance_m",
+        "left.mag AS feed_mag",
+        "right.mag AS local_mag",
+        "left.mag_type",
+        "is_exclusive",
     )
 
 
@@ -57,9 +62,7 @@ def fit_conversions(matches: DataFrame, least_pairs: int = 5) -> DataFrame:
 
 def cross_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored feed event with the local catalog's entry for the same quake."""
-    return match_catalogs(*read_catalogs(spark, data_dir)).select(
-        "feed_id", "local_id", "time_gap_s", "distance_m", "feed_mag", "local_mag"
-    )
+    return match_catalogs(*read_catalogs(spark, data_dir)).drop("mag_type", "is_exclusive")
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

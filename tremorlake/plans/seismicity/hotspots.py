@@ -15,7 +15,7 @@ _STEPS_TO_NEIGHBOURS = [1, _COLUMN - 1, _COLUMN, _COLUMN + 1]
 
 
 def find_hotspots(events: DataFrame, cells_per_degree: int = 32, factor: float = 2) -> DataFrame:
-    """The patches of touching cells that hold ``factor`` times the mean of the cells with events."""
+    """The patches of touching cells that each hold ``factor`` times the mean occupied cell."""
     cells = materialize(
         located(events)
         .groupBy(

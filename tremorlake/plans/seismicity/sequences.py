@@ -34,7 +34,9 @@ def waiting_times(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"))
     )
     # Each second has a gap from the second before it, and gaps of 0 among its own events.
-    both_gaps = "stack(2, t - previous.t, previous.t, 1L, 0L, t, events - 1) AS (gap, start, weight)"
+    both_gaps = """
+        stack(2, t - previous.t, previous.t, 1L,
+                 0L, t, events - 1) AS (gap, start, weight)"""
     gaps = materialize(
         chain_rows(seconds, "region", "t", 100 * SECONDS_PER_DAY)
         .selectExpr("region", both_gaps)

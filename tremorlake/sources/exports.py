@@ -23,8 +23,9 @@ def _fields(record: Column) -> Column:
 
 
 def _field_text(field: Column) -> Column:
-    unquoted = F.regexp_replace(field, r'(?s)^\s*+"(.*)"\s*+$', "$1")
-    return trimmed(F.replace(unquoted, F.lit('""'), F.lit('"')))
+    inside_quotes = F.regexp_extract(field, r'(?s)"(.*)"', 1)
+    unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
+    return trimmed(F.when(field.contains('"'), unescaped).otherwise(field))
 
 
 def export_listings(exports: DataFrame) -> DataFrame:

@@ -16,11 +16,14 @@ _NAME = r"(?:[\w.-]++:)?Placemark(?=[\s>])"
 _PLACEMARK = (
     rf"(?s){_QUOTED}|(<{_NAME}[^>]*+(?<!/)>(?:[^<]++|{_QUOTED}|<(?!/{_NAME}))*+</{_NAME}\s*+>)"
 )
+_AFTER_THE_END = r"</(?:[\w.-]++:)?kml\s*+>\s*+(?!<\?)\S"
 
 
 def _is_well_formed(kml: Column) -> Column:
     options = {"columnNameOfCorruptRecord": "damage"}
-    return F.from_xml(kml, "_xmlns string, damage string", options)["damage"].isNull()
+    damage = F.from_xml(kml, "_xmlns string, damage string", options)["damage"]
+    # The parser stops at the end of the root element and does not see what follows.
+    return damage.isNull() & ~F.regexp_replace(kml, f"(?s){_QUOTED}", "").rlike(_AFTER_THE_END)
 
 
 def placemarks(files: DataFrame) -> DataFrame:

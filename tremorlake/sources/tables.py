@@ -1,11 +1,19 @@
-"""Parquet tables in a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The tables of a data folder.
+
+Each is stored as ``<name>.parquet``, a file or a folder of files. A warehouse serves as a data
+folder too, in which case the tables that the loads keep there take precedence.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.schemas import TABLE_SCHEMAS
+from tremorlake.storage.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stored = Warehouse(spark, data_dir).declared(name)
+    if stored.versions():
+        return stored.read()
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

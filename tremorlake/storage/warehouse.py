@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.schemas import REGION_POLYGONS, TABLE_SCHEMAS
+from tremorlake.schemas import TABLE_SCHEMAS
 from tremorlake.storage.scratch import new_folder
 from tremorlake.storage.table import Table
 
@@ -37,10 +37,15 @@ class Warehouse:
         """The table of that name; ``layout`` holds further attributes of :class:`Table`."""
         return Table(self.spark, self.path(name), seed=self._seeds.get(name), **layout)
 
+    def declared(self, name: str) -> Table:
+        """One of the tables in :mod:`tremorlake.schemas`."""
+        if name in EVENT_TABLES.values():
+            return self.table(name, schema=TABLE_SCHEMAS[name], key=("id",), sort_by=("date_time",))
+        return self.table(name, schema=TABLE_SCHEMAS[name])
+
     def events(self, catalog: str) -> Table:
         """The keyed event table of ``FEED`` or ``LOCAL``."""
-        name = EVENT_TABLES[catalog]
-        return self.table(name, schema=TABLE_SCHEMAS[name], key=("id",), sort_by=("date_time",))
+        return self.declared(EVENT_TABLES[catalog])
 
     def staging(self, catalog: str) -> Table:
         """The batch that was last offered to a catalog's event table, one row per id."""
@@ -56,4 +61,4 @@ class Warehouse:
 
     @property
     def regions(self) -> Table:
-        return self.table("region_polygons", schema=REGION_POLYGONS)
+        return self.declared("region_polygons")

@@ -17,7 +17,7 @@ from tremorlake.schemas import INT, LONG, TIME, struct_of
 from tremorlake.sources.tables import stream_table
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import Warehouse
-from tremorlake.streaming.runner import first_arrivals, start_stream
+from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
 
 CELLS_PER_DEGREE = 4
 LONGEST_PAUSE = timedelta(hours=6)
@@ -61,7 +61,7 @@ def stream_bursts(
     def apply_batch(batch: DataFrame, run_id: str) -> None:
         _stretches(warehouse).append(_merge_within_slots(batch), run_id)
 
-    return start_stream(warehouse, "bursts", events, apply_batch, every)
+    return start_stateful_stream(warehouse, "bursts", events, apply_batch, every)
 
 
 def read_bursts(warehouse: Warehouse, least_events: int = 3) -> DataFrame:

@@ -19,7 +19,7 @@ from tremorlake.schemas import TEXT, struct_of
 from tremorlake.sources.tables import stream_table
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import FEED, Warehouse
-from tremorlake.streaming.runner import first_arrivals, start_stream
+from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
 
 CONFIRMATIONS = struct_of(feed_id=TEXT, local_id=TEXT)
 
@@ -57,7 +57,7 @@ def stream_confirmations(
     )
     arrivals = first_arrivals(located(reports).dropna(), reports.columns)
     apply_batch = partial(confirm_batch, warehouse, reach)
-    return start_stream(warehouse, "confirmations", arrivals, apply_batch, every)
+    return start_stateful_stream(warehouse, "confirmations", arrivals, apply_batch, every)
 
 
 def streaming_catalog_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def restate_batch(warehouse: Warehouse, records: DataFrame, grid: PolygonGrid, r
     members = reportable(current.read()).join(touched, _GROUP, "left_semi")
     figures = region_days(warehouse)
     untouched = figures.read().join(touched, _GROUP, "left_anti")
-    figures.replace(untouched.unionByName(members.groupBy(_GROUP).agg(*magnitude_figures())), run_id)
+    restated = members.groupBy(_GROUP).agg(*magnitude_figures())
+    figures.replace(untouched.unionByName(restated), run_id)
 
 
 def stream_region_days(

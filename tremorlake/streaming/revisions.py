@@ -10,7 +10,7 @@ from tremorlake.settings import STRONG_MAG
 from tremorlake.sources.tables import stream_table
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import Warehouse
-from tremorlake.streaming.runner import first_arrivals, start_stream
+from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
 
 REVISION_LOG = struct_of(id=TEXT, updated_ms=LONG, record_id=LONG, time_ms=LONG, mag=NUMBER)
 ALERTS = struct_of(
@@ -37,8 +37,9 @@ def stream_revision_log(
     warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each revision to :func:`revision_log` once, however often the polls deliver it."""
-    revisions = first_arrivals(records.dropna(subset=_REVISION).select(REVISION_LOG.names), _REVISION)
-    return start_stream(warehouse, "revision_log", revisions, revision_log(warehouse).append, every)
+    deliveries = records.dropna(subset=_REVISION).select(REVISION_LOG.names)
+    revisions, log = first_arrivals(deliveries, _REVISION), revision_log(warehouse)
+    return start_stateful_stream(warehouse, "revision_log", revisions, log.append, every)
 
 
 def stream_alerts(
@@ -73,7 +74,7 @@ def stream_alerts(
             f"if(newest.mag >= {strong_mag}D, 'active', 'withdrawn') AS alert_state",
         )
     )
-    return start_stream(warehouse, "strong_event_alerts", updates, alerts(warehouse).upsert, every)
+    return start_stateful_stream(warehouse, "alerts", updates, alerts(warehouse).upsert, every)
 
 
 def streaming_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:

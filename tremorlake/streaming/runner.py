@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.warehouse import Warehouse
 
+BatchFunction = Callable[[DataFrame, str], object]
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -22,7 +25,7 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame, str], object],
+    apply_batch: BatchFunction,
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply_batch(batch, run_id)`` for each micro-batch of new or updated rows.
@@ -37,14 +40,33 @@ def start_stream(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(batch, f"{stream_id}.{batch_id}")
 
-    writer = (
+    return (
         rows.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
+
+
+def start_stateful_stream(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    apply_batch: BatchFunction,
+    every: str | None = None,
+) -> StreamingQuery:
+    """:func:`start_stream` for rows that come out of a streaming aggregate.
+
+    Spark saves the state as the batch is computed. So the batch is computed in full and only once,
+    even when it is a repeat that the tables will skip.
+    """
+
+    def compute_and_apply(batch: DataFrame, run_id: str) -> None:
+        apply_batch(materialize(batch), run_id)
+
     with _state_on_disk(rows.sparkSession):
-        return writer.start()
+        return start_stream(warehouse, name, rows, compute_and_apply, every)
 
 
 @contextmanager
@@ -71,10 +93,11 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     beforehand, and a key is new if all its rows carry the time of the same batch.
     """
     others = [name for name in stream.columns if name not in key]
+    any_row = [F.min(F.struct(*others)).alias("row")] if others else []
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*key)
-        .agg(F.min(F.struct("batch_time", *others)).alias("first"), F.max("batch_time").alias("last"))
-        .where("first.batch_time = last")
-        .select(*(name if name in key else f"first.{name}" for name in stream.columns))
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *any_row)
+        .where("is_new")
+        .select(*(name if name in key else f"row.{name}" for name in stream.columns))
     )
