@@ -64,6 +64,12 @@ def test_an_id_keeps_the_fraction_of_the_time(spark):
     assert_maps(spark, "string", text.time_digits, {"2020-01-07 08:24:25.30": "2020010708242530"})
 
 
+def test_case_is_changed_beyond_ascii_too(spark):
+    cases = {" Mb_Lg": [" mb_lg", " MB_LG"], "Mñ": ["mñ", "MÑ"], None: [None, None]}
+    both = F.array(text.lower_case("value"), text.upper_case("value"))
+    assert_maps(spark, "string", lambda _: both, cases)
+
+
 def test_nan_is_not_positive(spark):
     values = frame(spark, "mag double", [(v,) for v in (None, math.nan, -0.5, 0.0, 0.25)])
     assert_same_rows(values.where(numbers.is_positive("mag")), [(0.25,)])

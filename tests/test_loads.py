@@ -82,12 +82,16 @@ def test_feed_delta_filters_tags_sets_aside_and_counts(spark, warehouse, grid):
     assert stored(warehouse, FEED, "region") == regions
     assert_same_rows(
         entry.select("resume_from", *COUNTS, "overlap_ids", "unassigned_ids"),
-        [(cutoff, 2, 2, 1, 1, 1, 3, 1, 1)],
+        [(cutoff, 2, 2, 1, 1, 1, 3, 1, 2)],
     )
     assert_same_rows(warehouse.staging(FEED).read().select("id"), [("moved",), ("at cutoff",)])
-    problems = dict(warehouse.rejects(FEED).read().select("problem", "record").collect())
-    assert sorted(problems) == ["id_null", "lat_null", "request_failed", "unreadable"]
-    assert '"id":"no latitude"' in problems["lat_null"]
+    rejects = warehouse.rejects(FEED).read()
+    assert_same_rows(
+        rejects.select("problem", "id"),
+        [("no_region", "moved"), ("no_region", "in gap"), ("lat_null", "no latitude")]
+        + [("id_null", None), ("request_failed", None), ("unreadable", None)],
+    )
+    assert '"document_id":3' in rejects.where("problem = 'unreadable'").first().record
     again = load_feed_delta(warehouse, documents, grid).first()
     assert (again.replaced, again.inserted, again.rows_after) == (0, 0, 3)
 

@@ -8,6 +8,8 @@ from tremorlake.operators.upsert import VERSION_DIFFERS, changed_rows
 from tremorlake.plans.inputs import read_region_grid
 from tremorlake.plans.loads.feed import feed_candidates
 from tremorlake.queries import ready_made_queries
+from tremorlake.sources.exports import export_listings
+from tremorlake.sources.pages import page_listings
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
 
@@ -51,6 +53,13 @@ def test_documents_are_parsed_once(spark, data_dir, plan_of):
         assert plan_of(rows).count("from_json") == 1
 
 
+def test_a_row_is_split_into_cells_once(spark, data_dir, plan_of):
+    pages = page_listings(read_table(spark, data_dir, "catalog_pages"))
+    exports = export_listings(read_table(spark, data_dir, "catalog_exports"))
+    for listings in (pages, exports):
+        assert re.search(r"\) AS cells#\d+", plan_of(listings))
+
+
 def test_top_events_are_cut_before_they_are_shuffled(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["strongest_events_per_region"](spark, data_dir))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2

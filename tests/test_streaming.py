@@ -26,7 +26,7 @@ from tremorlake.sources.tables import read_table, stream_table
 from tremorlake.storage.warehouse import FEED, LOCAL
 from tremorlake.streaming.bursts import read_bursts, stream_bursts
 from tremorlake.streaming.confirmation import confirmations, stream_confirmations
-from tremorlake.streaming.daily_stats import region_days, stream_region_days
+from tremorlake.streaming.daily_stats import read_region_days, stream_region_days
 from tremorlake.streaming.loads import stream_catalog, stream_feed
 from tremorlake.streaming.revisions import alerts, revision_log, stream_alerts, stream_revision_log
 
@@ -71,8 +71,8 @@ def test_catalog_load(replay, data_dir):
 
 
 def test_region_daily_stats(replay, data_dir):
-    table = region_days(replay(stream_region_days, "feed_records", needs_grid=True))
-    assert_matches_sql(table.read(), expected_sql("streaming_region_daily_stats"), data_dir)
+    figures = read_region_days(replay(stream_region_days, "feed_records", needs_grid=True))
+    assert_matches_sql(figures, expected_sql("streaming_region_daily_stats"), data_dir)
 
 
 def test_alerts(replay, data_dir):
@@ -129,4 +129,4 @@ def test_an_emptied_group_disappears_also_after_a_stop_mid_batch(spark, warehous
     with stop_before_writing("region_daily_stats"), pytest.raises(StreamingQueryException):
         catch_up()
     catch_up()
-    assert_same_rows(region_days(warehouse).read(), [(NOON.date(), "East", 1, 2.0, 2.0, 2.0)])
+    assert_same_rows(read_region_days(warehouse), [(NOON.date(), "East", 1, 2.0, 2.0, 2.0)])

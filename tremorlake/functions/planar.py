@@ -7,33 +7,28 @@ Arguments that are strings name columns.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tremorlake.functions.text import words
+from tremorlake.functions.text import matches
 
 
 def point(lon: str = "lon", lat: str = "lat") -> Column:
     return F.struct(F.col(lon).alias("x"), F.col(lat).alias("y"))
 
 
-def _points(tuples: Column) -> Column:
-    """Points from arrays of number texts; anything after the second number is dropped."""
-    return F.transform(
-        tuples,
-        lambda numbers: F.struct(
-            F.get(numbers, 0).try_cast("double").alias("x"),
-            F.get(numbers, 1).try_cast("double").alias("y"),
-        ),
-    )
+def _points(listed: Column, pattern: str) -> Column:
+    """The points whose two numbers are the groups of ``pattern``; a bad number becomes null."""
+    x, y = (matches(listed, pattern, group).try_cast("array<double>") for group in (1, 2))
+    return F.arrays_zip(x.alias("x"), y.alias("y"))
 
 
 def ring_from_wkt(wkt: Column) -> Column:
     """The outer ring of a ``POLYGON`` or ``POLYGON Z`` well-known text, spaced in any way."""
-    listed = F.regexp_extract(wkt, r"\(\s*+\(([^()]*+)\)", 1)
-    return _points(F.transform(F.split(listed, ","), words))
+    listed = F.regexp_extract(wkt, r"\(\s*+(\([^()]*+)\)", 1)
+    return _points(listed, r"[(,]\s*+([^\s,]*+)\s*+([^\s,]*+)")
 
 
 def ring_from_kml(coordinates: Column) -> Column:
     """The ring in KML coordinates: ``lon,lat,altitude`` triples separated by white space."""
-    return _points(F.transform(words(coordinates), lambda triple: F.split(triple, ",")))
+    return _points(coordinates, r"(?=\S)([^\s,]*+),?([^\s,]*+)\S*+")
 
 
 def ring_to_wkt(ring: str) -> Column:

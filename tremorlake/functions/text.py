@@ -1,5 +1,7 @@
 """Strict readers for text cells. Whatever does not have the expected form becomes null."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def lower_case(name: str) -> Column:
+    return _recased(name, ascii_uppercase, ascii_lowercase).otherwise(F.lower(name))
+
+
+def upper_case(name: str) -> Column:
+    return _recased(name, ascii_lowercase, ascii_uppercase).otherwise(F.upper(name))
+
+
+def _recased(name: str, letters: str, replacements: str) -> Column:
+    """ASCII is translated, as Spark's case mapping takes seconds to set up on each executor."""
+    return F.when(F.octet_length(name) == F.length(name), F.translate(name, letters, replacements))
+
+
 def matches(text: Column, pattern: str, group: int = 1) -> Column:
     """One group of every match of ``pattern``, as an array."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import nan_to_null
 from tremorlake.functions.text import (
     empty_to_null,
+    lower_case,
     parse_time,
     plain_decimal,
     time_digits,
@@ -54,10 +55,8 @@ def complete_records(records: DataFrame) -> DataFrame:
     return without_nan(records.where(first_violation(FEED_REQUIRED).isNull()))
 
 
-def shape_feed_records(
-    records: DataFrame, case: Callable[[str], Column] = F.lower
-) -> DataFrame:
-    """Add both times as timestamps of whole seconds, and bring ``mag_type`` into one case."""
+def shape_feed_records(records: DataFrame, case: Callable[[str], Column] = lower_case) -> DataFrame:
+    """Add both times as timestamps of whole seconds, and pass ``mag_type`` through ``case``."""
     return records.withColumns(
         {
             "date_time": from_epoch_millis(F.col("time_ms")),
@@ -91,13 +90,15 @@ def shape_catalog_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def rejection(problem: Column, row: Column) -> Column:
+    """Why a row is set aside, with the row as a JSON ``record``; null if there is no problem."""
+    reject = F.struct(problem.alias("problem"), F.to_json(row).alias("record"))
+    return F.when(problem.isNotNull(), reject)
+
+
 def mark_rejects(
     raw: DataFrame, shape: Callable[[DataFrame], DataFrame], problem: Column
 ) -> DataFrame:
-    """Shape raw rows and add ``reject``: the ``problem`` with the raw row as JSON, if any."""
-    reject = F.struct(problem.alias("problem"), F.to_json("_raw").alias("record"))
-    return (
-        shape(raw.withColumn("_raw", F.struct("*")))
-        .withColumn("reject", F.when(problem.isNotNull(), reject))
-        .drop("_raw")
-    )
+    """Shape raw rows and add ``reject``, which keeps the raw values of a row with a problem."""
+    shaped = shape(raw.withColumn("_raw", F.struct("*")))
+    return shaped.withColumn("reject", rejection(problem, F.col("_raw"))).drop("_raw")

@@ -54,19 +54,20 @@ class PolygonGrid:
         # At worst an edge is kept in every column of its polygon, in each row that it reaches.
         most_edges = (size.widest / cell_size + 2) * (size.climb / cell_size + 2 * edges)
         source = spread(layer) if edges >= _SPREAD_FROM_EDGES else layer
-        return cls(_cut_into_cells(source, cell_size), cell_size, most_edges <= broadcast_limit)
+        grid = cls(_cut_into_cells(source, cell_size), cell_size, most_edges <= broadcast_limit)
+        return grid if grid.fits_broadcast else grid.materialized()
 
     def materialized(self) -> PolygonGrid:
-        """The same grid computed once, for a stream that tags many batches."""
+        """The same grid computed once, as for a stream that tags many batches."""
         return replace(self, cells=materialize(self.cells))
 
     def with_matches(self, points: DataFrame) -> DataFrame:
         """Add ``matches``, the names of all polygons that strictly contain the point.
 
-        A grid too large to broadcast is joined by shuffle, where adaptive execution splits the
-        points of a crowded cell over several tasks.
+        A grid that may be too large to broadcast has been written out. If it is, Spark joins it by
+        shuffle and splits the points of a crowded cell over several tasks.
         """
-        cells = F.broadcast(self.cells) if self.fits_broadcast else self.cells.hint("merge")
+        cells = F.broadcast(self.cells) if self.fits_broadcast else self.cells
         inside = strictly_inside_sql("p.edges", "lon", "lat")
         matches = f"coalesce(filter(_pieces, p -> p.edges IS NULL OR {inside}).name, array())"
         located = points.selectExpr(

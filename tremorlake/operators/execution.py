@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -41,6 +42,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         return [action.result() for action in running]
 
 
+def count_rows(**tables: DataFrame) -> DataFrame:
+    """One row with the number of rows of each table, counted in a single job."""
+    marked = (rows.selectExpr(f"{number} AS source") for number, rows in enumerate(tables.values()))
+    counts = (f"count_if(source = {number}) AS {name}" for number, name in enumerate(tables))
+    return reduce(DataFrame.union, marked).selectExpr(*counts)
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``where`` for a condition on columns that are costly to compute.
 

@@ -1,7 +1,5 @@
 """Deciding what a staged batch changes in a keyed table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,26 +35,6 @@ def with_load_action(merged: DataFrame, stage: DataFrame, changes: DataFrame) ->
     return merged.join(staged, "id", "left").fillna({"load_action": "untouched"})
 
 
-def load_counts(
-    before: DataFrame, stage: DataFrame, changes: DataFrame, after: DataFrame
-) -> DataFrame:
-    """One row with the counts around a load, each taken from the rows themselves."""
-    kinds = (
-        before.selectExpr("'before' AS kind"),
-        stage.selectExpr("'staged' AS kind"),
-        changes.selectExpr("load_action AS kind"),
-        after.selectExpr("'after' AS kind"),
-    )
-    return reduce(DataFrame.union, kinds).selectExpr(
-        "count_if(kind = 'before') AS rows_before",
-        "count_if(kind = 'staged') AS staged",
-        "count_if(kind = 'replaced') AS replaced",
-        "count_if(kind = 'inserted') AS inserted",
-        "count_if(kind = 'before') - count_if(kind = 'replaced') AS rows_after_delete",
-        "count_if(kind = 'after') AS rows_after",
-    )
-
-
 def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
     """The keys that occur more than once, with their ``row_count``."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")

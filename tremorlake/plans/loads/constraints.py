@@ -44,7 +44,7 @@ def write_constrained(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     checked = records.withColumn("violations", violations(FEED_TABLE_RULES))
     valid = records.where(is_valid)
     events = (
-        shape_feed_records(without_nan(latest_per_key(valid, ["id"], _NEWEST)))
+        shape_feed_records(without_nan(latest_per_key(valid, ["id"], _NEWEST)), case=F.col)
         .withColumn("region", F.lit(None).cast("string"))
         .select(*FEED_EVENTS.names)
     )

@@ -10,7 +10,7 @@ from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, with_load_actio
 from tremorlake.plans.inputs import listed_events, seeded_warehouse
 from tremorlake.plans.loads.catalog import catalog_candidates
 from tremorlake.plans.loads.marks import feed_mark, since
-from tremorlake.plans.loads.steps import Load
+from tremorlake.plans.loads.steps import Load, untagged
 from tremorlake.schemas import CATALOG_EVENTS, FEED_EVENTS
 from tremorlake.settings import STUDY_BOX
 from tremorlake.sources.tables import read_table
@@ -56,10 +56,10 @@ def merge_cells(warehouse: Warehouse, cells: DataFrame, run_id: str | None = Non
 
 
 def _merge(load: Load, events: DataFrame, replaces: str) -> DataFrame:
-    stage = load.stage(events)
+    stage = load.stage(untagged(events))
     changes = load.merge(stage, replaces)
     load.log(stage, changes)
-    return with_load_action(load.table.read(), stage.rows, changes)
+    return with_load_action(load.table.read(), stage, changes)
 
 
 def clean_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,12 +46,13 @@ def fill_missing_regions(
     load = Load(warehouse, catalog, run_id)
     if (entry := load.log_entry()) is not None:
         return entry
-    stage = load.stage_tagged(grid.tag(load.stored().where("region IS NULL")))
-    tagged = stage.rows.withColumn("load_action", F.lit("replaced"))
-    changes = load.table.upsert(tagged, load.run_id)
+    tagged = grid.tag(load.stored().where("region IS NULL"))
+    assigned = where_computed(tagged, F.col("match_count") > 0)
+    stage = warehouse.staging(catalog).replace(assigned, load.run_id)
+    updates = stage.drop("match_count").withColumn("load_action", F.lit("replaced"))
+    changes = load.table.upsert(updates, load.run_id)
     left_over = load.table.read().where("region IS NULL").select("id", "lat", "lon")
-    warehouse.table(f"{catalog}_untagged").replace(left_over, load.run_id)
-    return load.log(stage, changes)
+    return load.log(stage, changes, warehouse.table(f"{catalog}_untagged").replace(left_over))
 
 
 def retag_events(warehouse: Warehouse, grid: PolygonGrid, run_id: str | None = None) -> DataFrame:

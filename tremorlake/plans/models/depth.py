@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import is_finite
 from tremorlake.plans.inputs import located
 from tremorlake.sources.tables import read_table
+from tremorlake.storage.scratch import materialize
 
 # Cells per degree, from the whole globe down. Each level divides the next.
 _LEVELS = (0, 1, 2, 4, 8, 16)
 # How many events of its own a cell needs to count as much as the cell around it.
 _PRIOR_EVENTS = 4
 _LINEAR_BELOW_KM = 5
+_CELL = ["cell_x", "cell_y"]
 
 
 def estimate_depths(training: DataFrame, events: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def estimate_depths(training: DataFrame, events: DataFrame) -> DataFrame:
     cell = [f"floor(lon * {finest}) AS cell_x", f"floor(lat * {finest}) AS cell_y"]
     learned = (
         training.selectExpr(*cell, f"asinh(depth / {_LINEAR_BELOW_KM}) AS scaled")
-        .groupBy("cell_x", "cell_y")
+        .groupBy(_CELL)
         .agg(F.count("*").alias("events"), F.sum("scaled").alias("total"))
         .transform(_on_every_level)
         .groupBy("level", "x", "y")
@@ -40,12 +42,12 @@ def estimate_depths(training: DataFrame, events: DataFrame) -> DataFrame:
                 cell.total / cell.events))"""
     placed = events.selectExpr("*", *cell)
     estimates = (
-        _on_every_level(placed.select("cell_x", "cell_y").distinct())
+        _on_every_level(placed.select(_CELL).distinct())
         .join(learned, ["level", "x", "y"])
-        .groupBy("cell_x", "cell_y")
+        .groupBy(_CELL)
         .agg(F.expr(f"{_LINEAR_BELOW_KM} * sinh({refined}) AS predicted_depth"))
     )
-    return placed.join(estimates, ["cell_x", "cell_y"], "left").drop("cell_x", "cell_y")
+    return placed.join(materialize(estimates), _CELL, "left").drop(*_CELL)
 
 
 def _on_every_level(cells: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import is_finite
+from tremorlake.functions.text import lower_case
 from tremorlake.functions.time import seconds_since_epoch
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
@@ -17,7 +18,7 @@ TRAINING_ENDS = datetime(2020, 10, 1)
 # value of an automatic solution.
 _TRAITS = {
     "agencies": "sources",
-    "scale": "lower(trim(mag_type))",
+    "scale": "trim(mag_type)",
     "size": "floor(mag)",
     "has_stock_depth": "depth = 10",
     "depth_band": "floor(log2(greatest(1, depth)))",
@@ -39,6 +40,7 @@ def first_reports(records: DataFrame, marked_change: float = MARKED_CHANGE) -> D
             F.expr("max(struct(updated_ms, record_id, mag)).mag AS last_mag"),
         )
         .select("id", "first.*", "last_mag")
+        .withColumn("mag_type", lower_case("mag_type"))
         .selectExpr(
             "id",
             "updated_ms",

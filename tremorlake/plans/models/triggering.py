@@ -182,7 +182,7 @@ def _with_background(events: DataFrame, count: int, end: int) -> DataFrame:
     return (
         # One row per calendar year, however many events there are.
         keyed.join(F.broadcast(per_year), "year")
-        .join(per_area, ["x", "y"])
+        .join(materialize(per_area), ["x", "y"])
         .selectExpr("serial", "id", "date_time", "mag", f"per_second * per_area AS {BACKGROUND}")
     )
 

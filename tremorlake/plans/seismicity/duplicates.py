@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import AXES, Reach
+from tremorlake.functions.text import lower_case
 from tremorlake.operators.matching import mutual_matches
 from tremorlake.operators.proximity import near_join
 from tremorlake.plans.inputs import combine_catalogs, positioned, read_catalogs
@@ -45,7 +46,7 @@ def fit_conversions(matches: DataFrame, least_pairs: int = 5) -> DataFrame:
     return (
         matches.where(is_finite("feed_mag") & is_finite("local_mag"))
         .where("is_exclusive AND mag_type IS NOT NULL")
-        .groupBy(F.lower("mag_type").alias("mag_type"))
+        .groupBy(lower_case("mag_type").alias("mag_type"))
         .agg(
             F.expr("count(*) AS pair_count"),
             F.expr("regr_slope(local_mag, feed_mag) AS slope"),

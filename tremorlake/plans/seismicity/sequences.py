@@ -75,7 +75,8 @@ def count_neighbours(
         )
     )
     # A strong event is near itself, so each has a row of counts.
-    return strong.select("id", "date_time", "mag", *AXES).join(counts, list(AXES)).drop(*AXES)
+    identified = strong.select("id", "date_time", "mag", *AXES)
+    return identified.join(materialize(counts), list(AXES)).drop(*AXES)
 
 
 def find_clusters(events: DataFrame, reach: Reach = CLUSTER_LINK) -> DataFrame:
@@ -94,7 +95,8 @@ def find_clusters(events: DataFrame, reach: Reach = CLUSTER_LINK) -> DataFrame:
         F.min("date_time").alias("cluster_start"),
         F.max("date_time").alias("cluster_end"),
     )
-    return members.select("id", "component").join(clusters, "component").drop("component")
+    named = members.select("id", "component").join(materialize(clusters), "component")
+    return named.drop("component")
 
 
 def inter_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.text import matches, trimmed
 from tremorlake.operators.execution import spread
-from tremorlake.sources.listing import header_positions, named_cells, pick_cells
+from tremorlake.sources.listing import header_positions, listed_cells
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A doubled quote reads as two quoted runs in a row. A record starts at its first visible
@@ -34,13 +34,12 @@ def export_listings(exports: DataFrame) -> DataFrame:
     header = F.transform(_fields(F.get("records", 0)), _field_text)
     body = F.slice("records", 2, F.size("records"))
     origin = F.struct("saved_at", "file_id", (F.col("index") + 1).alias("row_no"))
-    picked = pick_cells(F.col("fields"), F.col("positions"), _field_text)
-    return (
+    rows = (
         spread(exports.select("saved_at", "file_id", "csv_text"))
         .select("saved_at", "file_id", matches(text, _RECORD, 0).alias("records"))
-        .withColumn("positions", header_positions(header))
+        .withColumn("header", header)
+        .withColumn("positions", header_positions("header"))
         .select("saved_at", "file_id", "positions", F.posexplode(body).alias("index", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .select(origin.alias("origin"), picked.alias("picked"))
-        .select("origin", *named_cells("picked"))
+        .withColumn("cells", _fields(F.col("record")))
     )
+    return listed_cells(rows, origin, _field_text)

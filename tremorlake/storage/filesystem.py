@@ -1,19 +1,24 @@
 """The few file system calls that PySpark lacks, made through the session's Hadoop client."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    filesystem, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+    """The paths that match a pattern, fetched from the JVM in one piece."""
+    filesystem, location = resolve(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(location))
+    if paths is None:
+        return []
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()

@@ -11,9 +11,7 @@ from tremorlake.storage.versions import FULL, list_versions, write_version
 POINTS_PER_FILE = 1_000_000
 
 
-def write_polygons(
-    polygons: DataFrame, path: str, points_per_file: int = POINTS_PER_FILE
-) -> str:
+def write_polygons(polygons: DataFrame, path: str, points_per_file: int = POINTS_PER_FILE) -> str:
     """Replace the layer at ``path`` and return the folder that holds the new ``.json`` file.
 
     Each row becomes a feature with ``ring`` as its polygon and the other columns as properties.

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.storage.filesystem import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,13 +29,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_step(rows: DataFrame) -> tuple[str, DataFrame]:
+    spark = rows.sparkSession
+    own_folder = new_folder(spark, "step")
+    rows.write.parquet(own_folder)
+    return own_folder, spark.read.schema(rows.schema).parquet(own_folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
+    """Compute rows once into a new folder, which lasts until the application ends.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
-    lets later steps prune columns and choose their joins by the true size.
+    tells later joins the true size: Spark broadcasts the rows if they are few, and can otherwise
+    split a hot key of the other side, which it cannot do against a pending aggregate.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    own_folder, written = _write_step(rows)
+    filesystem, location = resolve(rows.sparkSession, own_folder)
+    filesystem.deleteOnExit(location)
+    return written
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for streams that run for months."""
+    own_folder, written = _write_step(rows)
+    try:
+        yield written
+    finally:
+        filesystem, location = resolve(rows.sparkSession, own_folder)
+        filesystem.delete(location, True)

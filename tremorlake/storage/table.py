@@ -68,6 +68,8 @@ class Table:
         """Insert or replace by key, once per run. ``rows`` must hold each key at most once."""
         if not self.key:
             raise ValueError(f"an upsert needs a key, and {self.path} has none")
+        if self.seed is None and not self.versions():
+            return self.replace(rows, run_id)
         written = self.append(rows, run_id)
         full, pending = _current(self.versions())
         if self._size(pending) >= self.compact_at * self._size(full):

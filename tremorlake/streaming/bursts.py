@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.time import epoch_seconds
 from tremorlake.operators.cleaning import shape_catalog_cells
+from tremorlake.operators.execution import where_computed
 from tremorlake.schemas import INT, LONG, TIME, struct_of
 from tremorlake.sources.tables import stream_table
 from tremorlake.storage.table import Table
@@ -54,7 +55,8 @@ def stream_bursts(
         "id",
         "date_time",
     )
-    events = first_arrivals(listed.dropna(), listed.columns).selectExpr(
+    usable = F.expr("cell_x IS NOT NULL AND cell_y IS NOT NULL AND date_time IS NOT NULL")
+    events = first_arrivals(where_computed(listed, usable), listed.columns).selectExpr(
         *_CELL, "date_time AS first_time", "date_time AS last_time", "1L AS event_count"
     )
 

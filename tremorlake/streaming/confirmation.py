@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import AXES, Reach
 from tremorlake.operators.cleaning import shape_catalog_cells, shape_feed_records
+from tremorlake.operators.execution import where_computed
 from tremorlake.operators.proximity import near_join
-from tremorlake.plans.inputs import combine_catalogs, located, positioned
+from tremorlake.plans.inputs import combine_catalogs, positioned
 from tremorlake.plans.seismicity.duplicates import SAME_QUAKE
 from tremorlake.schemas import TEXT, struct_of
 from tremorlake.sources.tables import stream_table
@@ -55,7 +57,8 @@ def stream_confirmations(
     reports = combine_catalogs(
         shape_feed_records(records).select(columns), shape_catalog_cells(cells).select(columns)
     )
-    arrivals = first_arrivals(located(reports).dropna(), reports.columns)
+    usable = F.isnotnull("id") & F.isnotnull("date_time") & is_finite("lat") & is_finite("lon")
+    arrivals = first_arrivals(where_computed(reports, usable), reports.columns)
     apply_batch = partial(confirm_batch, warehouse, reach)
     return start_stateful_stream(warehouse, "confirmations", arrivals, apply_batch, every)
 

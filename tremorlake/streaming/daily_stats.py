@@ -17,6 +17,7 @@ from tremorlake.plans.inputs import read_region_grid, reportable, with_region
 from tremorlake.plans.reports.measures import magnitude_figures
 from tremorlake.schemas import LONG, NUMBER, TEXT, struct_of
 from tremorlake.sources.tables import stream_table
+from tremorlake.storage.scratch import materialized
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import Warehouse
 from tremorlake.streaming.runner import start_stream
@@ -33,12 +34,17 @@ REGION_DAYS = struct_of(
 _GROUP = ["event_day", "region"]
 
 
-def region_days(warehouse: Warehouse) -> Table:
-    return warehouse.table("region_daily_stats", schema=REGION_DAYS)
+def _figures(warehouse: Warehouse) -> Table:
+    return warehouse.table("region_daily_stats", schema=REGION_DAYS, key=tuple(_GROUP))
+
+
+def read_region_days(warehouse: Warehouse) -> DataFrame:
+    """The figures as of the last batch. A group that was emptied is stored with a count of 0."""
+    return _figures(warehouse).read().where("event_count > 0")
 
 
 def restate_batch(warehouse: Warehouse, records: DataFrame, grid: PolygonGrid, run_id: str) -> None:
-    """Apply a batch of feed records to :func:`region_days`. Applying it again changes nothing."""
+    """Apply a batch of feed records to the figures. Applying it again changes nothing."""
     revisions = records.dropna(subset=["id", "time_ms", "updated_ms"]).select(
         "id",
         F.struct("updated_ms", "record_id").alias("origin"),
@@ -55,18 +61,17 @@ def restate_batch(warehouse: Warehouse, records: DataFrame, grid: PolygonGrid, r
     before = current.read(before=run_id)
     entering = current.upsert(changed_rows(before, stage, "staged.origin > stored.origin"), run_id)
     leaving = before.join(entering, "id", "left_semi")
-    touched = with_region(entering.select(_GROUP).union(leaving.select(_GROUP))).distinct()
-    members = reportable(current.read()).join(touched, _GROUP, "left_semi")
-    figures = region_days(warehouse)
-    untouched = figures.read().join(touched, _GROUP, "left_anti")
-    restated = members.groupBy(_GROUP).agg(*magnitude_figures())
-    figures.replace(untouched.unionByName(restated), run_id)
+    groups = with_region(reportable(entering.drop("load_action").unionByName(leaving)))
+    with materialized(groups.select(_GROUP).distinct()) as touched:
+        members = reportable(current.read()).join(touched, _GROUP, "left_semi")
+        restated = touched.join(members.groupBy(_GROUP).agg(*magnitude_figures()), _GROUP, "left")
+        _figures(warehouse).upsert(restated.fillna({"event_count": 0}), run_id)
 
 
 def stream_region_days(
     warehouse: Warehouse, records: DataFrame, grid: PolygonGrid, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`region_days` equal to the figures of every event's newest revision."""
+    """Keep :func:`read_region_days` equal to the figures of every event's newest revision."""
     grid = grid.materialized()
 
     def apply_batch(batch: DataFrame, run_id: str) -> None:
@@ -80,4 +85,4 @@ def streaming_region_daily_stats(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.fresh(spark)
     records = stream_table(spark, data_dir, "feed_records")
     stream_region_days(warehouse, records, read_region_grid(spark, data_dir)).awaitTermination()
-    return region_days(warehouse).read()
+    return read_region_days(warehouse)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorlake.storage.scratch import materialize
+from tremorlake.storage.scratch import materialized
 from tremorlake.storage.warehouse import Warehouse
 
 BatchFunction = Callable[[DataFrame, str], object]
@@ -63,7 +63,8 @@ def start_stateful_stream(
     """
 
     def compute_and_apply(batch: DataFrame, run_id: str) -> None:
-        apply_batch(materialize(batch), run_id)
+        with materialized(batch) as computed:
+            apply_batch(computed, run_id)
 
     with _state_on_disk(rows.sparkSession):
         return start_stream(warehouse, name, rows, compute_and_apply, every)
