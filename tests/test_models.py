@@ -12,14 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import km_between, largest_first, seconds_between, usable
-from tests.support.builders import NOON, event, frame, millis, record, stored_rows
+from tests.support.builders import NOON, event, frame, millis, record, stored_rows, swarm
 from tests.support.comparison import assert_same_rows
+from tremorlake.operators.fading import Kernel, lay_traces
 from tremorlake.plans.inputs import read_report_events
 from tremorlake.plans.models.depth import depth_imputation, depth_imputation_error, impute_depths
 from tremorlake.plans.models.forecast import FORECAST_START, forecast_week, region_activity_forecast
 from tremorlake.plans.models.laws import aftershock_decay_fit, fit_decay
 from tremorlake.plans.models.revision_risk import magnitude_revision_risk, revision_risks
-from tremorlake.plans.models.triggering import attribute_events, fit_weights, rate_terms
+from tremorlake.plans.models.triggering import attribute_events, fit_weights, trace_events
 from tremorlake.plans.models.zones import epicenter_zones, learn_zones
 
 
@@ -133,6 +134,37 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, data_dir):
     assert_same_rows(blind.drop("actual_count"), forecast.drop("actual_count"))
 
 
+@pytest.mark.parametrize("events_per_chunk", [1000, 17])
+def test_fading_sums_equal_the_sums_over_all_earlier_events(spark, events_per_chunk):
+    kernel = Kernel(cell_degrees=(0.05, 0.3), modes=((0.5, 60.0), (2.0, 5000.0)))
+    events = sorted(
+        (millis(e["date_time"]) // 1000, e["id"], e["lon"], e["lat"], e["mag"] + n / 1e4)
+        for n, e in enumerate(usable(swarm(150, 20_000, 0.2, 12, centre=(0, 0))))
+    )
+    expected = []
+    for serial, (t, _, *place, _) in enumerate(events):
+        totals, sources = [], []
+        for side, (exponent, lifetime) in product(kernel.cell_degrees, kernel.modes):
+            middle = [(math.floor(value / side) + 0.5) * side for value in place]
+            left = {
+                source: math.exp(exponent * size - (t - then) / lifetime)
+                for source, (then, _, lon, lat, size) in enumerate(events[:serial], start=1)
+                if max(abs(lon - middle[0]), abs(lat - middle[1])) < side
+            }
+            totals.append(float(sum(left.values())))
+            sources.append(max(left, key=left.get, default=0))
+        expected.append((serial + 1, sources, *totals))
+
+    def listed(chunk, received):
+        sources = list(received.source * (received.best > 0))
+        return pd.DataFrame(zip(chunk["serial"], sources, *received.total.T))
+
+    rows = frame(spark, "t long, id string, lon double, lat double, size double", events)
+    schema = "serial long, sources array<long>, a double, b double, c double, d double"
+    traces = lay_traces(rows, kernel, events_per_chunk)
+    assert_same_rows(traces.map_chunks(listed, schema), expected)
+
+
 def simulated_catalog() -> list[dict]:
     """Random background events, of which the strong ones have aftershocks named after them."""
     draw, events = random.Random(6), []
@@ -150,12 +182,12 @@ def simulated_catalog() -> list[dict]:
 
 def test_the_triggering_model_recovers_simulated_parents(spark):
     events = simulated_catalog()
-    terms = rate_terms(frame(spark, "feed_events", [*events, event("odd", lon=None)]))
-    fit = fit_weights(terms)
-    found = attribute_events(terms, fit).toPandas()
+    traces = trace_events(frame(spark, "feed_events", [*events, event("odd", lon=None)]))
+    fit = fit_weights(traces)
+    found = attribute_events(traces, fit).toPandas()
     is_child = found.id.str.contains("/")
     assert sorted(found.id) == sorted(e["id"] for e in events)
-    assert fit.weights["background"] == pytest.approx(600, rel=0.1)
+    assert fit.weights[0] == pytest.approx(600, rel=0.1)
     assert area_under_curve(found.background_probability, ~is_child) > 0.98
     assert (found.parent_id == found.id.str.split("/").str[0])[is_child].mean() > 0.95
     assert (found.background_probability + found.parent_probability.fillna(0)).max() <= 1 + 1e-9

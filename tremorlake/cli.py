@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.extents import midnight_after
 from tremorlake.operators.polygons import polygon_layer
 from tremorlake.plans.inputs import combine_catalogs, reportable
 from tremorlake.plans.loads.catalog import load_catalog_exports, load_catalog_history
@@ -18,7 +19,7 @@ from tremorlake.plans.reports.period import MONTHLY, YEARLY, headline_text, writ
 from tremorlake.queries import ready_made_queries
 from tremorlake.schemas import TABLE_SCHEMAS
 from tremorlake.session import build_session
-from tremorlake.settings import CATALOG_MONTHS, CATALOG_YEARS
+from tremorlake.settings import CATALOG_MONTHS, CATALOG_YEARS, FEED_SLICE_BOUNDS
 from tremorlake.sources import folders
 from tremorlake.sources.tables import read_table, stream_table
 from tremorlake.storage.warehouse import EVENT_TABLES, FEED, LOCAL, Warehouse
@@ -53,7 +54,9 @@ def _adopt(warehouse: Warehouse, args: Namespace) -> None:
 def _set_up(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build the feed store from nothing: regions, history, tags and the first delta."""
     maps, documents = (_landed(warehouse.spark, args, name) for name in ("maps", "documents"))
-    return set_up_feed(warehouse, maps, documents, args.history_fetched_before)
+    end = midnight_after(args.history_until) if args.history_until else datetime.max
+    bounds = (FEED_SLICE_BOUNDS[0], end)
+    return set_up_feed(warehouse, maps, documents, args.history_fetched_before, slice_bounds=bounds)
 
 
 def _backfill_catalog(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -141,7 +144,13 @@ def build_parser() -> ArgumentParser:
     data = {"required": True, "help": "a folder of <table>.parquet tables"}
 
     command("adopt", _adopt).add_argument("--data", **data)
-    command("set-up", _set_up, "maps", "documents").add_argument(
+    set_up = command("set-up", _set_up, "maps", "documents")
+    set_up.add_argument(
+        "--history-until",
+        type=date.fromisoformat,
+        help="the last day of the history; by default all landed events are history",
+    )
+    set_up.add_argument(
         "--history-fetched-before",
         type=datetime.fromisoformat,
         default=datetime.max,

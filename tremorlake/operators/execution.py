@@ -25,6 +25,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many partitions to ask for where the work is much greater than the bytes suggest.
+
+    Left to itself, Spark would merge such partitions into a few long tasks.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES, Reach
+from tremorlake.operators.execution import task_count
 
 ROWS_PER_BUCKET = 2_000
 _MOST_SPLIT_BUCKETS = 10_000
@@ -58,7 +59,7 @@ def _parts_of_crowded_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFram
         .where(F.col("count") > rows_per_bucket)
         .orderBy(F.desc("count"))
         .limit(_MOST_SPLIT_BUCKETS)
-        .selectExpr(*_BUCKET, f"least(ceil(count / {rows_per_bucket}), {_join_tasks(rows)}) _parts")
+        .selectExpr(*_BUCKET, f"least(ceil(count / {rows_per_bucket}), {task_count(rows)}) _parts")
         .toArrow()
     )
     return F.broadcast(rows.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
@@ -70,12 +71,5 @@ def _salted(
     a, b = (side.join(parts, list(_BUCKET), "left").fillna({"_parts": 1}) for side in (a, b))
     a = a.withColumn("_salt", F.pmod(F.xxhash64(*a.columns), "_parts"))
     b = b.withColumn("_salt", F.expr("explode(sequence(0, _parts - 1))"))
-    # With a fixed number, Spark does not merge tasks whose input is small but whose work is not.
-    tasks = _join_tasks(a)
+    tasks = task_count(a)
     return a.repartition(tasks, *keys, "_salt"), b.repartition(tasks, *keys, "_salt")
-
-
-def _join_tasks(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, 4 * spark.sparkContext.defaultParallelism)

@@ -1,248 +1,172 @@
-"""A self-exciting model of seismicity, in which every quake can trigger others (Ogata, 1998).
+"""A self-exciting model of seismicity, in which every quake can trigger others (Ogata, 1988).
 
-The rate at an event is a background rate plus what all earlier events add. An event adds evenly to
-each of several *scales*: the four map cells nearest to it, during the time bins after its own. The
-scales run from minutes to half a year and from kilometres to tens of them. Their weights are
-learned, so the decay in time and distance comes from the data (as in Marsan and Lengliné, 2008).
-
-With that form, the sum over all earlier events is a moving sum over binned counts. It is exact,
-and its cost is linear in the number of events however dense a swarm is; no pairs are formed.
+The rate at an event is a background rate plus what all earlier events nearby add. What an event
+adds is a mixture of *terms*, each with a reach in space, a lifetime and a growth with magnitude.
+The weights of the terms are learned, so the decay in time and distance comes from the data. As the
+sum over earlier events needs no pairs, the cost is linear however dense a swarm is.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.time import SECONDS_PER_DAY, epoch_seconds
-from tremorlake.operators.execution import spread
+from tremorlake.operators.execution import ship_with_tasks
+from tremorlake.operators.fading import Kernel, Received, Traces, lay_traces
 from tremorlake.plans.inputs import located, reportable
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
 
-BACKGROUND = "background"
-
-# A level is a cell size in degrees and a bin length. Each has a scale for every span of bins.
-_SPANS = (8, 64)
-_LEVELS = tuple(product((0.07, 0.28), (60 * _SPANS[-1] ** power for power in range(3))))
-_SCALES = range(len(_LEVELS) * len(_SPANS))
-# An event triggers in proportion to exp(exponent * magnitude); the fit mixes both exponents.
-_EXPONENTS = {"mild": 0.8, "steep": 2.0}
+# Lifetimes from five minutes to four months, whose mixture can follow Omori's power law, and a
+# mild and a steep growth with magnitude, on cells of about 8 and 30 km.
+KERNEL = Kernel(
+    cell_degrees=(0.07, 0.28),
+    modes=tuple(product((0.8, 2.0), (300.0 * 8**step for step in range(6)))),
+)
 _UNIT_MAG = 3
-_TERMS = {f"{name}_{scale}": (name, scale) for name in _EXPONENTS for scale in _SCALES}
-
-_BIN = ["level", "x", "y", "bin"]
-_BINS_PER_ERA = 2**20
+# No quake exceeds this magnitude; the bound keeps a corrupt value from overflowing.
+_GREATEST_MAG = 10
 _BACKGROUND_DEGREES = 0.25
+# Square degrees times seconds over which a trace of each term is spread.
+_VOLUMES = np.outer(4 * np.square(KERNEL.cell_degrees), [mode[1] for mode in KERNEL.modes]).ravel()
+_TERMS = ["background", *(f"term_{number}" for number in range(len(_VOLUMES)))]
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
 class TriggeringFit:
-    """The weight of each term of the rate, and the mean log-likelihood that they reach.
+    """The weights of the rate's terms, and the mean log-likelihood that they reach.
 
-    ``weights['background']`` is the expected number of untriggered events. ``weights['steep_5']``
-    is how many events one of magnitude 3 triggers at scale 5 through the steep exponent.
+    The first weight is the expected number of background events. Each other one is how many events
+    a quake of magnitude 3 triggers through a grid and mode of ``KERNEL``.
     """
 
-    weights: dict[str, float]
+    weights: np.ndarray
     mean_log_likelihood: float
 
 
-@dataclass(frozen=True)
-class RateTerms:
-    """The parts of the rate before they are weighted.
-
-    Attributes:
-        events: one row per event, with a column for each term.
-        received: one row per event and scale at which earlier events reach it, with the strongest.
-        integrals: each term integrated over all places and the observed time.
-    """
-
-    events: DataFrame
-    received: DataFrame
-    integrals: dict[str, float]
-
-
-def rate_terms(events: DataFrame) -> RateTerms:
-    # A serial number in place of the id keeps the aggregates below on fixed-width values.
-    events = materialize(
-        spread(located(events).select("id", "date_time", "mag", "lon", "lat")).withColumns(
-            {"serial": F.monotonically_increasing_id(), "t": epoch_seconds(F.col("date_time"))}
-        )
-    )
-    count, end = events.selectExpr("count(*)", "coalesce(max(t), 0) + 1").first()
-    placed = _on_every_level(events)
-    received = materialize(_received(placed))
-    per_event = received.groupBy("serial").agg(*map(F.expr, _sum_per_term("1 / volume")))
-    terms = _with_background(events, count, end).join(per_event, "serial", "left")
-    observed = "least(1, greatest(0, observed_bins / span))"
-    integrals = (
-        _on_every_scale(placed.selectExpr("*", f"{end} / seconds - bin - 1 AS observed_bins"))
-        .selectExpr(f"1D AS {BACKGROUND}", *_sum_per_term(observed))
-        .fillna(0)
-        .first()
-    )
-    return RateTerms(materialize(terms.fillna(0, list(_TERMS))), received, integrals.asDict())
-
-
-def _strength(exponent: str, mag: str) -> str:
-    # No quake exceeds magnitude 10; the bound keeps a corrupt value from overflowing.
-    return f"exp({_EXPONENTS[exponent]}D * (least({mag}, 10) - {_UNIT_MAG}))"
+def trace_events(events: DataFrame) -> Traces:
+    """Prepare the events for :func:`fit_weights` and :func:`attribute_events`."""
+    size = F.least("mag", F.lit(_GREATEST_MAG)) - _UNIT_MAG
+    events = located(events).select("id", "date_time", "mag", "lon", "lat")
+    sized = events.withColumns({"t": epoch_seconds(F.col("date_time")), "size": size})
+    return lay_traces(_with_background(sized), KERNEL)
 
 
-def _sum_per_term(factor: str) -> list[str]:
-    return [
-        f"sum(if(scale = {scale}, {name} * {factor}, 0)) AS {term}"
-        for term, (name, scale) in _TERMS.items()
-    ]
-
-
-def _on_every_level(events: DataFrame) -> DataFrame:
-    """One row per event and level, with ``x`` and ``y`` measured in cells."""
-    levels = ", ".join(
-        f"struct({level} AS level, {degrees}D AS degrees, {seconds} AS seconds)"
-        for level, (degrees, seconds) in enumerate(_LEVELS)
-    )
-    strengths = (f"{_strength(name, 'mag')} AS {name}" for name in _EXPONENTS)
-    return events.selectExpr("*", *strengths, f"inline(array({levels}))").selectExpr(
-        "*", "lon / degrees AS x", "lat / degrees AS y", "floor(t / seconds) AS bin"
-    )
-
-
-def _on_every_scale(levels: DataFrame) -> DataFrame:
-    spans = F.posexplode(F.lit(list(_SPANS))).alias("span_no", "span")
-    return levels.select("*", spans).selectExpr("*", f"level * {len(_SPANS)} + span_no AS scale")
-
-
-def _received(placed: DataFrame) -> DataFrame:
-    own_bins = placed.selectExpr(
-        "serial", "degrees", "seconds", "level", "floor(x) AS x", "floor(y) AS y", "bin"
-    )
-    return (
-        _on_every_scale(own_bins.join(_from_earlier_bins(_binned(placed)).hint("merge"), _BIN))
-        .selectExpr("*", "per_span[span_no] AS earlier")
-        .withColumn("volume", F.expr("4 * degrees * degrees * seconds * span"))
-        .select("serial", "scale", "volume", "earlier.*")
-        .where("suspect IS NOT NULL")
-    )
-
-
-def _binned(placed: DataFrame) -> DataFrame:
-    """The strength that each bin of each cell gets from the events in and next to it."""
-    nearest_cells = "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (east, north)"
-    return (
-        placed.selectExpr("*", nearest_cells)
-        .withColumns({"x": F.expr("floor(x + east / 2)"), "y": F.expr("floor(y + north / 2)")})
-        .groupBy(_BIN)
-        .agg(*(figure.alias(name) for name, figure in _bin_figures("serial").items()))
-    )
-
-
-def _bin_figures(suspect: str) -> dict[str, Column]:
-    strongest = {"mag": F.max("mag"), "suspect": F.max_by(suspect, "mag")}
-    return {name: F.sum(name) for name in _EXPONENTS} | strongest
-
-
-def _from_earlier_bins(bins: DataFrame) -> DataFrame:
-    """What each bin receives from those before it in its cell, and the strongest event there.
-
-    A cell's history is cut into eras, so that a busy cell is shared by many tasks. The last bins
-    of an era are copied into the next.
-    """
-    own_era = f"floor(bin / {_BINS_PER_ERA})"
-    eras = f"explode(sequence({own_era}, floor((bin + {_SPANS[-1]}) / {_BINS_PER_ERA}))) AS era"
-    in_cell = Window.partitionBy("level", "x", "y", "era").orderBy("bin")
-
-    def over_last(span: int) -> Column:
-        earlier, figures = in_cell.rangeBetween(-span, -1), _bin_figures("suspect")
-        return F.struct(*(figure.over(earlier).alias(name) for name, figure in figures.items()))
-
-    return (
-        bins.selectExpr("*", eras)
-        .withColumn("per_span", F.array(*map(over_last, _SPANS)))
-        .where(f"era = {own_era} AND element_at(per_span, -1).suspect IS NOT NULL")
-        .select(*_BIN, "per_span")
-    )
-
-
-def _with_background(events: DataFrame, count: int, end: int) -> DataFrame:
+def _with_background(events: DataFrame) -> DataFrame:
     """Add the background's density. It varies by place, and by year because the network grew."""
+    count, end = events.selectExpr("greatest(count(*), 1)", "coalesce(max(t), 0) + 1").first()
     keyed = events.selectExpr(
         "*",
         "year(date_time) AS year",
         f"floor(lon / {_BACKGROUND_DEGREES}D) AS x",
         f"floor(lat / {_BACKGROUND_DEGREES}D) AS y",
     )
-    share = F.count("*") / max(count, 1)
+    share = F.count("*") / count
     year_start = epoch_seconds(F.expr("make_timestamp_ntz(year, 1, 1, 0, 0, 0)"))
     observed = F.least(F.lit(365.25 * SECONDS_PER_DAY), end - year_start)
     per_year = keyed.groupBy("year").agg((share / observed).alias("per_second"))
     per_area = keyed.groupBy("x", "y").agg((share / _BACKGROUND_DEGREES**2).alias("per_area"))
     return (
-        # One row per calendar year, however many events there are.
-        keyed.join(F.broadcast(per_year), "year")
+        keyed.join(materialize(per_year), "year")
         .join(materialize(per_area), ["x", "y"])
-        .selectExpr("serial", "id", "date_time", "mag", f"per_second * per_area AS {BACKGROUND}")
+        .selectExpr(*events.columns, "per_second * per_area AS background", f"{end} - t AS watched")
     )
 
 
-def _with_rate(terms: DataFrame, weights: dict[str, float]) -> DataFrame:
-    rate = " + ".join(f"{weight}D * {term}" for term, weight in weights.items())
-    return terms.withColumn("rate", F.expr(rate))
-
-
-def fit_weights(terms: RateTerms, tolerance: float = 1e-3, most_steps: int = 50) -> TriggeringFit:
-    """Maximise the likelihood by expectation-maximisation; each step is one aggregate."""
-    events = terms.events.count()
-    integrals = {term: integral for term, integral in terms.integrals.items() if integral > 0}
-    shares = dict.fromkeys(integrals, 0.25 / len(integrals)) | {BACKGROUND: 0.75}
-    weights = {term: events * share / integrals[term] for term, share in shares.items()}
-    per_term = [f"sum({term} / rate) AS {term}" for term in weights]
-    fit = TriggeringFit(weights, float("-inf"))
-    for _ in range(most_steps if events else 0):
-        rated = _with_rate(terms.events, weights)
-        sums = rated.selectExpr("sum(ln(rate)) AS log_rate", *per_term).first()
-        expected = sum(weight * integrals[term] for term, weight in weights.items())
-        previous, fit = fit, TriggeringFit(weights, (sums.log_rate - expected) / events)
-        if fit.mean_log_likelihood - previous.mean_log_likelihood < tolerance:
+def fit_weights(traces: Traces, tolerance: float = 1e-3, most_steps: int = 50) -> TriggeringFit:
+    """Maximise the likelihood by Newton's method; each of the few steps is one scan."""
+    triggered = [
+        f"coalesce(sum(-exp({exponent}D * size) * expm1(-watched / {lifetime}D)), 0)"
+        for exponent, lifetime in KERNEL.modes
+    ]
+    events, *per_mode = traces.events.selectExpr("count(*)", *triggered).first()
+    if not events:
+        return TriggeringFit(np.zeros(len(_TERMS)), np.nan)
+    integrals = np.array([1.0, *per_mode * len(KERNEL.cell_degrees)])
+    schema = ", ".join(f"{name} double" for name in _TERMS)
+    terms = materialize(traces.map_chunks(_rate_terms, schema))
+    weights = events * np.array([0.6, *[0.4 / len(_VOLUMES)] * len(_VOLUMES)]) / integrals
+    for _ in range(most_steps):
+        per_batch = terms.mapInArrow(partial(_moments, weights=weights), "slot long, value double")
+        sums = per_batch.groupBy("slot").sum("value").collect()
+        log_rate, *products = (value for _, value in sorted(sums))
+        fit = TriggeringFit(weights, (log_rate - weights @ integrals) / events)
+        change, gain = _newton_step(np.reshape(products, (len(_TERMS), -1)), weights * integrals)
+        if gain < tolerance * events:
             break
-        weights = {term: weight * sums[term] / integrals[term] for term, weight in weights.items()}
+        weights = weights * (1 + change)
     return fit
 
 
-def attribute_events(terms: RateTerms, fit: TriggeringFit) -> DataFrame:
+def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per batch, the sum of the log rates, then of the products of the terms' shares in them."""
+    for batch in batches:
+        parts = np.column_stack(batch.columns) * weights
+        rate = parts.sum(axis=1, keepdims=True)
+        values = np.append(np.log(rate).sum(), np.einsum("ij,ik->jk", parts / rate, parts / rate))
+        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+
+def _newton_step(curvature: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, float]:
+    """The relative change of each weight, bounded to keep it positive, and the gain it promises."""
+    slope = curvature.sum(axis=1) - expected
+    change = np.zeros(len(slope))
+    for _, term in product(range(100), range(len(slope))):
+        step = (slope[term] - curvature[term] @ change) / (curvature[term, term] + 1e-12)
+        change[term] = max(change[term] + step, -0.75)
+    return change, slope @ change - change @ curvature @ change / 2
+
+
+def attribute_events(traces: Traces, fit: TriggeringFit) -> DataFrame:
     """Each event's chance of being background, and the event most likely to have triggered it.
 
-    The suspects are the strongest earlier events at each scale. ``parent_probability`` counts the
-    scales at which the parent is that suspect. Both are null if no earlier event reaches this one.
+    Each term has one earlier event that adds most to it, and ``parent_probability`` counts the
+    terms for which that is the parent. Both are null if no earlier event reaches this one.
     """
-    added = " + ".join(
-        f"if(scale = {scale}, {fit.weights.get(term, 0)}D * {_strength(name, 'mag')}, 0)"
-        for term, (name, scale) in _TERMS.items()
+    schema = """
+        id string, date_time timestamp_ntz, mag double,
+        background_probability double, parent long, parent_probability double"""
+    attributed = traces.map_chunks(partial(_attribute, weights=fit.weights), schema)
+    names = traces.events.selectExpr("serial AS parent", "id AS parent_id")
+    return attributed.join(names, "parent").selectExpr(
+        "id",
+        "date_time",
+        "mag",
+        "background_probability",
+        "if(parent_probability > 0, parent_id, NULL) AS parent_id",
+        "nullif(parent_probability, 0) AS parent_probability",
     )
-    parents = (
-        terms.received.groupBy("serial", "suspect")
-        .agg(F.expr(f"sum(({added}) / volume) AS added"))
-        .groupBy("serial")
-        .agg(F.max_by("suspect", "added").alias("suspect"), F.max("added").alias("added"))
-        .join(terms.events.selectExpr("serial AS suspect", "id AS parent_id"), "suspect")
-    )
-    return (
-        _with_rate(terms.events, fit.weights)
-        .join(parents, "serial", "left")
-        .selectExpr(
-            "id",
-            "date_time",
-            "mag",
-            f"{fit.weights[BACKGROUND]}D * {BACKGROUND} / rate AS background_probability",
-            "parent_id",
-            "added / rate AS parent_probability",
-        )
+
+
+def _rate_terms(events: pd.DataFrame, received: Received) -> pd.DataFrame:
+    terms = np.column_stack([events["background"], received.total / _VOLUMES])
+    return pd.DataFrame(terms, columns=_TERMS)
+
+
+def _attribute(events: pd.DataFrame, received: Received, weights: np.ndarray) -> pd.DataFrame:
+    rate = _rate_terms(events, received).to_numpy() @ weights
+    shares = weights[1:] * received.best / _VOLUMES / rate[:, None]
+    same_source = received.source[:, :, None] == received.source[:, None, :]
+    by_source = np.einsum("ijk,ik->ij", same_source, shares)
+    likeliest = np.arange(len(events)), by_source.argmax(axis=1)
+    return events[["id", "date_time", "mag"]].assign(
+        background_probability=weights[0] * events["background"] / rate,
+        # An event without a parent looks itself up, so that no one key gathers all of those.
+        parent=np.where(by_source[likeliest] > 0, received.source[likeliest], events["serial"]),
+        parent_probability=by_source[likeliest],
     )
 
 
 def aftershock_triggering_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed events, each with its chance of being background and its likely parent."""
-    terms = rate_terms(reportable(read_table(spark, data_dir, "feed_events")))
-    return attribute_events(terms, fit_weights(terms))
+    traces = trace_events(reportable(read_table(spark, data_dir, "feed_events")))
+    return attribute_events(traces, fit_weights(traces))
