@@ -7,6 +7,13 @@ from tremorlake.operators.containment import PolygonGrid
 from tremorlake.session import build_session
 from tremorlake.storage.warehouse import Warehouse
 
+# Many tiny jobs finish sooner without the optimising compiler, and with a cheap way to start the
+# chmod that Hadoop runs for every local file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +25,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

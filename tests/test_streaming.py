@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support.brute_force import are_near, usable
 from tests.support.builders import (
     IN_EAST,
     NOON,
@@ -17,6 +18,7 @@ from tests.support.builders import (
     millis,
     record,
     stored_rows,
+    swarm,
 )
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_before_writing
@@ -85,6 +87,29 @@ def test_confirmations(replay, data_dir):
     assert_matches_sql(table.read(), expected_sql("streaming_catalog_confirmation"), data_dir)
 
 
+def test_any_revision_of_much_revised_ids_can_confirm(spark, warehouse, tmp_path):
+    feed, local = (usable(swarm(200, 60, 0.7, seed)) for seed in (1, 2))
+    records = [
+        record(n, f"f{n % 5}", time_ms=millis(e["date_time"]), lon=e["lon"], lat=e["lat"])
+        for n, e in enumerate(feed)
+    ]
+    cells = [
+        {"utc_time": str(e["date_time"]), "lat": str(e["lat"]), "lon": str(e["lon"])} for e in local
+    ]
+    for half in (0, 1):
+        land(tmp_path, "feed_records", records[half::2])
+        land(tmp_path, "catalog_rows", cells[half::2])
+    streams = (stream_table(spark, str(tmp_path), t, 1) for t in ("feed_records", "catalog_rows"))
+    stream_confirmations(warehouse, *streams).awaitTermination()
+    expected = {
+        (f"f{n % 5}", f"{b['date_time']:%Y%m%d%H%M%S}")
+        for n, a in enumerate(feed)
+        for b in local
+        if are_near(a, b, 10, 25)
+    }
+    assert_same_rows(confirmations(warehouse).read(), expected)
+
+
 def test_bursts(replay, data_dir):
     bursts = read_bursts(replay(stream_bursts, "catalog_rows"))
     assert_matches_sql(bursts, expected_sql("streaming_activity_bursts"), data_dir)
@@ -108,8 +133,10 @@ def test_revisions_within_one_second_are_ordered_across_batches(spark, warehouse
     ]
     for batch in batches:
         land(tmp_path, "feed_documents", [batch])
-    documents = stream_table(spark, str(tmp_path), "feed_documents", files_per_batch=1)
-    stream_feed(warehouse, documents, grid).awaitTermination()
+        documents = stream_table(spark, str(tmp_path), "feed_documents")
+        stream_feed(warehouse, documents, grid).awaitTermination()
+        # Batch jobs may rewrite the table between two batches.
+        warehouse.events(FEED).replace(warehouse.events(FEED).read())
     assert_same_rows(
         warehouse.events(FEED).read().select("id", "mag"),
         [("stored", 9.0), ("rising", 3.0), ("falling", 2.0)],

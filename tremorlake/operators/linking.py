@@ -1,4 +1,9 @@
-"""Which small cells hold events that are near each other, without listing the pairs of events."""
+"""Which groups of events hold a near pair, without listing the pairs of events.
+
+Events have a position and a ``cell``: any label whose events share a :meth:`Reach.cell`. Most pairs
+of cells are decided by the boxes around their events. Only the rest look at events, and stop at the
+first near one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,37 +18,47 @@ EVENTS_PER_PART = 50_000
 def linked_cells(
     events: DataFrame, reach: Reach, events_per_part: int = EVENTS_PER_PART
 ) -> DataFrame:
-    """The pairs of cells, as ``source`` and ``target``, between which any two events are near.
+    """The pairs of grid cells, as ``source`` and ``target``, between which two events are near."""
+    boxes = cell_boxes(events)
+    # A grid cell has a bounded number of neighbours, however full they are.
+    pairs = near_join(boxes, boxes, reach.doubled(), bucket_reaches=3, rows_per_bucket=None)
+    smaller_first = pairs.where("(a.size, a.cell) < (b.size, b.cell)")
+    possible = materialize(possible_links(smaller_first, reach, events_per_part))
+    return actual_links(possible, events, reach)
+
 
-    ``events`` have a position and the ``cell`` given by :meth:`Reach.cell`. A cell has a bounded
-    number of neighbours however full it is. Most pairs of cells are decided by the boxes around
-    their events; only the rest look at events, and stop at the first near one.
-    """
+def cell_boxes(events: DataFrame) -> DataFrame:
+    """The box around each cell's events. The centres of linked boxes are within twice the reach."""
     boxes = events.groupBy("cell").agg(
         F.count("*").alias("size"),
         F.expr(f"struct({', '.join(f'min({axis}) AS {axis}' for axis in AXES)}) AS low"),
         F.expr(f"struct({', '.join(f'max({axis}) AS {axis}' for axis in AXES)}) AS high"),
     )
-    centred = boxes.selectExpr("*", *(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES))
+    return boxes.selectExpr("*", *(f"(low.{axis} + high.{axis}) / 2 AS {axis}" for axis in AXES))
+
+
+def possible_links(
+    pairs: DataFrame, reach: Reach, events_per_part: int = EVENTS_PER_PART
+) -> DataFrame:
+    """Those joined boxes ``a`` and ``b`` that are in reach, and whether that settles the link."""
     farthest = " + ".join(
         f"pow(greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis}), 2)"
         for axis in SPACE_AXES
     )
-    neighbours = materialize(
-        near_join(centred, centred, reach.doubled(), bucket_reaches=3, rows_per_bucket=None)
-        .where("(a.size, a.cell) < (b.size, b.cell)")
-        .where(_boxes_in_reach(reach, "a.low.", "a.high.", "b.low.", "b.high."))
-        .selectExpr(
-            "a.cell AS source",
-            "b.cell AS target",
-            "b.low",
-            "b.high",
-            f"ceil(b.size / {events_per_part}) AS parts",
-            f"{farthest} <= {reach.chord**2}D AS is_certain",
-        )
+    return pairs.where(_boxes_in_reach(reach, "a.low.", "a.high.", "b.low.", "b.high.")).selectExpr(
+        "a.cell AS source",
+        "b.cell AS target",
+        "b.low",
+        "b.high",
+        f"ceil(b.size / {events_per_part}) AS parts",
+        f"{farthest} <= {reach.chord**2}D AS is_certain",
     )
-    certain = neighbours.where("is_certain").select("source", "target")
-    return certain.union(_confirm(neighbours.where("NOT is_certain"), events, reach))
+
+
+def actual_links(possible: DataFrame, events: DataFrame, reach: Reach) -> DataFrame:
+    """The :func:`possible_links` that exist. They are read several times, so write them first."""
+    certain = possible.where("is_certain").select("source", "target")
+    return certain.union(_confirm(possible.where("NOT is_certain"), events, reach))
 
 
 def _boxes_in_reach(reach: Reach, low: str, high: str, other_low: str, other_high: str) -> str:

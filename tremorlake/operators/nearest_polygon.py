@@ -54,7 +54,7 @@ def _search(points: DataFrame, edges: DataFrame, radius: float | None) -> DataFr
     nearest = f"array_min(filter(polygons, p -> p.distance <= distance + {TOLERANCE}D).name)"
     return (
         points.selectExpr("*", f"{cell('lon')} AS _column", f"{cell('lat')} AS _row")
-        .join(near, ["_column", "_row"], "left")
+        .join(materialize(near), ["_column", "_row"], "left")
         .groupBy("lon", "lat", "name")
         .agg(F.min(distance_to_edge("lon", "lat")).alias("distance"))
         .groupBy("lon", "lat")

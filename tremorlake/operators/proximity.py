@@ -44,7 +44,8 @@ def near_join(
         a, b = _salted(a, b, parts, keys)
         keys.append("_salt")
     same_bucket = F.expr(" AND ".join(f"a.{key} = b.{key}" for key in keys))
-    return a.alias("a").join(b.alias("b"), same_bucket & reach.links(), how)
+    # Spark's size estimate does not count the copies of b, so it must not decide on a broadcast.
+    return a.alias("a").join(b.hint("merge").alias("b"), same_bucket & reach.links(), how)
 
 
 def _parts_of_crowded_buckets(rows: DataFrame, rows_per_bucket: int) -> DataFrame | None:

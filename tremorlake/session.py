@@ -26,3 +26,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,7 +1,8 @@
 """Confirming feed events by the local catalog while both sources arrive.
 
 Either side may come any time later, so all *sightings* are kept: the distinct times and places
-reported for an id. Each batch joins only its new sightings with those of the other source.
+reported for an id. Each batch joins only its new sightings with those of the other source. An id's
+sightings are joined as boxes, so two much-revised ids do not meet once per pair of revisions.
 """
 
 from functools import partial
@@ -14,11 +15,13 @@ from tremorlake.functions.numbers import is_finite
 from tremorlake.functions.sphere import AXES, Reach
 from tremorlake.operators.cleaning import shape_catalog_cells, shape_feed_records
 from tremorlake.operators.execution import where_computed
+from tremorlake.operators.linking import actual_links, cell_boxes, possible_links
 from tremorlake.operators.proximity import near_join
 from tremorlake.plans.inputs import combine_catalogs, positioned
 from tremorlake.plans.seismicity.duplicates import SAME_QUAKE
 from tremorlake.schemas import TEXT, struct_of
 from tremorlake.sources.tables import stream_table
+from tremorlake.storage.scratch import materialized
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import FEED, Warehouse
 from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
@@ -33,16 +36,36 @@ def confirmations(warehouse: Warehouse) -> Table:
 def confirm_batch(warehouse: Warehouse, reach: Reach, arrivals: DataFrame, run_id: str) -> None:
     """Store new sightings, and append the pairs of ids that they confirm for the first time."""
     is_feed = (F.col("catalog_name") == FEED).alias("is_feed")
-    arrivals = positioned(arrivals).select(is_feed, "id", *AXES)
+    cell = F.struct(is_feed, "id", reach.cell().alias("place")).alias("cell")
+    arrivals = positioned(arrivals).select(cell, *AXES)
     sightings = warehouse.table("sightings", schema=arrivals.schema)
-    seeking = sightings.append(arrivals, run_id).withColumn("is_feed", ~F.col("is_feed"))
-    pairs = (
-        near_join(sightings.read(), seeking, reach, same=("is_feed",))
-        .selectExpr("if(a.is_feed, a.id, b.id) AS feed_id", "if(a.is_feed, b.id, a.id) AS local_id")
-        .distinct()
+    new = sightings.append(arrivals, run_id)
+    relevant = _around_the_times_of(new, sightings.read(), reach)
+    candidates = near_join(
+        cell_boxes(relevant).selectExpr("*", "cell.is_feed AS side"),
+        cell_boxes(new).selectExpr("*", "NOT cell.is_feed AS side"),
+        reach.doubled(),
+        same=("side",),
     )
     table = confirmations(warehouse)
-    table.append(pairs.join(table.read(before=run_id), CONFIRMATIONS.names, "left_anti"), run_id)
+    with materialized(possible_links(candidates, reach)) as possible:
+        known = table.read(before=run_id).join(_ids(possible), CONFIRMATIONS.names, "left_semi")
+        pairs = _ids(actual_links(possible, relevant, reach))
+        table.append(pairs.subtract(known), run_id)
+
+
+def _ids(links: DataFrame) -> DataFrame:
+    return links.selectExpr(
+        "if(source.is_feed, source.id, target.id) AS feed_id",
+        "if(source.is_feed, target.id, source.id) AS local_id",
+    )
+
+
+def _around_the_times_of(new: DataFrame, sightings: DataFrame, reach: Reach) -> DataFrame:
+    """The sightings that may be in reach of a new one, so that the rest need not be shuffled."""
+    slot = f"floor(t / {reach.seconds + 1})"
+    slots = new.selectExpr(f"explode(sequence({slot} - 1, {slot} + 1)) AS slot").distinct()
+    return sightings.join(slots, F.expr(f"{slot} = slot"), "left_semi")
 
 
 def stream_confirmations(

@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorlake.session import is_local
 from tremorlake.storage.scratch import materialized
 from tremorlake.storage.warehouse import Warehouse
 
 BatchFunction = Callable[[DataFrame, str], object]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup per write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -76,7 +83,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     A stream copies the settings when it starts, and the session gets its own back.
     """
-    wanted = {_STATE_STORE: _ROCKSDB, _CHANGELOG: "true"}
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a store of its own, and one machine gains nothing from 200 of them.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])
