@@ -76,7 +76,7 @@ def test_nan_is_not_positive(spark):
 
 
 def test_halves_go_to_even(spark):
-    cases = {2.125: 2.12, 2.375: 2.38, 1.015: 1.01}
+    cases = {2.125: 2.12, 2.375: 2.38, 1.015: 1.02, 2.345 + 1e-14: 2.34, 2.34501: 2.35}
     assert_maps(spark, "double", lambda value: numbers.round_half_even(value, 2), cases)
 
 

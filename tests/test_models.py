@@ -134,6 +134,17 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, data_dir):
     assert_same_rows(blind.drop("actual_count"), forecast.drop("actual_count"))
 
 
+def test_the_forecast_follows_a_rate_that_falls_faster_than_its_noise(spark):
+    start = datetime.combine(FORECAST_START, datetime.min.time())
+    days = [(start + timedelta(day), 20 - day) for day in range(-120, 7)]
+    events = frame(spark, "date_time timestamp_ntz, events int", days).selectExpr(
+        "date_time", "'West' AS region", "explode(sequence(1, events))"
+    )
+    rows = forecast_week(events, FORECAST_START).collect()
+    expected, actual, naive = np.array([row[2:] for row in rows]).T
+    assert np.mean((expected - actual) ** 2) < np.mean((naive - actual) ** 2)
+
+
 @pytest.mark.parametrize("events_per_chunk", [1000, 17])
 def test_fading_sums_equal_the_sums_over_all_earlier_events(spark, events_per_chunk):
     kernel = Kernel(cell_degrees=(0.05, 0.3), modes=((0.5, 60.0), (2.0, 5000.0)))

@@ -24,8 +24,8 @@ def nan_to_null(name: str) -> Column:
 
 
 def round_half_even(value: Column, decimals: int) -> Column:
-    """Round the way NumPy does: scale, take the nearest integer with halves to even, unscale."""
-    return F.rint(value * 10**decimals) / 10**decimals
+    """Round with halves to even, also where the order of a sum has moved a half by a last bit."""
+    return F.bround(F.round(value, 10), decimals)
 
 
 def weighted_mean(value: str, weight: str) -> Column:

@@ -20,6 +20,8 @@ from tremorlake.storage.scratch import materialize
 
 # A grid is broadcast if it cannot hold more edges than this, at 48 bytes each.
 BROADCAST_EDGE_LIMIT = 2_000_000
+# A small layer gets more cells than edges, so that most points fall where no test is needed.
+_LEAST_CELLS = 8_000
 _SPREAD_FROM_EDGES = 10_000
 _FINEST_CELL = 2.0**-30
 
@@ -47,8 +49,8 @@ class PolygonGrid:
             .fillna(0)
             .first()
         )
-        edges = max(size.edges, 1)
-        ideal = max(math.sqrt(size.area / edges), size.span / edges, _FINEST_CELL)
+        edges, cells = size.edges, max(size.edges, _LEAST_CELLS)
+        ideal = max(math.sqrt(size.area / cells), size.span / cells, _FINEST_CELL)
         # With a power of two, finding a point's cell and a cell's borders involves no rounding.
         cell_size = 2.0 ** math.ceil(math.log2(ideal))
         # At worst an edge is kept in every column of its polygon, in each row that it reaches.

@@ -1,48 +1,72 @@
 """Forecasting each region's daily number of events."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.plans.inputs import read_report_events, with_region
+from tremorlake.storage.scratch import materialize
 
 FORECAST_START = date(2020, 9, 1)
+HALF_LIVES_DAYS = (2, 4, 8, 16, 32)
+
 _WEEK = 7
+_TRIAL_WEEKS = 8
 
 
-def forecast_week(events: DataFrame, start: date, half_life_days: float = 21) -> DataFrame:
+def forecast_week(
+    events: DataFrame, start: date, half_lives_days: Sequence[float] = HALF_LIVES_DAYS
+) -> DataFrame:
     """The expected daily counts in the week from ``start``, learned from earlier events only.
 
-    Daily counts are mostly noise around a rate that drifts slowly, so the forecast is their mean
-    with weights that fade with age. ``actual_count`` and ``naive_count``, the count a week earlier,
-    are there for comparison.
+    Daily counts are noise around a rate that drifts, so the forecast is their mean with weights
+    that fade with age. Of the half-lives, the one that would have done best in the weeks before is
+    taken. ``actual_count`` and ``naive_count``, the count a week earlier, are there for comparison.
     """
-    fade = 0.5 ** (1 / half_life_days)
-    weighted = f"count * {1 - fade}D * pow({fade}D, -1 - day_no)"
-    recent = f"if(day_no >= -{_WEEK}, struct(day_no, count), NULL)"
-    return (
+    days = materialize(
         with_region(events)
         .groupBy("region", F.datediff("date_time", F.lit(start)).alias("day_no"))
         .count()
-        .where(F.col("day_no") < _WEEK)
-        .groupBy("region")
+    )
+    trials = _trial_forecasts(days.where("day_no < 0"), half_lives_days)
+    # A week's squared error, without the part that is the same for every forecast.
+    error = F.expr(f"sum(expected_count * ({_WEEK} * expected_count - 2 * week_count)) AS error")
+    errors = trials.where("origin < 0").groupBy("half_life").agg(error)
+    best = errors.selectExpr("min(struct(error, half_life)).half_life").scalar()
+    return (
+        trials.where((F.col("origin") == 0) & (F.col("half_life") == best))
+        .selectExpr("region", "expected_count", f"explode(sequence(0, {_WEEK - 1})) AS day_no")
+        .join(_counts(days, 0, "actual_count"), ["region", "day_no"], "left")
+        .join(_counts(days, _WEEK, "naive_count"), ["region", "day_no"], "left")
+        .withColumn("forecast_day", F.date_add(F.lit(start), "day_no"))
+        .select("region", "forecast_day", "expected_count", "actual_count", "naive_count")
+        .fillna(0)
+    )
+
+
+def _trial_forecasts(days: DataFrame, half_lives_days: Sequence[float]) -> DataFrame:
+    """Per region, half-life and week from ``origin``: the forecast, and the week's events."""
+    fade = "pow(0.5D, 1 / half_life)"
+    weighted = f"count * (1 - {fade}) * pow({fade}, origin - 1 - day_no)"
+    in_week = f"day_no BETWEEN origin AND origin + {_WEEK - 1}"
+    return (
+        days.withColumn("half_life", F.explode(F.lit(list(half_lives_days))))
+        .selectExpr("*", f"explode(sequence({-_WEEK * _TRIAL_WEEKS}, 0, {_WEEK})) AS origin")
+        .groupBy("region", "half_life", "origin")
         .agg(
-            F.expr(f"sum(if(day_no < 0, {weighted}, NULL)) AS expected_count"),
-            F.expr(f"map_from_entries(collect_list({recent})) AS counts"),
-        )
-        .where("expected_count IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {_WEEK - 1})) AS day_no")
-        .selectExpr(
-            "region",
-            f"date_add(DATE '{start}', day_no) AS forecast_day",
-            "expected_count",
-            "coalesce(counts[day_no], 0) AS actual_count",
-            f"coalesce(counts[day_no - {_WEEK}], 0) AS naive_count",
+            F.expr(f"sum(if(day_no < origin, {weighted}, 0)) AS expected_count"),
+            F.expr(f"sum(if({in_week}, count, 0)) AS week_count"),
         )
     )
 
 
+def _counts(days: DataFrame, days_earlier: int, name: str) -> DataFrame:
+    shifted = days.selectExpr("region", f"day_no + {days_earlier} AS day_no", f"count AS {name}")
+    return shifted.where(F.col("day_no").between(0, _WEEK - 1))
+
+
 def region_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast for the first week of September 2020, beside what happened."""
     return forecast_week(read_report_events(spark, data_dir), FORECAST_START)
