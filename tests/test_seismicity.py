@@ -20,10 +20,11 @@ from tests.support.brute_force import (
 )
 from tests.support.builders import NOON, event, frame, stored_rows, swarm
 from tests.support.comparison import assert_same_rows
-from tremorlake.functions.sphere import Reach
+from tremorlake.functions.sphere import AXES, Reach
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.linking import linked_cells
 from tremorlake.operators.matching import mutual_matches
+from tremorlake.operators.neighbourhood import count_around
 from tremorlake.operators.proximity import near_join
 from tremorlake.plans.inputs import positioned
 from tremorlake.plans.seismicity.declustering import decluster, main_shock_declustering
@@ -170,6 +171,19 @@ def test_neighbours_of_strong_events_in_a_swarm(spark):
     assert_same_rows(count_neighbours(stored(spark, events)).drop("date_time", "mag"), expected)
 
 
+def test_full_blocks_are_counted_like_their_single_centres(spark):
+    events = positioned(stored(spark, swarm(1500, 30, 0.2, 12) + swarm(900, 20, 0.006, 13)))
+    rows, reach = [row.asDict() for row in events.collect()], Reach(5, 20)
+    expected = set()
+    for centre in usable(rows, 5):
+        near = [other for other in rows if are_near(centre, other, 5, 20)]
+        later = [other["mag"] for other in near if other["t"] > centre["t"]]
+        earlier = sum(other["t"] < centre["t"] for other in near)
+        expected.add((*(centre[v] for v in AXES), earlier, len(later), max(later, default=None)))
+    found = count_around(events, events.where("mag >= 5"), reach, centres_per_block=3)
+    assert_same_rows(found, expected)
+
+
 def hotspots_by_hand(events: list[dict]) -> list[tuple]:
     cells = defaultdict(list)
     for e in usable(events):

@@ -13,7 +13,7 @@ from tremorlake.functions.time import (
 )
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.linking import linked_cells
-from tremorlake.operators.proximity import near_join
+from tremorlake.operators.neighbourhood import count_around
 from tremorlake.operators.quantiles import quantile, rank_values
 from tremorlake.operators.ranking import chain_rows
 from tremorlake.plans.inputs import positioned, reportable, with_region
@@ -64,19 +64,16 @@ def count_neighbours(
     """For each strong event, how many events came nearby before it and after it."""
     events = positioned(events)
     strong = events.where(F.col("mag") >= strong_mag)
-    sites = events.groupBy(*AXES).agg(F.count("*").alias("events"), F.max("mag").alias("mag"))
-    counts = (
-        near_join(sites, strong.select(*AXES).distinct(), reach, bucket_reaches=1)
-        .groupBy(*(f"b.{axis}" for axis in AXES))
-        .agg(
-            F.expr("sum(if(a.t < b.t, a.events, 0)) AS foreshock_count"),
-            F.expr("sum(if(a.t > b.t, a.events, 0)) AS aftershock_count"),
-            F.expr("max(if(a.t > b.t, a.mag, NULL)) AS max_aftershock_mag"),
-        )
+    # A strong event is in reach of itself, so each has a row of counts.
+    counts = materialize(count_around(events, strong, reach))
+    return strong.join(counts, list(AXES)).selectExpr(
+        "id",
+        "date_time",
+        "mag",
+        "earlier AS foreshock_count",
+        "later AS aftershock_count",
+        "later_mag AS max_aftershock_mag",
     )
-    # A strong event is near itself, so each has a row of counts.
-    identified = strong.select("id", "date_time", "mag", *AXES)
-    return identified.join(materialize(counts), list(AXES)).drop(*AXES)
 
 
 def find_clusters(events: DataFrame, reach: Reach = CLUSTER_LINK) -> DataFrame:
