@@ -13,11 +13,11 @@ from tremorlake.operators.execution import spread
 from tremorlake.operators.polygons import with_measures
 from tremorlake.storage.scratch import materialize
 
-# Polygons that only touch leave a share of the size of rounding errors.
-_NOISE = 1e-9
+# Polygons drawn to touch can share a sliver, because their coordinates are rounded.
+LEAST_SHARE = 1e-5
 
 
-def overlap_shares(layer: DataFrame) -> DataFrame:
+def overlap_shares(layer: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Each overlapping pair of polygons, with the share of the smaller one that lies in both."""
     polygons = materialize(with_measures(spread(layer)).drop("ring"))
     cell, strip = polygons.selectExpr(
@@ -49,7 +49,7 @@ def overlap_shares(layer: DataFrame) -> DataFrame:
         )
         .groupBy("first_name", "second_name")
         .agg(F.expr(f"least(1D, sum(factor * {mean_gap})) AS overlap_share"))
-        .where(F.col("overlap_share") > _NOISE)
+        .where(F.col("overlap_share") > least_share)
     )
 
 
