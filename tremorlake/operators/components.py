@@ -49,17 +49,26 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     )
 
 
+def merge_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given that of before and further links (two rows of nodes).
+
+    Trees are hooked onto smaller roots and flattened until no link joins two of them.
+    """
+    ends = root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    return root
+
+
 def _label_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label one task's nodes, by hooking trees onto smaller roots and flattening them."""
+    """Label the nodes of one task's links."""
     if not (batches := list(batches)):
         return
     links = pa.Table.from_batches(batches)
     nodes = pc.unique(pa.chunked_array(links["source"].chunks + links["target"].chunks)).sort()
     ends = np.stack([pc.index_in(end, nodes).to_numpy() for end in links.columns])
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        ends = root[ends]
+    root = merge_trees(np.arange(len(nodes)), ends)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
