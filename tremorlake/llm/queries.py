@@ -1,15 +1,38 @@
 """Ready-made queries: each applies one operator, with its defaults, to a whole corpus table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.contamination import find_contamination
 from tremorlake.llm.corpus import read_corpus
+from tremorlake.llm.language_model import is_held_out, score_documents
+from tremorlake.llm.licenses import document_licenses, fit_licenses
 from tremorlake.llm.packing import pack_documents, sequence_pieces
+from tremorlake.llm.pii.patterns import PATTERN_KINDS
+from tremorlake.llm.pii.spans import find_personal_data, fit_corpus_tagger
+from tremorlake.llm.quality import fit_quality, graded_ratings, score_quality
 from tremorlake.llm.simhash import near_duplicate_groups
 from tremorlake.operators.execution import spread
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, with how sure the classifier and the templates are."""
+    documents = read_corpus(spark, data_dir)
+    return document_licenses(documents, fit_licenses(documents))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being good, and whether it is kept."""
+    documents = read_corpus(spark, data_dir)
+    model = fit_quality(documents, graded_ratings(read_corpus(spark, data_dir, "labels")))
+    return score_quality(spread(documents), model)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models of the corpus, a tenth of which is held out."""
+    return score_documents(spread(read_corpus(spark, data_dir)), is_held_out(F.col("doc_id")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold a copy of which benchmark item, where, and how exact it is."""
     return find_contamination(
@@ -23,6 +46,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the patterns' spans, and all spans as text."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda span: span.kind == kind)).cast("bigint")
+
+    documents = read_corpus(spark, data_dir)
+    exact = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(spread(documents), fit_corpus_tagger(documents)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(exact), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' CRC-32."""
     pieces = sequence_pieces(pack_documents(read_corpus(spark, data_dir)))
