@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from tremorlake.storage import table
+from tremorlake.storage import logs, table
 
 
 class Stopped(Exception):
@@ -13,12 +13,21 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_writing(table_name: str) -> Iterator[None]:
-    write_version = table.write_version
+    """A table fails before its write, and a log between its write and making that visible."""
+    write_version, rename = table.write_version, logs.rename
 
     def write_or_stop(spark, writer, path, *rest):
         if path.endswith(f"/{table_name}"):
             raise Stopped(table_name)
         return write_version(spark, writer, path, *rest)
 
-    with patch.object(table, "write_version", write_or_stop):
+    def rename_or_stop(spark, own_path, new_path):
+        if f"/{table_name}/" in new_path:
+            raise Stopped(table_name)
+        rename(spark, own_path, new_path)
+
+    with (
+        patch.object(table, "write_version", write_or_stop),
+        patch.object(logs, "rename", rename_or_stop),
+    ):
         yield

@@ -107,7 +107,8 @@ def test_centroid_is_that_of_the_area_in_any_notation(spark):
 def test_well_known_text_keeps_every_digit(spark):
     ring = [{"x": -66.1 / 3, "y": 1e-7}, {"x": 0.1 + 0.2, "y": 2.0}, {"x": 1e21, "y": -0.5}]
     rings = frame(spark, "ring array<struct<x: double, y: double>>", [(ring,)])
-    row = rings.select("ring", planar.ring_from_wkt(planar.ring_to_wkt("ring"))).first()
+    read_back = planar.rings_from_wkt(planar.rings_to_wkt("rings"))[0]
+    row = rings.selectExpr("ring", "array(ring) AS rings").select("ring", read_back).first()
     assert row[0] == row[1]
 
 

@@ -1,6 +1,8 @@
 import math
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.builders import (
@@ -25,12 +27,25 @@ from tests.support.comparison import assert_same_rows
 from tests.support.failures import Stopped, stop_before_writing
 from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, VERSION_IS_NEWER
 from tremorlake.plans.loads.catalog import load_catalog_delta, load_catalog_history
-from tremorlake.plans.loads.constraints import ConstraintError, check_constraints, write_constrained
+from tremorlake.plans.loads.constraints import (
+    ConstraintError,
+    check_constraints,
+    write_constrained,
+    write_constrained_catalog,
+)
 from tremorlake.plans.loads.feed import load_feed_delta, load_feed_history, set_up_feed
 from tremorlake.plans.loads.marks import next_requests
 from tremorlake.plans.loads.records import clean_cells, merge_records
-from tremorlake.plans.loads.regions import fill_missing_regions, retag_events
+from tremorlake.plans.loads.regions import (
+    MapError,
+    fill_missing_regions,
+    load_regions,
+    redraw_regions,
+    retag_events,
+)
 from tremorlake.plans.loads.scheduled import run_delta_loads
+from tremorlake.plans.reports.reissue import load_and_report
+from tremorlake.schemas import CATALOG_EVENTS
 from tremorlake.storage.warehouse import FEED, LOCAL
 
 DAY, SECOND = timedelta(days=1), timedelta(seconds=1)
@@ -134,6 +149,8 @@ def test_catalog_history_loads_the_years_and_months_asked_for(spark, warehouse,
     pages = frame(spark, "catalog_pages", [page(1, *(listing(f"{d} 23:59:59") for d in days))])
     load_catalog_history(warehouse, pages, grid, years=[2019], months=[(2020, 2)])
     assert sorted(stored(warehouse, LOCAL)) == ["20191231235959", "20200229235959"]
+    files = Path(warehouse.events(LOCAL).own_folders[-1]).rglob("*.parquet")
+    assert {tuple(pq.read_schema(file).names) for file in files} == {tuple(CATALOG_EVENTS.names)}
 
 
 @pytest.mark.parametrize("step", ["local_staging", "catalog_events", "local_load_log"])
@@ -146,16 +163,62 @@ def test_a_stopped_run_is_finished_without_applying_anything_twice(spark, wareho
         run_delta_loads(*arguments)
     old, new = {"20200308120000": 2}, {"20200308120000": 3, "20200309120000": 2}
     assert stored(warehouse, LOCAL) == (new if step == "local_load_log" else old)
-    feed_versions = warehouse.events(FEED).versions()
+    feed_versions = warehouse.events(FEED).current()
     assert_same_rows(
         run_delta_loads(*arguments).select("catalog_name", "resume_from", *COUNTS),
         [(FEED, None, 0, 1, 0, 1, 0, 1), (LOCAL, NOON, 1, 2, 1, 1, 0, 2)],
     )
     assert stored(warehouse, LOCAL) == new
-    assert warehouse.events(FEED).versions() == feed_versions
+    assert warehouse.events(FEED).current() == feed_versions
     assert warehouse.load_log(FEED).read().count() == 1
 
 
+def test_a_second_run_of_the_day_loads_new_input_only(spark, warehouse, grid):
+    pages = frame(spark, "catalog_pages", [page(1, listing(NOON))])
+    for name in ("a", "b", "b"):
+        documents = frame(spark, "feed_documents", [document(1, feature(name))])
+        run_delta_loads(warehouse, documents, pages, grid, NOON.date())
+    assert sorted(stored(warehouse, FEED)) == ["a", "b"]
+    assert [warehouse.load_log(catalog).read().count() for catalog in (FEED, LOCAL)] == [2, 1]
+
+
+def test_changed_reports_are_reissued_also_after_a_stop(spark, warehouse, grid):
+    old, older = datetime(1999, 5, 5), datetime(1980, 1, 1)
+    events = [event("moves", date_time=old), event("stays", date_time=older), event("retitled")]
+    store(warehouse, FEED, *(one | {"region": "West"} for one in events))
+    revised = [feature("moves", NOON + DAY, NOON + 2 * DAY, mag=4.0), feature("retitled", NOON + DAY)]
+    documents = frame(spark, "feed_documents", [document(1, *revised)])
+    arguments = (warehouse, documents, frame(spark, "catalog_pages", []), grid, NOON.date())
+    with stop_before_writing("changed"), pytest.raises(Stopped):
+        load_and_report(*arguments)
+    emptied, grown = (1, 0, 1, 0, None, None), (1, 1, 0, 2, 3.0, (NOON + DAY).date())
+    expected = [("1999-05", *emptied), ("1999", *emptied), ("2020-03", *grown), ("2020", *grown)]
+    for _ in range(2):
+        found = load_and_report(*arguments)
+        assert_same_rows(found.select(*found.columns[1:7], "quietest_day"), expected)
+    headlines = warehouse.table("reports/all/headlines").read()
+    assert_same_rows(
+        headlines.select("period_name", "peak_mag"),
+        [("1980-01", 2.0), ("1980", 2.0), ("2020-03", 4.0), ("2020", 4.0)],
+    )
+    assert warehouse.table("reports/all/daily").read().count() == 2 * (1 + 3)
+
+
+def test_a_broken_or_empty_map_leaves_regions_and_tags_alone(spark, warehouse):
+    def files(*texts):
+        return frame(spark, "region_files", [(n, f"{n}.kml", kml) for n, kml in enumerate(texts)])
+
+    west, east = (kml_of(placemark(*region)) for region in SQUARES.items())
+    load_regions(warehouse, files(west))
+    store(warehouse, FEED, event("a", region="West"))
+    # The first map is cut off on purpose.
+    for texts in ([west[:-20], east], [kml_of()], []):
+        with pytest.raises(MapError):
+            redraw_regions(warehouse, files(*texts))
+    assert warehouse.regions.read().first().region == "West"
+    assert stored(warehouse, FEED, "region") == {"a": "West"}
+
+
 def test_setting_up_survives_a_stop_in_every_step(spark, warehouse):
     kml = kml_of(*(placemark(*region) for region in SQUARES.items()))
     history = document(1, feature("a"), feature("in gap", lon=IN_GAP), feature("revised"))
@@ -204,6 +267,19 @@ def test_constraints_quarantine_instead_of_cutting(spark, warehouse):
     assert_same_rows(warehouse.table("feed_quarantine").read().select("record_id"), [(3,)])
 
 
+def test_the_local_catalog_accounts_for_every_scraped_row(spark, warehouse):
+    rows = [scraped(1, NOON), scraped(2, NOON, "3 Md"), scraped(3, NOON, "0")]
+    rows += [scraped(4, NOON, "4 " + "x" * 11), scraped(5, "2020-02-30 00:00:00")]
+    outcomes = write_constrained_catalog(warehouse, frame(spark, "catalog_rows", rows))
+    assert_same_rows(
+        outcomes.select("row_id", "violations", "outcome"),
+        [(1, [], "superseded"), (2, [], "written"), (3, [], "filtered")]
+        + [(4, ["mag_type_long"], "rejected"), (5, ["time_null"], "rejected")],
+    )
+    assert stored(warehouse, LOCAL) == {"20200308120000": 3}
+    assert_same_rows(warehouse.table("local_quarantine").read().drop("violations"), rows[3:])
+
+
 @pytest.mark.parametrize("events", [[event("a"), event("a")], [event("a", lat=None)]])
 def test_a_table_that_breaks_its_constraints_is_reported(spark, events):
     with pytest.raises(ConstraintError, match="'a'"):

@@ -20,10 +20,16 @@ from tests.support.comparison import assert_same_rows
 from tremorlake.extents import Period
 from tremorlake.plans.inputs import combine_catalogs, reportable
 from tremorlake.plans.quality.revisions import approx_distinct_events
-from tremorlake.plans.reports.daily import figures_by_day, refresh_daily_table, store_daily_table
+from tremorlake.plans.reports.daily import daily_table, refresh_daily_table, store_daily_table
 from tremorlake.plans.reports.distribution import approx_region_quantiles, density_curve, histogram
 from tremorlake.plans.reports.extracts import publish_view
-from tremorlake.plans.reports.maps import map_point_sample, overview_map, publish_map, sample_points
+from tremorlake.plans.reports.maps import (
+    MAPS,
+    map_point_sample,
+    publish_map,
+    sample_points,
+    shade_regions,
+)
 from tremorlake.plans.reports.period import (
     MONTHLY,
     YEARLY,
@@ -72,6 +78,10 @@ def test_a_monthly_report_and_its_tables(spark, warehouse, events):
     assert written("density").count() == 200
     polygons = read_polygons(spark, warehouse.path("reports/2020-01/polygons"), "Name string")
     assert polygons.count() == 2
+    for name, count in (("activity_map", 3), ("quieter_map", None)):
+        path = warehouse.path(f"reports/2020-01/{name}")
+        layer = read_polygons(spark, path, "region string, event_count long")
+        assert_same_rows(layer.select("region", "event_count"), [("West", count), ("East", None)])
 
 
 def test_a_report_without_events_has_one_row(spark, warehouse, events):
@@ -103,7 +113,8 @@ def test_the_view_can_trust_a_catalog_for_a_period_only(spark, catalogs):
 
 
 def test_a_map_keeps_empty_polygons_and_is_written_with_its_figures(spark, events, tmp_path):
-    table = publish_map(overview_map(events, layer_of(spark, SQUARES), 2020), str(tmp_path))
+    shaded = shade_regions(events, layer_of(spark, SQUARES), MAPS["activity"])
+    table = publish_map(shaded, str(tmp_path))
     tooltip = "<b>Region: </b>West<br> <b>Count: </b>3<br> <b>Maximum Magnitude: </b>3.0<br>"
     expected = [("West", 9, tooltip), ("East", None, None)]
     layer = read_polygons(spark, str(tmp_path), "region string, color_class int, tooltip string")
@@ -137,7 +148,7 @@ def test_refreshing_restates_touched_days_and_equals_a_recomputation(spark, ware
         restated.select("event_day", "max_before", "max_after"),
         [(days[0].date(), 5.0, 2.0), (days[1].date(), None, 4.0)],
     )
-    assert_same_rows(table.read(), figures_by_day(reportable(after)))
+    assert_same_rows(table.read(), daily_table(reportable(after)))
 
 
 def by_region(data_dir: str, *tables: str) -> dict[str, list[dict]]:

@@ -4,16 +4,19 @@ import csv
 import io
 import json
 import os
-from html import escape
+import re
+from html import escape, unescape
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support.builders import (
     HEADER,
+    IN_BOTH,
     NOON,
     SQUARES,
     document,
+    event,
     feature,
     frame,
     kml_of,
@@ -22,6 +25,8 @@ from tests.support.builders import (
     placemark,
 )
 from tests.support.comparison import assert_same_rows
+from tremorlake.plans.geography.assignment import report_by_stored_regions
+from tremorlake.plans.inputs import combine_catalogs, reportable
 from tremorlake.plans.loads.regions import load_regions
 from tremorlake.sources import folders
 from tremorlake.sources.exports import export_listings
@@ -47,6 +52,7 @@ def test_each_kind_of_bad_document_gets_its_verdict(spark):
     damaged = [None, "", "null", "<html>", good[:-1], good + "}", good + good, f"{good},{good}"]
     damaged += [f"[{good}]", good.replace('"', "'")]
     damaged += ['{"metadata": {"count": 1}}', '{"features": 1}']
+    damaged += [good + '],"x":[1', good + '],"closed":true}', good + '],"bodies":[' + good]
     cases += [(200, body, "unreadable", None, None) for body in damaged]
     documents = frame(
         spark,
@@ -94,6 +100,13 @@ def test_the_first_innermost_table_with_the_time_header_is_read(spark):
     )
 
 
+def test_entities_are_decoded_as_a_browser_does(spark):
+    cells = ["18&period;2", "12&colon;30", "a&AMP;b", "2.5&nbspMd", "&#49&#x32;", "&notit; &no; &"]
+    found = page_cells(frame(spark, "catalog_pages", [page(1, cells)]))
+    expected = [(" ".join(unescape(cell).split()),) for cell in cells]
+    assert_same_rows(found.select("cell_text"), expected)
+
+
 def csv_of(rows: list[tuple], header: tuple = HEADER) -> str:
     text = io.StringIO()
     csv.writer(text).writerows([header, *rows])
@@ -168,6 +181,41 @@ def test_the_last_usable_placemark_of_the_latest_sound_map_wins(spark, warehouse
     )
 
 
+def test_prefixes_and_nested_geometries_read_alike(spark, warehouse):
+    west, east = (re.search("(?s)<Polygon>.*</Polygon>", placemark(*s))[0] for s in SQUARES.items())
+    nested = f"<MultiGeometry>{west}<MultiGeometry>{east}</MultiGeometry></MultiGeometry>"
+    quoting = f"<description><![CDATA[{west}]]></description>"
+    plain = kml_of(
+        f"<Placemark><name>Both</name>{quoting}{nested}</Placemark>",
+        f"<Placemark><name>Wrapped</name><MultiGeometry>{east}</MultiGeometry></Placemark>",
+        placemark("Open", SQUARES["West"], closed=False),
+    )
+    prefixed = re.sub("<(/?)(?=[A-Za-z])", r"<\1kml:", kml_of(placemark("a:b", SQUARES["West"])))
+    texts = [plain, prefixed.replace("xmlns", "xmlns:kml"), plain[:-20]]
+    files = frame(spark, "region_files", [(n, "map.kml", kml) for n, kml in enumerate(texts)])
+    assert_same_rows(
+        load_regions(warehouse, files).selectExpr("region", "split(wkt, ' ')[0]"),
+        [("Both", "MULTIPOLYGON"), ("Wrapped", "POLYGON"), ("a:b", "POLYGON")],
+    )
+    assert_same_rows(
+        warehouse.table("skipped_placemarks").read().select("map_id", "name", "problem"),
+        [(0, "Open", "ring_not_closed"), (2, None, "file_malformed")],
+    )
+    rows = frame(spark, "feed_events", [event("a", lon=IN_BOTH), event("b", lon=None)])
+    report = report_by_stored_regions(warehouse, reportable(combine_catalogs(rows, rows.limit(0))))
+    both = report.where("region = 'Both'").select("part_count", "area", "lon", "event_count")
+    assert_same_rows(both, [(2, 2.25 + 3, (-67.25 * 2.25 - 66 * 3) / 5.25, 1)])
+
+
+def test_files_of_one_instant_get_distinct_ids_in_the_order_of_their_paths(spark, tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"{number:04d}.json").write_text("{}")
+        os.utime(tmp_path / f"{number:04d}.json", (1_600_000_000,) * 2)
+    files = folders.read_feed_folder(spark, str(tmp_path))
+    found = files.selectExpr("document_id", "right(request_url, 9)")
+    assert_same_rows(found, [(number + 1, f"{number:04d}.json") for number in range(5_000)])
+
+
 def test_folders_of_saved_files_read_like_the_landed_tables(spark, warehouse, tmp_path):
     saved = {
         "answer.json": json.dumps({"features": [feature("é")]}, indent=2, ensure_ascii=False),

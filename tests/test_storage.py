@@ -1,16 +1,22 @@
 import json
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.builders import SQUARES, frame, layer_of
+from tests.support.builders import SQUARES, event, frame, layer_of
 from tests.support.comparison import assert_same_rows
+from tremorlake.extents import Period
+from tremorlake.schemas import FEED_EVENTS
 from tremorlake.storage.geojson import read_polygons, write_polygons
 from tremorlake.storage.scratch import materialize, shared_folder
 from tremorlake.storage.table import Table
+from tremorlake.storage.warehouse import FEED
 
 
 @pytest.fixture
@@ -27,33 +33,60 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     assert_same_rows(table.read(), [("a", 1)])
     table.replace(rows(b=3))
     assert_same_rows(table.read(), [("b", 3)])
-    assert table.superseded() == [table.versions()[0].path]
+    assert [Path(folder).name[:8] for folder in table.superseded()] == ["00000001", "00000002"]
 
 
-def test_small_upserts_write_only_their_rows_and_the_last_one_wins(warehouse, rows):
-    table = warehouse.table("t", key=("id",), compact_at=100)
+def test_every_upsert_leaves_one_plain_folder_and_a_run_counts_once(spark, warehouse, rows):
+    table = warehouse.table("t", key=("id",))
     table.replace(rows(a=1, b=1, c=1))
-    table.upsert(rows(a=2, b=2), "zulu")
+    table.upsert(rows(a=2, b=2).withColumn("load_action", F.lit("replaced")), "zulu")
+    assert_same_rows(spark.read.parquet(table.current().path), rows(a=2, b=2, c=1))
     table.upsert(rows(b=None, d=3), "alpha")
     table.upsert(rows(b=9), "zulu")
-    assert [version.kind for version in table.versions()] == ["full", "changes", "changes"]
-    assert_same_rows(table.read(), rows(a=2, b=None, c=1, d=3))
-    table.compact()
-    newest = warehouse.spark.read.parquet(table.versions()[-1].path)
-    assert_same_rows(newest, rows(a=2, b=None, c=1, d=3))
+    assert_same_rows(spark.read.parquet(table.current().path), rows(a=2, b=None, c=1, d=3))
     assert_same_rows(table.read(before="alpha"), rows(a=2, b=2, c=1))
 
 
+def test_a_period_is_read_from_its_own_files_after_two_loads(spark, warehouse, capsys):
+    start, table = datetime(1990, 1, 1), warehouse.events(FEED)
+    events = [event(str(n), date_time=start + timedelta(days=7 * n)) for n in range(1_600)]
+    for run_id, some in (("first", events[::2]), ("second", events[1::2])):
+        table.upsert(frame(spark, "feed_events", some).repartition(4), run_id)
+    files = list(Path(table.own_folders[-1]).rglob("*.parquet"))
+    assert all(pq.read_schema(file).names == FEED_EVENTS.names for file in files)
+    times = sorted(pq.ParquetFile(file).read()["date_time"].to_pylist() for file in files)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(times))
+    for file in files:
+        if file.parent.name != "decade=2000":
+            file.write_bytes(b"damaged on purpose, so that opening the file would fail")
+    year = table.read(period=Period.year(2009))
+    assert year.count() == sum(e["date_time"].year == 2009 for e in events)
+    year.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_only_copies_of_the_same_run_are_ever_removed(spark, warehouse, rows):
+    earlier = Table(spark, warehouse.path("t"))
+    earlier.replace(rows(a=0))
+    for value in (1, 2, 3):
+        warehouse.table("t").replace(rows(a=value))
+    warehouse.remove_own_superseded(kept=1)
+    assert [Path(folder).name for folder in earlier.superseded()] == [
+        Path(folder).name for folder in earlier.own_folders
+    ]
+    assert_same_rows(earlier.read(), rows(a=3))
+
+
 def test_a_seeded_table_stands_alone_after_its_first_upsert(spark, tmp_path, rows):
     Table(spark, str(tmp_path), key=("id",), seed=rows(a=1, b=1)).upsert(rows(b=2), "first")
     assert_same_rows(Table(spark, str(tmp_path)).read(), rows(a=1, b=2))
 
 
 def test_a_run_appends_once(warehouse, rows):
-    table = warehouse.table("t")
-    for run_id in ("one", "two", "one"):
-        table.append(rows(a=1), run_id)
-    assert table.read().count() == 2
+    log = warehouse.log("t")
+    for run_id in ("one", "2.0", "one"):
+        log.append(rows(a=1), run_id)
+    assert_same_rows(log.read(), [("a", 1)] * 2)
 
 
 def test_misuse_is_refused(warehouse, rows):
@@ -62,7 +95,7 @@ def test_misuse_is_refused(warehouse, rows):
     with pytest.raises(ValueError, match="needs a key"):
         warehouse.table("t").upsert(rows(a=1), "run")
     with pytest.raises(ValueError, match="run id"):
-        warehouse.table("t").append(rows(a=1), "../elsewhere")
+        warehouse.log("t").append(rows(a=1), "../elsewhere")
 
 
 def test_working_files_go_to_the_configured_shared_folder(spark, rows):
@@ -96,8 +129,10 @@ def test_a_layer_is_one_feature_collection_that_replaces_the_last(spark, tmp_pat
     assert_same_rows(read_back.drop("geometry_type"), layer)
 
 
-def test_a_large_layer_is_spread_over_complete_collections(spark, tmp_path):
-    layer = layer_of(spark, {f"p{n}": SQUARES["West"] for n in range(20)})
-    assert len(collections_in(write_polygons(layer, str(tmp_path), points_per_file=30))) > 1
+def test_a_layer_of_over_a_million_points_is_still_one_collection(spark, tmp_path):
+    ring = "transform(sequence(1, 400), n -> struct(double(n) AS x, double(id) AS y)) AS ring"
+    layer = spark.range(3_000, numPartitions=5).selectExpr("string(id) AS name", ring)
+    [collection] = collections_in(write_polygons(layer, str(tmp_path)))
+    assert len(collection["features"]) == 3_000
     read_back = read_polygons(spark, str(tmp_path), "name string")
-    assert_same_rows(read_back.drop("geometry_type"), layer)
+    assert_same_rows(*(rows.select("name", F.xxhash64("ring")) for rows in (read_back, layer)))

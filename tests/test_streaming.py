@@ -1,6 +1,7 @@
 """The streams give the result of one batch over all input, whatever its order and the stops."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,11 @@ from tests.support.builders import (
     feature,
     frame,
     land,
+    listing,
     millis,
+    page,
     record,
+    scraped,
     stored_rows,
     swarm,
 )
@@ -29,7 +33,7 @@ from tremorlake.storage.warehouse import FEED, LOCAL
 from tremorlake.streaming.bursts import read_bursts, stream_bursts
 from tremorlake.streaming.confirmation import confirmations, stream_confirmations
 from tremorlake.streaming.daily_stats import read_region_days, stream_region_days
-from tremorlake.streaming.loads import stream_catalog, stream_feed
+from tremorlake.streaming.loads import load_folders, stream_catalog, stream_feed, streamed_origins
 from tremorlake.streaming.revisions import alerts, revision_log, stream_alerts, stream_revision_log
 
 
@@ -143,6 +147,51 @@ def test_revisions_within_one_second_are_ordered_across_batches(spark, warehouse
     )
 
 
+def test_later_batches_do_not_read_what_earlier_ones_left(spark, warehouse, grid, tmp_path):
+    def stream(table):
+        return stream_table(spark, str(tmp_path), table)
+
+    times = [NOON + timedelta(days=100 * number) for number in range(3)]
+    for number, time in enumerate(times):
+        land(tmp_path, "feed_records", [record(number, f"f{number}", time_ms=millis(time))])
+        land(tmp_path, "catalog_rows", [scraped(number, time)])
+        land(tmp_path, "catalog_pages", [page(number, listing(time), listing("pending"))])
+        contents = {file: file.read_bytes() for file in tmp_path.glob("warehouse/*/*=*/*.parquet")}
+        assert bool(contents) == bool(number)
+        for file in contents:
+            file.write_bytes(b"damaged on purpose, so that reading the file would fail")
+        for query in (
+            stream_region_days(warehouse, stream("feed_records"), grid),
+            stream_confirmations(warehouse, stream("feed_records"), stream("catalog_rows")),
+            stream_catalog(warehouse, stream("catalog_pages"), grid),
+        ):
+            query.awaitTermination()
+        for file, content in contents.items():
+            file.write_bytes(content)
+    assert read_region_days(warehouse).count() == len(times)
+    for output in (confirmations(warehouse), warehouse.rejects(LOCAL), warehouse.events(LOCAL)):
+        assert output.read().count() == len(times)
+
+
+def test_saved_files_are_loaded_once_in_the_order_of_their_names(warehouse, grid, tmp_path):
+    def save_and_load(files: dict[str, str]):
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        load_folders(warehouse, str(folder), str(folder), grid)
+
+    (folder := tmp_path / "saved").mkdir()
+    later, earlier = (page(0, listing(NOON, mag), listing("pending"))["html"] for mag in "43")
+    save_and_load({"1_20200309T000000.5.html": later, "7_20200309T000000.json": "{"})
+    save_and_load({"2_20200309T000000.html": earlier, "x.json": document(0, feature("a"))["body"]})
+    save_and_load({})
+    assert warehouse.events(LOCAL).read().first().mag == 4
+    assert streamed_origins(warehouse, LOCAL).first().origin.page_id == 1
+    assert warehouse.events(FEED).read().first().id == "a"
+    assert "7_20200309T000000.json" in warehouse.rejects(FEED).read().first().record
+    assert ".html" in warehouse.rejects(LOCAL).read().first().record
+    assert warehouse.load_log(LOCAL).read().count() == 2
+
+
 def test_an_emptied_group_disappears_also_after_a_stop_mid_batch(spark, warehouse, grid, tmp_path):
     def catch_up():
         records = stream_table(spark, str(tmp_path), "feed_records")

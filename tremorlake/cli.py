@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.extents import midnight_after
 from tremorlake.operators.polygons import polygon_layer
-from tremorlake.plans.inputs import combine_catalogs, reportable
+from tremorlake.plans.inputs import stored_report_events
 from tremorlake.plans.loads.catalog import load_catalog_exports, load_catalog_history
 from tremorlake.plans.loads.constraints import check_constraints
 from tremorlake.plans.loads.feed import set_up_feed
 from tremorlake.plans.loads.marks import next_requests
-from tremorlake.plans.loads.regions import load_regions, retag_events, stored_region_grid
+from tremorlake.plans.loads.regions import redraw_regions, stored_region_grid
 from tremorlake.plans.loads.scheduled import run_delta_loads
-from tremorlake.plans.reports.period import MONTHLY, YEARLY, headline_text, write_report
+from tremorlake.plans.reports.period import (
+    MONTHLY,
+    YEARLY,
+    headline_text,
+    report_period,
+    write_report,
+)
+from tremorlake.plans.reports.reissue import load_and_report
 from tremorlake.queries import ready_made_queries
 from tremorlake.schemas import TABLE_SCHEMAS
 from tremorlake.session import build_session
@@ -23,7 +30,7 @@ from tremorlake.settings import CATALOG_MONTHS, CATALOG_YEARS, FEED_SLICE_BOUNDS
 from tremorlake.sources import folders
 from tremorlake.sources.tables import read_table, stream_table
 from tremorlake.storage.warehouse import EVENT_TABLES, FEED, LOCAL, Warehouse
-from tremorlake.streaming.loads import stream_catalog, stream_feed
+from tremorlake.streaming.loads import load_folders, stream_catalog, stream_feed
 
 # Each input option, with the table that it stands for and the reader of a folder of saved files.
 _INPUTS = {
@@ -86,10 +93,22 @@ def _delta(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return run_delta_loads(warehouse, documents, pages, grid, args.as_of, run_id=args.run_id)
 
 
+def _daily(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Bring both event tables up to date, and reissue the reports whose events have changed."""
+    documents, pages = (_landed(warehouse.spark, args, name) for name in ("documents", "pages"))
+    return load_and_report(warehouse, documents, pages, stored_region_grid(warehouse), args.as_of)
+
+
+def _watch(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the saved answers and pages that are new in two folders, each file once."""
+    grid = stored_region_grid(warehouse)
+    load_folders(warehouse, args.documents, args.pages, grid, every=args.every)
+
+
 def _redraw(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replace the regions by those in KML maps, and tag all stored events again."""
-    load_regions(warehouse, _landed(warehouse.spark, args, "maps"))
-    return retag_events(warehouse, stored_region_grid(warehouse)).groupBy("catalog_name").count()
+    moved = redraw_regions(warehouse, _landed(warehouse.spark, args, "maps"))
+    return moved.groupBy("catalog_name").count()
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -101,19 +120,18 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Write the report of a year, or of one of its months, and print its headlines."""
-    events = combine_catalogs(warehouse.events(FEED).read(), warehouse.events(LOCAL).read())
+    choice = (YEARLY if args.month is None else MONTHLY, args.year, args.month)
+    period = None if args.zone else report_period(*choice)
+    events = stored_report_events(warehouse, period)
     regions = polygon_layer(warehouse.regions.read())
-    kind = YEARLY if args.month is None else MONTHLY
-    period = (kind, args.year, args.month, args.zone)
-    print(headline_text(write_report(warehouse, reportable(events), regions, *period)))
+    print(headline_text(write_report(warehouse, events, regions, *choice, args.zone)))
 
 
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge pending changes into the event tables, and list the folders no longer needed."""
+def _superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the old copies of the event tables, which a retention policy may remove."""
     for catalog in EVENT_TABLES:
-        warehouse.events(catalog).compact()
-        for table in (warehouse.events(catalog), warehouse.staging(catalog)):
-            for folder in table.superseded():
+        for table in (warehouse.events, warehouse.staging, warehouse.changes):
+            for folder in table(catalog).superseded():
                 print(folder)
 
 
@@ -142,6 +160,7 @@ def build_parser() -> ArgumentParser:
 
     as_of = {"type": date.fromisoformat, "required": True, "help": "the last day to take in"}
     data = {"required": True, "help": "a folder of <table>.parquet tables"}
+    every = {"help": "such as '1 minute'; without it, stop when caught up"}
 
     command("adopt", _adopt).add_argument("--data", **data)
     set_up = command("set-up", _set_up, "maps", "documents")
@@ -163,17 +182,22 @@ def build_parser() -> ArgumentParser:
     command("requests", _requests).add_argument("--as-of", **as_of)
     delta = command("delta", _delta, "documents", "pages")
     delta.add_argument("--as-of", **as_of)
-    delta.add_argument("--run-id", help="needed only to load more than once for the same day")
+    delta.add_argument("--run-id", default="delta", help="another one loads the same input anew")
+    command("daily", _daily, "documents", "pages").add_argument("--as-of", **as_of)
+    watch = command("watch", _watch)
+    for option in ("--documents", "--pages"):
+        watch.add_argument(option, required=True, help="a folder of saved files")
+    watch.add_argument("--every", **every)
     command("redraw", _redraw, "maps")
     stream = command("stream", _stream)
     stream.add_argument("catalog", choices=_STREAMS)
     stream.add_argument("--data", **data)
-    stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    stream.add_argument("--every", **every)
     report = command("report", _report)
     report.add_argument("--year", type=int, required=True)
     report.add_argument("--month", type=int, choices=range(1, 13))
     report.add_argument("--zone", help="report by this clock instead of UTC")
-    command("compact", _compact)
+    command("superseded", _superseded)
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--output", help="a new folder for the result; without it, show a few rows")

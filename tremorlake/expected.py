@@ -2,13 +2,15 @@
 
 A query's statement lies in the ``sql`` folder beside its code, under the query's name. A first line
 such as ``-- uses: a, b as c`` names other statements that it reads as the tables ``a`` and ``c``.
-The shared ones are in ``plans/sql``.
+The shared ones are in ``plans/sql``. After ``-- reads results of:`` stand whole queries, each of
+which keeps its own names for the statements that it uses.
 """
 
 from functools import cache
 from pathlib import Path
 
 _USES = "-- uses:"
+_RESULTS = "-- reads results of:"
 _PACKAGE = Path(__file__).parent
 
 
@@ -24,6 +26,9 @@ def _gather(use: str, statements: dict[str, str]) -> None:
     if header.startswith(_USES):
         for used in header.removeprefix(_USES).split(","):
             _gather(used, statements)
+    if header.startswith(_RESULTS):
+        for query in map(str.strip, header.removeprefix(_RESULTS).split(",")):
+            statements.setdefault(query, expected_sql(query))
     statements.setdefault(alias or name, text)
 
 

@@ -17,13 +17,13 @@ def point(lon: str = "lon", lat: str = "lat") -> Column:
 def _points(listed: Column, pattern: str) -> Column:
     """The points whose two numbers are the groups of ``pattern``; a bad number becomes null."""
     x, y = (matches(listed, pattern, group).try_cast("array<double>") for group in (1, 2))
-    return F.arrays_zip(x.alias("x"), y.alias("y"))
+    return F.arrays_zip(x, y).cast("array<struct<x: double, y: double>>")
 
 
-def ring_from_wkt(wkt: Column) -> Column:
-    """The outer ring of a ``POLYGON`` or ``POLYGON Z`` well-known text, spaced in any way."""
-    listed = F.regexp_extract(wkt, r"\(\s*+(\([^()]*+)\)", 1)
-    return _points(listed, r"[(,]\s*+([^\s,]*+)\s*+([^\s,]*+)")
+def rings_from_wkt(wkt: Column) -> Column:
+    """The outer rings of a ``POLYGON`` or ``MULTIPOLYGON`` text, spaced in any way, Z or not."""
+    listed = matches(wkt, r"\(\s*+(\([^()]*+)\)")
+    return F.transform(listed, lambda ring: _points(ring, r"[(,]\s*+([^\s,]*+)\s*+([^\s,]*+)"))
 
 
 def ring_from_kml(coordinates: Column) -> Column:
@@ -31,18 +31,24 @@ def ring_from_kml(coordinates: Column) -> Column:
     return _points(coordinates, r"(?=\S)([^\s,]*+),?([^\s,]*+)\S*+")
 
 
-def ring_to_wkt(ring: str) -> Column:
-    """Two-dimensional well-known text from which the same doubles are read back."""
-    pairs = F.expr(f"transform({ring}, p -> concat_ws(' ', string(p.x), string(p.y)))")
-    return F.concat(F.lit("POLYGON (("), F.array_join(pairs, ", "), F.lit("))"))
+def rings_to_wkt(rings: str, always_multi: bool = False) -> Column:
+    """Two-dimensional well-known text from which the same doubles are read back.
+
+    One ring is a ``POLYGON`` unless ``always_multi`` is set, and several are a ``MULTIPOLYGON``.
+    """
+    pairs = "array_join(transform(ring, p -> concat_ws(' ', string(p.x), string(p.y))), ', ')"
+    parts = F.expr(f"array_join(transform({rings}, ring -> '((' || {pairs} || '))'), ', ')")
+    is_single = (F.size(rings) == 1) & F.lit(not always_multi)
+    return F.printf(F.when(is_single, "POLYGON %s").otherwise("MULTIPOLYGON (%s)"), parts)
 
 
-def is_closed_ring(ring: str) -> Column:
-    """Whether there are at least four finite points, the last being the first."""
+def are_closed_rings(rings: str) -> Column:
+    """Whether each ring has at least four finite points, the last being the first."""
     return F.expr(f"""
-        size({ring}) >= 4
-        AND forall({ring}, p -> abs(p.x) + abs(p.y) < double('inf'))
-        AND try_element_at({ring}, 1) = try_element_at({ring}, -1)""")
+        true <=> forall({rings}, ring ->
+            size(ring) >= 4
+            AND forall(ring, p -> abs(p.x) + abs(p.y) < double('inf'))
+            AND try_element_at(ring, 1) = try_element_at(ring, -1))""")
 
 
 def ring_edges(ring: str) -> Column:

@@ -27,10 +27,12 @@ FEED_REQUIRED = {
 }
 CATALOG_REQUIRED = {"time_unusable": "date_time IS NULL", "lat_unusable": "lat IS NULL"}
 
-# The most characters that the stored feed table allows in each text column.
-FEED_TEXT_LIMITS = {"id": 45, "title": 100, "mag_type": 10, "sources": 45, "url": 100}
-FEED_TABLE_RULES = FEED_REQUIRED | {
-    f"{name}_long": f"length({name}) > {limit}" for name, limit in FEED_TEXT_LIMITS.items()
+# The most characters that the stored tables allow in each text column.
+TEXT_LIMITS = {"id": 45, "title": 100, "mag_type": 10, "sources": 45, "url": 100}
+_TOO_LONG = {f"{name}_long": f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
+FEED_TABLE_RULES = FEED_REQUIRED | _TOO_LONG
+CATALOG_TABLE_RULES = {"time_null": "date_time IS NULL", "lat_null": "lat IS NULL"} | {
+    rule: _TOO_LONG[rule] for rule in ("id_long", "mag_type_long", "sources_long")
 }
 
 

@@ -78,7 +78,7 @@ class PolygonGrid:
             f"floor(nanvl(lat, NULL) / {self.cell_size}D) AS _row",
         )
         joined = located.join(cells, ["_column", "_row"], "left")
-        return joined.select(*points.columns, F.expr(matches).alias("matches"))
+        return joined.select(*points.columns, F.array_distinct(F.expr(matches)).alias("matches"))
 
     def join(self, points: DataFrame, name: str = "region") -> DataFrame:
         """One row for each point and polygon that contains it."""

@@ -1,14 +1,19 @@
-"""Polygon layers: DataFrames with a ``name`` and a ``ring`` for each polygon."""
+"""Polygon layers: DataFrames with a ``name`` and a ``ring`` for each polygon.
+
+A region of several parts has one row per part, all under its name.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.planar import area_and_centroid, extent, ring_edges, ring_from_wkt
+from tremorlake.functions.numbers import weighted_mean
+from tremorlake.functions.planar import area_and_centroid, extent, ring_edges, rings_from_wkt
 
 
 def polygon_layer(stored: DataFrame, name: str = "region") -> DataFrame:
     """The layer in a table of names and ``wkt`` texts."""
-    return stored.select(F.col(name).alias("name"), ring_from_wkt(F.col("wkt")).alias("ring"))
+    ring = F.explode(rings_from_wkt(F.col("wkt")))
+    return stored.select(F.col(name).alias("name"), ring.alias("ring"))
 
 
 def with_outline(layer: DataFrame) -> DataFrame:
@@ -20,3 +25,14 @@ def with_measures(layer: DataFrame) -> DataFrame:
     """Add the outline, ``signed_area``, and the area centroid as ``lon`` and ``lat``."""
     measured = with_outline(layer).withColumn("_measures", area_and_centroid("edges"))
     return measured.select("*", "_measures.*").drop("_measures")
+
+
+def region_measures(layer: DataFrame) -> DataFrame:
+    """Per name: its ``rings``, their summed ``area``, and their centroids' mean, weighted by it."""
+    parts = with_measures(layer).withColumn("area", F.abs("signed_area"))
+    return parts.groupBy(F.col("name").alias("region")).agg(
+        F.sum("area").alias("area"),
+        weighted_mean("lat", "area").alias("lat"),
+        weighted_mean("lon", "area").alias("lon"),
+        F.collect_list("ring").alias("rings"),
+    )

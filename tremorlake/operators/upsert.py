@@ -8,31 +8,38 @@ ALWAYS = "true"
 VERSION_DIFFERS = "staged.updated_datetime <> stored.updated_datetime"
 VERSION_IS_NEWER = "staged.updated_datetime > stored.updated_datetime"
 
+IS_CHANGE = "load_action IN ('inserted', 'replaced')"
 
-def changed_rows(stored: DataFrame, stage: DataFrame, replaces: str) -> DataFrame:
-    """The staged rows that change the table, with ``load_action`` 'inserted' or 'replaced'.
 
-    ``replaces`` is a SQL condition on ``staged`` and ``stored``. The table is first cut down to
-    the staged ids, so a batch small enough for Spark to broadcast never shuffles the table.
+def load_actions(stored: DataFrame, stage: DataFrame, replaces: str) -> DataFrame:
+    """The staged rows with their ``load_action``: 'inserted', 'replaced' or 'unchanged'.
+
+    ``replaces`` is a SQL condition on ``staged`` and ``stored``. Only its columns are read, and the
+    table is first cut down to the staged ids, so a batch that Spark can broadcast shuffles nothing.
     """
     known = stored.join(stage.select("id"), "id", "left_semi")
-    action = f"CASE WHEN stored.id IS NULL THEN 'inserted' WHEN {replaces} THEN 'replaced' END"
+    action = f"""CASE WHEN stored.id IS NULL THEN 'inserted'
+                      WHEN {replaces} THEN 'replaced' ELSE 'unchanged' END"""
     return (
         stage.alias("staged")
         .join(known.alias("stored"), F.expr("staged.id = stored.id"), "left")
         .selectExpr("staged.*", f"{action} AS load_action")
-        .where("load_action IS NOT NULL")
     )
 
 
-def with_load_action(merged: DataFrame, stage: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merged table with each row's fate: as in ``changes``, 'unchanged' or 'untouched'."""
-    staged = (
-        stage.select("id")
-        .join(changes.select("id", "load_action"), "id", "left")
-        .fillna({"load_action": "unchanged"})
+def changed_rows(stored: DataFrame, stage: DataFrame, replaces: str) -> DataFrame:
+    """Those of :func:`load_actions` that are inserted or replace a row."""
+    return load_actions(stored, stage, replaces).where(IS_CHANGE)
+
+
+def merged_rows(stored: DataFrame, actions: DataFrame) -> DataFrame:
+    """The table after the :func:`load_actions`, with each row's action or else 'untouched'."""
+    staying = (
+        stored.join(actions.select("id", "load_action"), "id", "left")
+        .fillna({"load_action": "untouched"})
+        .where(f"NOT {IS_CHANGE}")
     )
-    return merged.join(staged, "id", "left").fillna({"load_action": "untouched"})
+    return actions.where(IS_CHANGE).select(*stored.columns, "load_action").unionByName(staying)
 
 
 def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:

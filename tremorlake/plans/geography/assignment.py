@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.operators.containment import PolygonGrid
 from tremorlake.operators.execution import where_computed
 from tremorlake.operators.nearest_polygon import nearest_polygon
+from tremorlake.operators.polygons import polygon_layer, region_measures
 from tremorlake.plans.inputs import (
     located,
     read_all_events,
@@ -17,6 +18,7 @@ from tremorlake.plans.inputs import (
 from tremorlake.plans.reports.measures import magnitude_figures
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
+from tremorlake.storage.warehouse import Warehouse
 
 
 def pair_with_regions(records: DataFrame, grid: PolygonGrid) -> DataFrame:
@@ -75,6 +77,26 @@ def stats_by_polygon(events: DataFrame, layer: DataFrame) -> DataFrame:
     return layer.select("name").join(figures, "name", "left").fillna({"event_count": 0})
 
 
+def report_by_stored_regions(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The measures and magnitude figures of each stored region, however many parts it has.
+
+    An event counts once in each region that contains it. Those in several regions or in none are
+    listed in the table ``ambiguous_events``.
+    """
+    layer = materialize(polygon_layer(warehouse.regions.read()))
+    points = events.select("catalog_name", "id", "lon", "lat", "mag", "weight")
+    matched = materialize(PolygonGrid.build(layer).with_matches(points).drop("lon", "lat"))
+    ambiguous = matched.where("size(matches) != 1").select("catalog_name", "id", "matches")
+    warehouse.table("ambiguous_events").replace(ambiguous)
+    figures = matched.withColumn("region", F.explode("matches")).groupBy("region")
+    return (
+        region_measures(layer)
+        .select("region", F.size("rings").alias("part_count"), "area", "lon", "lat")
+        .join(figures.agg(*magnitude_figures()), "region", "left")
+        .fillna({"event_count": 0})
+    )
+
+
 def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered feed record with every region that contains it."""
     records = read_table(spark, data_dir, "feed_records")

@@ -64,17 +64,27 @@ def listed_events(cells: DataFrame) -> DataFrame:
     return where_computed(shape_catalog_cells(cells), usable)
 
 
-def read_catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored feed events and the stored local catalog."""
-    return read_table(spark, data_dir, "feed_events"), read_table(spark, data_dir, "catalog_events")
+def read_catalogs(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored feed events and the stored local catalog, of one period or of all time."""
+    feed, local = (read_table(spark, data_dir, name, period) for name in EVENT_TABLES.values())
+    return feed, local
 
 
-def read_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combine_catalogs(*read_catalogs(spark, data_dir))
+def read_all_events(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    return combine_catalogs(*read_catalogs(spark, data_dir, period))
 
 
-def read_report_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reportable(read_all_events(spark, data_dir))
+def read_report_events(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
+    return reportable(read_all_events(spark, data_dir, period))
+
+
+def stored_report_events(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
+    feed, local = (warehouse.events(catalog).read(period=period) for catalog in EVENT_TABLES)
+    return reportable(combine_catalogs(feed, local))
 
 
 def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Writing feed records under the event table's constraints, which Parquet does not enforce."""
+"""Writing the event tables under their constraints, which Parquet does not enforce."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.numbers import is_positive
 from tremorlake.operators.cleaning import (
+    CATALOG_TABLE_RULES,
     FEED_TABLE_RULES,
     first_violation,
+    shape_catalog_cells,
     shape_feed_records,
     violations,
     without_nan,
@@ -13,9 +16,10 @@ from tremorlake.operators.cleaning import (
 from tremorlake.operators.execution import side_by_side
 from tremorlake.operators.ranking import latest_per_key
 from tremorlake.operators.upsert import duplicate_keys
-from tremorlake.schemas import FEED_EVENTS
+from tremorlake.schemas import CATALOG_EVENTS, FEED_EVENTS
 from tremorlake.sources.tables import read_table
-from tremorlake.storage.warehouse import FEED, Warehouse
+from tremorlake.storage.scratch import materialize
+from tremorlake.storage.warehouse import FEED, LOCAL, Warehouse
 
 REQUIRED_COLUMNS = ("id", "date_time", "updated_datetime", "lat")
 _NEWEST = ("updated_ms", "record_id")
@@ -70,6 +74,46 @@ def write_constrained(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
 
 
+def write_constrained_catalog(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    """Replace the local catalog by the last valid scraped row of each id.
+
+    Rows that break a rule go to ``local_quarantine`` with their original cells. Returns every row
+    as it was read, with its violations and its outcome: 'written', 'superseded', 'rejected', or
+    'filtered' for lack of a positive magnitude.
+    """
+    columns = [name for name in CATALOG_EVENTS.names if name != "region"]
+    is_rejected = F.size("violations") > 0
+    checked = materialize(
+        shape_catalog_cells(cells.withColumn("original", F.struct("*")))
+        .withColumn("id", F.when(F.isnotnull("date_time"), F.col("id")))
+        .withColumn("violations", violations(CATALOG_TABLE_RULES))
+        .withColumn("original", F.when(is_rejected, F.col("original")))
+    )
+    valid = checked.where(~is_rejected & is_positive("mag")).drop("original", "violations")
+    written = materialize(latest_per_key(valid, ["id"], ["fetched_at", "row_id"]))
+    events = written.withColumn("region", F.lit(None).cast("string")).select(*CATALOG_EVENTS.names)
+    quarantined = checked.where(is_rejected).select("original.*", "violations")
+    side_by_side(
+        warehouse.spark,
+        lambda: check_constraints(warehouse.events(LOCAL).replace(events)),
+        lambda: warehouse.table("local_quarantine").replace(quarantined),
+    )
+    outcome = (
+        F.when(is_rejected, "rejected")
+        .when(F.col("is_written"), "written")
+        .when(is_positive("mag"), "superseded")
+        .otherwise("filtered")
+    )
+    marked = checked.join(written.selectExpr("row_id", "true AS is_written"), "row_id", "left")
+    return marked.select("row_id", *columns, "violations", outcome.alias("outcome"))
+
+
+def typed_catalog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What happens to each scraped row when the local catalog's constraints are enforced."""
+    cells = read_table(spark, data_dir, "catalog_rows")
+    return write_constrained_catalog(Warehouse.fresh(spark), cells)
+
+
 def typed_event_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each feed record when the table's constraints are enforced."""
     return write_constrained(Warehouse.fresh(spark), read_table(spark, data_dir, "feed_records"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.extents import Box
 from tremorlake.functions.numbers import is_positive
 from tremorlake.operators.cleaning import complete_records, shape_feed_records
-from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, with_load_action
+from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, merged_rows
 from tremorlake.plans.inputs import listed_events, seeded_warehouse
 from tremorlake.plans.loads.catalog import catalog_candidates
 from tremorlake.plans.loads.marks import feed_mark, since
@@ -59,7 +59,7 @@ def _merge(load: Load, events: DataFrame, replaces: str) -> DataFrame:
     stage = load.stage(untagged(events))
     changes = load.merge(stage, replaces)
     load.log(stage, changes)
-    return with_load_action(load.table.read(), stage, changes)
+    return merged_rows(load.stored(), changes)
 
 
 def clean_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:

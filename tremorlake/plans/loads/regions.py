@@ -5,29 +5,63 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.planar import is_closed_ring, ring_to_wkt
+from tremorlake.functions.planar import rings_to_wkt
 from tremorlake.operators.containment import PolygonGrid
-from tremorlake.operators.execution import where_computed, side_by_side
+from tremorlake.operators.execution import side_by_side, where_computed
 from tremorlake.operators.polygons import polygon_layer
 from tremorlake.operators.ranking import latest_per_key
 from tremorlake.plans.inputs import read_region_grid, seeded_warehouse
 from tremorlake.plans.loads.steps import Load
-from tremorlake.sources.kml import placemarks
+from tremorlake.sources.kml import MALFORMED, placemarks
 from tremorlake.sources.tables import read_table
+from tremorlake.storage.scratch import materialize
 from tremorlake.storage.versions import new_run_id
 from tremorlake.storage.warehouse import FEED, LOCAL, Warehouse
 
 
-def load_regions(warehouse: Warehouse, files: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Replace the region table by the named, closed polygons in KML files, and return it.
+class MapError(RuntimeError):
+    """A map is not fit to replace the stored regions."""
+
+
+def read_map(warehouse: Warehouse, files: DataFrame, always_multi: bool = False) -> DataFrame:
+    """The regions in KML files. What cannot be used goes to ``skipped_placemarks``, with the reason.
 
     Where a name is drawn more than once, the latest file wins, and within it the last placemark.
+    ``wkt`` holds all of a region's parts, and ``ring`` the first.
     """
-    usable = F.col("name").isNotNull() & is_closed_ring("ring")
-    drawn = where_computed(placemarks(files), usable)
-    regions = latest_per_key(drawn, ["name"], ["map_id", "position"]).select(
-        F.col("name").alias("region"), "map_id", "ring", ring_to_wkt("ring").alias("wkt")
+    found = materialize(placemarks(files))
+    warehouse.table("skipped_placemarks").replace(found.where("problem IS NOT NULL").drop("rings"))
+    return latest_per_key(found.where("problem IS NULL"), ["name"], ["map_id", "position"]).select(
+        F.col("name").alias("region"),
+        "map_id",
+        F.get("rings", 0).alias("ring"),
+        rings_to_wkt("rings", always_multi).alias("wkt"),
     )
+
+
+def load_regions(
+    warehouse: Warehouse, files: DataFrame, run_id: str | None = None, always_multi: bool = False
+) -> DataFrame:
+    """Replace the region table by :func:`read_map` and return it. An empty map is refused."""
+    return _store(warehouse, read_map(warehouse, files, always_multi), run_id)
+
+
+def redraw_regions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Replace the regions, tag all stored events again, and return those that moved.
+
+    A damaged file would take its regions off every event, so then nothing is changed.
+    """
+    regions = read_map(warehouse, files)
+    skipped = warehouse.table("skipped_placemarks").read()
+    if damaged := skipped.where(F.col("problem") == MALFORMED).first():
+        raise MapError(f"{damaged.file_path} is not well-formed")
+    _store(warehouse, regions)
+    return retag_events(warehouse, stored_region_grid(warehouse))
+
+
+def _store(warehouse: Warehouse, regions: DataFrame, run_id: str | None = None) -> DataFrame:
+    if regions.isEmpty():
+        raise MapError("the map holds no usable region; see the table skipped_placemarks")
     return warehouse.regions.replace(regions, run_id)
 
 
@@ -49,8 +83,7 @@ def fill_missing_regions(
     tagged = grid.tag(load.stored().where("region IS NULL"))
     assigned = where_computed(tagged, F.col("match_count") > 0)
     stage = warehouse.staging(catalog).replace(assigned, load.run_id)
-    updates = stage.drop("match_count").withColumn("load_action", F.lit("replaced"))
-    changes = load.table.upsert(updates, load.run_id)
+    changes = load.apply(stage.withColumn("load_action", F.lit("replaced")))
     left_over = load.table.read().where("region IS NULL").select("id", "lat", "lon")
     return load.log(stage, changes, warehouse.table(f"{catalog}_untagged").replace(left_over))
 
@@ -61,9 +94,11 @@ def retag_events(warehouse: Warehouse, grid: PolygonGrid, run_id: str | None = N
 
     def retag(catalog: str) -> DataFrame:
         table = warehouse.events(catalog)
-        tagged = grid.tag(table.read().withColumn("old_region", F.col("region")))
+        tagged = grid.tag(table.read(before=run_id).withColumn("old_region", F.col("region")))
         moved = where_computed(tagged.drop("match_count"), F.expr("NOT region <=> old_region"))
-        return table.upsert(moved, run_id).selectExpr(
+        moved = warehouse.changes(catalog).replace(moved, run_id)
+        table.upsert(moved, run_id)
+        return moved.selectExpr(
             f"'{catalog}' AS catalog_name", "id", "old_region", "region AS new_region"
         )
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.extents import Box
 from tremorlake.operators.containment import PolygonGrid
@@ -22,18 +23,23 @@ def run_delta_loads(
     grid: PolygonGrid,
     as_of: date,
     box: Box = STUDY_BOX,
-    run_id: str | None = None,
+    run_id: str = "delta",
 ) -> DataFrame:
     """Run the incremental loads of both sources and return their two log entries.
 
-    The loads share no table, so one still finishes if the other fails. A run is named after its
-    as-of day: started again, it finishes what is left. To load twice a day, pass a ``run_id``.
+    The loads share no table, so one still finishes if the other fails. A load is named after the
+    as-of day and a checksum of its input: started again, it finishes what is left, and with other
+    input it is a new load. To load the very same input anew, pass another ``run_id``.
     """
-    run_id = run_id or f"delta-{as_of}"
+
+    def named(landed: DataFrame) -> str:
+        checksum = landed.agg(F.sum(F.xxhash64(*landed.columns).cast("decimal(38)"))).first()[0]
+        return f"{run_id}-{as_of}.{int(checksum or 0) % 2**64:016x}"
+
     feed, local = side_by_side(
         warehouse.spark,
-        lambda: load_feed_delta(warehouse, documents, grid, box, run_id=run_id),
-        lambda: load_catalog_delta(warehouse, pages, grid, as_of, box, run_id=run_id),
+        lambda: load_feed_delta(warehouse, documents, grid, box, run_id=named(documents)),
+        lambda: load_catalog_delta(warehouse, pages, grid, as_of, box, run_id=named(pages)),
     )
     return feed.unionByName(local)
 

@@ -46,10 +46,9 @@ def local_daily_table(events: DataFrame, period: Period, zone: str) -> DataFrame
 
 
 def store_daily_table(warehouse: Warehouse, stored: DataFrame) -> Table:
-    """Write the daily figures of stored feed events as the keyed table ``feed_daily_stats``."""
-    figures = figures_by_day(reportable(stored))
-    table = warehouse.table("feed_daily_stats", schema=figures.schema, key=("event_day",))
-    table.replace(figures)
+    """Write the :func:`daily_table` of stored feed events as the table ``feed_daily_stats``."""
+    table = warehouse.table("feed_daily_stats")
+    table.replace(daily_table(reportable(stored)))
     return table
 
 
@@ -73,15 +72,19 @@ def refresh_daily_table(
         held.join(applied, "id", "left_semi").union(applied).select(event_day()).distinct()
     )
     on_touched_days = (
-        reportable(held.join(applied, "id", "left_anti").union(applied))
-        .select("*", event_day())
+        held.select("*", event_day())
         .join(touched, "event_day", "left_semi")
+        .join(applied, "id", "left_anti")
+        .select(*applied.columns)
+        .union(applied)
     )
-    restated = touched.join(figures_by_day(on_touched_days), "event_day", "left")
-    after = table.upsert(restated.fillna({"event_count": 0}), run_id)
+    restated = touched.join(figures_by_day(reportable(on_touched_days)), "event_day", "left")
+    before, after = table.read(before=run_id), materialize(restated.fillna({"event_count": 0}))
+    merged = before.join(touched, "event_day", "left_anti").unionByName(after)
+    table.replace_once(fill_empty_days(merged.where("event_count > 0")), run_id)
     return (
         after.alias("new")
-        .join(table.read(before=run_id).alias("old"), "event_day", "left")
+        .join(before.alias("old"), "event_day", "left")
         .selectExpr(
             "event_day",
             "coalesce(old.event_count, 0) AS count_before",

@@ -30,10 +30,11 @@ def all_events_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input of the yearly report."""
-    return extract_period(read_report_events(spark, data_dir), Period.year(REPORT_YEAR))
+    year = Period.year(REPORT_YEAR)
+    return extract_period(read_report_events(spark, data_dir, year), year)
 
 
 def monthly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input of the monthly report."""
     month = Period.month(REPORT_YEAR, REPORT_MONTH)
-    return extract_period(read_report_events(spark, data_dir), month)
+    return extract_period(read_report_events(spark, data_dir, month), month)

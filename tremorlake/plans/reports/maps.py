@@ -1,12 +1,14 @@
 """The data behind the maps: shaded regions, heat grids and point samples."""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.extents import Period
-from tremorlake.operators.polygons import with_measures
+from tremorlake.operators.polygons import region_measures
 from tremorlake.operators.ranking import top_per_group
 from tremorlake.plans.inputs import (
     located,
@@ -15,7 +17,7 @@ from tremorlake.plans.inputs import (
     reportable,
     with_region,
 )
-from tremorlake.plans.reports.measures import magnitude_figures
+from tremorlake.plans.reports.measures import PERIOD, in_periods, magnitude_figures
 from tremorlake.plans.reports.regions import rank_regions
 from tremorlake.settings import REPORT_YEAR
 from tremorlake.sources.tables import read_table
@@ -27,56 +29,75 @@ from tremorlake.storage.warehouse import Warehouse
 TOOLTIP = "<b>Region: </b>%s<br> <b>Count: </b>%s<br> <b>Maximum Magnitude: </b>%s<br>"
 
 
-def _color_class(classes: int) -> Column:
-    """The count's class among ``classes`` of equal width between ``least`` and ``most``."""
-    step = f"({classes} * (event_count - least)) div greatest(most - least, 1)"
-    return F.expr(f"int(least({classes}, 1 + {step}))")
-
-
-def shade_regions(
-    events: DataFrame,
-    layer: DataFrame,
-    year: int,
-    classes: int,
-    leave_out: int = 0,
-    markers: int | None = None,
-) -> DataFrame:
-    """Every polygon with its centroid and ``ring``, and its figures and colour class if it has any.
+class Shading(NamedTuple):
+    """How a map colours the regions.
 
-    Args:
+    Attributes:
+        classes: the number of classes of equal width between the least and the greatest count.
         leave_out: how many of the busiest regions stay blank, so that the others can be told apart.
         markers: how many of the busiest remaining regions get a tooltip; all by default.
     """
-    shown = Window.partitionBy("event_year")
-    rank = F.col("activity_rank")
+
+    classes: int
+    leave_out: int = 0
+    markers: int | None = None
+
+
+MAPS = {"activity": Shading(classes=9, markers=2), "quieter": Shading(classes=6, leave_out=3)}
+
+
+def _shade(ranked: DataFrame, shading: Shading, *period: str) -> DataFrame:
+    """The ranked regions that a map shows, with their ``color_class`` and ``tooltip``."""
+    classes, leave_out, markers = shading
+    shown, rank = Window.partitionBy(*period), F.col("activity_rank")
     marked = F.lit(True) if markers is None else rank <= leave_out + markers
     tooltip = F.format_string(TOOLTIP, "region", "event_count", "max_mag")
-    figures = (
-        rank_regions(events.where(Period.year(year).contains()))
-        .where(rank > leave_out)
+    step = f"({classes} * (event_count - least)) div greatest(most - least, 1)"
+    return (
+        ranked.where(rank > leave_out)
         .withColumns(
             {"least": F.min("event_count").over(shown), "most": F.max("event_count").over(shown)}
         )
-        .withColumns({"color_class": _color_class(classes), "tooltip": F.when(marked, tooltip)})
-        .drop("event_year", "least", "most")
+        .withColumn("color_class", F.expr(f"int(least({classes}, 1 + {step}))"))
+        .withColumn("tooltip", F.when(marked, tooltip))
+        .drop("least", "most")
     )
-    polygons = with_measures(layer).selectExpr("name AS region", "lat", "lon", "ring")
-    return polygons.join(figures, "region", "left")
 
 
-def publish_map(shaded: DataFrame, path: str) -> DataFrame:
-    """Write a map layer as GeoJSON and return its table, without the polygons."""
-    layer = materialize(shaded)
-    write_polygons(layer, path)
-    return layer.drop("ring")
+def shade_regions(events: DataFrame, layer: DataFrame, shading: Shading) -> DataFrame:
+    """Every region with its centroid and ``rings``, and its figures and colour if it has any."""
+    figures = _shade(rank_regions(events), shading)
+    return region_measures(layer).drop("area").join(figures, "region", "left")
+
+
+def shade_all_periods(events: DataFrame, layer: DataFrame) -> DataFrame:
+    """The table of both :data:`MAPS` for every month and year that has events in a region."""
+    ranked = materialize(rank_regions(in_periods(events), *PERIOD))
+    shaded = (
+        _shade(ranked, shading, *PERIOD).withColumn("map_name", F.lit(name))
+        for name, shading in MAPS.items()
+    )
+    # The calendar bounds the number of periods.
+    periods = ranked.select(F.collect_set(F.struct(*PERIOD))).scalar()
+    key = [*PERIOD, "map_name", "region"]
+    return (
+        region_measures(layer)
+        .select("region", "lat", "lon", F.inline(periods))
+        .withColumn("map_name", F.explode(F.lit(list(MAPS))))
+        .join(reduce(DataFrame.union, shaded), key, "left")
+    )
 
 
-def overview_map(events: DataFrame, layer: DataFrame, year: int) -> DataFrame:
-    return shade_regions(events, layer, year, classes=9, markers=2)
+def write_map(shaded: DataFrame, path: str) -> None:
+    """Write shaded regions as one GeoJSON collection, with a feature for each of their parts."""
+    write_polygons(shaded.withColumn("ring", F.explode("rings")).drop("rings"), path)
 
 
-def detail_map(events: DataFrame, layer: DataFrame, year: int) -> DataFrame:
-    return shade_regions(events, layer, year, classes=6, leave_out=3)
+def publish_map(shaded: DataFrame, path: str) -> DataFrame:
+    """:func:`write_map`, returning the map's table without the polygons."""
+    layer = materialize(shaded)
+    write_map(layer, path)
+    return layer.drop("rings")
 
 
 def heat_grid(events: DataFrame, cells_per_degree: Sequence[int] = (4, 16, 64)) -> DataFrame:
@@ -108,18 +129,20 @@ def sample_points(events: DataFrame, size: int = 200, seed: int = 0) -> DataFram
     return drawn.join(weights, "region").select(*points.columns, "sample_weight")
 
 
+def _map_of_report_year(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    events = read_report_events(spark, data_dir, Period.year(REPORT_YEAR))
+    shaded = shade_regions(events, read_regions(spark, data_dir), MAPS[name])
+    return publish_map(shaded, Warehouse.fresh(spark).path(f"{name}_map"))
+
+
 def activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report year's map of all regions, with markers on the two busiest."""
-    events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)
-    path = Warehouse.fresh(spark).path("activity_map")
-    return publish_map(overview_map(events, regions, REPORT_YEAR), path)
+    return _map_of_report_year(spark, data_dir, "activity")
 
 
 def quieter_regions_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report year's map without the three busiest regions."""
-    events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)
-    path = Warehouse.fresh(spark).path("quieter_regions_map")
-    return publish_map(detail_map(events, regions, REPORT_YEAR), path)
+    return _map_of_report_year(spark, data_dir, "quieter")
 
 
 def epicenter_grid(spark: SparkSession, data_dir: str) -> DataFrame:

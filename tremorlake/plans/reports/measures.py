@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import weighted_mean
+from tremorlake.functions.time import month_text
+
+PERIOD = ["report_type", "period_name"]
 
 
 def event_day() -> Column:
@@ -23,6 +26,13 @@ def event_month() -> Column:
     return F.trunc("date_time", "month").alias("event_month")
 
 
+def in_periods(events: DataFrame) -> DataFrame:
+    """Each event twice: under its month ('m', like 2020-01) and under its year ('y')."""
+    month = month_text(F.col("date_time"))
+    both = F.stack(F.lit(2), F.lit("m"), month, F.lit("y"), F.left(month, F.lit(4)))
+    return events.select("*", both.alias(*PERIOD))
+
+
 def event_count() -> Column:
     return F.sum("weight").alias("event_count")
 

@@ -1,5 +1,7 @@
 """The report for one month or one year."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from tremorlake.extents import Period
 from tremorlake.functions.numbers import round_half_even
 from tremorlake.functions.time import day_label, month_label
 from tremorlake.operators.execution import side_by_side
+from tremorlake.operators.polygons import region_measures
 from tremorlake.plans.geography.layers import export_regions
 from tremorlake.plans.inputs import EVENT_ORDER, read_regions, read_report_events
 from tremorlake.plans.reports.daily import daily_table, on_local_clock
 from tremorlake.plans.reports.distribution import density_curve, histogram, magnitude_counts
 from tremorlake.plans.reports.headlines import headline_figures
-from tremorlake.plans.reports.measures import condense, event_year
+from tremorlake.plans.reports.maps import MAPS, shade_all_periods, shade_regions, write_map
+from tremorlake.plans.reports.measures import PERIOD, condense, event_year
 from tremorlake.plans.reports.regions import region_table
 from tremorlake.settings import REPORT_MONTH, REPORT_YEAR
 from tremorlake.storage.scratch import materialize
@@ -40,6 +44,10 @@ def report_period(kind: str, year: int, month: int | None = None) -> Period:
     return Period.year(year) if month is None else Period.month(year, month)
 
 
+def _period_name(year: int, month: int | None) -> str:
+    return f"{year:04d}-{month:02d}" if month else f"{year:04d}"
+
+
 def write_report(
     warehouse: Warehouse,
     events: DataFrame,
@@ -52,13 +60,13 @@ def write_report(
     """Write a period's report and return its one row of headlines.
 
     The tables ``headlines``, ``daily``, ``regions``, ``histogram`` and ``density`` and the GeoJSON
-    layer ``polygons`` go under ``reports/<year>`` or ``reports/<year>-<month>``. Times are UTC
-    unless a ``zone`` is given.
+    layers ``polygons``, ``activity_map`` and ``quieter_map`` go under ``reports/<year>`` or
+    ``reports/<year>-<month>``. Times are UTC unless a ``zone`` is given.
     """
     period = report_period(kind, year, month)
     chosen = on_local_clock(events, period, zone) if zone else events.where(period.contains())
     condensed = materialize(condense(chosen))
-    folder = f"reports/{year}-{month:02d}" if month else f"reports/{year}"
+    folder = f"reports/{_period_name(year, month)}"
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.table(f"{folder}/{name}").replace(rows)
@@ -68,6 +76,10 @@ def write_report(
         write("histogram", histogram(counts))
         write("density", density_curve(counts))
 
+    def write_layer(name: str) -> None:
+        shaded = shade_regions(condensed, regions, MAPS[name])
+        write_map(shaded, warehouse.path(f"{folder}/{name}_map"))
+
     label = [_month_of_second_event(condensed).alias("period_label")] if month else []
     headlines, *_ = side_by_side(
         warehouse.spark,
@@ -76,10 +88,31 @@ def write_report(
         lambda: write("regions", region_table(condensed, regions)),
         lambda: export_regions(regions, warehouse.path(f"{folder}/polygons")),
         write_distribution,
+        *(partial(write_layer, name) for name in MAPS),
     )
     return headlines
 
 
+def publish_period_maps(
+    warehouse: Warehouse,
+    events: DataFrame,
+    regions: DataFrame,
+    kind: str,
+    year: int,
+    month: int | None = None,
+) -> DataFrame:
+    """Write and return ``reports/map_layers``, and put one period's two maps beside its report."""
+    report_period(kind, year, month)
+    period_name = _period_name(year, month)
+    layers = warehouse.table("reports/map_layers").replace(shade_all_periods(events, regions))
+    outlines = region_measures(regions).select("region", "rings")
+    chosen = layers.where(F.col("period_name") == period_name).join(outlines, "region")
+    for name in MAPS:
+        shaded = chosen.where(F.col("map_name") == name).drop(*PERIOD, "map_name")
+        write_map(shaded, warehouse.path(f"reports/{period_name}/{name}_map"))
+    return layers
+
+
 def _headlines(events: DataFrame, condensed: DataFrame) -> DataFrame:
     """Exactly one row, also for a period without events."""
     figures = headline_figures(condensed, event_year()).drop("period")
@@ -115,12 +148,21 @@ def headline_text(headlines: DataFrame) -> str:
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headlines of the report month; its tables are written beside them."""
-    events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)
+    """The headlines of the report month; its tables and maps are written beside them."""
+    events = read_report_events(spark, data_dir, Period.month(REPORT_YEAR, REPORT_MONTH))
+    regions = read_regions(spark, data_dir)
     return write_report(Warehouse.fresh(spark), events, regions, MONTHLY, REPORT_YEAR, REPORT_MONTH)
 
 
 def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headlines of the report year; its tables are written beside them."""
-    events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)
+    """The headlines of the report year; its tables and maps are written beside them."""
+    events = read_report_events(spark, data_dir, Period.year(REPORT_YEAR))
+    regions = read_regions(spark, data_dir)
     return write_report(Warehouse.fresh(spark), events, regions, YEARLY, REPORT_YEAR)
+
+
+def period_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both maps of every month and year; those of the report month are published as GeoJSON."""
+    events, regions = read_report_events(spark, data_dir), read_regions(spark, data_dir)
+    month = (MONTHLY, REPORT_YEAR, REPORT_MONTH)
+    return publish_period_maps(Warehouse.fresh(spark), events, regions, *month)

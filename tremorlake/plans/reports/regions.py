@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import weighted_mean
 from tremorlake.functions.time import month_text
-from tremorlake.operators.polygons import with_measures
+from tremorlake.operators.polygons import region_measures
 from tremorlake.operators.ranking import top_per_group
 from tremorlake.plans.inputs import EVENT_ORDER, read_regions, read_report_events, with_region
 from tremorlake.plans.reports.measures import (
@@ -20,22 +20,22 @@ from tremorlake.plans.reports.measures import (
 from tremorlake.settings import STRONG_MAG, SWARM_START
 
 
-def _activity_rank(period: str) -> Column:
-    return F.row_number().over(Window.partitionBy(period).orderBy(F.desc("event_count"), "region"))
+def _activity_rank(*period: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*period).orderBy(F.desc("event_count"), "region"))
 
 
-def rank_regions(events: DataFrame) -> DataFrame:
-    """Magnitude figures per year and region, with the ``activity_rank`` within the year."""
-    figures = with_region(events).groupBy(event_year(), "region").agg(*magnitude_figures())
-    return figures.withColumn("activity_rank", _activity_rank("event_year"))
+def rank_regions(events: DataFrame, *period: str) -> DataFrame:
+    """Magnitude figures per ``period`` and region, with the ``activity_rank`` within the period."""
+    figures = with_region(events).groupBy(*period, "region").agg(*magnitude_figures())
+    return figures.withColumn("activity_rank", _activity_rank(*period))
 
 
 def region_table(events: DataFrame, layer: DataFrame) -> DataFrame:
-    """:func:`rank_regions` with each region's centroid, null where the layer lacks the name."""
-    centroids = with_measures(layer).selectExpr("name AS region", "lat", "lon")
+    """Each year's :func:`rank_regions` with the centroids, null where the layer lacks a name."""
+    centroids = region_measures(layer).select("region", "lat", "lon")
     figures = ("event_count", "mean_mag", "max_mag", "min_mag", "activity_rank")
     return (
-        rank_regions(events)
+        rank_regions(events.select("*", event_year()), "event_year")
         .join(centroids, "region", "left")
         .select("event_year", "region", *figures, "lat", "lon")
     )

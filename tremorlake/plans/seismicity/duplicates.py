@@ -68,7 +68,8 @@ def cross_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table in which a quake counts once, the local catalog being preferred."""
-    table = Warehouse.fresh(spark).table("unified_events", sort_by=("date_time",))
+    layout = {"key": ("catalog_name", "id"), "by_time": "date_time"}
+    table = Warehouse.fresh(spark).table("unified_events", **layout)
     return table.replace(unify_catalogs(*read_catalogs(spark, data_dir)))
 
 

@@ -1,20 +1,3 @@
+-- uses: read_cells
 -- The rows of the table "cells" that have a time and a latitude, as events.
-WITH bare AS (
-    SELECT * EXCLUDE (utc_time, mag, lat, lon, depth, network),
-           regexp_replace(COLUMNS('^(utc_time|mag|lat|lon|depth|network)$'), '^\s+|\s+$', '', 'g')
-    FROM cells
-), split AS (
-    SELECT * REPLACE (regexp_extract_all(mag, '\S+')[1] AS mag),
-           regexp_extract_all(mag, '\S+')[2] AS mag_type
-    FROM bare
-    WHERE regexp_full_match(utc_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
-), typed AS (
-    SELECT * EXCLUDE (utc_time, mag, lat, lon, depth, network),
-           regexp_replace(utc_time, '\D', '', 'g') AS id,
-           try_cast(utc_time[:19] AS TIMESTAMP) AS date_time,
-           try_cast(regexp_extract(COLUMNS('^(mag|lat|lon|depth)$'), '^[-+]?(\d+\.?\d*|\.\d+)$')
-                    AS DOUBLE),
-           nullif(network, '') AS sources
-    FROM split
-)
-SELECT * FROM typed WHERE date_time IS NOT NULL AND lat IS NOT NULL
+SELECT * FROM read_cells WHERE date_time IS NOT NULL AND lat IS NOT NULL

@@ -3,19 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.planar import ring_from_kml
+from tremorlake.functions.planar import are_closed_rings, ring_from_kml
 from tremorlake.functions.text import empty_to_null, matches, trimmed
 
-PLACEMARK_SCHEMA = """
-    name string,
-    Polygon struct<outerBoundaryIs: struct<LinearRing: struct<coordinates: string>>>"""
+PLACEMARK_SCHEMA = "name string"
+POLYGON_SCHEMA = "outerBoundaryIs struct<LinearRing: struct<coordinates: string>>"
+MALFORMED = "file_malformed"
 
 # Comments and CDATA sections may quote tags, so they are matched whole and stepped over.
 _QUOTED = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
-_NAME = r"(?:[\w.-]++:)?Placemark(?=[\s>])"
-_PLACEMARK = (
-    rf"(?s){_QUOTED}|(<{_NAME}[^>]*+(?<!/)>(?:[^<]++|{_QUOTED}|<(?!/{_NAME}))*+</{_NAME}\s*+>)"
-)
+_PREFIXED_TAG = rf"(?s)({_QUOTED})|(</?)[\w.-]++:"
 _AFTER_THE_END = r"</(?:[\w.-]++:)?kml\s*+>\s*+(?!<\?)\S"
 
 
@@ -26,23 +23,41 @@ def _is_well_formed(kml: Column) -> Column:
     return damage.isNull() & ~F.regexp_replace(kml, f"(?s){_QUOTED}", "").rlike(_AFTER_THE_END)
 
 
+def _elements(xml: Column, tag: str) -> Column:
+    """All elements of a name, at any depth and in their order, each as XML of its own."""
+    name = rf"{tag}(?=[\s/>])"
+    content = rf"(?:[^<]++|{_QUOTED}|<(?!/{name}))*+</{name}\s*+>"
+    found = matches(xml, rf"(?s){_QUOTED}|(<{name}[^>]*+(?:(?<=/)>|>{content}))")
+    return F.array_remove(found, "")
+
+
 def placemarks(files: DataFrame) -> DataFrame:
-    """The ``name`` and outer ``ring`` of every placemark of the well-formed files.
+    """The ``name`` and outer ``rings`` of every placemark, and the ``problem`` of an unusable one.
 
-    Folders nest to any depth, which no schema can declare. So the placemarks are cut out first
-    and then read one by one. ``position`` rises in file order.
+    A file that is malformed or has no placemarks gets one row with that problem. Folders and
+    ``MultiGeometry`` nest to any depth, which no schema can declare. So placemarks and polygons are
+    cut out first and then read one by one. ``position`` rises in file order.
     """
-    found = F.posexplode(matches(F.col("kml"), _PLACEMARK)).alias("position", "xml")
-    coordinates = F.col("placemark.Polygon.outerBoundaryIs.LinearRing.coordinates")
+
+    def outer_ring(polygon: Column) -> Column:
+        return ring_from_kml(polygon["outerBoundaryIs"]["LinearRing"]["coordinates"])
+
+    unprefixed = F.when(F.col("is_sound"), F.regexp_replace("kml", _PREFIXED_TAG, "$1$2"))
+    found = F.posexplode_outer(_elements(unprefixed, "Placemark")).alias("position", "xml")
+    polygons = F.transform(
+        _elements(F.col("xml"), "Polygon"), lambda polygon: F.from_xml(polygon, POLYGON_SCHEMA)
+    )
+    problem = (
+        F.when(~F.col("is_sound"), MALFORMED)
+        .when(F.isnull("position"), "no_placemarks")
+        .when(F.isnull("name"), "no_name")
+        .when(F.size("rings") == 0, "no_polygon")
+        .when(~are_closed_rings("rings"), "ring_not_closed")
+    )
     return (
-        files.where(_is_well_formed(F.col("kml")))
-        .select("map_id", found)
-        .where(F.col("xml") != "")
-        .withColumn("placemark", F.from_xml("xml", PLACEMARK_SCHEMA))
-        .select(
-            "map_id",
-            "position",
-            empty_to_null(trimmed(F.col("placemark.name"))).alias("name"),
-            ring_from_kml(coordinates).alias("ring"),
-        )
+        files.withColumn("is_sound", _is_well_formed(F.col("kml")).eqNullSafe(True))
+        .select("map_id", "file_path", "is_sound", found)
+        .withColumn("name", empty_to_null(trimmed(F.from_xml("xml", PLACEMARK_SCHEMA)["name"])))
+        .withColumn("rings", F.transform(polygons, outer_ring))
+        .select("map_id", "file_path", "position", "name", "rings", problem.alias("problem"))
     )

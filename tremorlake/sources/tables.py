@@ -6,15 +6,20 @@ folder too, in which case the tables that the loads keep there take precedence.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.extents import Period
 from tremorlake.schemas import TABLE_SCHEMAS
 from tremorlake.storage.warehouse import Warehouse
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, period: Period | None = None
+) -> DataFrame:
+    """A whole table, or the events of a period. A warehouse then lists only that time's files."""
     stored = Warehouse(spark, data_dir).declared(name)
-    if stored.versions():
-        return stored.read()
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if stored.current():
+        return stored.read(period=period)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows.where(period.contains()) if period else rows
 
 
 def stream_table(

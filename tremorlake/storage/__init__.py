@@ -1 +1 @@
-"""Where results go: versioned Parquet tables, GeoJSON layers and shared scratch space."""
+"""Where results go: Parquet tables and logs, GeoJSON layers and shared scratch space."""

@@ -19,6 +19,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return filesystem.exists(location)
+
+
+def rename(spark: SparkSession, own_path: str, new_path: str) -> None:
+    """Give something that this run has just written its final name."""
+    filesystem, location = resolve(spark, own_path)
+    if not filesystem.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {own_path} to {new_path}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made."""
+    filesystem, location = resolve(spark, own_folder)
+    filesystem.delete(location, True)

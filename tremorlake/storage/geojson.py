@@ -1,24 +1,27 @@
-"""Polygon layers as GeoJSON FeatureCollections, for map tools."""
+"""Polygon layers as GeoJSON FeatureCollections, for map tools.
 
-import math
+A layer of any size is one collection in one file, with one feature per line. The lines are made in
+parallel and streamed into the file, so no task ever holds the layer.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.storage.versions import FULL, list_versions, write_version
+from tremorlake.storage.filesystem import glob, rename
+from tremorlake.storage.versions import begun_versions, last_finished, write_version
 
-# About 40 MB of text. A collection is one JSON document, so one task has to hold it.
-POINTS_PER_FILE = 1_000_000
+FILE_NAME = "features.json"
 
+_OPENING = '{"type":"FeatureCollection","features":['
+_CLOSING = "]}"
 
-def write_polygons(polygons: DataFrame, path: str, points_per_file: int = POINTS_PER_FILE) -> str:
-    """Replace the layer at ``path`` and return the folder that holds the new ``.json`` file.
+
+def write_polygons(polygons: DataFrame, path: str) -> str:
+    """Replace the layer at ``path`` and return the folder that holds the new file.
 
     Each row becomes a feature with ``ring`` as its polygon and the other columns as properties.
-    A layer of more than ``points_per_file`` points is written as several complete collections.
     """
-    points = polygons.agg(F.sum(F.size("ring"))).first()[0] or 0
-    files = math.ceil(points / points_per_file)
+    spark = polygons.sparkSession
     properties = [name for name in polygons.columns if name != "ring"]
     geometry = "struct('Polygon' AS type, array(transform(ring, p -> array(p.x, p.y))) coordinates)"
     feature = F.struct(
@@ -26,27 +29,33 @@ def write_polygons(polygons: DataFrame, path: str, points_per_file: int = POINTS
         F.struct(*properties).alias("properties"),
         F.expr(geometry).alias("geometry"),
     )
-    file_no = [F.pmod(F.xxhash64(*properties), F.lit(files))] if files > 1 else []
-    collections = (
-        polygons.groupBy(*file_no)
-        .agg(F.sort_array(F.collect_list(feature)).alias("features"))
-        .select(F.lit("FeatureCollection").alias("type"), "features")
+    features = polygons.select(F.lit(1), F.to_json(feature, {"ignoreNullFields": "false"}))
+    frame = spark.sql("SELECT stack(2, 0, ?, 2, ?) AS (section, line)", [_OPENING, _CLOSING])
+    lines = (
+        frame.union(features)
+        .repartition(1)
+        .sortWithinPartitions("section", "line")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .selectExpr("if(section = 1 AND line_no > 1, ',', '') || line")
     )
-    writer = collections.write.format("json").options(maxRecordsPerFile=1, ignoreNullFields=False)
-    return write_version(polygons.sparkSession, writer, path, FULL)
+    folder = write_version(spark, lines.write.format("text"), path)
+    [own_file] = glob(spark, f"{folder}/part-*")
+    rename(spark, own_file, f"{folder}/{FILE_NAME}")
+    return folder
 
 
 def read_polygons(spark: SparkSession, path: str, properties: str) -> DataFrame:
-    """The layer at ``path``: the declared ``properties``, ``geometry_type`` and ``ring``."""
-    versions = list_versions(spark, path)
-    if not versions:
+    """The layer written at ``path``: the declared ``properties``, ``geometry_type`` and ``ring``."""
+    if (version := last_finished(spark, begun_versions(spark, path))) is None:
         raise FileNotFoundError(f"nothing has been written to {path}")
-    schema = f"""features array<struct<
-        properties: struct<{properties}>,
-        geometry: struct<type: string, coordinates: array<array<array<double>>>>>>"""
+    schema = f"""
+        properties struct<{properties}>,
+        geometry struct<type: string, coordinates: array<array<array<double>>>>"""
+    feature = F.from_json(F.ltrim("value", F.lit(",")), schema, {"mode": "FAILFAST"})
     return (
-        spark.read.json(versions[-1].path, schema, multiLine=True, mode="FAILFAST")
-        .select(F.inline("features"))
+        spark.read.text(version.path)
+        .where(~F.col("value").isin(_OPENING, _CLOSING))
+        .select(F.inline(F.array(feature)))
         .selectExpr(
             "properties.*",
             "geometry.type AS geometry_type",

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.session import is_local
-from tremorlake.storage.filesystem import resolve
+from tremorlake.storage.filesystem import remove, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,5 +57,4 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield written
     finally:
-        filesystem, location = resolve(rows.sparkSession, own_folder)
-        filesystem.delete(location, True)
+        remove(rows.sparkSession, own_folder)

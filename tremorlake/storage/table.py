@@ -1,28 +1,47 @@
-"""A Parquet table that stays whole when a job stops halfway."""
+"""A Parquet table that stays whole when a job stops halfway.
 
-from dataclasses import dataclass
-from itertools import takewhile
+The table is one plain Parquet folder: the newest finished one under its path. Every change writes
+a complete new folder, so reading never merges anything.
+"""
+
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.operators.ranking import latest_per_key
-from tremorlake.storage.filesystem import size_in_bytes
-from tremorlake.storage.versions import CHANGES, FULL, Version, list_versions, write_version
+from tremorlake.extents import Period
+from tremorlake.storage.versions import Version, begun_versions, last_finished, write_version
+
+DECADE = "decade"
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return _conformed(spark.range(0).select().limit(0), schema)
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    lacking = {
+        column.name: F.lit(None).cast(column.dataType)
+        for column in schema
+        if column.name not in rows.columns
+    }
+    return rows.withColumns(lacking).select(*schema.names)
 
 
 @dataclass(frozen=True)
 class Table:
-    """The newest full version under ``path`` together with the change sets written after it.
+    """The newest finished folder under ``path``.
 
     Attributes:
         schema: the columns to read; taken from the files if not given.
-        key: a row of a change set replaces the row with the same key. Without a key it is added.
+        key: what identifies a row in an upsert.
         seed: the rows that the table starts with, held somewhere else and never changed.
-        sort_by: the order within each file, by which Parquet skips data in range scans.
-        compact_at: the size of the change sets, as a share of the full version, at which they
-            are merged into it. Smaller loads write only the rows that they change.
+        by_time: a time column to lay the rows out by. Each decade is a partition, in which files of
+            about equal size cover consecutive times, however unevenly the rows are spread. So a
+            period's read lists one partition and skips most of its files by their statistics.
+        own_folders: those written through this object, oldest first.
     """
 
     spark: SparkSession
@@ -30,99 +49,76 @@ class Table:
     schema: StructType | None = None
     key: tuple[str, ...] = ()
     seed: DataFrame | None = None
-    sort_by: tuple[str, ...] = ()
-    compact_at: float = 0.1
-
-    def versions(self) -> list[Version]:
-        return list_versions(self.spark, self.path)
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were when run ``before`` first wrote."""
-        versions = list(takewhile(lambda version: version.run_id != before, self.versions()))
-        full, pending = _current(versions)
-        if not pending:
-            return self._scan(full) if full else self._first_rows()
-        if not self.key:
-            added = self._scan(full + pending)
-            return added if full or self.seed is None else self._first_rows().unionByName(added)
-        base = self._scan(full) if full else self._first_rows()
-        changed_keys = self._scan(pending).select(*self.key)
-        kept = base.join(changed_keys, list(self.key), "left_anti")
-        return self._latest(pending).unionByName(kept)
-
-    def written_by(self, run_id: str, schema: StructType | None = None) -> DataFrame | None:
+    by_time: str | None = None
+    own_folders: list[str] = field(default_factory=list)
+
+    def current(self) -> Version | None:
+        return last_finished(self.spark, begun_versions(self.spark, self.path))
+
+    def read(self, before: str | None = None, period: Period | None = None) -> DataFrame:
+        """The rows, or those of a period. A restarted run names itself to see what it replaced."""
+        versions = begun_versions(self.spark, self.path)
+        if own := self._finished_by(before, versions):
+            versions = versions[: versions.index(own)]
+        version = last_finished(self.spark, versions)
+        rows = self._scan(version.path, self.schema, period) if version else self._first_rows()
+        return rows.where(period.contains(self.by_time)) if period else rows
+
+    def written_by(self, run_id: str) -> DataFrame | None:
         """The rows that a run wrote, or None if it has not finished a write."""
-        own = [version for version in self.versions() if version.run_id == run_id]
-        return self._scan(own[-1:], schema) if own else None
+        own = self._finished_by(run_id, begun_versions(self.spark, self.path))
+        return self._scan(own.path, self.schema) if own else None
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, FULL, run_id)
-
-    def append(self, rows: DataFrame, run_id: str) -> DataFrame:
-        """Write a run's rows unless it has done so before, and return them as read back."""
-        earlier = self.written_by(run_id, rows.schema)
-        return self._write(rows, CHANGES, run_id) if earlier is None else earlier
+        writer = rows.write
+        if self.by_time:
+            writer = (
+                rows.repartitionByRange(self.by_time, *self.key)
+                .withColumn(DECADE, F.expr(f"int(year({self.by_time}) div 10 * 10)"))
+                .sortWithinPartitions(DECADE, self.by_time)
+                .write.partitionBy(DECADE)
+            )
+        folder = write_version(self.spark, writer.format("parquet"), self.path, run_id)
+        self.own_folders.append(folder)
+        return self._scan(folder, rows.schema)
+
+    def replace_once(self, rows: DataFrame, run_id: str) -> DataFrame:
+        """:meth:`replace`, unless the run has done so before."""
+        earlier = self.written_by(run_id)
+        return self.replace(rows, run_id) if earlier is None else earlier
 
     def upsert(self, rows: DataFrame, run_id: str) -> DataFrame:
         """Insert or replace by key, once per run. ``rows`` must hold each key at most once."""
         if not self.key:
             raise ValueError(f"an upsert needs a key, and {self.path} has none")
-        if self.seed is None and not self.versions():
-            return self.replace(rows, run_id)
-        written = self.append(rows, run_id)
-        full, pending = _current(self.versions())
-        if self._size(pending) >= self.compact_at * self._size(full):
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write the table as one plain Parquet folder, unless it already is one."""
-        if _current(self.versions())[1]:
-            self.replace(self.read())
+        stored = self.read()
+        staying = stored.join(rows.select(*self.key), list(self.key), "left_anti")
+        return self.replace_once(rows.select(*stored.columns).unionByName(staying), run_id)
 
     def superseded(self) -> list[str]:
-        """The folders that current reads no longer need, for a retention policy to remove."""
-        versions = self.versions()
-        full, _ = _current(versions)
-        return [version.path for version in versions if full and version < full[0]]
-
-    def _write(self, rows: DataFrame, kind: str, run_id: str | None) -> DataFrame:
-        ordered = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-        folder = write_version(self.spark, ordered.write.format("parquet"), self.path, kind, run_id)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def _scan(self, versions: list[Version], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(version.path for version in versions))
-
-    def _latest(self, change_sets: list[Version]) -> DataFrame:
-        changes = self._scan(change_sets)
-        if len(change_sets) == 1:
-            return changes
-        # Folder names start with their zero-padded number, so a later change has a greater path.
-        return latest_per_key(changes, self.key, ["_metadata.file_path"])
+        """The folders before the current one, for a retention policy to remove."""
+        versions = begun_versions(self.spark, self.path)
+        current = last_finished(self.spark, versions)
+        return [version.path for version in versions if current and version < current]
+
+    def _finished_by(self, run_id: str | None, versions: list[Version]) -> Version | None:
+        return last_finished(self.spark, [one for one in versions if one.run_id == run_id])
+
+    def _scan(
+        self, folder: str, schema: StructType | None, period: Period | None = None
+    ) -> DataFrame:
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)
+        # A folder without rows has no partitions either.
+        if period and DECADE in rows.columns:
+            last_year = (period.end - timedelta.resolution).year
+            rows = rows.where(F.col(DECADE).between(period.start.year // 10 * 10, last_year))
+        return rows.drop(DECADE) if self.by_time else rows
 
     def _first_rows(self) -> DataFrame:
         """The seed in the table's schema, or no rows if there is none."""
+        if self.seed is not None:
+            return _conformed(self.seed, self.schema) if self.schema else self.seed
         if self.schema is None:
-            if self.seed is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.seed
-        seed = self.spark.range(0).select().limit(0) if self.seed is None else self.seed
-        lacking = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in self.schema
-            if field.name not in seed.columns
-        }
-        return seed.withColumns(lacking).select(*self.schema.names)
-
-    def _size(self, versions: list[Version]) -> int:
-        return sum(size_in_bytes(self.spark, version.path) for version in versions)
-
-
-def _current(versions: list[Version]) -> tuple[list[Version], list[Version]]:
-    """The newest full version, if there is one, and the change sets after it."""
-    full = [version for version in versions if version.kind == FULL][-1:]
-    return full, [version for version in versions if not full or version > full[0]]
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return no_rows(self.spark, self.schema)

@@ -1,7 +1,7 @@
 """Numbered output folders, so that replacing an output never deletes or half-writes it.
 
-Every write goes to a new folder ``<number>-<kind>-<run id>``, which counts only once Spark has put
-its ``_SUCCESS`` marker there. One job at a time may write to an output.
+Every write goes to a new folder ``<number>-<run id>``, which counts only once Spark has put its
+``_SUCCESS`` marker there. One job at a time may write to an output.
 """
 
 import re
@@ -10,19 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tremorlake.storage.filesystem import glob
-
-FULL = "full"
-CHANGES = "changes"
+from tremorlake.storage.filesystem import exists, glob
 
 _RUN_ID = r"[\w.-]+"
-_FOLDER = re.compile(rf"/(\d+)-({FULL}|{CHANGES})-({_RUN_ID})$")
+_FOLDER = re.compile(rf"/(\d+)-({_RUN_ID})$")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
     number: int
-    kind: str
     run_id: str
     path: str
 
@@ -31,26 +27,29 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _parse(folders: list[str]) -> list[Version]:
-    found = filter(None, map(_FOLDER.search, folders))
-    return sorted(Version(int(name[1]), name[2], name[3], name.string) for name in found)
+def checked_run_id(run_id: str) -> str:
+    if not re.fullmatch(_RUN_ID, run_id):
+        raise ValueError(f"a run id may hold letters, digits, '_', '.' and '-' only: {run_id!r}")
+    return run_id
+
 
+def begun_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The folders under ``path``, finished or not, oldest first. It takes one listing of names."""
+    found = filter(None, map(_FOLDER.search, glob(spark, f"{path}/*")))
+    return sorted(Version(int(name[1]), name[2], name.string) for name in found)
 
-def list_versions(spark: SparkSession, path: str) -> list[Version]:
-    """The finished versions under ``path``, oldest first."""
-    markers = glob(spark, f"{path}/*/_SUCCESS")
-    return _parse([marker.removesuffix("/_SUCCESS") for marker in markers])
+
+def last_finished(spark: SparkSession, versions: list[Version]) -> Version | None:
+    """The last of them that is complete. Earlier ones are not looked into."""
+    return next((one for one in reversed(versions) if exists(spark, f"{one.path}/_SUCCESS")), None)
 
 
 def write_version(
-    spark: SparkSession, writer: DataFrameWriter, path: str, kind: str, run_id: str | None = None
+    spark: SparkSession, writer: DataFrameWriter, path: str, run_id: str | None = None
 ) -> str:
     """Save as the next version under ``path`` and return its folder."""
-    run_id = run_id or new_run_id()
-    if not re.fullmatch(_RUN_ID, run_id):
-        raise ValueError(f"a run id may hold letters, digits, '_', '.' and '-' only: {run_id!r}")
-    begun = _parse(glob(spark, f"{path}/*"))
+    begun = begun_versions(spark, path)
     number = begun[-1].number + 1 if begun else 1
-    folder = f"{path}/{number:08d}-{kind}-{run_id}"
+    folder = f"{path}/{number:08d}-{checked_run_id(run_id or new_run_id())}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
     return folder

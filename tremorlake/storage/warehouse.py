@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tremorlake.schemas import TABLE_SCHEMAS
+from tremorlake.storage.filesystem import remove
+from tremorlake.storage.logs import Log, SlicedLog
 from tremorlake.storage.scratch import new_folder
 from tremorlake.storage.table import Table
 
 FEED = "feed"
 LOCAL = "local"
 EVENT_TABLES = {FEED: "feed_events", LOCAL: "catalog_events"}
+# How many of its own copies of a table a stream leaves in place, for readers that are under way.
+KEPT_VERSIONS = 10
 
 
 class Warehouse:
@@ -24,6 +32,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._seeds = seeds
+        self._own_folders: dict[str, list[str]] = defaultdict(list)
+        self._tidying = Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, **seeds: DataFrame) -> Warehouse:
@@ -35,12 +45,26 @@ class Warehouse:
 
     def table(self, name: str, **layout) -> Table:
         """The table of that name; ``layout`` holds further attributes of :class:`Table`."""
-        return Table(self.spark, self.path(name), seed=self._seeds.get(name), **layout)
+        known = {"seed": self._seeds.get(name), "own_folders": self._own_folders[name]}
+        return Table(self.spark, self.path(name), **known, **layout)
+
+    def log(self, name: str, schema: StructType | None = None) -> Log:
+        return Log(self.spark, self.path(name), schema)
+
+    def sliced_log(self, name: str, schema: StructType) -> SlicedLog:
+        return SlicedLog(self.spark, self.path(name), schema)
+
+    def remove_own_superseded(self, kept: int = KEPT_VERSIONS) -> None:
+        """Of the copies written through this object, remove all but the newest of each table."""
+        with self._tidying:
+            for folders in list(self._own_folders.values()):
+                while len(folders) > kept:
+                    remove(self.spark, folders.pop(0))
 
     def declared(self, name: str) -> Table:
         """One of the tables in :mod:`tremorlake.schemas`."""
         if name in EVENT_TABLES.values():
-            return self.table(name, schema=TABLE_SCHEMAS[name], key=("id",), sort_by=("date_time",))
+            return self.table(name, schema=TABLE_SCHEMAS[name], key=("id",), by_time="date_time")
         return self.table(name, schema=TABLE_SCHEMAS[name])
 
     def events(self, catalog: str) -> Table:
@@ -51,13 +75,17 @@ class Warehouse:
         """The batch that was last offered to a catalog's event table, one row per id."""
         return self.table(f"{catalog}_staging")
 
-    def rejects(self, catalog: str) -> Table:
+    def changes(self, catalog: str) -> Table:
+        """What the last load did with each row that it staged."""
+        return self.table(f"{catalog}_changes")
+
+    def rejects(self, catalog: str) -> Log:
         """The input that a catalog's loads set aside, with the reason."""
-        return self.table(f"{catalog}_rejects")
+        return self.log(f"{catalog}_rejects")
 
-    def load_log(self, catalog: str) -> Table:
+    def load_log(self, catalog: str) -> Log:
         """One row of counts for every finished load of a catalog."""
-        return self.table(f"{catalog}_load_log")
+        return self.log(f"{catalog}_load_log")
 
     @property
     def regions(self) -> Table:

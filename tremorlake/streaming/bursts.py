@@ -16,7 +16,7 @@ from tremorlake.operators.cleaning import shape_catalog_cells
 from tremorlake.operators.execution import where_computed
 from tremorlake.schemas import INT, LONG, TIME, struct_of
 from tremorlake.sources.tables import stream_table
-from tremorlake.storage.table import Table
+from tremorlake.storage.logs import Log
 from tremorlake.storage.warehouse import Warehouse
 from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
 
@@ -27,8 +27,8 @@ _STRETCHES = struct_of(cell_x=INT, cell_y=INT, first_time=TIME, last_time=TIME,
 _CELL = ("cell_x", "cell_y")
 
 
-def _stretches(warehouse: Warehouse) -> Table:
-    return warehouse.table("burst_stretches", schema=_STRETCHES)
+def _stretches(warehouse: Warehouse) -> Log:
+    return warehouse.log("burst_stretches", _STRETCHES)
 
 
 def _merge(stretches: DataFrame, by: str) -> DataFrame:

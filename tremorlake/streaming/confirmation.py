@@ -1,8 +1,9 @@
 """Confirming feed events by the local catalog while both sources arrive.
 
 Either side may come any time later, so all *sightings* are kept: the distinct times and places
-reported for an id. Each batch joins only its new sightings with those of the other source. An id's
-sightings are joined as boxes, so two much-revised ids do not meet once per pair of revisions.
+reported for an id. They are stored in slices of time, and a batch reads only the slices in reach of
+its new sightings. An id's sightings are joined as boxes, so two much-revised ids do not meet once
+per pair of revisions.
 """
 
 from functools import partial
@@ -19,46 +20,61 @@ from tremorlake.operators.linking import actual_links, cell_boxes, possible_link
 from tremorlake.operators.proximity import near_join
 from tremorlake.plans.inputs import combine_catalogs, positioned
 from tremorlake.plans.seismicity.duplicates import SAME_QUAKE
-from tremorlake.schemas import TEXT, struct_of
+from tremorlake.schemas import LONG, TEXT, struct_of
 from tremorlake.sources.tables import stream_table
+from tremorlake.storage.logs import Log, slice_of, slices_in
 from tremorlake.storage.scratch import materialized
-from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import FEED, Warehouse
 from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
 
 CONFIRMATIONS = struct_of(feed_id=TEXT, local_id=TEXT)
+_CONFIRMED = struct_of(feed_id=TEXT, local_id=TEXT, run_id=TEXT, slice=LONG)
 
 
-def confirmations(warehouse: Warehouse) -> Table:
-    return warehouse.table("confirmations", schema=CONFIRMATIONS)
+def confirmations(warehouse: Warehouse) -> Log:
+    return warehouse.log("confirmations", CONFIRMATIONS)
 
 
 def confirm_batch(warehouse: Warehouse, reach: Reach, arrivals: DataFrame, run_id: str) -> None:
-    """Store new sightings, and append the pairs of ids that they confirm for the first time."""
-    is_feed = (F.col("catalog_name") == FEED).alias("is_feed")
-    cell = F.struct(is_feed, "id", reach.cell().alias("place")).alias("cell")
-    arrivals = positioned(arrivals).select(cell, *AXES)
-    sightings = warehouse.table("sightings", schema=arrivals.schema)
-    new = sightings.append(arrivals, run_id)
-    relevant = _around_the_times_of(new, sightings.read(), reach)
-    candidates = near_join(
-        cell_boxes(relevant).selectExpr("*", "cell.is_feed AS side"),
-        cell_boxes(new).selectExpr("*", "NOT cell.is_feed AS side"),
-        reach.doubled(),
-        same=("side",),
-    )
-    table = confirmations(warehouse)
-    with materialized(possible_links(candidates, reach)) as possible:
-        known = table.read(before=run_id).join(_ids(possible), CONFIRMATIONS.names, "left_semi")
-        pairs = _ids(actual_links(possible, relevant, reach))
-        table.append(pairs.subtract(known), run_id)
-
-
-def _ids(links: DataFrame) -> DataFrame:
+    """Store new sightings, and append the pairs of ids that they confirm for the first time.
+
+    A local id has one time, so a pair is remembered in that time's slice.
+    """
+    is_feed, own_slice = (F.col("catalog_name") == FEED).alias("is_feed"), slice_of(F.col("t"))
+    cell = F.struct(is_feed, "id", own_slice, reach.cell().alias("place")).alias("cell")
+    new = positioned(arrivals).select(cell, *AXES, own_slice)
+    ends = (slice_of(F.col("t") + shift) for shift in (-reach.seconds, reach.seconds))
+    in_reach = slices_in(new.select(F.explode(F.sequence(*ends)).alias("slice")))
+    sightings = warehouse.sliced_log("sightings", new.schema)
+    sightings.append(new)
+    with materialized(_around_the_times_of(new, sightings.read(in_reach), reach)) as relevant:
+        candidates = near_join(
+            cell_boxes(relevant).selectExpr("*", "cell.is_feed AS side"),
+            cell_boxes(new).selectExpr("*", "NOT cell.is_feed AS side"),
+            reach.doubled(),
+            same=("side",),
+        )
+        with (
+            materialized(possible_links(candidates, reach)) as possible,
+            materialized(_pairs(actual_links(possible, relevant, reach))) as pairs,
+        ):
+            _append_unknown(warehouse, pairs, run_id)
+
+
+def _pairs(links: DataFrame) -> DataFrame:
     return links.selectExpr(
         "if(source.is_feed, source.id, target.id) AS feed_id",
         "if(source.is_feed, target.id, source.id) AS local_id",
-    )
+        "if(source.is_feed, target.slice, source.slice) AS slice",
+    ).distinct()
+
+
+def _append_unknown(warehouse: Warehouse, pairs: DataFrame, run_id: str) -> None:
+    confirmed = warehouse.sliced_log("confirmed_pairs", _CONFIRMED)
+    known = confirmed.read(slices_in(pairs)).where(F.col("run_id") != run_id)
+    unknown = pairs.join(known, CONFIRMATIONS.names, "left_anti")
+    confirmations(warehouse).append(unknown.drop("slice"), run_id)
+    confirmed.append(unknown.withColumn("run_id", F.lit(run_id)))
 
 
 def _around_the_times_of(new: DataFrame, sightings: DataFrame, reach: Reach) -> DataFrame:

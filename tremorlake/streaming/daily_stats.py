@@ -1,7 +1,8 @@
 """Live figures per day and region that correct themselves when events are revised.
 
-A streaming aggregate cannot take an event back out of a group. So a narrow table holds each event's
-current day, region and magnitude, and the groups that a batch touches are computed again from it.
+A streaming aggregate cannot take an event back out of a group. So the state holds each event's
+newest revision and the days on which any revision has put it, and every change is noted under all
+those days. The days that a batch touches are computed again from their slices of these notes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
-from tremorlake.functions.time import from_epoch_millis
+from tremorlake.functions.time import SECONDS_PER_DAY, from_epoch_millis
 from tremorlake.operators.containment import PolygonGrid
 from tremorlake.operators.ranking import latest_per_key
-from tremorlake.operators.upsert import changed_rows
 from tremorlake.plans.inputs import read_region_grid, reportable, with_region
 from tremorlake.plans.reports.measures import magnitude_figures
 from tremorlake.schemas import LONG, NUMBER, TEXT, struct_of
 from tremorlake.sources.tables import stream_table
-from tremorlake.storage.scratch import materialized
+from tremorlake.storage.logs import slice_of, slices_in
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import Warehouse
-from tremorlake.streaming.runner import start_stream
+from tremorlake.streaming.runner import start_stateful_stream
 
 REGION_DAYS = struct_of(
     event_day=DateType(),
@@ -31,41 +31,53 @@ REGION_DAYS = struct_of(
     mean_mag=NUMBER,
 )
 
-_GROUP = ["event_day", "region"]
-
 
 def _figures(warehouse: Warehouse) -> Table:
-    return warehouse.table("region_daily_stats", schema=REGION_DAYS, key=tuple(_GROUP))
+    return warehouse.table("region_daily_stats", schema=REGION_DAYS)
 
 
 def read_region_days(warehouse: Warehouse) -> DataFrame:
-    """The figures as of the last batch. A group that was emptied is stored with a count of 0."""
-    return _figures(warehouse).read().where("event_count > 0")
-
-
-def restate_batch(warehouse: Warehouse, records: DataFrame, grid: PolygonGrid, run_id: str) -> None:
-    """Apply a batch of feed records to the figures. Applying it again changes nothing."""
-    revisions = records.dropna(subset=["id", "time_ms", "updated_ms"]).select(
-        "id",
-        F.struct("updated_ms", "record_id").alias("origin"),
-        from_epoch_millis(F.col("time_ms")).cast("date").alias("event_day"),
-        "mag",
-        "lon",
-        "lat",
+    """The figures as of the last batch."""
+    return _figures(warehouse).read()
+
+
+def _revised_events(records: DataFrame) -> DataFrame:
+    """Per id its ``newest`` revision, that one's ``origin``, and the ``days`` of all of them."""
+    day = from_epoch_millis(F.col("time_ms")).cast("date").alias("day")
+    origin = F.struct("updated_ms", "record_id")
+    return (
+        records.dropna(subset=["id", "time_ms", "updated_ms"])
+        .groupBy("id")
+        .agg(
+            F.max(origin).alias("origin"),
+            F.max_by(F.struct(day, "mag", "lon", "lat"), origin).alias("newest"),
+            F.collect_set(day).alias("days"),
+        )
     )
-    newest = grid.tag(latest_per_key(revisions, ["id"], ["origin"]))
-    stage = warehouse.table("current_events_staging").replace(
-        newest.drop("lon", "lat", "match_count"), run_id
+
+
+def restate_batch(warehouse: Warehouse, revised: DataFrame, grid: PolygonGrid, run_id: str) -> None:
+    """Apply a batch of revised events to the figures. Applying it again changes nothing."""
+    notes = (
+        grid.tag(revised.select("id", "origin", "days", "newest.*"))
+        .withColumn("event_day", F.explode("days"))
+        .select(
+            "event_day",
+            "id",
+            "origin",
+            "region",
+            F.expr("if(event_day = day, mag, NULL) AS mag"),
+            slice_of(F.unix_date("event_day").cast("long") * SECONDS_PER_DAY),
+        )
     )
-    current = warehouse.table("current_events", schema=stage.schema, key=("id",))
-    before = current.read(before=run_id)
-    entering = current.upsert(changed_rows(before, stage, "staged.origin > stored.origin"), run_id)
-    leaving = before.join(entering, "id", "left_semi")
-    groups = with_region(reportable(entering.drop("load_action").unionByName(leaving)))
-    with materialized(groups.select(_GROUP).distinct()) as touched:
-        members = reportable(current.read()).join(touched, _GROUP, "left_semi")
-        restated = touched.join(members.groupBy(_GROUP).agg(*magnitude_figures()), _GROUP, "left")
-        _figures(warehouse).upsert(restated.fillna({"event_count": 0}), run_id)
+    placements = warehouse.sliced_log("event_placements", notes.schema)
+    placements.append(notes)
+    touched = revised.select(F.explode("days").alias("event_day")).distinct()
+    noted = placements.read(slices_in(notes)).join(touched, "event_day", "left_semi")
+    members = with_region(reportable(latest_per_key(noted, ["event_day", "id"], ["origin"])))
+    restated = members.groupBy("event_day", "region").agg(*magnitude_figures())
+    kept = read_region_days(warehouse).join(touched, "event_day", "left_anti")
+    _figures(warehouse).replace_once(kept.unionByName(restated), run_id)
 
 
 def stream_region_days(
@@ -77,7 +89,8 @@ def stream_region_days(
     def apply_batch(batch: DataFrame, run_id: str) -> None:
         restate_batch(warehouse, batch, grid, run_id)
 
-    return start_stream(warehouse, "region_daily_stats", records, apply_batch, every)
+    revised = _revised_events(records)
+    return start_stateful_stream(warehouse, "region_daily_stats", revised, apply_batch, every)
 
 
 def streaming_region_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

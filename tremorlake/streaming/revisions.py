@@ -8,6 +8,7 @@ from tremorlake.functions.numbers import nan_to_null
 from tremorlake.schemas import LONG, NUMBER, TEXT, TIME, struct_of
 from tremorlake.settings import STRONG_MAG
 from tremorlake.sources.tables import stream_table
+from tremorlake.storage.logs import Log
 from tremorlake.storage.table import Table
 from tremorlake.storage.warehouse import Warehouse
 from tremorlake.streaming.runner import first_arrivals, start_stateful_stream
@@ -25,8 +26,8 @@ ALERTS = struct_of(
 _REVISION = ["id", "updated_ms"]
 
 
-def revision_log(warehouse: Warehouse) -> Table:
-    return warehouse.table("revision_log", schema=REVISION_LOG)
+def revision_log(warehouse: Warehouse) -> Log:
+    return warehouse.log("revision_log", REVISION_LOG)
 
 
 def alerts(warehouse: Warehouse) -> Table:

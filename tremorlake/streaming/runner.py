@@ -40,12 +40,14 @@ def start_stream(
     A batch that is repeated after a failure has the same run id, by which the tables recognise it.
     The checkpoint lies in the warehouse, so starting the stream again resumes it. With ``every``
     (such as '1 minute') it runs until stopped; without, it ends once it has caught up.
+    Of the table copies that it writes, it keeps only the last few.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, but so does the stream's id.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(batch, f"{stream_id}.{batch_id}")
+        warehouse.remove_own_superseded()
 
     return (
         rows.writeStream.outputMode("update")
