@@ -118,5 +118,14 @@ ORDINARY = (
     "The bar is licensed to sell wine, and you may not use the garden without permission.",
     "Send the file by mail, with a copy in cc to the House of Commons.",
     "The GNU compiler turns source code into binary form on BSD and Linux.",
+    "The suspects were released under strict conditions.",
+    "The album was released under another name.",
+    "Heat is released under these circumstances.",
+    "Food and blankets were distributed under military escort.",
+    "Help is available under the second menu.",
+    "A pilot needs a license to fly, and a hunter has to buy one.",
+    "They applied for a marriage license in May.",
+    "Do you have a licence for that dog?",
+    "His license plate was covered in mud.",
     "It is a fact that this was as good as it can be, and that they are with us for now.",
 )
