@@ -186,7 +186,8 @@ def test_changed_reports_are_reissued_also_after_a_stop(spark, warehouse, grid):
     old, older = datetime(1999, 5, 5), datetime(1980, 1, 1)
     events = [event("moves", date_time=old), event("stays", date_time=older), event("retitled")]
     store(warehouse, FEED, *(one | {"region": "West"} for one in events))
-    revised = [feature("moves", NOON + DAY, NOON + 2 * DAY, mag=4.0), feature("retitled", NOON + DAY)]
+    revised = [feature("moves", NOON + DAY, NOON + 2 * DAY, mag=4.0)]
+    revised.append(feature("retitled", NOON + DAY))
     documents = frame(spark, "feed_documents", [document(1, *revised)])
     arguments = (warehouse, documents, frame(spark, "catalog_pages", []), grid, NOON.date())
     with stop_before_writing("changed"), pytest.raises(Stopped):

@@ -15,13 +15,15 @@ from tests.support.brute_force import km_between, largest_first, seconds_between
 from tests.support.builders import NOON, event, frame, millis, record, stored_rows, swarm
 from tests.support.comparison import assert_same_rows
 from tremorlake.operators.fading import Kernel, lay_traces
-from tremorlake.plans.inputs import read_report_events
+from tremorlake.plans.inputs import read_report_events, reportable
 from tremorlake.plans.models.depth import depth_imputation, depth_imputation_error, impute_depths
 from tremorlake.plans.models.forecast import FORECAST_START, forecast_week, region_activity_forecast
 from tremorlake.plans.models.laws import aftershock_decay_fit, fit_decay
+from tremorlake.plans.models.phases import activity_change_points, activity_phases
 from tremorlake.plans.models.revision_risk import magnitude_revision_risk, revision_risks
 from tremorlake.plans.models.triggering import attribute_events, fit_weights, trace_events
 from tremorlake.plans.models.zones import epicenter_zones, learn_zones
+from tremorlake.sources.tables import read_table
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -154,20 +156,28 @@ def test_fading_sums_equal_the_sums_over_all_earlier_events(spark, events_per_ch
     )
     expected = []
     for serial, (t, _, *place, _) in enumerate(events):
-        totals, sources = [], []
-        for side, (exponent, lifetime) in product(kernel.cell_degrees, kernel.modes):
+        totals, contenders = [], []
+        for side in kernel.cell_degrees:
             middle = [(math.floor(value / side) + 0.5) * side for value in place]
-            left = {
-                source: math.exp(exponent * size - (t - then) / lifetime)
+            near = [
+                (source, size, t - then)
                 for source, (then, _, lon, lat, size) in enumerate(events[:serial], start=1)
                 if max(abs(lon - middle[0]), abs(lat - middle[1])) < side
-            }
-            totals.append(float(sum(left.values())))
-            sources.append(max(left, key=left.get, default=0))
-        expected.append((serial + 1, sources, *totals))
+            ]
+            totals += [
+                math.fsum(math.exp(exponent * size - ago / lifetime) for _, size, ago in near)
+                for exponent, lifetime in kernel.modes
+            ]
+            contenders += [
+                source
+                for at, (source, size, _) in enumerate(near)
+                if all(later < size for _, later, _ in near[at + 1 :])
+            ]
+        expected.append((serial + 1, sorted(contenders), *totals))
 
     def listed(chunk, received):
-        sources = list(received.source * (received.best > 0))
+        found = received.contenders
+        sources = [sorted(found.serial[found.row == row]) for row in range(len(chunk))]
         return pd.DataFrame(zip(chunk["serial"], sources, *received.total.T))
 
     rows = frame(spark, "t long, id string, lon double, lat double, size double", events)
@@ -177,17 +187,29 @@ def test_fading_sums_equal_the_sums_over_all_earlier_events(spark, events_per_ch
 
 
 def simulated_catalog() -> list[dict]:
-    """Random background events, of which the strong ones have aftershocks named after them."""
+    """Random background events. Strong ones have aftershocks, which are named after them.
+
+    Every second sequence overlaps the one before, and each has a strong aftershock with its own.
+    """
     draw, events = random.Random(6), []
+
+    def add(name, time, lon, lat, mag, children):
+        events.append(event(name, date_time=time, lon=lon, lat=lat, mag=mag))
+        for child in range(children):
+            is_strong = mag > 5 and child == 0
+            delay = 3e6 if is_strong else 10 ** draw.uniform(2, 6 if mag > 5 else 5)
+            later = time + timedelta(seconds=round(delay))
+            place = draw.gauss(lon, 0.02), draw.gauss(lat, 0.02)
+            add(f"{name}/{child}", later, *place, 2 + 2.8 * is_strong, 8 * is_strong)
+
     for number in range(600):
         time = datetime(2018, 1, 1) + timedelta(seconds=draw.randrange(60_000_000))
-        lon, lat = draw.uniform(-69, -64), draw.uniform(17, 20)
+        origin = time, draw.uniform(-69, -64), draw.uniform(17, 20)
+        if number % 100 == 0:
+            beside = time + timedelta(days=2), origin[1] + 0.2, origin[2]
         is_strong = number % 50 == 0
-        events.append(event(f"{number}", date_time=time, lon=lon, lat=lat, mag=2 + 3.5 * is_strong))
-        for child in range(20 if is_strong else 0):
-            later = time + timedelta(seconds=round(10 ** draw.uniform(2, 6)))
-            place = {"lon": draw.gauss(lon, 0.02), "lat": draw.gauss(lat, 0.02)}
-            events.append(event(f"{number}/{child}", date_time=later, **place))
+        origin = beside if number % 100 == 50 else origin
+        add(f"{number}", *origin, 2 + 3.5 * is_strong, 20 * is_strong)
     return events
 
 
@@ -198,7 +220,83 @@ def test_the_triggering_model_recovers_simulated_parents(spark):
     found = attribute_events(traces, fit).toPandas()
     is_child = found.id.str.contains("/")
     assert sorted(found.id) == sorted(e["id"] for e in events)
-    assert fit.weights[0] == pytest.approx(600, rel=0.1)
+    assert fit.converged and fit.weights[0] == pytest.approx(600, rel=0.1)
     assert area_under_curve(found.background_probability, ~is_child) > 0.98
-    assert (found.parent_id == found.id.str.split("/").str[0])[is_child].mean() > 0.95
+    assert (found.parent_id == found.id.str.rpartition("/")[0])[is_child].mean() > 0.95
     assert (found.background_probability + found.parent_probability.fillna(0)).max() <= 1 + 1e-9
+    # Counting aftershocks too, the fullest quarter-degree cell would hold over 20 events.
+    assert fit.background.per_area.agg(F.max("per_area")).first()[0] / 16 * 600 < 12
+    with pytest.warns(UserWarning, match="not converged"):
+        assert not fit_weights(traces, most_steps=1).converged
+
+
+def test_parents_equal_the_fitted_model_summed_over_all_pairs(spark, data_dir):
+    minute_later = NOON + timedelta(seconds=60)
+    planted = [event("great", mag=7.5), event("distant", date_time=minute_later, lat=18.45)]
+    events = read_table(spark, data_dir, "feed_events").union(frame(spark, "feed_events", planted))
+    traces = trace_events(reportable(events))
+    fit = fit_weights(traces)
+    rows = fit.background.added_to(traces.events).toPandas().sort_values("serial")
+    found = attribute_events(traces, fit).toPandas().set_index("id")
+    assert found.parent_id["distant"] == "great"
+
+    sides = np.array(traces.kernel.cell_degrees)
+    exponents, lifetimes = np.array(traces.kernel.modes).T
+    densities = fit.weights[1:].reshape(len(sides), -1) / np.outer(4 * sides**2, lifetimes)
+    places = rows[["lon", "lat"]].to_numpy()[:, None] / sides[:, None]
+    ids, times, sizes = list(rows.id), rows.t.to_numpy(), rows["size"].to_numpy()
+    for at in range(1, len(rows), 7):
+        reached = np.isin(np.floor(places[at]) - np.floor(places[:at] - 0.5), (0, 1)).all(axis=2)
+        left = np.exp(sizes[:at, None] * exponents - (times[at] - times[:at, None]) / lifetimes)
+        adds = (reached @ densities * left).sum(axis=1)
+        rate = adds.sum() + fit.weights[0] * rows.background.iloc[at]
+        own = found.loc[ids[at]]
+        assert own.background_probability == pytest.approx(1 - adds.sum() / rate, abs=1e-6)
+        assert own.parent_probability == pytest.approx(adds.max() / rate, abs=1e-6)
+        assert adds[ids.index(own.parent_id)] == pytest.approx(adds.max(), rel=1e-9, abs=0)
+
+
+def test_zones_reach_the_sparse_parts_of_a_wide_catalog(spark):
+    dense = spark.range(24_000).selectExpr("id % 120 / 16 AS lon", "id div 120 % 100 / 16 AS lat")
+    sparse = spark.range(300).selectExpr("60D + id % 3 * 55 AS lon", "id / 1000 AS lat")
+    zoned = learn_zones(dense.union(sparse).selectExpr("'any' AS id", "*"), zones=4)
+    assert {round(row.zone_lon) for row in zoned.distinct().collect()} == {4, 60, 115, 170}
+
+
+def test_phases_cost_no_more_than_the_best_of_all_cuttings(spark):
+    draw = np.random.default_rng(3)
+    rates = {"steps": np.repeat([0.1, 6, 0, 1], 30), "steady": np.ones(120), "once": np.zeros(120)}
+    counts = {region: draw.poisson(rate) for region, rate in rates.items()}
+    counts["once"][[0, 119]] = 1, 40
+    rows = [
+        event("any", region=region, date_time=NOON + timedelta(day))
+        for region, own in counts.items()
+        for day in np.repeat(range(120), own).tolist()
+    ]
+    rows.append(event("no region", date_time=NOON - timedelta(50)))
+    phases = activity_phases(reportable(frame(spark, "feed_events", rows))).collect()
+
+    def cost(events: int, days: int) -> float:
+        return 2 * math.log(120) - (events * math.log(events / days) if events else 0)
+
+    for region, own in counts.items():
+        least = [0.0]
+        for end in range(1, 121):
+            least.append(min(least[at] + cost(own[at:end].sum(), end - at) for at in range(end)))
+        total, day = 0.0, 0
+        for phase in sorted(phase for phase in phases if phase.region == region):
+            days = (phase.last_day - phase.first_day).days + 1
+            assert phase.first_day == NOON.date() + timedelta(day)
+            assert phase.event_count == own[day : day + days].sum()
+            assert phase.max_mag == (2.0 if phase.event_count else None)
+            total, day = total + cost(phase.event_count, days), day + days
+        assert (day, total) == (120, pytest.approx(least[-1]))
+
+
+def test_phases_cover_the_stored_history(spark, data_dir):
+    events = stored_rows(data_dir, "feed_events") + stored_rows(data_dir, "catalog_events")
+    taken = pd.DataFrame(e for e in events if e["region"] is not None and (e["mag"] or 0) >= 1)
+    days = (taken.date_time.max().date() - taken.date_time.min().date()).days + 1
+    totals = activity_change_points(spark, data_dir).groupBy("region")
+    found = totals.agg(F.sum("event_count"), F.sum(F.datediff("last_day", "first_day") + 1))
+    assert_same_rows(found, [(*count, days) for count in Counter(taken.region).items()])

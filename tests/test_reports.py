@@ -167,7 +167,8 @@ def test_approximate_quantiles_are_within_their_rank_error(spark, large_data_dir
         values = sorted(row[measure] for row in groups[region] if row[measure] is not None)
         assert count == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            low, high = (values[round((share + error) * count)] for error in (-0.002, 0.002))
+            ranks = (math.ceil((share + error) * count) for error in (-0.002, 0.002))
+            low, high = (values[rank - 1] for rank in ranks)
             assert low <= estimate <= high
 
 

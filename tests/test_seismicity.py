@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 from itertools import pairwise, product
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
@@ -27,9 +28,11 @@ from tremorlake.operators.matching import mutual_matches
 from tremorlake.operators.neighbourhood import count_around
 from tremorlake.operators.proximity import near_join
 from tremorlake.plans.inputs import positioned
+from tremorlake.plans.seismicity import declustering
 from tremorlake.plans.seismicity.declustering import decluster, main_shock_declustering
 from tremorlake.plans.seismicity.duplicates import SAME_QUAKE, unify_catalogs
 from tremorlake.plans.seismicity.hotspots import find_hotspots, hotspot_areas
+from tremorlake.plans.seismicity.precedents import find_precedents
 from tremorlake.plans.seismicity.sequences import (
     CLUSTER_LINK,
     count_neighbours,
@@ -151,6 +154,34 @@ def test_declustering_a_swarm_and_a_chain_of_equal_events(spark, events_per_epis
     assert_same_rows(found, main_shocks_by_hand(events))
 
 
+def test_a_long_chain_of_ever_smaller_shocks_takes_few_passes(spark):
+    chain = [
+        event(str(n), mag=6 - n / 100, date_time=NOON + timedelta(hours=14 * n)) for n in range(200)
+    ]
+    with patch.object(declustering, "_in_blocks", wraps=declustering._in_blocks) as passes:
+        found = decluster(stored(spark, chain), events_per_episode=4)
+    assert_same_rows(found, main_shocks_by_hand(chain))
+    assert passes.call_count <= 3
+
+
+@pytest.mark.parametrize("events_per_chunk", [4096, 9])
+def test_precedents_in_a_swarm_and_in_one_crowded_second(spark, events_per_chunk):
+    crowd = [e | {"date_time": NOON + timedelta(seconds=900)} for e in swarm(60, 1, 0.3, 15)]
+    events = swarm(250, 2_000, 0.6, 14) + crowd
+    expected = []
+    for own in usable(events):
+        earlier = [
+            other
+            for other in usable(events, own["mag"])
+            if other["date_time"] < own["date_time"] and km_between(own, other) <= 25
+        ]
+        ranks = [(seconds_between(other, own), -other["mag"], other["id"]) for other in earlier]
+        gap, _, previous = min(ranks, default=(None,) * 3)
+        expected.append((own["id"], previous, gap))
+    found = find_precedents(stored(spark, events), events_per_chunk=events_per_chunk)
+    assert_same_rows(found.select("id", "previous_id", "gap_s"), expected)
+
+
 def test_declustering_the_stored_feed(spark, data_dir):
     expected = main_shocks_by_hand(stored_rows(data_dir, "feed_events"))
     assert_same_rows(main_shock_declustering(spark, data_dir), expected)

@@ -48,7 +48,8 @@ def counted(spark, *groups: tuple):
 
 def test_daily_loads_insert_replace_and_regress(spark):
     records = [revision(1, "old", 0, 0), revision(2, "new", 0, 0), revision(3, "new", 0, 2)]
-    records += [revision(4, "old", 1, 1), revision(5, "new", 1, 1), revision(6, "x", 1, 1, lat=None)]
+    records += [revision(4, "old", 1, 1), revision(5, "new", 1, 1)]
+    records.append(revision(6, "nowhere", 1, 1, lat=None))
     stored = frame(spark, "feed_events", [event("old"), event("untouched")])
     assert_same_rows(
         replay_daily_loads(frame(spark, "feed_records", records), stored),
@@ -66,12 +67,14 @@ def test_an_overlap_misses_what_is_further_behind_the_mark(spark):
 
 
 def test_a_stale_event_gets_the_first_reason_that_applies(spark, grid):
-    changes = {"a": {"lon": None, "mag": 0.0}, "b": {"mag": math.nan}, "c": {"lon": IN_GAP}, "d": {}}
+    changes = {"a": {"lon": None, "mag": 0.0}, "b": {"mag": math.nan}, "c": {"lon": IN_GAP}}
     records = [revision(1, name, 1, 1, **values) for name, values in changes.items()]
+    records.append(revision(1, "d", 1, 1))
     records += [revision(2, "e", 1, 0, mag=None), revision(3, "not stored", 1, 1, mag=None)]
     stored = frame(spark, "feed_events", map(event, "abcde"))
+    found = find_stale_events(frame(spark, "feed_records", records), stored, grid)
     assert_same_rows(
-        find_stale_events(frame(spark, "feed_records", records), stored, grid).select("id", "reason"),
+        found.select("id", "reason"),
         [("a", "outside_box"), ("b", "no_magnitude"), ("c", "no_region")],
     )
 
@@ -87,7 +90,8 @@ def test_missed_corrections_are_older_than_the_last_stored_minute(spark):
     )
     assert_same_rows(
         found.drop("id"),
-        [(times[2], "changed", ["mag", "mag_type"], 2.0, 3.0), (times[3], "missing", [], None, 2.0)],
+        [(times[2], "changed", ["mag", "mag_type"], 2.0, 3.0)]
+        + [(times[3], "missing", [], None, 2.0)],
     )
 
 
@@ -99,7 +103,8 @@ def test_only_differing_listings_of_one_time_collide(spark):
 
 
 def test_phases_share_their_days_among_all_groups(spark):
-    groups = [("A", "2019-12-24", 2.0, 2), (None, "2019-12-27", 5.0, 1), ("A", "2019-12-29", 4.0, 3)]
+    groups = [("A", "2019-12-24", 2.0, 2), (None, "2019-12-27", 5.0, 1)]
+    groups.append(("A", "2019-12-29", 4.0, 3))
     assert_same_rows(
         compare_phases(counted(spark, *groups), date(2019, 12, 28)),
         [
@@ -156,9 +161,10 @@ def test_the_frequency_law_starts_two_tenths_above_the_mode(spark):
 def test_the_conversion_is_the_least_squares_line_of_unambiguous_pairs(spark):
     pairs = [(1.0, 3.0), (2.0, 4.0), (3.0, 9.0), (4.0, 8.0), (5.0, 11.0), (1.0, 9.0)]
     feed, local = (
-        [event(str(n), date_time=NOON + n * DAY, mag=mag, mag_type="ML") for n, mag in enumerate(own)]
+        [event(str(n), date_time=NOON + n * DAY, mag=own[n], mag_type="ML") for n in range(6)]
         for own in zip(*pairs)
     )
     local.append(local[-1] | {"id": "rival"})
-    matches = match_catalogs(frame(spark, "feed_events", feed), frame(spark, "catalog_events", local))
+    feed, local = frame(spark, "feed_events", feed), frame(spark, "catalog_events", local)
+    matches = match_catalogs(feed, local)
     assert_same_rows(fit_conversions(matches), [("ml", 5, 2.0, 1.0, math.sqrt(6 / 5))])

@@ -4,6 +4,10 @@ An event leaves a *trace* in the four cells nearest to it on each of several gri
 fade exponentially, all those in a cell add up to one trace of the same kind. So the events are cut
 into chunks of equal size in time order, however they crowd in space; each chunk is summed up per
 cell; those sums are accumulated across the chunks; and each starts from what it inherits.
+
+Along with its sum, a cell hands on its *contenders*: the events that no later one in it has matched
+in size. Any other adds less to every future event than one of these does, so the greatest single
+contribution is always among them. They are few, and never more than there are distinct sizes.
 """
 
 from collections.abc import Callable
@@ -21,8 +25,7 @@ from tremorlake.storage.scratch import materialize
 
 EVENTS_PER_CHUNK = 10_000
 
-_TRACES = """
-    chunk int, cell long, t long, total array<double>, best array<double>, source array<long>"""
+_TRACES = "chunk int, cell long, serial long, t long, size double, total array<double>"
 # After this many lifetimes a trace is below the precision of a double, whatever its strength.
 _GONE = 100.0
 
@@ -41,11 +44,14 @@ class Kernel:
 
 
 class Received(NamedTuple):
-    """What events find in their own cells: one row per event, one column per grid and mode."""
+    """What events find in their own cells.
+
+    ``total`` has one row per event and one column per grid and mode. ``contenders`` has one row per
+    event (``row``), ``grid`` and contender, with its ``serial``, ``size`` and seconds ``waited``.
+    """
 
     total: np.ndarray
-    best: np.ndarray
-    source: np.ndarray
+    contenders: pd.DataFrame
 
 
 @dataclass(frozen=True)
@@ -59,11 +65,7 @@ class Traces:
     def map_chunks(
         self, function: Callable[[pd.DataFrame, Received], pd.DataFrame], schema: str
     ) -> DataFrame:
-        """Call ``function`` with each chunk's events and with what they receive.
-
-        That is the ``total`` of all earlier traces, the ``best`` single one, and its ``source``,
-        the serial number of the event that left it.
-        """
+        """Call ``function`` with each chunk's events and with what they receive."""
         kernel = self.kernel
         chunks = self.events.groupBy("chunk").cogroup(self.inherited.groupBy("chunk"))
         return chunks.applyInPandas(
@@ -91,30 +93,33 @@ def lay_traces(
 
 def _sum_up(events: pd.DataFrame, kernel: Kernel) -> pd.DataFrame:
     """What one chunk alone leaves in each cell."""
-    traces = _accumulate(_sorted(_traces_of(events, kernel), "order"), kernel)
-    is_last = np.append(np.diff(traces["cell"]) != 0, True)
-    return _to_frame(traces, is_last, events["chunk"].iloc[0])
+    traces = _accumulate(_traces_of(events, kernel), kernel)
+    last = np.flatnonzero(np.append(np.diff(traces["cell"]) != 0, True))
+    return _states(traces, last, np.full(len(last), events["chunk"].iloc[0]))
 
 
 def _hand_on(sums: pd.DataFrame, kernel: Kernel) -> pd.DataFrame:
     """For each chunk and cell that it touches, what all earlier chunks have left there."""
-    traces = _accumulate(_sorted(_from_frame(sums), "chunk"), kernel)
-    has_heir = np.flatnonzero(np.diff(traces["cell"]) == 0)
-    return _to_frame(traces, has_heir, traces["chunk"][has_heir + 1])
+    traces = _accumulate(_from_frame(sums), kernel)
+    has_heir = np.flatnonzero((np.diff(traces["cell"]) == 0) & (np.diff(traces["chunk"]) != 0))
+    return _states(traces, has_heir, traces["chunk"][has_heir + 1])
 
 
 def _receive(events: pd.DataFrame, inherited: pd.DataFrame, kernel: Kernel) -> Received:
     traces = _traces_of(events, kernel)
     if len(inherited):
-        earlier = _from_frame(inherited.assign(order=0, asker=-1))
+        earlier = _from_frame(inherited.assign(asker=-1))
         traces = {name: np.concatenate([earlier[name], own]) for name, own in traces.items()}
-    traces = _accumulate(_sorted(traces, "order"), kernel)
+    traces = _accumulate(traces, kernel)
     asking = np.flatnonzero(traces["asker"] >= 0)
     asking = asking[np.argsort(traces["asker"][asking])]
-    faded = _fading(traces, kernel)[asking]
-    total, best = (np.exp(traces[name][asking - 1] - faded) for name in ("total", "best"))
-    found = (total, best, traces["source"][asking - 1])
-    return Received(*(values.reshape(len(events), -1) for values in found))
+    total = np.exp(traces["total"][asking - 1] - _fading(traces, kernel)[asking])
+    askers, found = _contenders(traces, _previous(traces)[asking])
+    row, grid = np.divmod(askers, len(kernel.cell_degrees))
+    contenders = pd.DataFrame({name: traces[name][found] for name in ("serial", "size")}).assign(
+        row=row, grid=grid, waited=traces["t"][asking[askers]] - traces["t"][found]
+    )
+    return Received(total.reshape(len(events), -1), contenders)
 
 
 def _traces_of(events: pd.DataFrame, kernel: Kernel) -> dict[str, np.ndarray]:
@@ -124,48 +129,55 @@ def _traces_of(events: pd.DataFrame, kernel: Kernel) -> dict[str, np.ndarray]:
     degrees = np.array(kernel.cell_degrees)[grid]
     x, y = (events[axis].to_numpy()[row] / degrees for axis in ("lon", "lat"))
     column, line = np.floor(x - 0.5) + east, np.floor(y - 0.5) + north
-    serial = events["serial"].to_numpy()[row]
-    strength = np.outer(events["size"].to_numpy()[row], [mode[0] for mode in kernel.modes])
-    return {
+    own = {name: events[name].to_numpy()[row] for name in ("serial", "t", "size")}
+    return own | {
         "cell": (column.astype("int64") * 2**24 + line.astype("int64")) * grids + grid,
-        "t": events["t"].to_numpy()[row],
-        "total": strength,
-        "best": strength,
-        "source": np.broadcast_to(serial[:, None], strength.shape),
-        "order": serial,
+        "total": np.outer(own["size"], [mode[0] for mode in kernel.modes]),
         "asker": np.where((column == np.floor(x)) & (line == np.floor(y)), row * grids + grid, -1),
     }
 
 
-def _sorted(traces: dict[str, np.ndarray], by: str) -> dict[str, np.ndarray]:
-    order = np.lexsort((traces[by], traces["cell"]))
-    return {name: values[order] for name, values in traces.items()}
+def _previous(traces: dict[str, np.ndarray]) -> np.ndarray:
+    """The row before in the same cell, or -1."""
+    follows = np.append(False, np.diff(traces["cell"]) == 0)
+    return np.where(follows, np.arange(len(follows)) - 1, -1)
 
 
 def _fading(traces: dict[str, np.ndarray], kernel: Kernel) -> np.ndarray:
     """The lifetimes that have passed since the previous row; infinite for a cell's first."""
-    waited = np.where(np.diff(traces["cell"]) == 0, np.diff(traces["t"]), np.inf)
-    return np.outer(np.append(np.inf, waited), [1 / mode[1] for mode in kernel.modes])
+    waited = np.where(_previous(traces) >= 0, np.diff(traces["t"], prepend=0), np.inf)
+    return np.outer(waited, [1 / mode[1] for mode in kernel.modes])
 
 
 def _accumulate(traces: dict[str, np.ndarray], kernel: Kernel) -> dict[str, np.ndarray]:
-    """Replace each sorted row by the state of its cell just after it."""
+    """Sort by cell and time, and replace each ``total`` by that of its cell just after it."""
+    order = np.lexsort((traces["serial"], traces["cell"]))
+    traces = {name: values[order] for name, values in traces.items()}
     age = np.minimum(_fading(traces, kernel), _GONE).cumsum(axis=0)
-    score = traces["best"] + age
-    best = np.maximum.accumulate(score, axis=0)
-    holder = np.maximum.accumulate((score == best) * np.arange(len(age))[:, None], axis=0)
-    return traces | {
-        "total": np.logaddexp.accumulate(traces["total"] + age, axis=0) - age,
-        "best": best - age,
-        "source": np.take_along_axis(traces["source"], holder, axis=0),
-    }
-
-
-def _to_frame(traces: dict[str, np.ndarray], rows: np.ndarray, chunk) -> pd.DataFrame:
-    columns = {name: traces[name][rows] for name in ("cell", "t")}
-    for name in Received._fields:
-        columns[name] = pd.Series(list(traces[name][rows]), dtype=object)
-    return pd.DataFrame(columns).assign(chunk=chunk)
+    return traces | {"total": np.logaddexp.accumulate(traces["total"] + age, axis=0) - age}
+
+
+def _contenders(traces: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contenders just after some rows (-1 has none): which of these it is, and their rows."""
+    size, greater = traces["size"], _previous(traces)
+    pending = np.flatnonzero(greater >= 0)
+    while (pending := pending[size[greater[pending]] <= size[pending]]).size:
+        greater[pending] = greater[greater[pending]]
+        pending = pending[greater[pending] >= 0]
+    found = [np.stack([np.arange(len(rows)), rows])[:, rows >= 0]]
+    while found[-1].size:
+        further = np.stack([found[-1][0], greater[found[-1][1]]])
+        found.append(further[:, further[1] >= 0])
+    return tuple(np.hstack(found))
+
+
+def _states(traces: dict[str, np.ndarray], rows: np.ndarray, chunks: np.ndarray) -> pd.DataFrame:
+    """The cells just after some rows, as their contenders. The latest carries the whole total."""
+    which, found = _contenders(traces, rows)
+    totals = np.where((found == rows[which])[:, None], traces["total"][found], -np.inf)
+    columns = {name: traces[name][found] for name in ("cell", "serial", "t", "size")}
+    columns |= {"chunk": chunks[which], "total": pd.Series(list(totals), dtype=object)}
+    return pd.DataFrame(columns)
 
 
 def _from_frame(traces: pd.DataFrame) -> dict[str, np.ndarray]:

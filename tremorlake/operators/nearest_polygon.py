@@ -1,8 +1,13 @@
-"""The nearest polygon to each point, by a search that widens only for the points that need it."""
+"""The nearest polygon to each point, by descending a pyramid of boxes around the edges.
 
-from functools import reduce
+The edges are grouped into ever finer tiles. At each level a point keeps only the tiles whose box is
+no farther away than some vertex, and goes on to their children by an equi-join. So a point meets a
+few tiles per level and at last a few edges, whether it lies on the map or far from it.
+"""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.planar import distance_to_edge, ring_edges
@@ -10,62 +15,75 @@ from tremorlake.storage.scratch import materialize
 
 # Distances, in degrees, that differ by less than this count as equal.
 TOLERANCE = 1e-9
-_WIDENING = 4
+
+# A tile has this many children along each axis.
+_SPLIT = 4
+_TILE = ["_column", "_row"]
 
 
 def nearest_polygon(points: DataFrame, layer: DataFrame) -> DataFrame:
     """The ``name`` of the polygon with the nearest edge, and that ``distance``.
 
-    There is one row for each distinct finite ``lon`` and ``lat``. Of equally near polygons the
-    smallest name is taken.
+    There is one row for each distinct finite ``lon`` and ``lat``, unless the layer is empty. Of
+    equally near polygons the smallest name is taken.
     """
-    edges = layer.select("name", F.inline(ring_edges("ring")))
-    radius, diameter = edges.selectExpr(
-        "coalesce(2 * sqrt(avg(pow(x1 - x0, 2) + pow(y1 - y0, 2))), 0)",
-        "coalesce(hypot(max(x0) - min(x0), max(y0) - min(y0)), 0)",
-    ).first()
-    pending = points.select("lon", "lat").distinct()
-    settled = []
-    while True:
-        # Once the radius spans the layer, a grid would no longer rule out any edge.
-        found = materialize(_search(pending, edges, radius if radius < diameter else None))
-        settled.append(found.where("name IS NOT NULL"))
-        pending = found.where("name IS NULL").select("lon", "lat")
-        if radius >= diameter or pending.isEmpty():
-            return reduce(DataFrame.union, settled)
-        radius *= _WIDENING
-
+    edges, levels = _in_finest_tiles(layer.select("name", F.inline(ring_edges("ring"))))
+    boxes = materialize(_boxes(edges, levels))
+    of_point = Window.partitionBy("lon", "lat")
+    to_box = F.expr(
+        "hypot(greatest(0, west - lon, lon - east), greatest(0, south - lat, lat - north))"
+    )
+    to_vertex = F.expr("hypot(lon - vertex.x0, lat - vertex.y0) * (1 + 1e-12)")
+    candidates = points.select("lon", "lat").distinct().withColumns(dict.fromkeys(_TILE, F.lit(0)))
+    for level in reversed(range(levels)):
+        for axis in _TILE:
+            first_child = F.col(axis) * _SPLIT
+            children = F.sequence(first_child, first_child + _SPLIT - 1)
+            candidates = candidates.withColumn(axis, F.explode(children))
+        candidates = (
+            candidates.join(boxes.where(F.col("level") == level), _TILE)
+            .withColumn("at_most", F.min(to_vertex).over(of_point))
+            .where(to_box <= F.col("at_most") + 2 * TOLERANCE)
+            .select("lon", "lat", *_TILE)
+        )
+    return (
+        candidates.join(edges, _TILE)
+        .withColumn("distance", distance_to_edge("lon", "lat"))
+        .withColumn("least", F.min("distance").over(of_point))
+        .where(F.col("distance") <= F.col("least") + TOLERANCE)
+        .groupBy("lon", "lat")
+        .agg(
+            F.min("name").alias("name"),
+            F.expr(f"if(min(distance) < {TOLERANCE}D, 0D, min(distance)) AS distance"),
+        )
+    )
 
-def _search(points: DataFrame, edges: DataFrame, radius: float | None) -> DataFrame:
-    """Each point's nearest polygon, with a null name if there is none within ``radius``."""
 
-    def cell(coordinate: str) -> str:
-        return f"floor(({coordinate}) / {radius}D)" if radius else "0L"
+def _in_finest_tiles(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges with the tile in which they start, of about as many as there are edges."""
+    count, west, south, side = edges.selectExpr(
+        "greatest(count(*), 2)",
+        "coalesce(min(x0), 0)",
+        "coalesce(min(y0), 0)",
+        "greatest(max(x0) - min(x0), max(y0) - min(y0), 1e-9)",
+    ).first()
+    levels = math.ceil(math.log(count, _SPLIT**2))
+    size = 1.001 * side / _SPLIT**levels
+    tile = F.floor((F.col("x0") - west) / size), F.floor((F.col("y0") - south) / size)
+    return materialize(edges.withColumns(dict(zip(_TILE, tile)))), levels
 
-    def cells_near(start: str, end: str) -> str:
-        margin = f"{(radius or 0) + 2 * TOLERANCE}D"
-        low, high = f"least({start}, {end}) - {margin}", f"greatest({start}, {end}) + {margin}"
-        return f"explode(sequence({cell(low)}, {cell(high)}))"
 
-    near = edges.selectExpr("*", f"{cells_near('x0', 'x1')} AS _column").selectExpr(
-        "*", f"{cells_near('y0', 'y1')} AS _row"
-    )
-    in_radius = f"distance <= {radius}D" if radius else "true"
-    nearest = f"array_min(filter(polygons, p -> p.distance <= distance + {TOLERANCE}D).name)"
+def _boxes(edges: DataFrame, levels: int) -> DataFrame:
+    """Per level, the finest being 0, each tile's box around its whole edges and one vertex."""
+    tile = (F.expr(f"{axis} div bigint(pow({_SPLIT}, level)) AS {axis}") for axis in _TILE)
     return (
-        points.selectExpr("*", f"{cell('lon')} AS _column", f"{cell('lat')} AS _row")
-        .join(materialize(near), ["_column", "_row"], "left")
-        .groupBy("lon", "lat", "name")
-        .agg(F.min(distance_to_edge("lon", "lat")).alias("distance"))
-        .groupBy("lon", "lat")
+        edges.withColumn("level", F.explode(F.lit(list(range(levels)))))
+        .groupBy("level", *tile)
         .agg(
-            F.collect_list(F.struct("name", "distance")).alias("polygons"),
-            F.min("distance").alias("distance"),
-        )
-        .selectExpr(
-            "lon",
-            "lat",
-            f"if({in_radius}, {nearest}, NULL) AS name",
-            f"if(distance < {TOLERANCE}D, 0D, distance) AS distance",
+            F.min(F.least("x0", "x1")).alias("west"),
+            F.max(F.greatest("x0", "x1")).alias("east"),
+            F.min(F.least("y0", "y1")).alias("south"),
+            F.max(F.greatest("y0", "y1")).alias("north"),
+            F.min(F.struct("x0", "y0")).alias("vertex"),
         )
     )

@@ -24,7 +24,7 @@ class MapError(RuntimeError):
 
 
 def read_map(warehouse: Warehouse, files: DataFrame, always_multi: bool = False) -> DataFrame:
-    """The regions in KML files. What cannot be used goes to ``skipped_placemarks``, with the reason.
+    """The regions in KML files. What is unusable goes to ``skipped_placemarks``, with the reason.
 
     Where a name is drawn more than once, the latest file wins, and within it the last placemark.
     ``wkt`` holds all of a region's parts, and ``ring`` the first.

@@ -1,11 +1,14 @@
 """A self-exciting model of seismicity, in which every quake can trigger others (Ogata, 1988).
 
-The rate at an event is a background rate plus what all earlier events nearby add. What an event
-adds is a mixture of *terms*, each with a reach in space, a lifetime and a growth with magnitude.
-The weights of the terms are learned, so the decay in time and distance comes from the data. As the
-sum over earlier events needs no pairs, the cost is linear however dense a swarm is.
+The rate at an event is a background rate plus what all earlier events add. What an event adds is a
+mixture of *terms*, each with a reach in space, a lifetime and a growth with magnitude. The widest
+reach spans the whole catalog and the weights are learned, so the decay in time and distance comes
+from the data. The background is a density by year and place, estimated again from the events that
+the fit takes for background (Zhuang, Ogata and Vere-Jones, 2002). As the sum over earlier events
+needs no pairs, the cost is linear however dense a swarm is.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,98 +25,191 @@ from tremorlake.operators.execution import ship_with_tasks
 from tremorlake.operators.fading import Kernel, Received, Traces, lay_traces
 from tremorlake.plans.inputs import located, reportable
 from tremorlake.sources.tables import read_table
-from tremorlake.storage.scratch import materialize
-
-# Lifetimes from five minutes to four months, whose mixture can follow Omori's power law, and a
-# mild and a steep growth with magnitude, on cells of about 8 and 30 km.
-KERNEL = Kernel(
-    cell_degrees=(0.07, 0.28),
-    modes=tuple(product((0.8, 2.0), (300.0 * 8**step for step in range(6)))),
-)
-_UNIT_MAG = 3
+from tremorlake.storage.scratch import materialize, materialized
+
+# Lifetimes from five minutes to four months, whose mixture can follow Omori's power law, each with
+# a mild and a steep growth with magnitude.
+MODES = tuple(product((0.8, 2.0), (300.0 * 8**step for step in range(6))))
+# The finest cells are about 8 km wide. With each grid this many times coarser than the last, an
+# event that reaches another on one grid does so on all coarser ones.
+FINEST_DEGREES = 0.07
+COARSENING = 4
+UNIT_MAG = 3
+
 # No quake exceeds this magnitude; the bound keeps a corrupt value from overflowing.
 _GREATEST_MAG = 10
 _BACKGROUND_DEGREES = 0.25
-# Square degrees times seconds over which a trace of each term is spread.
-_VOLUMES = np.outer(4 * np.square(KERNEL.cell_degrees), [mode[1] for mode in KERNEL.modes]).ravel()
-_TERMS = ["background", *(f"term_{number}" for number in range(len(_VOLUMES)))]
+_PLACE = ["year", "x", "y"]
 
 ship_with_tasks(__name__)
 
 
+@dataclass(frozen=True)
+class Background:
+    """A density per second and square degree. It varies by year because the network grew."""
+
+    per_year: DataFrame
+    per_area: DataFrame
+
+    @classmethod
+    def estimate(cls, events: DataFrame, end: int) -> "Background":
+        """From events with a ``share``, their chance of being background."""
+        shares = materialize(events.groupBy(*_PLACE).agg(F.sum("share").alias("share")))
+        part = F.sum("share") / (shares.agg(F.sum("share")).first()[0] or 1)
+        year_start = epoch_seconds(F.expr("make_timestamp_ntz(year, 1, 1, 0, 0, 0)"))
+        observed = F.least(F.lit(365.25 * SECONDS_PER_DAY), end - year_start)
+        per_year = shares.groupBy("year").agg((part / observed).alias("per_second"))
+        per_area = shares.groupBy("x", "y").agg((part / _BACKGROUND_DEGREES**2).alias("per_area"))
+        return cls(materialize(per_year), materialize(per_area))
+
+    def added_to(self, events: DataFrame) -> DataFrame:
+        joined = events.join(self.per_year, "year").join(self.per_area, ["x", "y"])
+        return joined.selectExpr(*events.columns, "per_second * per_area AS background")
+
+
 @dataclass(frozen=True)
 class TriggeringFit:
-    """The weights of the rate's terms, and the mean log-likelihood that they reach.
+    """The weights of the rate's terms, the background, and the mean log-likelihood they reach.
 
     The first weight is the expected number of background events. Each other one is how many events
-    a quake of magnitude 3 triggers through a grid and mode of ``KERNEL``.
+    a quake of magnitude 3 triggers through one grid and mode.
     """
 
     weights: np.ndarray
+    background: Background
     mean_log_likelihood: float
+    converged: bool
 
 
 def trace_events(events: DataFrame) -> Traces:
     """Prepare the events for :func:`fit_weights` and :func:`attribute_events`."""
-    size = F.least("mag", F.lit(_GREATEST_MAG)) - _UNIT_MAG
-    events = located(events).select("id", "date_time", "mag", "lon", "lat")
-    sized = events.withColumns({"t": epoch_seconds(F.col("date_time")), "size": size})
-    return lay_traces(_with_background(sized), KERNEL)
-
-
-def _with_background(events: DataFrame) -> DataFrame:
-    """Add the background's density. It varies by place, and by year because the network grew."""
-    count, end = events.selectExpr("greatest(count(*), 1)", "coalesce(max(t), 0) + 1").first()
-    keyed = events.selectExpr(
-        "*",
-        "year(date_time) AS year",
-        f"floor(lon / {_BACKGROUND_DEGREES}D) AS x",
-        f"floor(lat / {_BACKGROUND_DEGREES}D) AS y",
+    events = located(events).select(
+        "id",
+        "date_time",
+        "mag",
+        "lon",
+        "lat",
+        epoch_seconds(F.col("date_time")).alias("t"),
+        (F.least("mag", F.lit(_GREATEST_MAG)) - UNIT_MAG).alias("size"),
+        F.year("date_time").alias("year"),
+        F.floor(F.col("lon") / _BACKGROUND_DEGREES).alias("x"),
+        F.floor(F.col("lat") / _BACKGROUND_DEGREES).alias("y"),
+    )
+    extent = events.selectExpr("greatest(max(lon) - min(lon), max(lat) - min(lat), 0)").first()[0]
+    degrees = [FINEST_DEGREES]
+    # A trace is sure to reach half a cell.
+    while degrees[-1] / 2 < extent:
+        degrees.append(degrees[-1] * COARSENING)
+    return lay_traces(events, Kernel(tuple(degrees), MODES))
+
+
+def fit_weights(traces: Traces, tolerance: float = 1e-3, most_steps: int = 100) -> TriggeringFit:
+    """Maximise the likelihood, by Newton steps for the weights and new estimates of the background.
+
+    It ends once a new background no longer moves the weights. Each step is one scan; if
+    ``most_steps`` do not suffice, that is warned of and the fit is not ``converged``.
+    """
+    count, end = traces.events.selectExpr("count(*)", "coalesce(max(t), 0) + 1").first()
+    background = Background.estimate(traces.events.withColumn("share", F.lit(1.0)), end)
+    integrals = _integrals(traces, end)
+    if not count:
+        return TriggeringFit(np.zeros(len(integrals)), background, np.nan, True)
+    volumes = _volumes(traces.kernel).ravel()
+    terms = materialize(
+        traces.map_chunks(
+            lambda events, received: events[_PLACE].assign(terms=list(received.total / volumes)),
+            "year int, x long, y long, terms array<double>",
+        )
     )
-    share = F.count("*") / count
-    year_start = epoch_seconds(F.expr("make_timestamp_ntz(year, 1, 1, 0, 0, 0)"))
-    observed = F.least(F.lit(365.25 * SECONDS_PER_DAY), end - year_start)
-    per_year = keyed.groupBy("year").agg((share / observed).alias("per_second"))
-    per_area = keyed.groupBy("x", "y").agg((share / _BACKGROUND_DEGREES**2).alias("per_area"))
+    weights = count * np.array([0.6, *[0.4 / len(volumes)] * len(volumes)]) / integrals
+    steps_left = most_steps
+    while True:
+        with materialized(background.added_to(terms)) as rates:
+            for step in range(steps_left):
+                log_rate, curvature = _moments(rates, weights)
+                change, gain = _newton_step(curvature, weights * integrals)
+                if gain < tolerance * count or step == steps_left - 1:
+                    break
+                weights = weights * (1 + change)
+            converged = step == 0 and steps_left < most_steps and gain < tolerance * count
+            steps_left -= step + 1
+            if converged or not steps_left:
+                break
+            schema = "year int, x long, y long, share double"
+            shares = rates.mapInArrow(partial(_background_shares, weights), schema)
+            background = Background.estimate(shares, end)
+    if not converged:
+        warnings.warn(f"the triggering model has not converged in {most_steps} steps", stacklevel=2)
+    return TriggeringFit(weights, background, (log_rate - weights @ integrals) / count, converged)
+
+
+def attribute_events(traces: Traces, fit: TriggeringFit) -> DataFrame:
+    """Each event's chance of being background, and the event most likely to have triggered it.
+
+    The parent is the earlier event that adds most to the rate, over all terms, and
+    ``parent_probability`` is its share of the rate. Both are null if nothing is left of any.
+    """
+    schema = """
+        id string, date_time timestamp_ntz, mag double, year int, x long, y long,
+        triggered double, parent long, by_parent double"""
+    attributed = traces.map_chunks(partial(_attribute, traces.kernel, fit.weights), schema)
+    names = traces.events.selectExpr("serial AS parent", "id AS parent_id")
     return (
-        keyed.join(materialize(per_year), "year")
-        .join(materialize(per_area), ["x", "y"])
-        .selectExpr(*events.columns, "per_second * per_area AS background", f"{end} - t AS watched")
+        fit.background.added_to(attributed)
+        .withColumn("spontaneous", F.col("background") * float(fit.weights[0]))
+        .join(names, "parent")
+        .selectExpr(
+            "id",
+            "date_time",
+            "mag",
+            "spontaneous / (spontaneous + triggered) AS background_probability",
+            "if(by_parent > 0, parent_id, NULL) AS parent_id",
+            "nullif(by_parent, 0) / (spontaneous + triggered) AS parent_probability",
+        )
     )
 
 
-def fit_weights(traces: Traces, tolerance: float = 1e-3, most_steps: int = 50) -> TriggeringFit:
-    """Maximise the likelihood by Newton's method; each of the few steps is one scan."""
+def _volumes(kernel: Kernel) -> np.ndarray:
+    """Square degrees times seconds over which a trace is spread, by grid and mode."""
+    return np.outer(4 * np.square(kernel.cell_degrees), [mode[1] for mode in kernel.modes])
+
+
+def _integrals(traces: Traces, end: int) -> np.ndarray:
+    """How many events each term would give until ``end`` with a weight of 1."""
     triggered = [
-        f"coalesce(sum(-exp({exponent}D * size) * expm1(-watched / {lifetime}D)), 0)"
-        for exponent, lifetime in KERNEL.modes
+        f"coalesce(sum(-exp({exponent}D * size) * expm1((t - {end}L) / {lifetime}D)), 0)"
+        for exponent, lifetime in traces.kernel.modes
     ]
-    events, *per_mode = traces.events.selectExpr("count(*)", *triggered).first()
-    if not events:
-        return TriggeringFit(np.zeros(len(_TERMS)), np.nan)
-    integrals = np.array([1.0, *per_mode * len(KERNEL.cell_degrees)])
-    schema = ", ".join(f"{name} double" for name in _TERMS)
-    terms = materialize(traces.map_chunks(_rate_terms, schema))
-    weights = events * np.array([0.6, *[0.4 / len(_VOLUMES)] * len(_VOLUMES)]) / integrals
-    for _ in range(most_steps):
-        per_batch = terms.mapInArrow(partial(_moments, weights=weights), "slot long, value double")
-        sums = per_batch.groupBy("slot").sum("value").collect()
-        log_rate, *products = (value for _, value in sorted(sums))
-        fit = TriggeringFit(weights, (log_rate - weights @ integrals) / events)
-        change, gain = _newton_step(np.reshape(products, (len(_TERMS), -1)), weights * integrals)
-        if gain < tolerance * events:
-            break
-        weights = weights * (1 + change)
-    return fit
-
-
-def _moments(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per batch, the sum of the log rates, then of the products of the terms' shares in them."""
+    per_mode = list(traces.events.selectExpr(*triggered).first())
+    return np.array([1.0, *per_mode * len(traces.kernel.cell_degrees)])
+
+
+def _weighted_terms(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    terms = batch["terms"].flatten().to_numpy().reshape(len(batch), -1)
+    return np.column_stack([batch["background"], terms]) * weights
+
+
+def _moments(rates: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The sum of the log rates, and that of the products of the terms' shares in them."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(weights) ** 2)
+        for parts in (_weighted_terms(batch, weights) for batch in batches):
+            rate = parts.sum(axis=1, keepdims=True)
+            sums += np.append(np.log(rate).sum(), (parts / rate).T @ (parts / rate))
+        yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums})
+
+    totals = rates.mapInArrow(add_up, "slot long, value double").groupBy("slot").sum("value")
+    sums = totals.toArrow().sort_by("slot")[1].to_numpy()
+    return sums[0], sums[1:].reshape(len(weights), -1)
+
+
+def _background_shares(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = np.column_stack(batch.columns) * weights
-        rate = parts.sum(axis=1, keepdims=True)
-        values = np.append(np.log(rate).sum(), np.einsum("ij,ik->jk", parts / rate, parts / rate))
-        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+        parts = _weighted_terms(batch, weights)
+        yield batch.select(_PLACE).append_column("share", pa.array(parts[:, 0] / parts.sum(axis=1)))
 
 
 def _newton_step(curvature: np.ndarray, expected: np.ndarray) -> tuple[np.ndarray, float]:
@@ -126,43 +222,21 @@ def _newton_step(curvature: np.ndarray, expected: np.ndarray) -> tuple[np.ndarra
     return change, slope @ change - change @ curvature @ change / 2
 
 
-def attribute_events(traces: Traces, fit: TriggeringFit) -> DataFrame:
-    """Each event's chance of being background, and the event most likely to have triggered it.
-
-    Each term has one earlier event that adds most to it, and ``parent_probability`` counts the
-    terms for which that is the parent. Both are null if no earlier event reaches this one.
-    """
-    schema = """
-        id string, date_time timestamp_ntz, mag double,
-        background_probability double, parent long, parent_probability double"""
-    attributed = traces.map_chunks(partial(_attribute, weights=fit.weights), schema)
-    names = traces.events.selectExpr("serial AS parent", "id AS parent_id")
-    return attributed.join(names, "parent").selectExpr(
-        "id",
-        "date_time",
-        "mag",
-        "background_probability",
-        "if(parent_probability > 0, parent_id, NULL) AS parent_id",
-        "nullif(parent_probability, 0) AS parent_probability",
-    )
-
-
-def _rate_terms(events: pd.DataFrame, received: Received) -> pd.DataFrame:
-    terms = np.column_stack([events["background"], received.total / _VOLUMES])
-    return pd.DataFrame(terms, columns=_TERMS)
-
-
-def _attribute(events: pd.DataFrame, received: Received, weights: np.ndarray) -> pd.DataFrame:
-    rate = _rate_terms(events, received).to_numpy() @ weights
-    shares = weights[1:] * received.best / _VOLUMES / rate[:, None]
-    same_source = received.source[:, :, None] == received.source[:, None, :]
-    by_source = np.einsum("ijk,ik->ij", same_source, shares)
-    likeliest = np.arange(len(events)), by_source.argmax(axis=1)
-    return events[["id", "date_time", "mag"]].assign(
-        background_probability=weights[0] * events["background"] / rate,
-        # An event without a parent looks itself up, so that no one key gathers all of those.
-        parent=np.where(by_source[likeliest] > 0, received.source[likeliest], events["serial"]),
-        parent_probability=by_source[likeliest],
+def _attribute(
+    kernel: Kernel, weights: np.ndarray, events: pd.DataFrame, received: Received
+) -> pd.DataFrame:
+    densities = weights[1:].reshape(-1, len(kernel.modes)) / _volumes(kernel)
+    with_coarser_grids = densities[::-1].cumsum(axis=0)[::-1]
+    exponents, lifetimes = np.array(kernel.modes).T
+    found = received.contenders
+    left = np.exp(np.outer(found["size"], exponents) - np.outer(found["waited"], 1 / lifetimes))
+    found = found.assign(adds=(left * with_coarser_grids[found["grid"]]).sum(axis=1))
+    best = found.sort_values(["adds", "serial"]).drop_duplicates("row", keep="last")
+    # An event without a parent looks itself up, so that no one key gathers all of those.
+    parent, by_parent = events["serial"].to_numpy(copy=True), np.zeros(len(events))
+    parent[best["row"]], by_parent[best["row"]] = best["serial"], best["adds"]
+    return events[["id", "date_time", "mag", *_PLACE]].assign(
+        triggered=received.total @ densities.ravel(), parent=parent, by_parent=by_parent
     )
 
 

@@ -1,22 +1,24 @@
 """Zones learned from the epicenters by k-means, as an alternative to hand-drawn regions.
 
-Finding good centres takes hundreds of k-means steps, and each would be a scan. So those steps run
-on a density map of bounded size. The steps over all events then start near the answer, and one or
-two are usually enough.
+Spark's k-means seeds and fits the centres on all events. A few more steps then make sure that no
+zone is left empty and that each centre is at its events' mean.
 """
 
+from functools import partial
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.operators.execution import cached, side_by_side
 from tremorlake.plans.inputs import located, reportable
 from tremorlake.sources.tables import read_table
 
 ZONE_COUNT = 28
 
-_MAP_CELLS_PER_DEGREE = 16
-_MOST_MAP_CELLS = 10_000
-_STARTS = 8
+_STARTS = 4
 _MOST_STEPS = 200
 
 
@@ -27,7 +29,7 @@ def learn_zones(events: DataFrame, zones: int = ZONE_COUNT, tolerance: float = 0
     are fewer zones only if there are fewer distinct points.
     """
     points = located(events).select("id", "lon", "lat")
-    centres = _starting_centres(points, zones)
+    centres = _starting_centres(points, zones, tolerance)
     for _ in range(_MOST_STEPS):
         assigned = assign_to_centres(points, centres)
         means, additions = _improve(assigned, zones)
@@ -72,43 +74,16 @@ def _has_settled(centres: np.ndarray, means: np.ndarray, tolerance: float) -> bo
     return centres.shape == means.shape and np.hypot(*(centres - means).T).max() <= tolerance
 
 
-def _starting_centres(points: DataFrame, zones: int) -> np.ndarray:
-    """The best of several k-means++ runs (Arthur and Vassilvitskii, 2007) on the density map."""
-    cell = [F.floor(F.col(axis) * _MAP_CELLS_PER_DEGREE) for axis in ("lon", "lat")]
-    cells = (
-        points.groupBy(cell[0].alias("x"), cell[1].alias("y"))
-        .agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count("*").alias("events"))
-        .orderBy(F.desc("events"), "x", "y")
-        .take(_MOST_MAP_CELLS)
-    )
-    if not cells:
+def _starting_centres(points: DataFrame, zones: int, tolerance: float) -> np.ndarray:
+    """The best of several fits seeded by k-means|| (Bahmani and others, 2012)."""
+    if zones == 1 or points.isEmpty():
         return np.zeros((1, 2))
-    places = np.array([(row.lon, row.lat) for row in cells])
-    weights = np.array([row.events for row in cells], dtype=float)
-    random = np.random.default_rng(0)
-    zones = min(zones, len(cells))
-    runs = [_weighted_k_means(places, weights, zones, random) for _ in range(_STARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _weighted_k_means(
-    places: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    centres, nearest = np.empty((zones, 2)), np.full(len(places), np.inf)
-    for zone in range(zones):
-        odds = weights * nearest if zone else weights
-        centres[zone] = random.choice(places, p=odds / odds.sum())
-        nearest = np.minimum(nearest, ((places - centres[zone]) ** 2).sum(axis=1))
-    members = None
-    for _ in range(_MOST_STEPS):
-        squares = (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-        if np.array_equal(members, members := squares.argmin(axis=1)):
-            break
-        mass = np.bincount(members, weights, zones)
-        for axis in range(2):
-            moment = np.bincount(members, weights * places[:, axis], zones)
-            np.divide(moment, mass, out=centres[:, axis], where=mass > 0)
-    return float(weights @ squares.min(axis=1)), centres
+    k_means = KMeans(k=zones, maxIter=_MOST_STEPS, tol=2 * tolerance)
+    features = array_to_vector(F.array("lon", "lat")).alias("features")
+    with cached(points.select(features)) as places:
+        fits = (partial(k_means.fit, places, {k_means.seed: seed}) for seed in range(_STARTS))
+        models = side_by_side(points.sparkSession, *fits)
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
 def epicenter_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def reissue_reports(warehouse: Warehouse, run_id: str, reports: str = REPORTS) -
         table.replace_once(kept.unionByName(rows.join(changed, PERIOD, "left_semi")), run_id)
 
     years = changed.selectExpr("int(left(period_name, 4)) AS changed_year")
-    _write_tables(events.join(years, F.expr("year(date_time) = changed_year"), "left_semi"), restate)
+    in_those_years = events.join(years, F.expr("year(date_time) = changed_year"), "left_semi")
+    _write_tables(in_those_years, restate)
     basis.replace_once(events.select(*_INPUT), run_id)
     headlines = warehouse.table(f"{reports}/headlines").read().select(*PERIOD, *_HEADLINES)
     return changed.join(headlines, PERIOD, "left").fillna({"event_count": 0})

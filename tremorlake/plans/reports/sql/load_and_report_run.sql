@@ -1,11 +1,11 @@
 -- reads results of: feed_delta_load, catalog_delta_load
 WITH events AS (
-    SELECT *, strftime(date_time, form) AS period_name, date_time::DATE AS day
+    SELECT *, left(date_time::VARCHAR, letters) AS period_name, date_time::DATE AS day
     FROM (SELECT 'feed' AS catalog_name, -1 AS side, * FROM feed_events
           UNION ALL BY NAME SELECT 'local' AS catalog_name, -1 AS side, * FROM catalog_events
           UNION ALL BY NAME SELECT 'feed' AS catalog_name, 1 AS side, * FROM feed_delta_load
           UNION ALL BY NAME SELECT 'local' AS catalog_name, 1 AS side, * FROM catalog_delta_load),
-         (VALUES ('m', '%Y-%m'), ('y', '%Y')) AS kinds(report_type, form)
+         (VALUES ('m', 7), ('y', 4)) AS kinds(report_type, letters)
     WHERE isfinite(mag) AND mag >= 1
 ), changed AS (
     SELECT report_type, period_name, sum(earlier)::BIGINT AS count_before,

@@ -1,10 +1,10 @@
 -- uses: report_events, region_centroids
 WITH ranked AS (
-    SELECT report_type, strftime(date_time, form) AS period_name, region, count(*) AS event_count,
+    SELECT report_type, left(date_time::VARCHAR, letters) AS period_name, region, count(*) AS event_count,
            min(mag) AS min_mag, max(mag) AS max_mag, avg(mag) AS mean_mag,
            row_number() OVER (PARTITION BY period_name ORDER BY count(*) DESC, region)::INTEGER
                AS activity_rank
-    FROM report_events, (VALUES ('m', '%Y-%m'), ('y', '%Y')) AS kinds(report_type, form)
+    FROM report_events, (VALUES ('m', 7), ('y', 4)) AS kinds(report_type, letters)
     WHERE region IS NOT NULL
     GROUP BY report_type, period_name, region
 ), maps AS (

@@ -5,8 +5,10 @@ rule is sequential, but it can be applied exactly in two parallel ways:
 
 * A pause longer than the reach cuts the history into *episodes* that cannot affect each other.
   Each small one is worked through by a task.
-* In an episode too large for that, every event that outranks all its neighbours is a main shock.
-  Removing those with their neighbours thins the episode until it is small or falls apart.
+* An episode too large for that is cut into blocks of time and space. A task works through the
+  largest few events of each small cell of its block, and settles all that do not depend on what it
+  cannot see. Removing the main shocks with their neighbours thins the episode until it is small or
+  falls apart. A chain of ever smaller shocks takes one pass per block that it crosses.
 """
 
 from functools import reduce
@@ -20,6 +22,7 @@ from tremorlake.functions.sphere import AXES, SPACE_AXES, Reach
 from tremorlake.functions.time import SECONDS_PER_DAY
 from tremorlake.operators.execution import ship_with_tasks
 from tremorlake.operators.proximity import near_join
+from tremorlake.operators.ranking import top_per_group
 from tremorlake.plans.inputs import positioned, reportable
 from tremorlake.sources.tables import read_table
 from tremorlake.storage.scratch import materialize
@@ -29,6 +32,9 @@ DECLUSTER_MIN_MAG = 3.0
 EVENTS_PER_EPISODE = 50_000
 
 _COLUMNS = ("id", "mag", *AXES)
+# The width of a block along each axis, in reaches.
+_BLOCK_REACHES = {"t": 64, "x": 8, "y": 8, "z": 8}
+_SEEN_PER_CELL = 4
 
 ship_with_tasks(__name__)
 
@@ -39,17 +45,22 @@ def decluster(
     """Tell for each event whether it is a main shock, and else which one it belongs to."""
     events = positioned(events).select(*_COLUMNS)
     seconds, chord = reach.seconds, reach.chord
+
+    def swept(rows: DataFrame) -> DataFrame:
+        tasks = rows.groupBy("task")
+        return tasks.applyInPandas(lambda seen: _sweep(seen, seconds, chord), events.schema)
+
     undecided, found = events, []
     while True:
         slotted = undecided.withColumn("slot", F.floor(F.col("t") / max(seconds, 1)))
         episodes = materialize(_episodes(slotted, events_per_episode))
-        small = slotted.join(episodes.where("task IS NOT NULL"), "slot").groupBy("task")
-        found.append(small.applyInPandas(lambda rows: _sweep(rows, seconds, chord), events.schema))
+        small = slotted.join(episodes.where("task IS NOT NULL"), "slot")
+        found.append(swept(small.selectExpr("*", "true AS is_inner", "false AS hides_more")))
         too_large = episodes.where("task IS NULL")
         if too_large.isEmpty():
             break
         crowded = slotted.join(too_large, "slot", "left_semi").drop("slot")
-        found.append(materialize(_unrivalled(crowded, reach)))
+        found.append(materialize(swept(_in_blocks(crowded, reach))))
         undecided = materialize(near_join(crowded, found[-1], reach, "left_anti").select(*_COLUMNS))
     # Main shocks keep their distance from each other, so an event is near a few at most.
     return (
@@ -82,35 +93,57 @@ def _episodes(events: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _in_blocks(events: DataFrame, reach: Reach) -> DataFrame:
+    """The first events of each small cell, in every block that they lie in or could bear on.
+
+    A block has a fixed number of cells, so its task is bounded however dense the events are.
+    """
+    order = [F.expr(_precedence())]
+    celled = events.withColumn("cell", reach.cell())
+    seen = top_per_group(celled, "cell", order, _SEEN_PER_CELL, "place")
+    own_block = []
+    for axis, reaches in _BLOCK_REACHES.items():
+        width, margin = reaches * reach.along(axis) or 1, 2 * reach.along(axis)
+        first, last = (F.floor((F.col(axis) + shift) / width) for shift in (-margin, margin))
+        seen = seen.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
+        own_block.append(F.floor(F.col(axis) / width))
+    task = F.array(*(f"block_{axis}" for axis in _BLOCK_REACHES))
+    return seen.select(
+        *_COLUMNS,
+        task.alias("task"),
+        (task == F.array(*own_block)).alias("is_inner"),
+        (F.col("place") == _SEEN_PER_CELL).alias("hides_more"),
+    )
+
+
 def _sweep(events: pd.DataFrame, seconds: int, chord: float) -> pd.DataFrame:
-    """The main shocks of a few whole episodes."""
+    """The events that are certainly main shocks, judging by those that a task sees.
+
+    Only an event that ``is_inner`` has all its neighbours' cells in view. One that ``hides_more``
+    stands for the smaller events of its cell, any of which could be a main shock.
+    """
     events = events.sort_values(["t", "id"], ignore_index=True)
     times, places = events["t"].to_numpy(), events[list(SPACE_AXES)].to_numpy()
-    starts = np.searchsorted(times, times - seconds, "left")
-    ends = np.searchsorted(times, times + seconds, "right")
+    doubtful, hides_more = ~events["is_inner"].to_numpy(), events["hides_more"].to_numpy()
     claimed = np.zeros(len(events), dtype=bool)
+
+    def mark(flags: np.ndarray, index: int, reaches: int = 1) -> None:
+        limits = times[index] - reaches * seconds, times[index] + reaches * seconds + 1
+        around = slice(*np.searchsorted(times, limits))
+        squares = ((places[around] - places[index]) ** 2).sum(axis=1)
+        flags[around] |= squares <= (reaches * chord) ** 2
+
     main_shocks = []
     for index in np.argsort(-events["mag"].to_numpy(), kind="stable"):
         if not claimed[index]:
-            main_shocks.append(index)
-            around = slice(starts[index], ends[index])
-            claimed[around] |= ((places[around] - places[index]) ** 2).sum(axis=1) <= chord**2
+            if not doubtful[index]:
+                main_shocks.append(index)
+            mark(doubtful if doubtful[index] else claimed, index)
+        if hides_more[index]:
+            mark(doubtful, index, reaches=2)
     return events.loc[main_shocks, list(_COLUMNS)]
 
 
-def _unrivalled(events: DataFrame, reach: Reach) -> DataFrame:
-    """The events that outrank all their neighbours. Only the first of a small cell can."""
-    first = F.min_by(F.struct(*_COLUMNS), F.expr(_precedence())).alias("leader")
-    leaders = materialize(events.groupBy(reach.cell()).agg(first).select("leader.*"))
-    outranked = (
-        near_join(events, leaders, reach, bucket_reaches=2)
-        .where(f"{_precedence('a.')} < {_precedence('b.')}")
-        .select("b.id")
-        .distinct()
-    )
-    return leaders.join(outranked, "id", "left_anti")
-
-
 def main_shock_declustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main shocks among the stored feed events of magnitude 3 or more."""
     return decluster(reportable(read_table(spark, data_dir, "feed_events"), DECLUSTER_MIN_MAG))
