@@ -8,7 +8,6 @@ every text is tokenised once, and nothing is shuffled.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.tasks import map_rows
-from tremorlake.llm.tokens import ID_BYTES, default_tokenizer_path, id_bytes, text_encoder
+from tremorlake.llm.tokens import ID_BYTES, default_tokenizer_path, id_bytes, shared_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -127,12 +126,11 @@ def pack_documents(
 
     Every row is packed, repeated or not and with or without an id; other columns are ignored. A
     partition is taken in the order of its ids, so a task that is run again packs it the same way.
-    The tokenizer's file is read where the job is started and travels with the tasks.
     """
-    description = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    own_encoder = shared_encoder(documents.sparkSession, tokenizer_path or default_tokenizer_path())
 
     def windows(rows: Iterator[tuple]) -> Iterator[Window]:
-        encode, packer = text_encoder(description), LevelPacker(sequence_tokens)
+        encode, packer = own_encoder(), LevelPacker(sequence_tokens)
         for doc_id, text in rows:
             ids = encode(text or "") + id_bytes([end_id])
             whole = Piece(doc_id, 0, len(ids) // ID_BYTES, ids)

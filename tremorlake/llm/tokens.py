@@ -3,16 +3,21 @@
 import os
 import struct
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 64
+# About 170 MB per worker.
+_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_BYTES = 32
 _PROBE = "It's one,  two.\n\nThree\t(4.5) fünf, <|endoftext|> six... e.g. 7, "
 
+Encoder = Callable[[str], bytes]
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -22,7 +27,23 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(description: str) -> Callable[[str], bytes]:
+def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+    """A function that gives a task the :func:`text_encoder` of its worker process.
+
+    The file is read here and broadcast, so executors need not have it. A worker keeps a broadcast
+    from one task to the next, and with it the words that its encoder has met.
+    """
+    shared = spark.sparkContext.broadcast({"file": Path(tokenizer_path).read_text("utf-8")})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = text_encoder(shared.value["file"])
+        return shared.value["encoder"]
+
+    return own_encoder
+
+
+def text_encoder(description: str) -> Encoder:
     """The function that gives a text's ids, for the JSON description of a tokenizer.
 
     A tokenizer that drops white space and sets punctuation apart gives a word the same ids
@@ -35,15 +56,20 @@ def text_encoder(description: str) -> Callable[[str], bytes]:
     def encode(text: str) -> bytes:
         return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    by_word = _WordMemory(encode).encode
-    return by_word if by_word(_PROBE) == encode(_PROBE) else encode
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = _PROBE + " ".join([*added, *map(str.capitalize, added)])
+    for ignores_case in (True, False):
+        by_word = _WordMemory(encode, ignores_case).encode
+        if by_word(probe) == encode(probe):
+            return by_word
+    return encode
 
 
 class _WordMemory(dict):
-    """The ids of the words met so far. It starts afresh when it is full."""
+    """The ids of the words met so far. When full it has the common ones, and takes no more."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]) -> None:
-        self._encode_word = encode_word
+    def __init__(self, encode_word: Encoder, ignores_case: bool) -> None:
+        self._encode_word, self._ignores_case = encode_word, ignores_case
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.encode().split()))
@@ -51,10 +77,10 @@ class _WordMemory(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1] in b".," and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif self._ignores_case and word[:1].isupper():
+            ids = self[word[:1].lower() + word[1:]]
         else:
             ids = self._encode_word(word.decode())
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_BYTES:
+        if len(word) <= _REMEMBERED_BYTES and len(self) < _REMEMBERED_WORDS:
             self[word] = ids
         return ids
