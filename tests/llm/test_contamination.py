@@ -74,7 +74,8 @@ def test_an_item_in_most_documents_is_still_found(spark):
 
 def test_odd_rows_on_both_sides(spark):
     leaks = [(None, ITEMS[0][1]), (1, f"{prose(70_000, 1)} {ITEMS[1][1]}"), *[(2, ITEMS[2][1])] * 2]
-    items = [ITEMS[0], (None, ITEMS[1][1]), ITEMS[2], (7, None), (8, ""), (9, "the of"), (10, "?!")]
+    items = [ITEMS[0], (None, ITEMS[1][1]), ITEMS[2], ITEMS[2]]
+    items += [(7, None), (8, ""), (9, "the of"), (10, "?!")]
     documents, benchmark = documents_of(spark, odd_rows() + leaks), benchmark_of(spark, items)
     assert_same_rows(
         find_contamination(documents, benchmark).select("doc_id", "item_id", "start_word"),

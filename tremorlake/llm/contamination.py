@@ -8,7 +8,6 @@ does, so an item that leaked into a third of the documents keeps its seeds. The
 the tasks in blocks of a bounded size, and the corpus is scanned for each block but never shuffled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -32,6 +31,8 @@ from tremorlake.storage.scratch import materialize
 
 BLOCK_BYTES = 16_000_000
 
+# Items are hashed to this many slots, whose measured sizes are then added up to blocks.
+_SLOTS = 2**16
 _CELLS_AT_ONCE = 500_000
 _FIELDS = ("item_id", "score", "item_words", "start_word", "end_word")
 _MATCHES = f"array<struct<{', '.join(f'{name}: bigint' for name in _FIELDS)}>>"
@@ -71,8 +72,8 @@ def find_contamination(
 
     ``score`` is that of the best alignment, the earliest of equals, and ``similarity`` its share
     of an exact copy's. It covers the document's words from ``start_word`` up to ``end_word``.
-    Null and empty texts match nothing, null ids are passed on, and a repeated row on either side
-    gives repeated rows. Other columns are ignored.
+    Null and empty texts match nothing, and null ids are passed on. A repeated document gives
+    repeated rows, and a repeated item counts once. Other columns are ignored.
     """
     found = (
         documents.select("doc_id", F.inline(matches))
@@ -102,11 +103,13 @@ def _matches_per_block(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria, block_bytes: int
 ) -> Iterator[Column]:
     """For each block of the benchmark, the column of its matches in ``text``."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+    items = benchmark.selectExpr("bigint(item_id)", "text").where("text IS NOT NULL").distinct()
+    slot = F.pmod(F.xxhash64("item_id", "text"), F.lit(_SLOTS))
+    filled = items.groupBy(slot).agg(F.sum(F.octet_length("text") + 8)).toArrow()
+    sizes = np.zeros(_SLOTS, np.int64)
+    sizes[filled[0].to_numpy()] = filled[1].to_numpy()
+    for slots in portions(sizes[: np.flatnonzero(sizes).max(initial=0) + 1], block_bytes):
+        block = items.where(slot.between(slots.start, slots.stop - 1))
         index = _SeedIndex(block.toArrow(), criteria)
         index.choose_seeds(_word_chances(documents, index.vocabulary))
         yield map_texts("text", index.matches, _MATCHES)
