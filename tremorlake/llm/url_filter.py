@@ -94,18 +94,20 @@ def judge_pages(
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct addresses with ``host``, ``path``, and the ``rule`` and ``action`` that win.
 
-    Rules are found by an equi-join on the endings of the host, so there may be millions of them.
+    Each ending of a host looks up the lengths of its rules' paths, and then the rules themselves by
+    an equi-join. So there may be millions of rules, also for one host.
     """
-    rules = materialize(
-        rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-            "action", F.lower("host").alias("ending"), F.col("path").alias("prefix")
-        )
-    )
+    usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
+    rules = materialize(usable.selectExpr("action", "lower(host) ending", "path prefix").distinct())
     most_labels = rules.agg(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
     endings = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
     parsed = addresses.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    fitting = parsed.withColumn("own_ending", F.explode(F.array_distinct(endings))).join(
-        rules, F.expr("own_ending = ending AND startswith(path, prefix)"), "left"
+    lengths = rules.groupBy("ending").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    fitting = (
+        parsed.withColumn("ending", F.explode(F.array_distinct(endings)))
+        .join(materialize(lengths), "ending", "left")
+        .withColumn("prefix", F.explode_outer(F.transform("lengths", lambda n: F.left("path", n))))
+        .join(rules, ["ending", "prefix"], "left")
     )
     rule = F.concat("ending", "prefix")
     ranked = F.struct((-F.length(rule)).alias("brevity"), "action", rule.alias("rule"))
