@@ -16,6 +16,8 @@ from tremorlake.llm.tasks import map_texts
 
 SIGNATURE_SIZE = 128
 
+_HASH = np.dtype(">u4")
+
 
 def parse_phrases(text: str) -> set[str]:
     """The LZ78 dictionary: from left to right, each time the shortest phrase not yet in it."""
@@ -29,20 +31,20 @@ def parse_phrases(text: str) -> set[str]:
 
 
 def phrase_signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` least 32-bit hashes of a whole text's phrases, ascending, as ``array<int>``.
+    """The ``size`` least 32-bit hashes of a whole text's phrases, ascending, as big-endian bytes.
 
     A text with fewer phrases keeps them all, and a null or empty one has an empty signature.
     """
 
-    def signature(text: str) -> np.ndarray:
+    def signature(text: str) -> bytes:
         phrases = parse_phrases(text)
         hashes = np.fromiter(map(xxh32_intdigest, phrases), np.uint32, len(phrases))
-        return np.sort(hashes.view(np.int32))[:size]
+        return np.sort(hashes)[:size].astype(_HASH).tobytes()
 
     def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array(map(signature, texts.to_pylist()), pa.binary())
 
-    return map_texts(text, signatures, "array<int>")
+    return map_texts(text, signatures, "binary")
 
 
 def signature_similarity(
@@ -51,19 +53,20 @@ def signature_similarity(
     """The estimated share of two texts' phrases that both have, from 0 to 1.
 
     The least hashes of the union are a random sample of it, and the share is counted there. It is
-    exact when the texts have at most ``size`` phrases together. Two empty signatures give 1, and a
-    null one gives null.
+    exact when the texts have at most ``size`` phrases together. A null signature is an empty one,
+    and two of those give 1.
     """
-    sample = F.slice(F.sort_array(F.array_union(first, second)), 1, size)
-    shared = F.size(F.array_intersect(F.array_intersect(first, second), sample))
-    both_empty = F.size(first) + F.size(second) == 0
-    return F.when(both_empty, 1.0).otherwise(shared / F.size(sample))
 
+    def similarity(one: bytes, other: bytes) -> float:
+        _, owners = np.unique(np.frombuffer(one + other, _HASH).astype("u4"), return_counts=True)
+        sample = owners[:size]
+        return np.count_nonzero(sample > 1) / sample.size if sample.size else 1.0
+
+    def similarities(ones: pa.Array, others: pa.Array) -> pa.Array:
+        both = (signatures.fill_null(b"").to_pylist() for signatures in (ones, others))
+        return pa.array(map(similarity, *both), pa.float64())
 
-def signature_text(signature: Column | str) -> Column:
-    """A signature as text, eight lower-case hex digits per hash."""
-    digits = F.transform(signature, lambda value: F.right(F.lpad(F.hex(value), 16, "0"), F.lit(8)))
-    return F.lower(F.array_join(digits, ""))
+    return F.arrow_udf(similarities, "double")(first, second)
 
 
 def fingerprint_documents(documents: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
