@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tremorlake.llm.packing import LevelPacker, Piece, pack_documents
 from tremorlake.llm.queries import packed_pieces
 from tremorlake.llm.tokens import default_tokenizer_path, id_bytes, text_encoder
 
-FRAGMENTS = [*"aZé.,' \n\t\x0b\x1c\u00a0\u0301Σ7<|>", "'s", "The"]
+FRAGMENTS = [*"aZé.,' \n\t\x0b\x1c\u00a0\u0301Σ7<|>^", "'s", "The"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
@@ -32,9 +33,10 @@ def test_remembering_words_never_changes_the_ids(file):
     encode, tokenizer = text_encoder(description), Tokenizer.from_str(description)
 
     @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-    @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
-    def same_ids(text):
-        assert encode(text) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1))
+    def same_ids(texts):
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert encode(pa.array(texts)).to_pylist() == [id_bytes(one.ids) for one in whole]
 
     same_ids()
 

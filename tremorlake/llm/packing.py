@@ -11,10 +11,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.tasks import map_rows
+from tremorlake.llm.tasks import map_rows, text_portions
 from tremorlake.llm.tokens import ID_BYTES, default_tokenizer_path, id_bytes, shared_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -23,6 +24,7 @@ PAD_ID = 0
 MAX_PADDING = 0.005
 MAX_OPEN_WINDOWS = 4096
 
+_PORTION_BYTES = 5_000_000
 _SEQUENCES = """n_tokens bigint, token_ids binary, pieces array<struct<
     doc_id: {}, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"""
 
@@ -129,10 +131,17 @@ def pack_documents(
     """
     own_encoder = shared_encoder(documents.sparkSession, tokenizer_path or default_tokenizer_path())
 
+    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = own_encoder()
+        for batch in batches:
+            for portion in text_portions(batch["text"], _PORTION_BYTES):
+                ids = encode(batch["text"][portion].fill_null(""))
+                yield pa.record_batch({"doc_id": batch["doc_id"][portion], "ids": ids})
+
     def windows(rows: Iterator[tuple]) -> Iterator[Window]:
-        encode, packer = own_encoder(), LevelPacker(sequence_tokens)
-        for doc_id, text in rows:
-            ids = encode(text or "") + id_bytes([end_id])
+        packer = LevelPacker(sequence_tokens)
+        for doc_id, text_ids in rows:
+            ids = text_ids + id_bytes([end_id])
             whole = Piece(doc_id, 0, len(ids) // ID_BYTES, ids)
             for start in range(0, whole.length, sequence_tokens):
                 if window := packer.place(whole.part(start, start + sequence_tokens)):
@@ -152,7 +161,7 @@ def pack_documents(
 
     ordered = documents.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     schema = _SEQUENCES.format(ordered.schema["doc_id"].dataType.simpleString())
-    packed = map_rows(ordered, sequences, schema)
+    packed = map_rows(ordered, sequences, schema, prepare=tokenised)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

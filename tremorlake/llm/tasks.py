@@ -37,9 +37,15 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind
 
 
 def map_rows(
-    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
-    """Stream each partition, in its order, through a generator that takes and yields tuples."""
+    """Stream each partition, in its order, through a generator that takes and yields tuples.
+
+    ``prepare`` sees the batches first, for work that is quicker on whole columns.
+    """
     spark_schema = StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(spark_schema))
 
@@ -50,7 +56,7 @@ def map_rows(
                 yield from zip(*(column.to_pylist() for column in portion.columns))
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(tuples(batches)))
+        results = iter(function(tuples(prepare(batches))))
         while portion := list(islice(results, PORTION_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(portion, row_type))
 

@@ -3,20 +3,25 @@
 import os
 import struct
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tremorlake.llm.tasks import lists_by_owner, split_words
+
 ID_BYTES = 4
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# About 170 MB per worker.
-_REMEMBERED_WORDS = 1_200_000
-_REMEMBERED_BYTES = 32
+_REMEMBERED_BYTES = 64_000_000
+_WORDS_PER_CALL = 64
+_SEPARATOR = " ^ "
 _PROBE = "It's one,  two.\n\nThree\t(4.5) fünf, <|endoftext|> six... e.g. 7, "
 
-Encoder = Callable[[str], bytes]
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def default_tokenizer_path() -> str:
@@ -44,7 +49,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Enc
 
 
 def text_encoder(description: str) -> Encoder:
-    """The function that gives a text's ids, for the JSON description of a tokenizer.
+    """The function that gives each text's ids, for the JSON description of a tokenizer.
 
     A tokenizer that drops white space and sets punctuation apart gives a word the same ids
     wherever it stands. Such a one is asked once per distinct word, which is several times faster.
@@ -53,34 +58,63 @@ def text_encoder(description: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> bytes:
-        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array((id_bytes(_ids(tokenizer, text)) for text in texts.to_pylist()), "binary")
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = _PROBE + " ".join([*added, *map(str.capitalize, added)])
+    probe = pa.array([_PROBE, *added, *map(str.upper, added)])
     for ignores_case in (True, False):
-        by_word = _WordMemory(encode, ignores_case).encode
+        by_word = _WordMemory(tokenizer, ignores_case).encode
         if by_word(probe) == encode(probe):
             return by_word
     return encode
 
 
-class _WordMemory(dict):
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _WordMemory:
     """The ids of the words met so far. When full it has the common ones, and takes no more."""
 
-    def __init__(self, encode_word: Encoder, ignores_case: bool) -> None:
-        self._encode_word, self._ignores_case = encode_word, ignores_case
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif self._ignores_case and word[:1].isupper():
-            ids = self[word[:1].lower() + word[1:]]
-        else:
-            ids = self._encode_word(word.decode())
-        if len(word) <= _REMEMBERED_BYTES and len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+    def __init__(self, tokenizer: Tokenizer, ignores_case: bool) -> None:
+        self._tokenizer, self._ignores_case = tokenizer, ignores_case
+        self._separator_ids = _ids(tokenizer, _SEPARATOR)
+        self._known = pa.table({"word": [""], "ids": [b""]})
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words, owners = split_words(texts.cast("string"))
+        ids = self._of_spellings(words.dictionary).take(words.indices)
+        return pc.binary_join(lists_by_owner(ids, owners, len(texts)), b"")
+
+    def _of_spellings(self, words: pa.Array) -> pa.Array:
+        """A capital, or a final full stop or comma, does not make a word a new one."""
+        last = pc.utf8_slice_codeunits(words, -1)
+        before_last = pc.utf8_slice_codeunits(words, -2, -1)
+        has_mark = pc.and_(pc.is_in(last, pa.array(".,")), pc.ascii_is_alpha(before_last))
+        stems = pc.if_else(has_mark, pc.ascii_rtrim(words, ".,"), words)
+        if self._ignores_case:
+            stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
+        parts = pa.concat_arrays([stems, pc.if_else(has_mark, last, "")]).dictionary_encode()
+        ids = self._looked_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        listed, firsts = unknown.to_numpy(False), range(0, len(unknown), _WORDS_PER_CALL)
+        ids = (self._encoded(listed[first : first + _WORDS_PER_CALL]) for first in firsts)
+        new = pa.table({"word": unknown, "ids": pa.array(chain.from_iterable(ids), "binary")})
+        if len(new) and self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _encoded(self, words: Sequence[str]) -> list[bytes]:
+        """All in one call, cut at the separator's id, unless some word has that id too."""
+        ids = _ids(self._tokenizer, _SEPARATOR.join(["", *words, ""]))
+        cuts = [ID_BYTES * at for at, one in enumerate(ids) if one in self._separator_ids]
+        if len(cuts) != len(words) + 1:
+            return [id_bytes(_ids(self._tokenizer, word)) for word in words]
+        joined = id_bytes(ids)
+        return [joined[start + ID_BYTES : end] for start, end in pairwise(cuts)]
