@@ -7,9 +7,9 @@ the forms that the patterns miss, and look-alikes that must be left alone are pl
 import re
 from collections.abc import Callable, Sequence
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, digits
 
-from tremorlake.llm.pii.patterns import Span, digits_of, luhn_sum
+from tremorlake.llm.pii.patterns import KEY_FORMS, Span, digits_of, luhn_sum
 from tremorlake.llm.pii.tagger import TRAINING_CHARS, Example
 
 _HEX = digits + "abcdef"
@@ -45,12 +45,6 @@ _HARMLESS_FORMS = (
     "mp#",
     "x = ##",
 )
-# How public services begin their keys, the characters that follow, and how many.
-_KEY_FORMS = (
-    ("AKIA", ascii_uppercase + digits, 16),
-    ("ghp_", ascii_letters + digits, 36),
-    ("sk-", ascii_letters + digits, 32),
-)
 _SECRET_NAMES = ("token", "password", "secret", "api_key", "key", "passwd", "API_KEY", "auth")
 _ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ("='", "'"), ('": "', '"'))
 _PLAIN_PROSE = (
@@ -123,7 +117,7 @@ def _phone(rng: Random, _: Word) -> Planted:
 
 
 def _secret(rng: Random, _: Word) -> Planted:
-    prefix, alphabet, size = rng.choice(_KEY_FORMS)
+    prefix, alphabet, size = rng.choice(KEY_FORMS)
     if rng.random() < 0.4:
         return "", prefix + _drawn(rng, alphabet, size), ""
     alphabet = rng.choice((_HEX, _HEX, ascii_lowercase + digits, ascii_letters + digits))

@@ -2,9 +2,16 @@
 
 import ipaddress
 import re
+import string
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "secret")
+# How some public services begin their keys, the characters that follow, and how many.
+KEY_FORMS = (
+    ("AKIA", string.ascii_uppercase + string.digits, 16),
+    ("ghp_", string.ascii_letters + string.digits, 36),
+    ("sk-", string.ascii_letters + string.digits, 32),
+)
 
 
 class Span(NamedTuple):
@@ -43,6 +50,13 @@ def _is_phone(value: str) -> bool:
     return 9 <= len(digits_of(value)) <= 15
 
 
+def _is_secret(value: str) -> bool:
+    """Letters mixed with digits, or a key of a known form."""
+    return bool(re.fullmatch(r"(?=.*[0-9])(?=.*[A-Za-z])[!-~]{8,}", value)) or any(
+        value.startswith(start) and len(value) == len(start) + size for start, _, size in KEY_FORMS
+    )
+
+
 # Per kind: a character that it cannot lack, its pattern, and the check of a match. The tails of
 # the first two are optional and left to the check. So a long run of letters or digits that leads
 # nowhere is consumed once, instead of being tried again from each of its characters.
@@ -64,7 +78,7 @@ _PLAUSIBLE = {
     "ip": _is_any_ip,
     "card": _is_card,
     "phone": _is_phone,
-    "secret": re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[!-~]{8,}").fullmatch,
+    "secret": _is_secret,
 }
 
 
