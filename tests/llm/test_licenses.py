@@ -8,7 +8,7 @@ from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.support.builders import stored_rows
 from tests.support.comparison import assert_same_rows
 from tremorlake.llm.corpus import read_corpus
-from tremorlake.llm.licenses import document_licenses, find_notices, fit_licenses
+from tremorlake.llm.licenses import BLANK_LINE, document_licenses, find_notices, fit_licenses
 
 # Wordings that are none of the templates.
 UNSEEN = {
@@ -58,6 +58,18 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert (notice.predicted, notice.license) == ("MIT", "unknown")
 
 
+def test_a_hard_wrapped_header_is_one_paragraph(spark, model):
+    header = """import os
+
+    # Redistribution and use in source and
+    # binary forms, with or without
+    # modification, are permitted provided
+    # that the following conditions are met:"""
+    documents = documents_of(spark, [(1, header)])
+    [notice] = find_notices(documents, model, separator=BLANK_LINE).collect()
+    assert (notice.paragraph_no, notice.license, notice.similarity) == (1, "BSD", 1)
+
+
 def test_odd_rows(spark, model):
     two = f"All rights reserved.\n\n{prose(70_000, 1)}\r\nReleased under the MIT License."
     rows = [*odd_rows(), (1, two), *[(2, "All rights reserved.")] * 2]

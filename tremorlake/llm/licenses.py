@@ -24,6 +24,9 @@ from tremorlake.storage.scratch import materialize
 
 MAX_PARAGRAPHS = 1_500
 LEAST_SIMILARITY = 0.6
+# What ends a paragraph: any line break, or for hard-wrapped text only a blank line.
+LINE_BREAK = "\n"
+BLANK_LINE = r"\n\s*\n"
 
 _VARIANTS = 8
 _DROPPED_PERCENT = 8
@@ -81,9 +84,12 @@ def fit_licenses(documents: DataFrame, max_paragraphs: int = MAX_PARAGRAPHS) ->
 
 
 def find_notices(
-    documents: DataFrame, model: LicenseModel, least_similarity: float = LEAST_SIMILARITY
+    documents: DataFrame,
+    model: LicenseModel,
+    least_similarity: float = LEAST_SIMILARITY,
+    separator: str = LINE_BREAK,
 ) -> DataFrame:
-    """One row per paragraph, that is per line, that is more likely a notice than not.
+    """One row per paragraph that is more likely a notice than not.
 
     ``predicted`` is its likeliest family, with its ``probability``. ``template`` is that family's
     closest wording, and ``similarity`` the share of its n-grams that the paragraph has. ``license``
@@ -91,7 +97,7 @@ def find_notices(
     notices, repeated rows repeat theirs, and other columns are ignored.
     """
     logits = F.col("logits")
-    scored = _with_grams(_paragraphs(documents)).select(
+    scored = _with_grams(_paragraphs(documents, separator)).select(
         "doc_id", "paragraph_no", "paragraph", model.logits(F.col("grams")).alias("logits")
     )
     no_notice = _probability(logits, logits[0], F.lit(model.temperature))
@@ -127,7 +133,12 @@ def find_notices(
     )
 
 
-def document_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
+def document_licenses(
+    documents: DataFrame,
+    model: LicenseModel,
+    least_similarity: float = LEAST_SIMILARITY,
+    separator: str = LINE_BREAK,
+) -> DataFrame:
     """Per ``doc_id``: ``n_notices``, all their ``licenses``, and the fields of the surest notice.
 
     A confirmed notice goes before an unknown one, then the more probable, then the earlier. Without
@@ -136,7 +147,7 @@ def document_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     surety = F.struct(F.col("license") != UNKNOWN, "probability", -F.col("paragraph_no"))
     fields = F.struct("license", "probability", "similarity", "paragraph_no")
     found = (
-        find_notices(documents, model)
+        find_notices(documents, model, least_similarity, separator)
         .groupBy(F.col("doc_id").alias("owner"))
         .agg(
             F.max_by(fields, surety).alias("surest"),
@@ -163,8 +174,8 @@ def _probability(logits: Column, own: Column, temperature: Column) -> Column:
     return 1 / odds
 
 
-def _paragraphs(documents: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph")
+def _paragraphs(documents: DataFrame, separator: str = LINE_BREAK) -> DataFrame:
+    lines = F.posexplode(F.split("text", separator)).alias("paragraph_no", "paragraph")
     return documents.select("doc_id", lines)
 
 
