@@ -71,21 +71,23 @@ def load_and_report(
 
 def reissue_reports(warehouse: Warehouse, run_id: str, reports: str = REPORTS) -> DataFrame:
     """Replace the changed periods in the report tables; return their changes and new headlines."""
-    basis, events = warehouse.table(f"{reports}/input"), stored_report_events(warehouse)
-    differences = changed_periods(basis.read(before=run_id), events)
-    changed = warehouse.table(f"{reports}/changed").replace_once(differences, run_id)
-
-    def restate(name: str, rows: DataFrame) -> None:
-        table = warehouse.table(f"{reports}/{name}")
-        kept = table.read().join(changed, PERIOD, "left_anti")
-        table.replace_once(kept.unionByName(rows.join(changed, PERIOD, "left_semi")), run_id)
-
-    years = changed.selectExpr("int(left(period_name, 4)) AS changed_year")
-    in_those_years = events.join(years, F.expr("year(date_time) = changed_year"), "left_semi")
-    _write_tables(in_those_years, restate)
-    basis.replace_once(events.select(*_INPUT), run_id)
-    headlines = warehouse.table(f"{reports}/headlines").read().select(*PERIOD, *_HEADLINES)
-    return changed.join(headlines, PERIOD, "left").fillna({"event_count": 0})
+    basis, changed = (warehouse.table(f"{reports}/{name}") for name in ("input", "changed"))
+    if basis.written_by(run_id) is None:
+        events = stored_report_events(warehouse)
+        periods = changed.replace(changed_periods(basis.read(), events), run_id)
+        years = periods.selectExpr("int(left(period_name, 4)) AS changed_year")
+        in_those_years = events.join(years, F.expr("year(date_time) = changed_year"), "left_semi")
+
+        def restate(name: str, rows: DataFrame) -> None:
+            table = warehouse.table(f"{reports}/{name}")
+            kept = table.read().join(periods, PERIOD, "left_anti")
+            table.replace(kept.unionByName(rows.join(periods, PERIOD, "left_semi")), run_id)
+
+        _write_tables(in_those_years, restate)
+        basis.replace(events.select(*_INPUT), run_id)
+    headlines = warehouse.table(f"{reports}/headlines").written_by(run_id)
+    reissued = changed.written_by(run_id).join(headlines[*PERIOD, *_HEADLINES], PERIOD, "left")
+    return reissued.fillna({"event_count": 0})
 
 
 def changed_periods(before: DataFrame, after: DataFrame) -> DataFrame:
