@@ -86,11 +86,10 @@ def link_fingerprints(
 
     ``fingerprints`` holds each ``fingerprint`` once. A group of n yields about n links, not n².
     """
-    masks = partial(_block_masks, blocks=max_distance + 1)
-    of_all_bits = fingerprints.sparkSession.sql("SELECT -1L AS bits").select(masks(F.col("bits")))
-    pending = fingerprints.select(
-        "fingerprint", F.lit(0).alias("bucket"), of_all_bits.scalar().alias("masks")
-    )
+    blocks = max_distance + 1
+    singles = np.int64(1) << np.arange(64)
+    of_all_bits = F.lit([int(singles[block::blocks].sum()) for block in range(blocks)])
+    pending = fingerprints.withColumns({"bucket": F.lit(0), "masks": of_all_bits})
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     settled = []
     while True:
@@ -102,7 +101,7 @@ def link_fingerprints(
             placed.groupBy("bucket")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where((F.col("size") > bucket_rows) & (F.bit_count("varying") > max_distance))
-            .select("bucket", masks(F.col("varying")).alias("masks"))
+            .select("bucket", _block_masks(F.col("varying"), blocks).alias("masks"))
         )
         settled.append(placed.join(crowded, "bucket", "left_anti"))
         if crowded.isEmpty():
