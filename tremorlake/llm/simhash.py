@@ -25,7 +25,7 @@ from tremorlake.storage.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BUCKET_ROWS = 2048
+BUCKET_ROWS = 8192
 SEED = 42
 
 _SHINGLES_AT_ONCE = 65_535
@@ -151,17 +151,20 @@ def _block_masks(bits: Column, blocks: int) -> Column:
 
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Verify distances within each bucket, and link each fingerprint to the least it reaches."""
+    """Verify distances within each bucket, and link each fingerprint to the least it reaches.
+
+    With the fullest buckets first, all rows that have a partner some steps ahead form one slice.
+    """
     for buckets, prints in _whole_buckets(batches):
-        nodes, node_of = np.unique(prints, return_inverse=True)
+        sizes = np.searchsorted(buckets, buckets, "right") - np.searchsorted(buckets, buckets)
+        bits = prints[np.argsort(-sizes, kind="stable")].view(np.uint64)
+        nodes, node_of = np.unique(bits.view(np.int64), return_inverse=True)
         root = np.arange(len(nodes))
-        bits = prints.view(np.uint64)
-        bucket_end = np.searchsorted(buckets, buckets, side="right")
-        rows, step = np.arange(len(prints)), 1
-        while (rows := rows[rows + step < bucket_end[rows]]).size:
-            close = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= max_distance]
+        in_larger_buckets = len(bits) - np.cumsum(np.bincount(sizes))
+        for step, end in enumerate(in_larger_buckets[1:-1], start=1):
+            distances = np.bitwise_count(bits[: end - step] ^ bits[step:end])
+            close = np.flatnonzero(distances <= max_distance)
             root = merge_trees(root, node_of[np.stack([close, close + step])])
-            step += 1
         linked = root != np.arange(len(nodes))
         yield pa.record_batch({"source": nodes[linked], "target": nodes[root[linked]]})
 
