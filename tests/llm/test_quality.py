@@ -38,6 +38,33 @@ def test_held_out_documents_are_graded_in_order_and_selected(spark, large_data_d
     assert means.keep[0] < 0.06 and means.keep[1] < 0.03 and means.keep[2] > 0.99
 
 
+def test_a_few_hundred_ratings_are_enough_to_find_toxic_documents(spark, large_data_dir):
+    documents = read_corpus(spark, large_data_dir)
+    ratings = graded_ratings(read_corpus(spark, large_data_dir, "labels"))
+    model = fit_quality(documents, ratings.where("doc_id % 4 = 0"), max_examples=400)
+    judged = score_quality(documents, model).join(ratings.where("doc_id % 4 != 0"), "doc_id")
+    kept = judged.toPandas().groupby("grade").keep.mean()
+    assert kept[0] < 0.06 and kept[1] < 0.03 and kept[2] > 0.98
+
+
+def test_unrated_forms_of_an_insult_are_recognised_by_their_stem(spark):
+    def text(number: int, ending: str) -> str:
+        return prose(60, number) + f" grobnik{ending}" * (number % 2 == 0)
+
+    rated = [(n, text(n, prose(2, n).replace(" ", ""))) for n in range(120)]
+    ratings = ratings_of(spark, [(n, 2 * (n % 2)) for n in range(120)])
+    model = fit_quality(documents_of(spark, rated), ratings)
+    unrated = documents_of(spark, [(n, text(n, "ski")) for n in range(200, 240)])
+    assert_same_rows(select_quality(unrated, model).select("doc_id"), zip(range(201, 240, 2)))
+
+
+def test_the_model_does_not_depend_on_the_order_of_texts_that_share_an_id(spark):
+    rows = [(n % 30, prose(40, n)) for n in range(90)]
+    ratings = ratings_of(spark, [(n, n % 3) for n in range(30)])
+    one, other = (fit_quality(documents_of(spark, own), ratings) for own in (rows, rows[::-1]))
+    assert one.weights.size and one.weights.tolist() == other.weights.tolist()
+
+
 def test_labels_with_nulls_give_a_grade_only_where_it_is_certain(spark):
     labels = [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, 1), (5, 1, None), (6, None, 0)]
     ratings = graded_ratings(frame(spark, "doc_id long, quality int, toxic int", labels))

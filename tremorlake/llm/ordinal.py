@@ -40,7 +40,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    rows: Features, grades: np.ndarray, levels: int, penalty: float = 0.6, steps: int = 120
+    rows: Features, grades: np.ndarray, levels: int, penalty: float = 0.15, steps: int = 120
 ) -> OrdinalModel:
     """Maximise the likelihood of grades from 0 to ``levels - 1``, less an L1 penalty.
 

@@ -1,7 +1,8 @@
 """Selecting documents with a quality classifier that is trained on graded ratings.
 
-A text's features are hashed: the words it contains, the share of each word shape (``Aa,`` or
-``A!!``) and of words that repeat the one before, and its length. An ordinal regression on them is
+A text's features are hashed: how often it uses each word and each stem, the share of each word
+shape (``Aa,`` or ``A!!``) and of words that repeat the one before, and its length. Stems carry what
+was learned about one form of a word over to forms that no rated text has. An ordinal regression is
 fitted on a bounded sample of the rated documents, and then applied to all without a shuffle.
 """
 
@@ -28,6 +29,11 @@ _SHAPE_RUNS = ((r"[^\PL\p{Lu}]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 # A shape that fills a text counts like this many words.
 _SHAPE_WEIGHT = 10
 _REPEAT_KEY = 64
+# A word's stems are its first so many letters, which needs no knowledge of its language.
+_STEM_LETTERS = (4, 5, 6)
+# A word or stem counts in full from this share of a text's words, and below it by the square root.
+# A long text holds almost any word once, so mere presence would say little about it.
+_FULL_SHARE = 0.02
 
 
 def graded_ratings(labels: DataFrame) -> DataFrame:
@@ -48,7 +54,8 @@ def fit_quality(
     """Fit on at most ``max_examples`` whole texts that have a ``grade`` from 0 to ``levels - 1``.
 
     Ratings with a null, with another grade or of no document are ignored, and a document rated
-    several times counts once, with its lowest grade.
+    several times counts once, with its lowest grade. Of several texts under one id, the one whose
+    features sort first stands for it.
     """
     rated = (
         ratings.where(F.col("grade").between(0, levels - 1))
@@ -61,7 +68,9 @@ def fit_quality(
             documents.select("doc_id", "text")
             .join(F.broadcast(sample_by_id(rated, max_examples)), "doc_id")
             .mapInArrow(_featurize, "doc_id bigint, grade int, keys binary, values binary")
-            .dropDuplicates(["doc_id"])
+            .groupBy("doc_id", "grade")
+            .agg(F.min(F.struct("keys", "values")).alias("features"))
+            .select("doc_id", "grade", "features.*")
             .toArrow()
             .sort_by("doc_id")
         )
@@ -122,15 +131,21 @@ def hashed_features(texts: pa.Array) -> Features:
         shapes = pc.replace_substring_regex(shapes, run, letter)
     shape_keys = _hashes(shapes, seed=1)[indices]
     shape_keys[1:][(np.diff(indices) == 0) & (np.diff(owners) == 0)] = _REPEAT_KEY
-    word_keys = _hashes(bare_words(words.dictionary), seed=2)[indices]
 
     # An entry is its text's number and its key in one integer.
-    by_word, _ = np.unique(owners << 32 | word_keys, return_counts=True)
-    by_shape, counts = np.unique(owners << 32 | shape_keys, return_counts=True)
+    def with_shares(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, counts = np.unique(entries, return_counts=True)
+        return distinct, counts / lengths[distinct >> 32]
+
+    terms = [(owners << 32 | keys[indices])[has[indices]] for keys, has in _terms(words.dictionary)]
+    by_term, term_shares = with_shares(np.concatenate(terms))
+    by_shape, shape_shares = with_shares(owners << 32 | shape_keys)
     by_length = np.arange(len(texts)) << 32 | np.frexp(lengths)[1]
-    entries = np.concatenate([by_shape, by_word, by_length])
-    values = np.ones(len(entries), np.float32)
-    values[: len(by_shape)] = _SHAPE_WEIGHT * counts / lengths[by_shape >> 32]
+    entries = np.concatenate([by_shape, by_term, by_length])
+    strengths = np.sqrt(np.minimum(term_shares / _FULL_SHARE, 1))
+    values = np.concatenate(
+        [_SHAPE_WEIGHT * shape_shares, strengths, np.ones(len(texts))], dtype=np.float32
+    )
     order = np.argsort(entries, kind="stable")
     starts = np.searchsorted(entries[order], np.arange(len(texts)) << 32)
     return Features(starts, entries[order].astype(np.uint32), values[order])
@@ -140,6 +155,15 @@ def _is_kept(quality: Column, model: OrdinalModel, least_probability: float) ->
     return quality["tail_probability"] >= least_probability if model.weights.size else F.lit(True)
 
 
+def _terms(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the whole words and then of each length of stem, and which words have one."""
+    bare = bare_words(words)
+    letters = pc.utf8_length(bare).to_numpy()
+    yield _hashes(bare, seed=2), np.ones(len(bare), bool)
+    for size in _STEM_LETTERS:
+        yield _hashes(pc.utf8_slice_codeunits(bare, 0, size), seed=3), letters > size
+
+
 def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
     encoded = strings.dictionary_encode()
     distinct = [xxh32_intdigest(string, seed) for string in encoded.dictionary.to_numpy(False)]
