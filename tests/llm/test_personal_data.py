@@ -15,7 +15,8 @@ from tremorlake.llm.corpus import read_corpus
 from tremorlake.llm.pii.crf import best_paths
 from tremorlake.llm.pii.examples import planted_examples
 from tremorlake.llm.pii.network import Network
-from tremorlake.llm.pii.patterns import pattern_spans
+from tremorlake.llm.pii.patterns import Span, pattern_spans
+from tremorlake.llm.pii.runs import values_in_runs
 from tremorlake.llm.pii.spans import find_personal_data, fit_corpus_tagger, redact_personal_data
 from tremorlake.llm.pii.tagger import tag_spans
 
@@ -104,13 +105,15 @@ def test_a_span_is_the_same_wherever_the_windows_are_cut(tagger):
     assert found == [[("secret", len(head), len(head) + len(secret))] for head in heads]
 
 
-def test_stored_documents_keep_their_pattern_spans_and_gain_only_secrets(spark, data_dir, tagger):
+def test_stored_documents_gain_only_secrets_and_cards_that_ran_together(spark, data_dir, tagger):
     found = dict(find_personal_data(read_corpus(spark, data_dir), tagger).collect())
     for row in stored_rows(data_dir, "documents"):
         text, spans = row["text"] or "", found[row["doc_id"]]
         assert [span[:3] for span in spans if span.by_pattern] == spans_by_hand(text)
-        secrets = re.findall(r'(?<=token = ")\w+|AKIA\w{16}|(?<=\w=)\w+', text)
-        assert [text[span.start : span.end] for span in spans if not span.by_pattern] == secrets
+        cards = [number for number in re.finditer(r"\b\d+\b", text) if spans_by_hand(number[0])]
+        missed = [card[0] for card in cards if ("card", *card.span()) not in spans_by_hand(text)]
+        missed += re.findall(r'(?<=token = ")\w+|AKIA\w{16}|(?<=\w=)\w+', text)
+        assert [text[span.start : span.end] for span in spans if not span.by_pattern] == missed
 
 
 def test_redaction_of_odd_rows_and_of_forms_that_the_patterns_miss(spark, tagger):
@@ -129,6 +132,46 @@ def test_redaction_of_odd_rows_and_of_forms_that_the_patterns_miss(spark, tagger
     assert_same_rows(redact_personal_data(before, tagger), after)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [("phone", "+49 30 1234 5678"), ("card", "4111 1111 1111 1111"), ("phone", "974-555-3436")],
+        [("card", "4111111111111111"), (None, "2020"), ("ip", "10.20.30.40")],
+        [("email", "ada [at] example [dot] org"), ("secret", "9c8b45435718dcc700c1")],
+        [(None, str(year)) for year in range(1990, 2030)],
+        [(None, "0.5 0.25 0.75 0.125 0.375 2020-03-14 4111111111111112")],
+    ],
+)
+def test_a_tagged_stretch_is_cut_into_its_values(values):
+    text = " ".join(value for _, value in values)
+    found = values_in_runs(text, [Span("card", 0, len(text))], bytearray(len(text)))
+    in_order = [(kind, text[start:end]) for kind, start, end in sorted(found, key=lambda s: s[1])]
+    assert in_order == [value for value in values if value[0]]
+
+
+def test_values_side_by_side_are_all_redacted(spark, tagger):
+    values = {
+        "+1 (706) 555-3138": "[PHONE]",
+        "+49 30 1234 5678": "[PHONE]",
+        "4111 1111 1111 1111": "[CARD]",
+        "4012888888881881": "[CARD]",
+        "10.20.30.40": "[IP]",
+        "ada.l@example.org": "[EMAIL]",
+    }
+    triples = list(product(values, (" ", ", ", "\n"), values))
+    before, after = (
+        documents_of(spark, enumerate(f"{prose(9, 1)} {text} {prose(9, 2)}" for text in texts))
+        for texts in (map("".join, triples), (values[a] + gap + values[b] for a, gap, b in triples))
+    )
+    assert_same_rows(redact_personal_data(before, tagger), after)
+
+
+def test_times_and_book_numbers_are_left_alone(spark, tagger):
+    texts = ["it began on 2020-03-14 12:30:45 sharp", "see ISBN 978-3-16-148410-1 for more"]
+    documents = documents_of(spark, enumerate(texts))
+    assert_same_rows(redact_personal_data(documents, tagger), documents)
+
+
 def test_an_empty_corpus_still_gives_a_tagger(spark):
     nothing = documents_of(spark, [])
     assert find_personal_data(nothing, fit_corpus_tagger(nothing)).collect() == []

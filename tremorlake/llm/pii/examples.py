@@ -44,6 +44,8 @@ _HARMLESS_FORMS = (
     "##th",
     "mp#",
     "x = ##",
+    "1#########",
+    "# # # ## ## ##",
 )
 _SECRET_NAMES = ("token", "password", "secret", "api_key", "key", "passwd", "API_KEY", "auth")
 _ASSIGNMENTS = ((' = "', '"'), ("=", ""), (": ", ""), ("='", "'"), ('": "', '"'))

@@ -72,12 +72,13 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
-# A character model cannot add up check digits, so its finds are held against these.
+# A character model cannot add up check digits, so its finds are held against these. A colon marks
+# a time of day, and a lone last digit a book number.
 _PLAUSIBLE = {
     "email": re.compile(r"(?i)\w\W*(@|\bat\b)\W*\w").search,
     "ip": _is_any_ip,
-    "card": _is_card,
-    "phone": _is_phone,
+    "card": lambda value: _is_card(value) and ":" not in value,
+    "phone": lambda value: _is_phone(value) and not re.search(r":|\D\d$", value),
     "secret": _is_secret,
 }
 

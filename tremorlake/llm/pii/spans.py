@@ -4,6 +4,7 @@ The patterns' spans always stand, and the tagger adds to them. Every character o
 through the tagger, whose few thousand weights travel with the tasks. Nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tremorlake.llm.corpus import sample_by_id
 from tremorlake.llm.pii.examples import planted_examples
 from tremorlake.llm.pii.network import Network
 from tremorlake.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
+from tremorlake.llm.pii.runs import values_in_runs
 from tremorlake.llm.pii.tagger import fit_tagger, tag_spans
 from tremorlake.llm.tasks import map_texts
 
@@ -21,6 +23,7 @@ MAX_PASSAGES = 2_000
 PASSAGE_CHARS = 600
 EXAMPLES = 10_000
 
+_REST_OF_WORD = re.compile(r"(?:[^\W_]|(?<=\d)[.-](?=\d))*+")
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
@@ -83,13 +86,29 @@ def _all_spans(texts: Sequence[str], tagger: Network) -> Iterator[list[tuple]]:
 
 
 def _additions(text: str, tagged: Sequence[Span], exact: Sequence[Span]) -> Iterator[Span]:
-    """The tagger's spans, widened to whole words, that are plausible and not known already.
+    """The tagger's spans that are plausible and not known already.
 
-    Only a secret may overlap a pattern's span, as its digits can pass for a card number.
+    Only a secret may overlap a pattern's span, as its digits can pass for a card number. Spans that
+    fail as they are may still hold several values side by side.
     """
-    taken = bytearray(len(text) if tagged else 0)
-    for _, start, end in exact if tagged else ():
+    if not tagged:
+        return
+    taken, failed = bytearray(len(text)), []
+    for _, start, end in exact:
         taken[start:end] = b"\1" * (end - start)
+    for span in _whole_words(text, tagged):
+        kind, start, end = span
+        known = (all if kind == "secret" else any)(taken[start:end])
+        if known or not is_plausible(kind, text[start:end]):
+            failed.append(span)
+        else:
+            taken[start:end] = b"\1" * (end - start)
+            yield span
+    yield from values_in_runs(text, failed, taken)
+
+
+def _whole_words(text: str, tagged: Sequence[Span]) -> Iterator[Span]:
+    """The spans without punctuation at their ends, and widened to whole words and numbers."""
     done = 0
     for kind, start, end in tagged:
         start = max(start, done)
@@ -101,12 +120,8 @@ def _additions(text: str, tagged: Sequence[Span], exact: Sequence[Span]) -> Iter
             continue
         while start > done and text[start - 1 : start + 1].isalnum():
             start -= 1
-        while end < len(text) and text[end].isalnum():
-            end += 1
-        done = end
-        known = (all if kind == "secret" else any)(taken[start:end])
-        if not known and is_plausible(kind, text[start:end]):
-            yield Span(kind, start, end)
+        done = _REST_OF_WORD.match(text, end).end()
+        yield Span(kind, start, done)
 
 
 def _redacted(text: str, spans: Sequence[tuple]) -> str:
