@@ -74,6 +74,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text", "key"), [(*row, "mine") for row in expected])
 
 
+def test_repeats_of_a_row_are_merged_before_texts_are_shuffled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(1, prose(20, 1))] * 500 + [(2, prose(20, 2))]
+    kept = drop_near_duplicates(documents_of(session, rows))
+    kept.explain()
+    steps = re.findall(r"\w+Join|Exchange|partial_first", capsys.readouterr().out)
+    assert steps == ["SortMergeJoin", "Exchange", "partial_first", "Exchange"]
+    assert_same_rows(kept.select("doc_id", "text"), rows[-2:])
+
+
 def test_an_empty_table(spark):
     for operator in (near_duplicate_groups, drop_near_duplicates):
         assert operator(documents_of(spark, [])).collect() == []

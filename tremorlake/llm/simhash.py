@@ -74,9 +74,12 @@ def drop_near_duplicates(
         documents.select(key.alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     )
     leaders = _least_per_fingerprint(prints, "key", max_distance).where("least = key")
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(materialize(leaders.select("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    # Repeats of a row are merged before the shuffle, whose partitions the join then takes over.
+    # It can do so only if both keys have the very same type, down to which fields may be null.
+    stored_key = key.cast(prints.schema["key"].dataType)
+    rows = documents.select(stored_key.alias("key"), F.struct("*").alias("row"))
+    kept = rows.dropDuplicates(["key"]).join(materialize(leaders.select("key")), "key", "left_semi")
+    return kept.select("row.*")
 
 
 def link_fingerprints(
