@@ -4,6 +4,10 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 Its result is written as Parquet and read back, so no stage is ever computed twice.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.llm.contamination import drop_contaminated
@@ -12,7 +16,11 @@ from tremorlake.llm.packing import pack_documents, sequence_pieces
 from tremorlake.llm.pii.spans import fit_corpus_tagger, redact_personal_data
 from tremorlake.llm.quality import fit_quality, graded_ratings, select_quality
 from tremorlake.llm.simhash import drop_near_duplicates
+from tremorlake.session import build_session
 from tremorlake.storage.scratch import materialize
+from tremorlake.storage.table import Table
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +64,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(
+    spark: SparkSession, sf_dir: str, output_dir: str, run_id: str | None = None
+) -> dict[str, DataFrame]:
+    """Apply all stages, and keep each one's result as the table ``output_dir/<stage>``.
+
+    A stopped run that is started again takes up after its last finished stage. By default a run is
+    named after its input files, so any change to them starts a new one. Nothing is deleted.
+    """
+    run_id = run_id or _input_checksum(spark, sf_dir)
+    docs, results = read_corpus(spark, sf_dir), {}
+    for name, stage in STAGES:
+        table = Table(spark, f"{output_dir}/{name}")
+        finished = table.written_by(run_id)
+        docs = table.replace(stage(spark, docs, sf_dir), run_id) if finished is None else finished
+        results[name] = docs
+    return results
+
+
+def _input_checksum(spark: SparkSession, sf_dir: str) -> str:
+    """Of the paths, sizes and modification times of the input files. No column is read."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    tables = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in INPUT_TABLES)
+    stamps = reduce(DataFrame.union, (table.selectExpr(f"{stamp} AS stamp") for table in tables))
+    return stamps.distinct().selectExpr("hex(coalesce(bit_xor(stamp), 0))").first()[0]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help=f"the folder of the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="the folder that gets one table for each stage")
+    parser.add_argument("--run-id", help="a new name repeats all stages on unchanged input")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in publish(spark, args.corpus, args.output, args.run_id).items():
+        print(f"{name}: {rows.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
