@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents_of, odd_rows
+from tests.llm.corpus import documents_of, odd_rows, prose
 from tests.support.builders import stored_rows
 from tremorlake.llm.packing import LevelPacker, Piece, pack_documents
 from tremorlake.llm.queries import packed_pieces
@@ -89,6 +89,15 @@ def test_odd_rows_read_back_from_the_padded_sequences(spark, ids_of):
     assert pack_documents(documents_of(spark, [])).collect() == []
 
 
+def test_a_repeated_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
+    rows = [(number % 40, prose(5 + number, number)) for number in range(60)]
+    one, other = (
+        pack_documents(documents_of(spark, own).coalesce(1), sequence_tokens=100).collect()
+        for own in (rows, rows[::-1])
+    )
+    assert one == other
+
+
 def test_lengths_that_never_fit_together_are_cut_rather_than_padded(spark):
     documents = spark.range(10_000, numPartitions=1).selectExpr("id AS doc_id", "'a a a a a' text")
     sequences = pack_documents(documents, sequence_tokens=10)

@@ -1,8 +1,13 @@
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents_of, odd_rows
 from tests.support.builders import stored_rows
+from tests.support.failures import Stopped, stop_before_writing
 from tremorlake.llm.corpus import read_corpus
 from tremorlake.llm.pii.patterns import pattern_spans
 from tremorlake.storage.scratch import materialize
@@ -32,6 +37,34 @@ def test_every_stage_takes_effect_on_the_stored_corpus(spark, data_dir):
     assert {row.doc_id for row in packed.collect()} == set(clean)
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
+    def land(name: str, count: int) -> None:
+        rows = pa.Table.from_pylist(stored_rows(data_dir, name)[:count])
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    def recorded(name: str):
+        def stage(spark, docs, sf_dir):
+            begun.append(name)
+            return docs
+
+        return name, stage
+
+    begun, arguments = [], [str(tmp_path), str(tmp_path / "output")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [recorded("first"), recorded("second")])
+    for name in corpus_pipeline.INPUT_TABLES:
+        land(name, 5)
+    with stop_before_writing("second"), pytest.raises(Stopped):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert begun == ["first", "second", "second"]
+    land("documents", 7)
+    corpus_pipeline.main(arguments)
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["first: 5 rows", "second: 5 rows", "first: 7 rows", "second: 7 rows"]
+
+
 def test_odd_rows_pass_through_all_stages(spark, data_dir):
     stored = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")[:20]]
     *_, redacted, packed = stage_results(spark, documents_of(spark, odd_rows() + stored), data_dir)
