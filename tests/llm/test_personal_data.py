@@ -149,6 +149,13 @@ def test_a_tagged_stretch_is_cut_into_its_values(values):
     assert in_order == [value for value in values if value[0]]
 
 
+def test_a_tag_that_stops_a_word_short_still_gives_the_whole_value():
+    text = "write to ada [at] example [dot] org today"
+    tagged = Span("email", text.index("at]"), text.index("] org"))
+    [(_, start, end)] = values_in_runs(text, [tagged], bytearray(len(text)))
+    assert text[start:end] == "ada [at] example [dot] org"
+
+
 def test_values_side_by_side_are_all_redacted(spark, tagger):
     values = {
         "+1 (706) 555-3138": "[PHONE]",

@@ -10,7 +10,9 @@ from collections.abc import Iterable, Iterator
 from tremorlake.llm.pii.patterns import Span, is_plausible
 
 _MOST_WORDS = 9
-_GAP_CHARS = 2
+_REACH_CHARS = 60
+_WORD_BEFORE = re.compile(r"(?:(?<!\S)(?:\S+\s){0,3}\S*)?\Z")
+_WORD_AFTER = re.compile(rf"(?:\s?\S{{1,{_REACH_CHARS}}}(?!\S)){{0,4}}")
 _WORD = re.compile(r"[(+\[]?\w(?:[^\s,;]*[\w)\]])?")
 # The usual ways to write each kind, strict enough not to fit a row of years or measurements.
 _FORMS = {
@@ -25,14 +27,17 @@ _FORMS = {
 
 
 def values_in_runs(text: str, tagged: Iterable[Span], taken: bytearray) -> Iterator[Span]:
-    """The values within ascending spans, of which close neighbours count as one stretch.
+    """The values in and around ascending spans, of which close neighbours count as one stretch.
 
-    Words with a character that is marked in ``taken`` belong to no value.
+    A few words on both sides are included, since a tag may stop short of a value's end. Words with
+    a character that is marked in ``taken`` belong to no value.
     """
     runs: list[list[int]] = []
     for _, start, end in tagged:
-        if runs and start - runs[-1][1] <= _GAP_CHARS:
-            runs[-1][1] = end
+        start = _WORD_BEFORE.search(text, max(start - _REACH_CHARS, 0), start).start()
+        end = _WORD_AFTER.match(text, end).end()
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
             runs.append([start, end])
     for start, end in runs:
