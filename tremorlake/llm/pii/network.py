@@ -24,6 +24,21 @@ def character_codes(text: str) -> np.ndarray:
     return _CODES.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
 
 
+def _squash(x: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """x (1 - |x| / 4), level beyond ±2. It is within 0.05 of tanh at a fraction of the cost."""
+    x = np.clip(x, -2, 2, out=out)
+    bend = np.abs(x)
+    bend *= -0.25
+    bend += 1
+    x *= bend
+    return x
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`_squash`, from its value."""
+    return np.sqrt(np.maximum(1 - np.abs(squashed), 0))
+
+
 class _Step(NamedTuple):
     inputs: np.ndarray
     gates: np.ndarray
@@ -69,9 +84,9 @@ class Network(NamedTuple):
         inputs, gates, cell_before, squashed, hidden = map(np.stack, zip(*steps))
         admit, keep, show, candidate = np.split(gates, 4, axis=2)
         by_gates = np.concatenate([candidate, cell_before, squashed, admit], axis=2)
-        by_gates[:, :, : 3 * size] *= 2 * gates[:, :, : 3 * size] * (1 - gates[:, :, : 3 * size])
-        by_gates[:, :, 3 * size :] *= 1 - candidate**2
-        into_cell = show * (1 - squashed**2)
+        by_gates[:, :, : 3 * size] *= _slope(2 * gates[:, :, : 3 * size] - 1) / 2
+        by_gates[:, :, 3 * size :] *= _slope(candidate)
+        into_cell = show * _slope(squashed)
         by_hidden, by_inputs = self.output.mT @ by_scores, np.empty_like(inputs)
         later_hidden = later_cell = 0
         for at in reversed(range(len(codes))):
@@ -97,14 +112,14 @@ class Network(NamedTuple):
             inputs[:, :size], inputs[:, -1] = hidden, 1
             for own_inputs, own_codes in zip(inputs, both):
                 self.embedding.take(own_codes, axis=1, out=own_inputs[size:-1], mode="clip")
-            # The logistic function of 2x is (1 + tanh x) / 2, so one call serves all four gates.
+            # A gate is the candidate's curve moved to between 0 and 1, so one call serves all.
             gates = self.recurrent @ inputs
-            np.tanh(gates, out=gates)
+            _squash(gates, out=gates)
             gates[:, : 3 * size] += 1
             gates[:, : 3 * size] *= 0.5
             admit, keep, show, candidate = gates.reshape(2, 4, size, -1).swapaxes(0, 1)
             before, cell = cell, keep * cell + admit * candidate
-            squashed = np.tanh(cell)
+            squashed = _squash(cell)
             hidden = show * squashed
             yield _Step(inputs, gates, before, squashed, hidden)
 
