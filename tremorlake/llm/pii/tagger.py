@@ -78,7 +78,11 @@ def tag_spans(
     cores = sliding_window_view(tags, core, writeable=True)
     cores[windows.starts + margin] = paths[margin:-margin].T
 
-    busy = paths[-2 * margin :, :-1].any(axis=0) | paths[: 2 * margin, 1:].any(axis=0)
+    # A window's outermost characters lack context and draw stray tags. They lie in the core of its
+    # neighbour, which speaks for them.
+    inner = paths[margin // 2 : windows.width - margin // 2]
+    overlap = 2 * margin - margin // 2
+    busy = inner[-overlap:, :-1].any(axis=0) | inner[:overlap, 1:].any(axis=0)
     seams = np.flatnonzero(busy & (np.diff(windows.starts) == core))
     for start, path in _joint_paths(network, windows, np.union1d(seams, seams + 1), margin):
         tags[start : start + len(path)] = path
