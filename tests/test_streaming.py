@@ -28,6 +28,7 @@ from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_before_writing
 from tremorlake.expected import expected_sql
 from tremorlake.plans.inputs import read_region_grid, seeded_warehouse
+from tremorlake.sources.folders import stream_feed_folder
 from tremorlake.sources.tables import read_table, stream_table
 from tremorlake.storage.warehouse import FEED, LOCAL
 from tremorlake.streaming.bursts import read_bursts, stream_bursts
@@ -35,6 +36,7 @@ from tremorlake.streaming.confirmation import confirmations, stream_confirmation
 from tremorlake.streaming.daily_stats import read_region_days, stream_region_days
 from tremorlake.streaming.loads import load_folders, stream_catalog, stream_feed, streamed_origins
 from tremorlake.streaming.revisions import alerts, revision_log, stream_alerts, stream_revision_log
+from tremorlake.streaming.runner import start_stream
 
 
 def forget_last_commit(warehouse) -> None:
@@ -192,6 +194,25 @@ def test_saved_files_are_loaded_once_in_the_order_of_their_names(warehouse, grid
     assert warehouse.load_log(LOCAL).read().count() == 2
 
 
+def test_a_backlog_of_small_files_is_one_batch_of_few_tasks(spark, warehouse, tmp_path):
+    (folder := tmp_path / "saved").mkdir()
+    for number in range(10_001):
+        (folder / f"{number}_20200309T000000.json").write_text("{}")
+    settings, batches = spark.conf.getAll, []
+
+    def count(batch, _):
+        batches.append((batch.count(), len(spark.streams.active)))
+
+    query = start_stream(warehouse, "backlog", stream_feed_folder(spark, str(folder)), count)
+    query.awaitTermination()
+    assert batches == [(10_001, 1)]
+    assert spark.conf.getAll == settings
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= 5 * spark.sparkContext.defaultParallelism
+
+
 def test_an_emptied_group_disappears_also_after_a_stop_mid_batch(spark, warehouse, grid, tmp_path):
     def catch_up():
         records = stream_table(spark, str(tmp_path), "feed_records")
