@@ -9,6 +9,7 @@ from itertools import product, starmap
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import km_between, largest_first, seconds_between, usable
@@ -186,6 +187,33 @@ def test_fading_sums_equal_the_sums_over_all_earlier_events(spark, events_per_ch
     assert_same_rows(traces.map_chunks(listed, schema), expected)
 
 
+def test_fading_sums_do_not_depend_on_how_the_sorted_events_are_split(spark):
+    kernel = Kernel(cell_degrees=(0.05, 0.3), modes=((0.5, 60.0), (2.0, 5000.0)))
+    events = spark.range(150).selectExpr(
+        "id", "id * 40 AS t", "sin(id) / 5 AS lon", "cos(id * 3) / 5 AS lat", "id % 7 / 2 AS size"
+    )
+
+    def listed(chunk, received):
+        sources = received.contenders.groupby("row").serial.sum()
+        summed = sources.reindex(range(len(chunk)), fill_value=0)
+        return pd.DataFrame(zip(chunk["serial"], summed, *received.total.T))
+
+    schema = "serial long, sources long, a double, b double, c double, d double"
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        split = lay_traces(events, kernel, events_per_chunk=17)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    whole = lay_traces(events, kernel)
+    assert_same_rows(split.map_chunks(listed, schema), whole.map_chunks(listed, schema))
+
+
+def test_a_chunk_inherits_only_the_cells_that_its_events_lie_in(spark):
+    events = spark.range(3).selectExpr("id", "id AS t", "0.1D AS lon", "0.1D AS lat", "1D AS size")
+    traces = lay_traces(events, Kernel((1.0,), ((1.0, 60.0),)), events_per_chunk=2)
+    assert_same_rows(traces.inherited.select("chunk", "serial"), [(1, [1])])
+
+
 def simulated_catalog() -> list[dict]:
     """Random background events. Strong ones have aftershocks, which are named after them.
 
@@ -230,6 +258,19 @@ def test_the_triggering_model_recovers_simulated_parents(spark):
         assert not fit_weights(traces, most_steps=1).converged
 
 
+def test_the_triggering_fit_writes_its_terms_once_for_all_backgrounds(spark, monkeypatch):
+    traces = trace_events(frame(spark, "feed_events", simulated_catalog()))
+    write, written = DataFrameWriter.parquet, Counter()
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        written.update(spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert fit_weights(traces).converged
+    assert written["per_area"] > 1 and written["terms"] == 1
+
+
 def test_parents_equal_the_fitted_model_summed_over_all_pairs(spark, data_dir):
     minute_later = NOON + timedelta(seconds=60)
     planted = [event("great", mag=7.5), event("distant", date_time=minute_later, lat=18.45)]

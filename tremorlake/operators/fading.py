@@ -10,8 +10,9 @@ in size. Any other adds less to every future event than one of these does, so th
 contribution is always among them. They are few, and never more than there are distinct sizes.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,11 @@ from tremorlake.storage.scratch import materialize
 
 EVENTS_PER_CHUNK = 10_000
 
-_TRACES = "chunk int, cell long, serial long, t long, size double, total array<double>"
+_TRACES = """
+    chunk int, cell long, total array<double>,
+    serial array<long>, t array<long>, size array<double>"""
+_CONTENDER = ("serial", "t", "size")
+_EVENT = ("chunk", "lon", "lat", *_CONTENDER)
 # After this many lifetimes a trace is below the precision of a double, whatever its strength.
 _GONE = 100.0
 
@@ -61,14 +66,23 @@ class Traces:
     events: DataFrame
     inherited: DataFrame
     kernel: Kernel
+    tasks: int
+
+    def for_totals(self, *kept: str) -> "Traces":
+        """Less to shuffle, for a function that reads only ``total`` and the ``kept`` columns."""
+        latest = self.inherited.withColumns({name: F.slice(name, 1, 1) for name in _CONTENDER})
+        return replace(self, events=self.events.select(*_EVENT, *kept), inherited=latest)
 
     def map_chunks(
         self, function: Callable[[pd.DataFrame, Received], pd.DataFrame], schema: str
     ) -> DataFrame:
         """Call ``function`` with each chunk's events and with what they receive."""
         kernel = self.kernel
-        chunks = self.events.groupBy("chunk").cogroup(self.inherited.groupBy("chunk"))
-        return chunks.applyInPandas(
+        own, earlier = (
+            rows.repartitionById(self.tasks, "chunk").groupBy("chunk")
+            for rows in (self.events, self.inherited)
+        )
+        return own.cogroup(earlier).applyInPandas(
             lambda events, inherited: function(events, _receive(events, inherited, kernel)), schema
         )
 
@@ -80,29 +94,37 @@ def lay_traces(
     numbered = number_rows(events, ["t", "id"], "serial")
     events = numbered.withColumn("chunk", F.expr(f"int(serial div {events_per_chunk})"))
     chunks = events.count() // events_per_chunk + 1
-    tasks = min(chunks, task_count(events))
-    events = events.repartitionById(tasks, "chunk")
     inherited = (
-        events.groupBy("chunk")
-        .applyInPandas(lambda rows: _sum_up(rows, kernel), _TRACES)
+        events.select(*_EVENT)
+        .mapInPandas(lambda batches: _sum_up(batches, kernel), f"{_TRACES}, asked boolean")
         .groupBy(F.pmod(F.xxhash64("cell"), F.lit(chunks)))
         .applyInPandas(lambda sums: _hand_on(sums, kernel), _TRACES)
     )
-    return Traces(events, materialize(inherited).repartitionById(tasks, "chunk"), kernel)
+    return Traces(events, materialize(inherited), kernel, min(chunks, task_count(events)))
 
 
-def _sum_up(events: pd.DataFrame, kernel: Kernel) -> pd.DataFrame:
-    """What one chunk alone leaves in each cell."""
-    traces = _accumulate(_traces_of(events, kernel), kernel)
-    last = np.flatnonzero(np.append(np.diff(traces["cell"]) != 0, True))
-    return _states(traces, last, np.full(len(last), events["chunk"].iloc[0]))
+def _sum_up(batches: Iterator[pd.DataFrame], kernel: Kernel) -> Iterator[pd.DataFrame]:
+    """What each chunk alone leaves in each cell, which is ``asked`` if it holds one of its events.
+
+    Numbering has sorted the events, so they are summed up where they lie. A chunk that is split
+    between tasks gives several sums, which add up like any other traces.
+    """
+    parts = (part for batch in batches for part in batch.groupby("chunk"))
+    for chunk, adjacent in groupby(parts, lambda part: part[0]):
+        events = pd.concat(rows for _, rows in adjacent)
+        traces = _accumulate(_traces_of(events, kernel), kernel)
+        last = np.flatnonzero(np.append(np.diff(traces["cell"]) != 0, True))
+        sums = _states(traces, last, np.full(len(last), chunk))
+        yield sums.assign(asked=sums["cell"].isin(traces["cell"][traces["asker"] >= 0]))
 
 
 def _hand_on(sums: pd.DataFrame, kernel: Kernel) -> pd.DataFrame:
-    """For each chunk and cell that it touches, what all earlier chunks have left there."""
+    """For each chunk and cell that it has events in, what all earlier chunks have left there."""
     traces = _accumulate(_from_frame(sums), kernel)
-    has_heir = np.flatnonzero((np.diff(traces["cell"]) == 0) & (np.diff(traces["chunk"]) != 0))
-    return _states(traces, has_heir, traces["chunk"][has_heir + 1])
+    follows = _previous(traces) >= 0
+    firsts = np.flatnonzero(~follows | (np.diff(traces["chunk"], prepend=0) != 0))
+    heirs = firsts[follows[firsts] & np.logical_or.reduceat(traces["asked"], firsts)]
+    return _states(traces, heirs - 1, traces["chunk"][heirs])
 
 
 def _receive(events: pd.DataFrame, inherited: pd.DataFrame, kernel: Kernel) -> Received:
@@ -129,7 +151,7 @@ def _traces_of(events: pd.DataFrame, kernel: Kernel) -> dict[str, np.ndarray]:
     degrees = np.array(kernel.cell_degrees)[grid]
     x, y = (events[axis].to_numpy()[row] / degrees for axis in ("lon", "lat"))
     column, line = np.floor(x - 0.5) + east, np.floor(y - 0.5) + north
-    own = {name: events[name].to_numpy()[row] for name in ("serial", "t", "size")}
+    own = {name: events[name].to_numpy()[row] for name in _CONTENDER}
     return own | {
         "cell": (column.astype("int64") * 2**24 + line.astype("int64")) * grids + grid,
         "total": np.outer(own["size"], [mode[0] for mode in kernel.modes]),
@@ -172,13 +194,21 @@ def _contenders(traces: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.nda
 
 
 def _states(traces: dict[str, np.ndarray], rows: np.ndarray, chunks: np.ndarray) -> pd.DataFrame:
-    """The cells just after some rows, as their contenders. The latest carries the whole total."""
+    """The cells just after some rows, each with its total and its contenders, latest first."""
     which, found = _contenders(traces, rows)
-    totals = np.where((found == rows[which])[:, None], traces["total"][found], -np.inf)
-    columns = {name: traces[name][found] for name in ("cell", "serial", "t", "size")}
-    columns |= {"chunk": chunks[which], "total": pd.Series(list(totals), dtype=object)}
-    return pd.DataFrame(columns)
-
-
-def _from_frame(traces: pd.DataFrame) -> dict[str, np.ndarray]:
-    return {name: np.array(values.tolist()) for name, values in traces.items()}
+    found, ends = found[np.argsort(which, kind="stable")], np.bincount(which).cumsum()
+    lists = {name: np.split(traces[name][found], ends)[:-1] for name in _CONTENDER}
+    lists["total"] = list(traces["total"][rows])
+    columns = {name: pd.Series(values, dtype=object) for name, values in lists.items()}
+    return pd.DataFrame(columns | {"chunk": chunks, "cell": traces["cell"][rows]})
+
+
+def _from_frame(states: pd.DataFrame) -> dict[str, np.ndarray]:
+    """One trace per contender of :func:`_states`. The latest carries the whole total."""
+    which = np.repeat(np.arange(len(states)), states["serial"].map(len))
+    traces = {
+        name: np.concatenate(values) if name in _CONTENDER else np.array(values)[which]
+        for name, values in states.to_dict("list").items()
+    }
+    traces["total"][np.diff(which, prepend=-1) == 0] = -np.inf
+    return traces

@@ -63,7 +63,9 @@ class Background:
         return cls(materialize(per_year), materialize(per_area))
 
     def added_to(self, events: DataFrame) -> DataFrame:
-        joined = events.join(self.per_year, "year").join(self.per_area, ["x", "y"])
+        """The calendar and the globe bound the two tables, so the events are never shuffled."""
+        per_year, per_area = F.broadcast(self.per_year), F.broadcast(self.per_area)
+        joined = events.join(per_year, "year").join(per_area, ["x", "y"])
         return joined.selectExpr(*events.columns, "per_second * per_area AS background")
 
 
@@ -115,16 +117,16 @@ def fit_weights(traces: Traces, tolerance: float = 1e-3, most_steps: int = 100)
     if not count:
         return TriggeringFit(np.zeros(len(integrals)), background, np.nan, True)
     volumes = _volumes(traces.kernel).ravel()
-    terms = materialize(
-        traces.map_chunks(
-            lambda events, received: events[_PLACE].assign(terms=list(received.total / volumes)),
-            "year int, x long, y long, terms array<double>",
-        )
+    terms = traces.for_totals(*_PLACE).map_chunks(
+        lambda events, received: events[_PLACE].assign(terms=list(received.total / volumes)),
+        "year int, x long, y long, terms array<double>",
     )
     weights = count * np.array([0.6, *[0.4 / len(volumes)] * len(volumes)]) / integrals
     steps_left = most_steps
-    while True:
-        with materialized(background.added_to(terms)) as rates:
+    # The terms are many times the size of the events, so all backgrounds share one copy of them.
+    with materialized(terms) as written:
+        while True:
+            rates = background.added_to(written)
             for step in range(steps_left):
                 log_rate, curvature = _moments(rates, weights)
                 change, gain = _newton_step(curvature, weights * integrals)
@@ -157,14 +159,19 @@ def attribute_events(traces: Traces, fit: TriggeringFit) -> DataFrame:
     return (
         fit.background.added_to(attributed)
         .withColumn("spontaneous", F.col("background") * float(fit.weights[0]))
+        .selectExpr(
+            "*",
+            "spontaneous / (spontaneous + triggered) AS background_probability",
+            "nullif(by_parent, 0) / (spontaneous + triggered) AS parent_probability",
+        )
         .join(names, "parent")
         .selectExpr(
             "id",
             "date_time",
             "mag",
-            "spontaneous / (spontaneous + triggered) AS background_probability",
-            "if(by_parent > 0, parent_id, NULL) AS parent_id",
-            "nullif(by_parent, 0) / (spontaneous + triggered) AS parent_probability",
+            "background_probability",
+            "if(parent_probability IS NULL, NULL, parent_id) AS parent_id",
+            "parent_probability",
         )
     )
 
