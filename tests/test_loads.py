@@ -25,6 +25,7 @@ from tests.support.builders import (
 )
 from tests.support.comparison import assert_same_rows
 from tests.support.failures import Stopped, stop_before_writing
+from tests.support.reads import rows_read
 from tremorlake.operators.upsert import ALWAYS, VERSION_DIFFERS, VERSION_IS_NEWER
 from tremorlake.plans.loads.catalog import load_catalog_delta, load_catalog_history
 from tremorlake.plans.loads.constraints import (
@@ -205,6 +206,66 @@ def test_changed_reports_are_reissued_also_after_a_stop(spark, warehouse, grid):
     assert warehouse.table("reports/all/daily").read().count() == 2 * (1 + 3)
 
 
+def report_without_new_input(warehouse, grid):
+    nothing = (frame(warehouse.spark, table, []) for table in ("feed_documents", "catalog_pages"))
+    return load_and_report(warehouse, *nothing, grid, NOON.date())
+
+
+def test_report_tables_are_made_from_totals_that_are_smaller_than_the_events(warehouse, grid):
+    events = [
+        event(f"{day} {region} {mag}", date_time=NOON + day * DAY, region=region, mag=float(mag))
+        for day in range(20)
+        for region in "ABCDEFGHIJ"
+        for mag in range(1, 9)
+    ]
+    store(warehouse, FEED, *events)
+
+    def write_report_tables():
+        with stop_before_writing("input"), pytest.raises(Stopped):
+            report_without_new_input(warehouse, grid)
+
+    assert len(events) <= rows_read(warehouse.spark, write_report_tables) < 3 * len(events)
+    headlines = warehouse.table("reports/all/headlines").read()
+    assert_same_rows(headlines.select("event_count", "median_mag"), [(len(events), 4.5)] * 2)
+
+
+def test_report_tables_with_ties_repeats_and_missing_values(warehouse, grid):
+    twice = event("b", mag=5.0, region="West")
+    later = event("d", date_time=NOON + 2 * DAY)
+    april = event("e", date_time=datetime(2020, 4, 1), region="West")
+    timeless = event("f", date_time=None, region="East")
+    store(warehouse, FEED, twice, twice, later, april, timeless, event("g", mag=None))
+    store(warehouse, LOCAL, event("a", mag=5.0, region="East"))
+    assert report_without_new_input(warehouse, grid).isEmpty()
+    headlines, daily, regions = (
+        warehouse.table(f"reports/all/{name}").read() for name in ("headlines", "daily", "regions")
+    )
+    assert_same_rows(
+        headlines["period_name", "event_count", "peak_region", "quietest_day", "quietest_region"],
+        [
+            ("2020-03", 4, "West", date(2020, 3, 9), "East"),
+            ("2020-04", 1, "West", date(2020, 4, 1), "West"),
+            ("2020", 5, "West", date(2020, 3, 9), "East"),
+        ],
+    )
+    assert_same_rows(
+        daily.where("period_name = '2020-03' OR period_name IS NULL"),
+        [
+            ("m", "2020-03", date(2020, 3, 8), 3, 5.0, 5.0, 5.0),
+            ("m", "2020-03", date(2020, 3, 9), 0, None, None, None),
+            ("m", "2020-03", date(2020, 3, 10), 1, 2.0, 2.0, 2.0),
+        ],
+    )
+    assert_same_rows(
+        regions.where("report_type = 'y'"),
+        [
+            ("y", "2020", "West", 3, 2.0, 5.0, 4.0, 1),
+            ("y", "2020", "East", 1, 5.0, 5.0, 5.0, 2),
+            ("y", None, "East", 1, 2.0, 2.0, 2.0, 1),
+        ],
+    )
+
+
 def test_a_broken_or_empty_map_leaves_regions_and_tags_alone(spark, warehouse):
     def files(*texts):
         return frame(spark, "region_files", [(n, f"{n}.kml", kml) for n, kml in enumerate(texts)])

Build the report tables of load_and_report_run from small totals

Symptom: load_and_report_run read 56.0 million rows to load and report on 1.5 million stored events.
Evidence: Events merged by day, region and magnitude barely shrank and were stored under both month and year; each of the two report writes then scanned those 2.4 to 2.5 million rows seven times.
Fix: Sum the events up by day, by month and region, and by month and magnitude before adding the periods, and take the headlines' days and regions from the daily and regional tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1636 -> 1287 s, shuffle 4.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 4.71 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 6017 -> 3897 s, shuffle 27.26 -> 23.11 GB, spill 1.98 -> 0.88 GB, read 30.94 -> 26.87 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 872 -> 911 MB; with hot keys, at 1 GB of input CPU 1634 -> 1601 s, shuffle 4.45 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.71 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -15,14 +15,29 @@ from tremorlake.plans.reports.measures import condense, event_count, event_day,
 from tremorlake.storage.scratch import materialize
 
 
-def headline_figures(events: DataFrame, period: Column) -> DataFrame:
-    """One row per ``period`` with events. They are read several times, so condense them first."""
+def headline_figures(
+    events: DataFrame,
+    period: Column,
+    daily: DataFrame | None = None,
+    regional: DataFrame | None = None,
+) -> DataFrame:
+    """One row per ``period`` with events. They are read several times, so condense them first.
+
+    A caller that has the periods' ``daily`` table (empty days included) or ``regional`` table
+    passes it, and the events are then not counted by day or by region again.
+    """
     keyed = events.withColumn("period", period)
-    days = keyed.groupBy("period", event_day()).agg(event_count())
-    regions = with_region(keyed).groupBy("period", "region").agg(event_count())
+    if daily is None:
+        days = fill_empty_days(keyed.groupBy("period", event_day()).agg(event_count()), ["period"])
+    else:
+        days = daily.withColumn("period", period)
+    if regional is None:
+        regions = with_region(keyed).groupBy("period", "region").agg(event_count())
+    else:
+        regions = regional.withColumn("period", period)
     parts = (
         _magnitude_headlines(keyed),
-        _extremes(fill_empty_days(days, ["period"]), "event_day", "day"),
+        _extremes(days, "event_day", "day"),
         _extremes(regions, "region", "region"),
     )
     return reduce(lambda figures, more: figures.join(more, "period", "left"), parts)

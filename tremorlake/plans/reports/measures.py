@@ -47,6 +47,16 @@ def magnitude_figures() -> list[Column]:
     ]
 
 
+def combined_figures() -> list[Column]:
+    """The :func:`magnitude_figures` of a group, from rows that hold those of its parts."""
+    return [
+        F.sum("event_count").alias("event_count"),
+        F.min("min_mag").alias("min_mag"),
+        F.max("max_mag").alias("max_mag"),
+        weighted_mean("mean_mag", "event_count").alias("mean_mag"),
+    ]
+
+
 def condense(events: DataFrame) -> DataFrame:
     """Merge the events of equal day, region and magnitude, keeping the earliest time."""
     return (

@@ -1,5 +1,6 @@
 """Figures per stored region, and how they move over time."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,9 +25,14 @@ def _activity_rank(*period: str) -> Column:
     return F.row_number().over(Window.partitionBy(*period).orderBy(F.desc("event_count"), "region"))
 
 
-def rank_regions(events: DataFrame, *period: str) -> DataFrame:
-    """Magnitude figures per ``period`` and region, with the ``activity_rank`` within the period."""
-    figures = with_region(events).groupBy(*period, "region").agg(*magnitude_figures())
+def rank_regions(
+    events: DataFrame, *period: str, measures: Callable[[], list[Column]] = magnitude_figures
+) -> DataFrame:
+    """Magnitude figures per ``period`` and region, with the ``activity_rank`` within the period.
+
+    For rows that are figures already, pass :func:`~.measures.combined_figures` as ``measures``.
+    """
+    figures = with_region(events).groupBy(*period, "region").agg(*measures())
     return figures.withColumn("activity_rank", _activity_rank(*period))
 
 

@@ -24,7 +24,14 @@ from tremorlake.plans.inputs import (
 )
 from tremorlake.plans.loads.scheduled import run_delta_loads
 from tremorlake.plans.reports.headlines import headline_figures
-from tremorlake.plans.reports.measures import PERIOD, event_day, in_periods, magnitude_figures
+from tremorlake.plans.reports.measures import (
+    PERIOD,
+    combined_figures,
+    event_day,
+    event_month,
+    in_periods,
+    magnitude_figures,
+)
 from tremorlake.plans.reports.regions import rank_regions
 from tremorlake.settings import AS_OF, STUDY_BOX
 from tremorlake.sources.tables import read_table
@@ -78,10 +85,10 @@ def reissue_reports(warehouse: Warehouse, run_id: str, reports: str = REPORTS) -
         years = periods.selectExpr("int(left(period_name, 4)) AS changed_year")
         in_those_years = events.join(years, F.expr("year(date_time) = changed_year"), "left_semi")
 
-        def restate(name: str, rows: DataFrame) -> None:
+        def restate(name: str, rows: DataFrame) -> DataFrame:
             table = warehouse.table(f"{reports}/{name}")
             kept = table.read().join(periods, PERIOD, "left_anti")
-            table.replace(kept.unionByName(rows.join(periods, PERIOD, "left_semi")), run_id)
+            return table.replace(kept.unionByName(rows.join(periods, PERIOD, "left_semi")), run_id)
 
         _write_tables(in_those_years, restate)
         basis.replace(events.select(*_INPUT), run_id)
@@ -125,27 +132,52 @@ def changed_periods(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _write_tables(events: DataFrame, write: Callable[[str, DataFrame], object]) -> None:
-    """Hand ``write`` the headline, daily and regional tables of the events' months and years."""
-    earliest = F.min(F.struct(*EVENT_ORDER)).alias("earliest")
-    condensed = materialize(
-        in_periods(
-            events.groupBy(event_day(), "region", "mag")
-            .agg(earliest, F.sum("weight").alias("weight"))
-            .select("region", "mag", "weight", "earliest", "earliest.date_time")
-        )
+def _write_tables(events: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Hand ``write`` the headline, daily and regional tables of the events' months and years.
+
+    The events are summed up before they are put under both their periods. The headlines take their
+    days and regions from the other two tables, as ``write`` returns them.
+    """
+    spark = events.sparkSession
+    totals, magnitudes = side_by_side(
+        spark,
+        lambda: in_periods(materialize(_day_and_region_totals(events))),
+        lambda: in_periods(materialize(_monthly_magnitudes(events))),
+    )
+    days = totals.where("event_day IS NOT NULL").select(
+        *PERIOD, "event_day", "event_count", "min_mag", "max_mag", "mean_mag"
+    )
+    daily, regions = side_by_side(
+        spark,
+        partial(write, "daily", fill_empty_days(days, PERIOD)),
+        partial(write, "regions", rank_regions(totals, *PERIOD, measures=combined_figures)),
+    )
+    peaks = magnitudes.groupBy(*PERIOD).agg(
+        F.expr("min(struct(-mag, earliest)).earliest.region AS peak_region")
     )
-    peaks = condensed.groupBy(*PERIOD).agg(
-        F.expr("min(struct(-mag, earliest, region)).region AS peak_region")
+    figures = headline_figures(magnitudes, F.col("period_name"), daily, regions)
+    write("headlines", peaks.join(figures, F.expr("period = period_name")).drop("period"))
+
+
+def _day_and_region_totals(events: DataFrame) -> DataFrame:
+    """Magnitude figures per day (without ``region``) and per month and region (without a day)."""
+    groups = [["event_day"], ["event_month", "region"]]
+    return (
+        events.select("*", event_day(), event_month())
+        .groupingSets(groups, "event_day", "event_month", "region")
+        .agg(F.min("date_time").alias("date_time"), *magnitude_figures())
+        .drop("event_month")
+    )
+
+
+def _monthly_magnitudes(events: DataFrame) -> DataFrame:
+    """One weighted event per month and magnitude: the ``earliest``, with its region."""
+    earliest = F.min(F.struct(*EVENT_ORDER, "region")).alias("earliest")
+    return (
+        events.groupBy(event_month(), "mag")
+        .agg(earliest, F.sum("weight").alias("weight"))
+        .select("mag", "weight", "earliest", "earliest.date_time")
     )
-    figures = headline_figures(condensed, F.col("period_name"))
-    days = condensed.groupBy(*PERIOD, event_day()).agg(*magnitude_figures())
-    tables = {
-        "headlines": peaks.join(figures, F.expr("period = period_name")).drop("period"),
-        "daily": fill_empty_days(days, PERIOD),
-        "regions": rank_regions(condensed, *PERIOD),
-    }
-    side_by_side(events.sparkSession, *(partial(write, *table) for table in tables.items()))
 
 
 def load_and_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
