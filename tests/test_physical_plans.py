@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tremorlake.operators.ranking import number_rows
 from tremorlake.operators.upsert import VERSION_DIFFERS, changed_rows
 from tremorlake.plans.inputs import read_region_grid
 from tremorlake.plans.loads.feed import feed_candidates
@@ -47,6 +48,12 @@ def test_a_small_batch_is_compared_without_shuffling_the_table(spark, data_dir,
     assert "struct<id:string,updated_datetime:timestamp_ntz>" in plan
 
 
+def test_rows_numbered_by_group_are_read_back_without_a_shuffle(spark, data_dir, plan_of):
+    events = read_table(spark, data_dir, "feed_events")
+    plan = plan_of(number_rows(events, ["date_time", "id"], "serial", ["region"]))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange", plan)
+
+
 def test_documents_are_parsed_once(spark, data_dir, plan_of):
     candidates = feed_candidates(read_table(spark, data_dir, "feed_documents"))
     for rows in (candidates, QUERIES["geojson_feed_scan"](spark, data_dir)):

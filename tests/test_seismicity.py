@@ -21,6 +21,7 @@ from tests.support.brute_force import (
 )
 from tests.support.builders import NOON, event, frame, stored_rows, swarm
 from tests.support.comparison import assert_same_rows
+from tests.support.reads import rows_read
 from tremorlake.functions.sphere import AXES, Reach
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.linking import linked_cells
@@ -182,6 +183,39 @@ def test_precedents_in_a_swarm_and_in_one_crowded_second(spark, events_per_chunk
     assert_same_rows(found.select("id", "previous_id", "gap_s"), expected)
 
 
+def test_precedents_with_repeated_ids_missing_values_and_no_events(spark):
+    def at(second, name, mag, **values):
+        return event(name, date_time=NOON + timedelta(seconds=second), mag=mag) | values
+
+    events = [
+        at(0, "first", 4.0),
+        at(1, "no magnitude", None),
+        at(2, "weak", 1.0),
+        at(3, "nowhere", 9.0, lon=None),
+        at(4, "timeless", 9.0, date_time=None),
+        at(5, "weaker", 0.5),
+        at(6, "last", 3.0),
+        *[at(7, "twice", 5.0)] * 2,
+    ]
+    matched = [("weak", "first", 2), ("weaker", "weak", 3), ("last", "first", 6)]
+    alone = [(name, None, None) for name in ("first", "no magnitude", "timeless", "twice", "twice")]
+    for events_per_chunk in (4096, 3):
+        found = find_precedents(stored(spark, events), events_per_chunk=events_per_chunk)
+        assert_same_rows(found.select("id", "previous_id", "gap_s"), matched + alone)
+    assert find_precedents(stored(spark, [])).isEmpty()
+
+
+def test_the_precedent_search_takes_no_pass_to_sum_up_its_chunks(spark):
+    # This place is within reach of no tile but its own, so each event is ranked once.
+    events = [
+        event(str(n), date_time=NOON + timedelta(seconds=n), lat=17.7, lon=-66.4)
+        for n in range(500)
+    ]
+    read = rows_read(spark, lambda: find_precedents(stored(spark, events)).collect())
+    # Two passes number the events, one searches them, and two sort out the answers.
+    assert len(events) <= read < 5.5 * len(events)
+
+
 def test_declustering_the_stored_feed(spark, data_dir):
     expected = main_shocks_by_hand(stored_rows(data_dir, "feed_events"))
     assert_same_rows(main_shock_declustering(spark, data_dir), expected)

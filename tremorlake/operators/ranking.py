@@ -60,8 +60,9 @@ def number_rows(
         .agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
         .select(*group, "_part", (rows_before + 1 - F.col("first")).alias("_shift"))
     )
-    # With no groups there is one row per partition, whatever the size of the input.
-    shifts = shift_per_part if group else F.broadcast(shift_per_part)
+    # With no groups there is one row per partition, whatever the size of the input. With groups
+    # they are written out, or Spark would shuffle all rows before it learns that these are few.
+    shifts = materialize(shift_per_part) if group else F.broadcast(shift_per_part)
     number = F.col("_serial") + F.col("_shift")
     return placed.join(shifts, [*group, "_part"]).select(number.alias(name), *rows.columns)
 

@@ -30,7 +30,7 @@ _PAIRS_AT_ONCE = 100_000
 _EVENT = ("id", "mag", *AXES)
 _PREVIOUS = ("id", "t", "mag")
 _FOUND = """id string, mag double, t long, x double, y double, z double, tile string, chunk long,
-    previous_id string, previous_t long, previous_mag double"""
+    asks boolean, is_extreme boolean, previous_id string, previous_t long, previous_mag double"""
 
 ship_with_tasks(__name__)
 
@@ -45,10 +45,10 @@ def find_precedents(
     """
     reach = Reach(_ALL_TIME, km)
     tiled = _in_tiles(positioned(events).select(*_EVENT), reach.chord)
-    newest_first = tiled.selectExpr("*", "-t AS age", "-mag AS weakness")
+    newest_first = tiled.selectExpr("*", "-t AS age", "-mag AS weakness").drop("t", "mag")
     ranked = materialize(
         number_rows(newest_first, ["age", "weakness", "id"], "serial", ["tile"])
-        .withColumn("chunk", F.expr(f"serial div {events_per_chunk}"))
+        .selectExpr("*", "-age AS t", "-weakness AS mag", f"serial div {events_per_chunk} AS chunk")
         .drop("age", "weakness")
     )
     search = partial(_search_chunk, reach.chord)
@@ -77,7 +77,10 @@ def _in_tiles(events: DataFrame, chord: float) -> DataFrame:
 
 
 def _search_chunk(chord: float, events: pd.DataFrame) -> pd.DataFrame:
-    """Look down the chunk from every asking event at once, in ever longer strides."""
+    """Look down the chunk from every asking event at once, in ever longer strides.
+
+    The chunk's strongest and oldest events are returned as ``is_extreme``, even if they do not ask.
+    """
     events = events.sort_values("serial", ignore_index=True)
     times, mags = events["t"].to_numpy(), events["mag"].to_numpy()
     places = events[list(SPACE_AXES)].to_numpy().T
@@ -91,24 +94,31 @@ def _search_chunk(chord: float, events: pd.DataFrame) -> pd.DataFrame:
         match[pending] = np.where(fits.any(axis=1), ahead[pending] + fits.argmax(axis=1), -1)
         ahead[pending] += stride
     previous = events[list(_PREVIOUS)].reindex(match).reset_index(drop=True).add_prefix("previous_")
-    return events[[*_EVENT, "tile", "chunk"]].join(previous)[events["asks"]]
+    # Spark ranks NaN above every number, and here it cannot be told from a missing magnitude.
+    unknown = events["mag"].isna()
+    strongest, oldest = np.where(unknown, -np.inf, mags).argmax(), len(events) - 1
+    events["is_extreme"] = unknown | events.index.isin([strongest, oldest])
+    found = events[[*_EVENT, "tile", "chunk", "asks", "is_extreme"]].join(previous)
+    return found[found["asks"] | found["is_extreme"]]
 
 
 def _search_further(nearby: DataFrame, ranked: DataFrame, reach: Reach) -> DataFrame:
     """Complete the events that found nothing in their own chunk."""
+    rest = materialize(nearby.where("is_extreme OR previous_id IS NULL"))
     chunks = materialize(
-        ranked.groupBy("tile", "chunk").agg(F.max("mag").alias("peak"), F.min("t").alias("oldest"))
+        rest.groupBy("tile", "chunk").agg(F.max("mag").alias("peak"), F.min("t").alias("oldest"))
     )
     last_chunk = chunks.agg(F.max("chunk")).first()[0] or 0
     # Chunks that hold nothing older than an event's own second are passed over.
     same_second = chunks.groupBy("tile", F.col("oldest").alias("t")).agg(F.max("chunk").alias("to"))
-    pending = (
-        nearby.where("previous_id IS NULL")
+    pending = materialize(
+        rest.where("asks AND previous_id IS NULL")
         .join(materialize(same_second), ["tile", "t"], "left")
         .select(*_EVENT, "tile", F.coalesce("to", "chunk").alias("from_chunk"))
     )
     found, searched = [nearby.where("previous_id IS NOT NULL")], 0
-    while searched < last_chunk and not pending.isEmpty():
+    # The oldest event has no precedent, so some stay pending until the last chunk.
+    while searched < last_chunk:
         first, searched = searched + 1, 4 * searched + 3
         wanted = F.explode(F.sequence(F.col("from_chunk") + first, F.col("from_chunk") + searched))
         probes = materialize(
