@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tremorlake.operators.execution import count_rows
 from tremorlake.operators.ranking import number_rows
 from tremorlake.operators.upsert import VERSION_DIFFERS, changed_rows
 from tremorlake.plans.inputs import read_region_grid
@@ -54,6 +55,13 @@ def test_rows_numbered_by_group_are_read_back_without_a_shuffle(spark, data_dir,
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange", plan)
 
 
+def test_several_counts_of_a_table_share_one_scan(spark, data_dir, plan_of):
+    events = read_table(spark, data_dir, "feed_events")
+    counts = count_rows(events=events, strong=(events, "mag >= 4"))
+    assert plan_of(counts).count("FileScan") == 1
+    assert counts.first() == (events.count(), events.where("mag >= 4").count())
+
+
 def test_documents_are_parsed_once(spark, data_dir, plan_of):
     candidates = feed_candidates(read_table(spark, data_dir, "feed_documents"))
     for rows in (candidates, QUERIES["geojson_feed_scan"](spark, data_dir)):

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.brute_force import are_near, usable
 from tests.support.builders import (
+    IN_BOTH,
     IN_EAST,
+    IN_GAP,
     NOON,
     document,
     event,
@@ -26,6 +28,7 @@ from tests.support.builders import (
 )
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_before_writing
+from tests.support.reads import rows_read
 from tremorlake.expected import expected_sql
 from tremorlake.plans.inputs import read_region_grid, seeded_warehouse
 from tremorlake.sources.folders import stream_feed_folder
@@ -149,6 +152,49 @@ def test_revisions_within_one_second_are_ordered_across_batches(spark, warehouse
     )
 
 
+def catch_up_with_feed(warehouse, grid, folder) -> None:
+    documents = stream_table(warehouse.spark, str(folder), "feed_documents")
+    stream_feed(warehouse, documents, grid).awaitTermination()
+
+
+def logged_counts(warehouse):
+    counts = ("rows_before", "staged", "replaced", "inserted", "rows_after")
+    return warehouse.load_log(FEED).read().select(*counts, "overlap_ids", "unassigned_ids")
+
+
+def test_a_batch_does_not_scan_the_table_for_its_log_entry(spark, warehouse, grid, tmp_path):
+    size = 50_000
+    warehouse.events(FEED).replace(frame(spark, "feed_events", map(event, map(str, range(size)))))
+    land(tmp_path, "feed_documents", [document(1, feature("new"))])
+    read = rows_read(spark, lambda: catch_up_with_feed(warehouse, grid, tmp_path))
+    # One scan compares the versions, one samples the times, and one copies the rows.
+    assert size <= read < 4 * size
+    assert_same_rows(logged_counts(warehouse), [(size, 1, 0, 1, size + 1, 0, 0)])
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_logged_counts_with_repeated_and_missing_ids(spark, warehouse, grid, tmp_path, stopped):
+    ids = ["revised", "revised", "same", "same", "other", "other", None]
+    warehouse.events(FEED).replace(frame(spark, "feed_events", map(event, ids)))
+    features = [feature("revised", NOON + timedelta(days=1)), feature("same"), feature(None)]
+    features += [feature("new", lon=IN_BOTH), feature("outside", lon=IN_GAP)] * 2
+    land(tmp_path, "feed_documents", [document(1, *features), document(2, body=None)])
+    if stopped:
+        with stop_before_writing("feed_load_log"), pytest.raises(StreamingQueryException):
+            catch_up_with_feed(warehouse, grid, tmp_path)
+    catch_up_with_feed(warehouse, grid, tmp_path)
+    written = spark.read.parquet(warehouse.events(FEED).current().path).drop("decade")
+    assert written.columns == warehouse.events(FEED).schema.names
+    assert_same_rows(logged_counts(warehouse), [(7, 3, 2, 1, written.count(), 1, 1)])
+
+
+def test_empty_batches_into_an_empty_table_are_logged(warehouse, grid, tmp_path):
+    for number in range(2):
+        land(tmp_path, "feed_documents", [document(number)])
+        catch_up_with_feed(warehouse, grid, tmp_path)
+    assert_same_rows(logged_counts(warehouse), [(0,) * 7] * 2)
+
+
 def test_later_batches_do_not_read_what_earlier_ones_left(spark, warehouse, grid, tmp_path):
     def stream(table):
         return stream_table(spark, str(tmp_path), table)
